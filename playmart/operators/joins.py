@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from playmart.session import shuffle_partitions
 
+# Keys are counted in hash bins, and a crowded bin is cut into pieces well below a task's share.
 _BINS_PER_TASK = 16
+_PIECES_PER_TASK = 4
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -50,10 +53,10 @@ class KeyedRows:
 
     @cached_property
     def _salts_per_bin(self) -> list[int]:
-        """How many tasks each hash bin needs. The histogram's size is fixed by the session."""
+        """How many pieces each hash bin needs. The histogram's size is fixed by the session."""
         sizes = dict(self.rows.groupBy(self._bin()).count().collect())
-        fair_share = max(1, sum(sizes.values()) / self._tasks)
-        return [math.ceil(sizes.get(number, 1) / fair_share) for number in range(self._bins)]
+        piece = max(1, sum(sizes.values()) / self._tasks / _PIECES_PER_TASK)
+        return [math.ceil(sizes.get(number, 1) / piece) for number in range(self._bins)]
 
 
 def balanced_join(
@@ -66,7 +69,7 @@ def balanced_join(
     """Join skewed `rows` to a `lookup` that has few rows per key.
 
     A lookup within the broadcast threshold is joined as it is, and `rows` do not move. Beyond
-    it, one pass over the keys finds those that exceed a task's fair share. Their rows are
+    it, one pass over the keys finds those that would crowd a task. Their rows are
     salted over as many tasks as they need, and only their lookup rows are replicated.
     """
     return KeyedRows(rows, keys).join(lookup, how, null_safe)

@@ -77,6 +77,7 @@ def frequent_pairs(links: DataFrame, min_baskets: int, long_basket: int = 64) ->
         .groupBy(*pair)
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
+        .select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
     )
 
 

@@ -13,6 +13,11 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return filesystem, filesystem.makeQualified(given)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, qualified = hadoop_path(spark, path)
+    return filesystem.exists(qualified)
+
+
 def has_content(spark: SparkSession, folder: str) -> bool:
     """Whether `folder` exists and holds anything."""
     filesystem, path = hadoop_path(spark, folder)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.profiling import per_column
 from playmart.operators.relational import union_labelled
+from playmart.paths import exists
 from playmart.plans import star
 from playmart.schemas import (
     ARTISTS,
@@ -31,6 +32,7 @@ from playmart.tables import TableSpec, fields
 logger = logging.getLogger(__name__)
 
 Mode = Literal["overwrite", "append", "resume"]
+MODES = get_args(Mode)
 
 # A table counts as committed once it is listed here, and not before.
 LOAD_PROGRESS = TableSpec("load_progress", fields(table_name="string", attempt="int"))
@@ -63,12 +65,15 @@ def run_etl(
     - `append` adds the delivery to staging and repeats all five inserts over all of staging.
       Earlier rows are thus stored again; `playmart.plans.incremental` avoids that.
     """
-    if mode not in get_args(Mode):
-        raise ValueError(f"mode must be one of {get_args(Mode)}, not {mode!r}")
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     sources = {
         STAGING_EVENTS: Source.log(log_root, json_paths),
         STAGING_SONGS: Source.catalog(catalog_root),
     }
+    for root in (log_root, catalog_root):
+        if not exists(warehouse.spark, root):
+            raise FileNotFoundError(f"there is no folder {root}")
     if mode == "append":
         for source in sources.values():
             load_source(warehouse, source)

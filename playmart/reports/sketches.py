@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import total
 from playmart.operators.profiling import SKETCH_PRECISION
+from playmart.operators.relational import sum_by
 from playmart.plays import TRACK, filter_plays, plays_with
+from playmart.scratch import materialize
 from playmart.tables import Partitioning, TableSpec, fields
 
 ARTIST_DAILY_REACH = TableSpec(
@@ -18,8 +21,8 @@ ARTIST_DAILY_REACH = TableSpec(
     partitioning=Partitioning("month", "date", "trunc(play_date, 'month')"),
 )
 
-# Partial sketches are merged in this many groups first, so that no task has to merge them all.
-_MERGE_GROUPS = 256
+# Input partitions share this many frequent-items sketches, so that no task has to merge them all.
+_SKETCHES = 256
 
 
 def summarize_artist_days(events: DataFrame) -> DataFrame:
@@ -67,28 +70,23 @@ def approx_play_length_quantiles(
 def approx_heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
     """Every song with at least `share` of all plays, and none with less than half that share.
 
-    One pass fills frequent-items sketches whose counts are off by less than a fifth of `share`.
+    One pass fills a fixed number of frequent-items sketches. Their counts are added up, and are
+    then off by less than a quarter of `share` of all plays.
     """
-    reported_share = 0.75 * share
-    counters = math.ceil(20 / share)
+    counters = F.lit(math.ceil(24 / share))
     # The artist's length goes first, so that the two texts can be told apart again.
     track = F.concat(F.length("artist"), F.lit(":"), *TRACK)
-    partial = (
+    sketches = materialize(
         plays_with(events, *TRACK)
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy((F.spark_partition_id() % _SKETCHES).alias("sketch_no"))
         .agg(
             F.count("*").alias("plays"),
-            F.call_function("approx_top_k_accumulate", track, F.lit(counters)).alias("sketch"),
+            F.call_function("approx_top_k", track, counters, counters).alias("counts"),
         )
     )
-    merged = partial.agg(
-        F.sum("plays").alias("total_plays"),
-        F.call_function("approx_top_k_combine", "sketch", F.lit(counters)).alias("sketch"),
-    )
-    most = F.lit(math.ceil(2 / share))
-    heavy = merged.select(
-        F.inline(F.call_function("approx_top_k_estimate", "sketch", most)), "total_plays"
-    ).where(F.col("count") >= reported_share * F.col("total_plays"))
+    total_plays = sketches.agg(total("plays")).first()[0]
+    counts = sum_by(sketches.select(F.inline("counts")), ["item"], "count")
+    heavy = counts.where(F.col("count") >= 0.75 * share * total_plays)
 
     prefix = F.substring_index("item", ":", 1)
     artist_start, artist_length = F.length(prefix) + 2, prefix.cast("int")
@@ -96,5 +94,5 @@ def approx_heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
         F.substr("item", artist_start, artist_length).alias("artist"),
         F.substr("item", artist_start + artist_length).alias("song"),
         F.col("count").alias("plays"),
-        "total_plays",
+        F.lit(total_plays).cast("bigint").alias("total_plays"),
     )

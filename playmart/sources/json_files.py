@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.paths import hadoop_path
 from playmart.scratch import materialize
@@ -42,10 +44,16 @@ def source_manifest(spark: SparkSession, root: str, glob: str = "*.json") -> Dat
 def scan_json_tree(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
     """All files as one table with an inferred schema, which costs an extra pass over them.
 
-    A line that does not parse fails the job if `strict`, and is left out otherwise.
+    A line that does not parse fails the job if `strict`, and is left out otherwise. A tree without
+    files gives a table without columns.
     """
-    mode = "FAILFAST" if strict else "DROPMALFORMED"
-    return spark.read.options(**_JSON_TREE).json(root, mode=mode)
+    reader = spark.read.options(**_JSON_TREE, mode="FAILFAST" if strict else "DROPMALFORMED")
+    try:
+        return reader.json(root)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], StructType())
 
 
 def _located(text: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,15 +62,20 @@ def _key_of(path: str) -> str:
 
 def _with_record(lines: DataFrame, record_type: DataType) -> DataFrame:
     """Add `record`, which is null unless the line is exactly one valid JSON object."""
-    # Spark's parser stops after the first value and ignores whatever follows it. Inside an
-    # envelope it has to get through the whole line to reach the closing marker.
-    envelope = F.concat(F.lit('{"_values":['), "line", F.lit('],"_closed":true}'))
-    schema = StructType([StructField("_values", ArrayType(record_type))])
-    schema.add("_closed", "boolean").add("_corrupt", "string")
+    # Spark's parser stops after the first value and ignores whatever follows it. In an envelope
+    # whose keys no line can guess, it has to get through the whole line to reach the second key.
+    keys = [token_hex(6), token_hex(6)]
+    opening, closing = f'{{"_envelope":{{"{keys[0]}":', f',"{keys[1]}":null}}}}'
+    schema = StructType().add("_envelope", MapType(StringType(), record_type))
+    parsed = F.from_json(
+        F.concat(F.lit(opening), "line", F.lit(closing)),
+        schema.add("_corrupt", StringType()),
+        _STRICT_JSON,
+    )
     # Filters cannot be pushed through a generator, where each would parse the line again.
-    opened = lines.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    valid = F.isnull("_corrupt") & F.col("_closed") & (F.size("_values") == 1)
-    return opened.select(*lines.columns, F.when(valid, F.get("_values", 0)).alias("record"))
+    opened = lines.select("*", F.inline(F.array(parsed)))
+    valid = F.isnull("_corrupt") & (F.map_keys("_envelope") == F.lit(keys))
+    return opened.select(*lines.columns, F.when(valid, F.col("_envelope")[keys[0]]).alias("record"))
 
 
 def json_objects(lines: DataFrame, value_type: DataType) -> DataFrame:

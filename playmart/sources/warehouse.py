@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class Warehouse:
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"playmart_{digest[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_text(self.location)}")
-        found = spark.catalog.getDatabase(self.database).locationUri
+        found = unquote(spark.catalog.getDatabase(self.database).locationUri)
         if found.rstrip("/") != self.location:
             raise ValueError(f"database {self.database} lies at {found}, not at {self.location}")
 

@@ -16,6 +16,10 @@ INPUT_TABLES = ("staging_events", "staging_songs", "log_lines", "song_lines", "l
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Stands for the loss of the application in the middle of a job."""
+
+
 def run_sql(data_dir: str, statement: str) -> list[tuple]:
     connection = duckdb.connect()
     try:
@@ -71,6 +75,11 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stored_files(table: DataFrame) -> set[str]:
+    """The files that hold the table's rows. Rewritten rows get new file names."""
+    return {name for (name,) in table.selectExpr("input_file_name()").distinct().collect()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
