@@ -1,12 +1,13 @@
-"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Communities of high modularity, by a parallel Louvain method (Blondel et al., 2008)."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import leader
-from playmart.operators.joins import KeyedRows, balanced_join
+from playmart.operators.joins import KeySpread, balanced_join
 from playmart.operators.relational import sum_by
 from playmart.scratch import materialize
 
@@ -14,31 +15,57 @@ from playmart.scratch import materialize
 _MOVING_SHARE = 0.7
 
 # Sweeps end once no more than this share of the nodes would rather be elsewhere.
-_SETTLED_SHARE = 0.01
+_SETTLED_SHARE = 0.02
 
+# Parallel moves overshoot among few, large groups. From this number down they merge one by one.
+_FEW_GROUPS = 512
 
-def louvain(edges: DataFrame, levels: int = 6, sweeps: int = 4) -> DataFrame:
+
+def louvain(edges: DataFrame, levels: int = 8, sweeps: int = 4) -> DataFrame:
     """The `community` of each `node`, given edges (node, other, weight) in both directions.
 
-    Nodes move to the neighbouring community that raises modularity most. Communities then
-    become the nodes of a smaller graph, and so on. The number of communities is not given.
+    Nodes move to the neighbouring group that raises modularity most. The groups then become the
+    nodes of a smaller graph, and so on. How many communities there are is found, not given.
     """
     edges = materialize(edges)
     all_weight = edges.agg(F.sum("weight")).first()[0] or 1
-    graph, members = edges, None
+    graph = edges
+    members = labels = _move_nodes(edges, _each_alone(edges), all_weight, sweeps)
     for _ in range(levels):
-        alone = graph.groupBy("node").agg(F.sum("weight").alias("strength"))
-        alone = materialize(alone.withColumn("community", F.col("node")))
-        labels = _move_nodes(graph, alone, all_weight, sweeps)
-        members = labels if members is None else materialize(_relabel(members, "community", labels))
-        if labels.where("node != community").isEmpty():
-            break
         halfway = sum_by(_relabel(graph, "other", labels), ["node", "other"], "weight")
         graph = materialize(sum_by(_relabel(halfway, "node", labels), ["node", "other"], "weight"))
+        groups = _each_alone(graph)
+        few = groups.count() <= _FEW_GROUPS
+        labels = _merge_in_turn(graph) if few else _move_nodes(graph, groups, all_weight, sweeps)
+        members = materialize(_relabel(members, "community", labels))
+        if few or labels.where("node != community").isEmpty():
+            break
     # Nodes that joined a group early may fit better elsewhere now that the groups have grown.
     return _move_nodes(edges, members, all_weight, sweeps).select("node", "community")
 
 
+def _each_alone(edges: DataFrame) -> DataFrame:
+    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    return materialize(strengths.withColumn("community", F.col("node")))
+
+
+def _merge_in_turn(summary: DataFrame) -> DataFrame:
+    """Merge the best pair of at most `_FEW_GROUPS` groups until no merge raises modularity."""
+    ties = summary.toPandas().pivot(index="node", columns="other", values="weight").fillna(0)
+    strengths = ties.to_numpy().sum(axis=1)
+    gains = ties.to_numpy() - np.outer(strengths / strengths.sum(), strengths)
+    np.fill_diagonal(gains, -np.inf)
+    merged_into = np.arange(len(ties))
+    while gains.max(initial=0) > 0:
+        kept, gone = np.unravel_index(gains.argmax(), gains.shape)
+        gains[kept, :] = gains[:, kept] = gains[kept] + gains[gone]
+        gains[gone, :] = gains[:, gone] = -np.inf
+        merged_into[merged_into == gone] = kept
+    labels = zip(ties.index.tolist(), ties.index[merged_into].tolist())
+    schema = summary.select("node", F.col("other").alias("community")).schema
+    return materialize(summary.sparkSession.createDataFrame(labels, schema))
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in `column` by its community."""
     lookup = labels.select(F.col("node").alias(column), F.col("community").alias("_label"))
@@ -47,7 +74,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _move_nodes(edges: DataFrame, labels: DataFrame, all_weight: float, sweeps: int) -> DataFrame:
     """Improve `labels` (node, strength, community) in up to `sweeps` parallel moves."""
-    links = KeyedRows(edges.where("node != other"), ["other"])
+    links = KeySpread(edges.where("node != other"), ["other"])
     for sweep in range(sweeps):
         its_turn = F.xxhash64(F.lit(sweep), "node") / 2.0**64 + 0.5 < _MOVING_SHARE
         labels = materialize(
@@ -63,7 +90,7 @@ def _move_nodes(edges: DataFrame, labels: DataFrame, all_weight: float, sweeps:
     return labels.drop("restless")
 
 
-def _best_communities(links: KeyedRows, labels: DataFrame, all_weight: float) -> DataFrame:
+def _best_communities(links: KeySpread, labels: DataFrame, all_weight: float) -> DataFrame:
     """Each node's `own` community, and the `best`: the one it is tied to most beyond chance."""
     neighbours = links.join(labels.select(F.col("node").alias("other"), "community")).drop("other")
     staying = labels.select("node", "community", F.lit(0).alias("weight"))

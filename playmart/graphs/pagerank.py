@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
-from playmart.operators.joins import KeyedRows, balanced_join
-from playmart.operators.relational import sum_by
+from playmart.operators.joins import KeySpread, balanced_join
 from playmart.scratch import materialize
 
 _STEPS_PER_CHECK = 5
@@ -26,14 +25,10 @@ def pagerank(
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
-    flows = KeyedRows(
-        materialize(
-            balanced_join(edges, outgoing, ["source"]).select(
-                F.col("source").alias("node"), "target", share.alias("share")
-            )
-        ),
-        ["node"],
-    )
+    followed = balanced_join(edges, outgoing, ["source"]).select("source", "target", share)
+    # An empty loop on every node keeps those that nothing leads to in each step's result.
+    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    flows = KeySpread(materialize(loops.union(followed)), ["node"])
     jump_chance = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)
     state = materialize(
         nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left").select(
@@ -56,18 +51,15 @@ def pagerank(
         state = materialize(_advance(state, flows, jumping / size))
 
 
-def _advance(state: DataFrame, flows: KeyedRows, landing: float) -> DataFrame:
+def _advance(state: DataFrame, flows: KeySpread, landing: float) -> DataFrame:
     """Take several steps of the walk, and note each score's relative `change`.
 
     What lands on a node by jumping only scales the limit, so it is held fixed in between.
     """
-    landings = state.select("node", F.lit(landing).alias("score"))
+    arriving = (landing + F.sum(F.col("score") * F.col("share"))).alias("score")
     scores = state.select("node", "score")
     for _ in range(_STEPS_PER_CHECK):
-        arriving = flows.join(scores).select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
-        )
-        scores = sum_by(arriving.unionByName(landings), ["node"], "score")
+        scores = flows.join(scores).groupBy(F.col("target").alias("node")).agg(arriving)
     change = F.abs(F.col("score") / F.col("previous") - 1)
     return (
         state.withColumnRenamed("score", "previous")

@@ -24,8 +24,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-class KeyedRows:
-    """The large side of a join, with its keys. Their skew is measured once, when first needed."""
+class KeySpread:
+    """How a table's rows are spread over its join keys. It is measured once, when first needed."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = rows
@@ -33,17 +33,24 @@ class KeyedRows:
         self._tasks = shuffle_partitions(rows.sparkSession)
         self._bins = self._tasks * _BINS_PER_TASK
 
-    def join(self, lookup: DataFrame, how: str = "inner", null_safe: bool = False) -> DataFrame:
-        """See `balanced_join`."""
+    def join(
+        self,
+        lookup: DataFrame,
+        how: str = "inner",
+        null_safe: bool = False,
+        rows: DataFrame | None = None,
+    ) -> DataFrame:
+        """`balanced_join` of the table, or of `rows` derived from it, to `lookup`."""
         if how not in _JOIN_TYPES:
             raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
+        rows = self.rows if rows is None else rows
         if fits_broadcast(lookup) or max(self._salts_per_bin) == 1:
-            return join_on(self.rows, lookup, self.keys, how, null_safe)
+            return join_on(rows, lookup, self.keys, how, null_safe)
 
         per_bin = F.split(F.lit(",".join(map(str, self._salts_per_bin))), ",").cast("array<int>")
         salts = per_bin[self._bin()]
         # Salting by input partition also spreads identical rows, and a retried task repeats it.
-        rows = self.rows.withColumn("_salt", F.spark_partition_id() % salts)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_on(rows, copies, [*self.keys, "_salt"], how, null_safe).drop("_salt")
 
@@ -72,7 +79,7 @@ def balanced_join(
     it, one pass over the keys finds those that would crowd a task. Their rows are
     salted over as many tasks as they need, and only their lookup rows are replicated.
     """
-    return KeyedRows(rows, keys).join(lookup, how, null_safe)
+    return KeySpread(rows, keys).join(lookup, how, null_safe)
 
 
 def join_on(
@@ -94,7 +101,8 @@ def lookup_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFra
 
 def star_join(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Join `fact` to each (dimension, key, join type). Where names clash, the fact's stay."""
+    joined = fact
     for dimension, key, how in dimensions:
-        added = [name for name in dimension.columns if name not in fact.columns]
-        fact = balanced_join(fact, dimension.select(key, *added), [key], how)
-    return fact
+        added = [name for name in dimension.columns if name not in joined.columns]
+        joined = KeySpread(fact, [key]).join(dimension.select(key, *added), how, rows=joined)
+    return joined

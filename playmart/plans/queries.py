@@ -16,7 +16,7 @@ from playmart.schemas import (
     TIME,
     USERS,
 )
-from playmart.scratch import new_folder
+from playmart.scratch import materialize, new_folder
 from playmart.sources import warehouse as catalog_tables
 from playmart.sources.dataset import Dataset, split_deliveries
 from playmart.sources.line_archive import restore_files
@@ -123,10 +123,9 @@ def publish_checked_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_wide_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the facts with their dimensions' texts as one flat table, split by month."""
-    data = Dataset(spark, data_dir)
-    events, catalog = data.events(), data.catalog()
+    events, catalog = Dataset(spark, data_dir).staging()
     wide = publishing.wide_songplays(
-        star.build_facts(events, catalog),
+        materialize(star.build_facts(events, catalog)),
         star.build_users(events),
         star.build_songs(catalog),
         star.build_artists(catalog),

@@ -9,6 +9,7 @@ from playmart.operators.relational import count_by, sample_by_key
 from playmart.plans.star import build_artists, build_facts, build_songs, build_users
 from playmart.reports import audience, charts, sessions, sketches
 from playmart.schemas import STAGING_EVENTS
+from playmart.scratch import materialize
 from playmart.sources.dataset import Dataset
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec, fields
@@ -16,6 +17,10 @@ from playmart.tables import TableSpec, fields
 SAMPLED_EVENTS = TableSpec("sampled_events", STAGING_EVENTS.fields + fields(file_date="date"))
 
 
+def _who_played_what(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    return materialize(build_facts(events, catalog).select("user_id", "song_id"))
+
+
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per song title, most played first."""
     events, catalog = Dataset(spark, data_dir).staging()
@@ -25,14 +30,14 @@ def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_songs_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per gender and song title, most played first."""
     events, catalog = Dataset(spark, data_dir).staging()
-    facts = build_facts(events, catalog)
+    facts = _who_played_what(events, catalog)
     return charts.top_songs_by_gender(facts, build_users(events), build_songs(catalog))
 
 
 def top_songs_within_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gender's ten most played songs, every play counted once."""
     events, catalog = Dataset(spark, data_dir).staging()
-    return charts.top_songs_within_gender(build_facts(events, catalog), build_users(events))
+    return charts.top_songs_within_gender(_who_played_what(events, catalog), build_users(events))
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,11 +110,14 @@ class ParsedFiles:
 
     A large file is read in many splits, and no task knows how many lines precede its own. Each
     notes only the order of its lines; line numbers are worked out later, for bad lines alone.
+    `compact` costs a shuffle, and keeps many tiny input files from becoming many tiny outputs.
     """
 
-    def __init__(self, lines: DataFrame, root: str, record_format: RecordFormat):
+    def __init__(
+        self, lines: DataFrame, root: str, record_format: RecordFormat, compact: bool = False
+    ):
         ordered = lines.withColumn("line_id", F.monotonically_increasing_id())
-        parsed = parse_records(ordered, record_format)
+        parsed = parse_records(ordered.hint("rebalance") if compact else ordered, record_format)
         self._lines = materialize(parsed.withColumn("line", F.when(is_bad(), F.col("line"))))
         self._file_path = _relative_path(lines.sparkSession, root, "file_uri")
         self._columns = record_format.spec.columns

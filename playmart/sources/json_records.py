@@ -12,7 +12,7 @@ from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from playmart.functions.conversion import try_convert
 from playmart.tables import TableSpec
@@ -60,6 +60,12 @@ def _key_of(path: str) -> str:
     return match[match.lastindex]
 
 
+def _computed_once(struct: Column) -> Column:
+    """The struct's fields as columns. Filters on them stay above this generator; pushed through a
+    projection, each would parse and convert the line all over again."""
+    return F.inline(F.array(struct))
+
+
 def _with_record(lines: DataFrame, record_type: DataType) -> DataFrame:
     """Add `record`, which is null unless the line is exactly one valid JSON object."""
     # Spark's parser stops after the first value and ignores whatever follows it. In an envelope
@@ -72,8 +78,7 @@ def _with_record(lines: DataFrame, record_type: DataType) -> DataFrame:
         schema.add("_corrupt", StringType()),
         _STRICT_JSON,
     )
-    # Filters cannot be pushed through a generator, where each would parse the line again.
-    opened = lines.select("*", F.inline(F.array(parsed)))
+    opened = lines.select("*", _computed_once(parsed))
     valid = F.isnull("_corrupt") & (F.map_keys("_envelope") == F.lit(keys))
     return opened.select(*lines.columns, F.when(valid, F.col("_envelope")[keys[0]]).alias("record"))
 
@@ -125,7 +130,8 @@ def parse_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
         .when(F.col("line").rlike(r"\A *\r?\z"), BLANK)
         .otherwise(MALFORMED)
     )
-    return typed.withColumn("verdict", verdict).drop("is_object")
+    judged = typed.withColumn("verdict", verdict).drop("is_object")
+    return judged.select(_computed_once(F.struct("*")))
 
 
 def is_good() -> Column:

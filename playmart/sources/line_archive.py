@@ -1,16 +1,19 @@
-"""Deliveries kept as a table of lines (`file_path`, `line_no`, `line`), and their way back to files."""
+"""Deliveries archived as a table (`file_path`, `line_no`, `line`), and their way back to files."""
 
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.paths import hadoop_path
@@ -22,14 +25,6 @@ def json_lines(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("file_path").endswith(".json"))
 
 
-def _safe_path(file_path: str) -> Column:
-    """Percent-encode whatever would hide a file from Spark or lead out of the target folder."""
-    encoded = F.replace(F.url_encode(file_path), F.lit("*"), F.lit("%2A"))
-    with_folders = F.regexp_replace(encoded, "(?<!^|%2F)%2F(?!$)", "/")
-    no_leading_dot = F.regexp_replace(with_folders, r"(^|/)\.", "$1%2E")
-    return F.regexp_replace(no_leading_dot, "(^|/)_", "$1%5F")
-
-
 def with_archived_paths(report: DataFrame) -> DataFrame:
     """Give a report on restored files the `file_path` values that the archive has."""
     return report.withColumn("file_path", F.url_decode("file_path"))
@@ -39,7 +34,8 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     """Write the archive's files below `folder`, by default a new scratch folder, and return it.
 
     Executors stream the lines, so no file is ever held in memory. A file gets its name only
-    when it is complete, which makes retried tasks and streaming readers safe.
+    when it is complete, which makes retried tasks and streaming readers safe. Whatever would
+    hide a file from Spark or lead out of the folder is percent-encoded in that name.
     """
     spark = archive.sparkSession
     folder = folder or new_folder(spark, "files")
@@ -47,26 +43,33 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     filesystem.mkdirs(qualified)
     uri = qualified.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
+    def safe_path(path: str) -> str:
+        risky = r"(?:^|(?<=/))[._/]|/$"
+        return re.sub(risky, lambda found: f"%{ord(found[0]):02X}", quote(path))
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in batches:
+            files = pc.run_end_encode(batch["file_path"])
+            lines = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["text"])
+            joined = pc.binary_join(lines, pa.scalar("", batch["text"].type))
+            yield from zip(files.values.to_pylist(), (text.as_buffer() for text in joined))
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
-        lines = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, rows in groupby(lines, itemgetter(0)):
-            target = posixpath.join(root, path)
+        for path, pieces in groupby(chunks(batches), itemgetter(0)):
+            target = posixpath.join(root, safe_path(path))
             unfinished = posixpath.join(posixpath.dirname(target), f".{uuid4().hex}")
             store.create_dir(posixpath.dirname(target))
-            with store.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
-                stream.writelines(map(itemgetter(1), rows))
+            with store.open_output_stream(unfinished) as stream:
+                stream.writelines(map(itemgetter(1), pieces))
             store.move(unfinished, target)
-            yield pa.record_batch({"path": [path]})
+            yield pa.record_batch({"file_path": [path]})
 
     (
         archive.repartition("file_path")
         .sortWithinPartitions("file_path", "line_no")
-        .select(
-            _safe_path("file_path").alias("path"),
-            F.concat("line", F.lit("\n")).cast("binary").alias("content"),
-        )
-        .mapInArrow(write_files, "path string")
+        .select("file_path", F.concat("line", F.lit("\n")).alias("text"))
+        .mapInArrow(write_files, "file_path string")
         .write.save(format="noop", mode="append")
     )
     return folder

@@ -32,6 +32,7 @@ class Source:
     name: str
     root: str
     record_format: RecordFormat
+    tiny_files: bool = False
 
     @classmethod
     def log(cls, root: str, json_paths: Sequence[str]) -> Source:
@@ -39,14 +40,15 @@ class Source:
 
     @classmethod
     def catalog(cls, root: str) -> Source:
-        return cls("catalog", root, RecordFormat.by_name(STAGING_SONGS))
+        return cls("catalog", root, RecordFormat.by_name(STAGING_SONGS), tiny_files=True)
 
     @property
     def spec(self) -> TableSpec:
         return self.record_format.spec
 
     def parse(self, spark: SparkSession) -> ParsedFiles:
-        return ParsedFiles(read_lines(spark, self.root), self.root, self.record_format)
+        lines = read_lines(spark, self.root)
+        return ParsedFiles(lines, self.root, self.record_format, compact=self.tiny_files)
 
 
 def load_source(warehouse: Warehouse, source: Source, overwrite: bool = False) -> None:
