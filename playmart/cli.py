@@ -101,11 +101,17 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Stage a late catalog delivery and append the facts that it recovers."""
+    """Stage a catalog delivery, with its songs and artists and the facts that it recovers."""
     delivery = Source.catalog(args.catalog)
     return incremental.backfill_late_catalog(_loaded_warehouse(spark, args), delivery)
 
 
+def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stage a log delivery and append only the rows that the star schema lacks."""
+    delivery = Source.log(args.log, read_json_paths(spark, args.mapping))
+    return incremental.merge_log(_loaded_warehouse(spark, args), delivery)
+
+
 def _check(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the rows that break each declared rule of the star schema."""
     warehouse = _loaded_warehouse(spark, args)
@@ -175,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("audit", _audit, *paths)
     follow = add("follow", _follow, "warehouse", "log", "mapping")
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    add("merge", _merge, "warehouse", "log", "mapping")
     add("backfill", _backfill, "warehouse", "catalog")
     add("check", _check, "warehouse")
     add("publish", _publish, "warehouse")

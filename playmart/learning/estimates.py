@@ -63,9 +63,8 @@ def forecast_location_plays(events: DataFrame, cutoff: date | None) -> DataFrame
 def _share(volumes: dict[int, int], before: int, half_life: int) -> Column:
     """An area's share of the plays before day `before`, with recent days weighing more."""
     age = before - F.col("day")
-    everywhere = sum(
-        plays * 0.5 ** ((before - day) / half_life) for day, plays in volumes.items() if day < before
-    )
+    earlier = (day for day in volumes if day < before)
+    everywhere = sum(volumes[day] * 0.5 ** ((before - day) / half_life) for day in earlier)
     return total(F.col("plays") * F.pow(0.5, age / half_life), age > 0) / (everywhere or 1.0)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import latest
 from playmart.functions.times import weekday
 from playmart.learning.vectors import cluster
-from playmart.operators.relational import not_null, union_batches
+from playmart.operators.relational import count_by, not_null, union_batches
 from playmart.plays import (
     CLOSE_ACCOUNT_PAGE,
     CONFIRM_UPGRADE_PAGE,
@@ -76,9 +75,7 @@ def cross_fitted_chances(users: DataFrame, folds: int = 4, penalty: float = 0.02
     depends on the user's own label, so the scores can be judged against the labels.
     """
     users = materialize(users.withColumn("fold", F.pmod(F.xxhash64("user_id"), F.lit(folds))))
-    counts: Mapping[tuple[int, bool], int] = {
-        (fold, label): count for fold, label, count in users.groupBy("fold", "label").count().collect()
-    }
+    counts = {(fold, label): n for fold, label, n in count_by(users, ["fold", "label"]).collect()}
     examples = users.withColumns(
         {"features": array_to_vector(F.col("features")), "target": F.col("label").cast("double")}
     )

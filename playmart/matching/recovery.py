@@ -54,9 +54,8 @@ def match_by_duration(events: DataFrame, catalog: DataFrame) -> DataFrame:
         gap = F.abs(F.col("seconds") - F.col(side).seconds).alias("gap")
         return F.when(F.isnotnull(side), F.struct(gap, F.col(side).song_id.alias("song_id")))
 
-    closest = materialize(
-        neighbours.select(*TRACK, "seconds", F.least(offer("shorter"), offer("longer")).alias("best"))
-    )
+    best = F.least(offer("shorter"), offer("longer")).alias("best")
+    closest = materialize(neighbours.select(*TRACK, "seconds", best))
     matched = balanced_join(plays, _smallest_id(songs, *TRACK), TRACK)
     return balanced_join(matched, closest, [*TRACK, "seconds"], "left").select(
         "ts",
@@ -69,7 +68,7 @@ def match_by_duration(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def match_normalized(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The unmatched (artist, song) that differ from a listing only in case, spacing or Unicode form.
+    """The unmatched (artist, song) that miss a listing only by case, spacing or Unicode form.
 
     Each gets the smallest such `song_id`, and the number of `candidates`.
     """

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
 from playmart.functions.text import string_length
-from playmart.operators.relational import count_by, union_batches
+from playmart.operators.profiling import per_column
+from playmart.operators.relational import count_by, union_batches, union_labelled
 from playmart.tables import Field, TableSpec
 
 Tables = Mapping[TableSpec, DataFrame]
@@ -96,3 +97,31 @@ def check_constraints(tables: Tables) -> DataFrame:
     return union_batches([check_column_rules(tables), keys]).select(
         "table_name", "column_name", "rule", "violations"
     )
+
+
+def suggest_column_rules(tables: Tables) -> DataFrame:
+    """Per column, the declared rules beside the strictest ones that today's rows would keep.
+
+    A suggested width is the next power of two, which leaves room for rows to come.
+    """
+
+    def suggest(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        declared = {field.name: field for field in spec.fields}
+
+        def width(name: str) -> Column:
+            if declared[name].data_type != "string":
+                return F.lit(None).cast("bigint")
+            longest = F.greatest(F.max(string_length(name)), F.lit(1))
+            return F.pow(2, F.ceil(F.log2(longest))).cast("bigint")
+
+        return per_column(
+            rows,
+            spec.columns,
+            declared_required=lambda name: F.lit(declared[name].required),
+            suggested_required=lambda name: F.count_if(F.isnull(name)) == 0,
+            declared_width=lambda name: F.lit(declared[name].width).cast("bigint"),
+            suggested_width=width,
+        )
+
+    suggestions = {spec.name: suggest(spec, rows) for spec, rows in tables.items()}
+    return union_labelled(suggestions, "table_name")

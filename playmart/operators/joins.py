@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import shuffle_partitions
+from playmart.functions.literals import integer_array
+from playmart.session import fits_broadcast, shuffle_partitions
 
 # Keys are counted in hash bins, and a crowded bin is cut into pieces well below a task's share.
 _BINS_PER_TASK = 16
@@ -18,12 +19,6 @@ _PIECES_PER_TASK = 4
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for `table` is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 class KeySpread:
     """How a table's rows are spread over its join keys. It is measured once, when first needed."""
 
@@ -47,8 +42,7 @@ class KeySpread:
         if fits_broadcast(lookup) or max(self._salts_per_bin) == 1:
             return join_on(rows, lookup, self.keys, how, null_safe)
 
-        per_bin = F.split(F.lit(",".join(map(str, self._salts_per_bin))), ",").cast("array<int>")
-        salts = per_bin[self._bin()]
+        salts = integer_array(self._salts_per_bin)[self._bin()]
         # Salting by input partition also spreads identical rows, and a retried task repeats it.
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

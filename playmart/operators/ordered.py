@@ -7,12 +7,15 @@ from the others comes from a summary that has at most two rows per range.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playmart.functions.literals import integer_array
 from playmart.operators.joins import join_on
 from playmart.scratch import materialize
 
@@ -164,16 +167,13 @@ def surrogate_key(
 
     Without `order_by` this needs no shuffle, and which row gets which number is arbitrary. Rows
     are numbered within their partition and written once, so recomputing a lost task can never
-    hand out a number twice. Only one offset per partition is broadcast.
+    hand out a number twice. Only the size of each partition is collected.
     """
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id())).withColumn(
-        _RANGE, F.shiftright("_place", _ROW_NUMBER_BITS)
-    )
-    rows_before = F.sum("count").over(Window.orderBy(_RANGE)) - F.col("count")
-    offsets = placed.groupBy(_RANGE).count().select(_RANGE, rows_before.alias("_offset"))
-    position = F.col("_offset") + F.col("_place") % 2**_ROW_NUMBER_BITS
-    return placed.join(F.broadcast(offsets), _RANGE).select(
-        (start + position * step).alias(name), *rows.columns
-    )
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    partition = F.shiftright("_place", _ROW_NUMBER_BITS).cast("int")
+    sizes = Counter(dict(placed.groupBy(partition).count().collect()))
+    offsets = accumulate((sizes[number] for number in range(max(sizes, default=0))), initial=0)
+    position = integer_array(offsets)[partition] + F.col("_place") % 2**_ROW_NUMBER_BITS
+    return placed.select((start + position * step).alias(name), *rows.columns)

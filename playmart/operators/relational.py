@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +25,12 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def is_among(column: Column, values: Collection) -> Column:
+    """Like `isin`, but None among the values matches null."""
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
 def is_missing(rows: DataFrame, name: str) -> Column:
     """Whether the column is null or NaN."""
     if isinstance(rows.schema[name].dataType, (DoubleType, FloatType)):

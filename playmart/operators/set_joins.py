@@ -41,17 +41,17 @@ def _tiled_join(a: DataFrame, b: DataFrame, block: str, member: str, size: str)
 def frequent_pairs(links: DataFrame, min_baskets: int, long_basket: int = 64) -> DataFrame:
     """The pairs of items that share at least `min_baskets`, from distinct (basket, item) rows.
 
-    Returns `item_a` < `item_b`, the `baskets` they share, and each one's own `baskets_a`, `baskets_b`.
+    Returns `item_a` < `item_b`, the `baskets` they share, and their own `baskets_a`, `baskets_b`.
 
-    Items too rare to qualify are removed first. Each other item is withheld from its
-    `min_baskets` - 1 longest long baskets, so that huge baskets yield no candidates. A
-    qualifying pair still meets in some other basket, and the withheld ones are then looked up
-    for it.
+    Items too rare to qualify are removed first, and copies of a basket are merged. Each item is
+    then withheld from its `min_baskets` - 1 longest long baskets, so that huge baskets yield no
+    candidates. A qualifying pair still meets in some other basket, and the withheld ones are
+    looked up for it afterwards.
     """
     support = count_by(links, ["item"], "baskets").where(F.col("baskets") >= min_baskets)
     frequent = materialize(balanced_join(links, support, ["item"]))
-    sized = materialize(balanced_join(frequent, count_by(frequent, ["basket"], "size"), ["basket"]))
-    in_long = sized.where(F.col("size") > long_basket)
+    sized = materialize(balanced_join(frequent, _merge_copies(frequent, min_baskets), ["basket"]))
+    in_long = sized.where((F.col("size") > long_basket) & (F.col("copies") == 1))
     withheld = materialize(
         top_k_per_group(in_long, ["item"], "size", min_baskets - 1, ["basket"])
         .groupBy("item")
@@ -67,9 +67,9 @@ def frequent_pairs(links: DataFrame, min_baskets: int, long_basket: int = 64) ->
     meetings = _tiled_join(offered, offered, "basket", "item", "size").where("item_a < item_b")
     unseen = F.least("withheld_a", "withheld_b").alias("most_unseen")
     candidates = materialize(
-        count_by(meetings, [*pair, unseen], "baskets").where(
-            F.col("baskets") + F.col("most_unseen") >= min_baskets
-        )
+        meetings.groupBy(*pair, unseen)
+        .agg(F.sum("copies_a").alias("baskets"))
+        .where(F.col("baskets") + F.col("most_unseen") >= min_baskets)
     )
     missed = _in_withheld_baskets(candidates.where("most_unseen > 0"), withheld, in_long)
     return (
@@ -81,6 +81,22 @@ def frequent_pairs(links: DataFrame, min_baskets: int, long_basket: int = 64) ->
     )
 
 
+def _merge_copies(links: DataFrame, min_copies: int) -> DataFrame:
+    """Each `basket`, its `size` and `copies`: of `min_copies` or more equal ones, one is kept."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2))
+    baskets = materialize(
+        links.groupBy("basket").agg(F.count("*").alias("size"), F.array(*hashes).alias("content"))
+    )
+    merged = materialize(
+        baskets.groupBy("size", "content")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+        .where(F.col("copies") >= min_copies)
+    )
+    contents = merged.select("size", "content")
+    single = balanced_join(baskets, contents, contents.columns, "left_anti")
+    return merged.unionByName(single.withColumn("copies", F.lit(1))).drop("content")
+
+
 def _in_withheld_baskets(pairs: DataFrame, withheld: DataFrame, links: DataFrame) -> DataFrame:
     """One row per pair and basket that holds both items although one was withheld from it."""
     columns = pairs.columns

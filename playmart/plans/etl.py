@@ -25,7 +25,7 @@ from playmart.schemas import (
     WAREHOUSE_TABLES,
 )
 from playmart.scratch import materialize
-from playmart.sources.staging import QUARANTINE, Source, load_source
+from playmart.sources.staging import QUARANTINE, STAGED_DELIVERIES, Source, load_source
 from playmart.sources.warehouse import Warehouse, reset_tables
 from playmart.tables import TableSpec, fields
 
@@ -43,7 +43,7 @@ _STAGING_KEYS = {STAGING_EVENTS: "userid", STAGING_SONGS: "song_id"}
 
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Drop the seven tables and what earlier loads noted about them, and create them empty."""
-    warehouse.drop(LOAD_PROGRESS, QUARANTINE)
+    warehouse.drop(LOAD_PROGRESS, STAGED_DELIVERIES, QUARANTINE)
     reset_tables(warehouse, WAREHOUSE_TABLES)
 
 

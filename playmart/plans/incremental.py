@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import total
 from playmart.operators.joins import join_on
 from playmart.operators.ordered import surrogate_key
-from playmart.operators.relational import count_by, union_batches
+from playmart.operators.relational import count_by, is_among, union_batches
 from playmart.plans import star
 from playmart.plays import TRACK, plays_with
-from playmart.schemas import FACT_COLUMNS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.schemas import (
+    ARTISTS,
+    FACT_COLUMNS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+)
 from playmart.scratch import materialize
-from playmart.sources.staging import QUARANTINE, Source
+from playmart.session import fits_broadcast
+from playmart.sources.staging import Source, append_records_once
 from playmart.sources.updates import TableUpdate
 from playmart.sources.warehouse import Warehouse, partitions_of
 from playmart.tables import Partitioning, TableSpec, fields
@@ -64,23 +74,51 @@ def merge_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame)
     return _append_new_facts(warehouse, DAILY_SONGPLAYS, facts, same_days)
 
 
+def _append_missing(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    warehouse.append(spec, rows.select(*spec.columns).subtract(warehouse.read(spec)))
+
+
+def _late_facts(warehouse: Warehouse, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts that staged plays give with new listings, and the stored ones they could repeat."""
+    staged = warehouse.read(STAGING_SONGS)
+    listing = ["artist_name", "title", "song_id", "artist_id"]
+    new_listings = materialize(delivered.select(*listing).subtract(staged.select(*listing)))
+    stored, song_ids = warehouse.read(SONGPLAYS), new_listings.select("song_id")
+    if fits_broadcast(song_ids):
+        stored = join_on(stored, song_ids, ["song_id"], "left_semi", null_safe=True)
+    return materialize(star.build_facts(warehouse.read(STAGING_EVENTS), new_listings)), stored
+
+
 def backfill_late_catalog(warehouse: Warehouse, delivery: Source) -> DataFrame:
     """Recover staged plays whose song is listed only now; returns the appended facts.
 
-    `songplays` must be current with staging. Only listings that the staged catalog lacks can
-    give new facts, so only they are matched. The delivery is staged last: until then a rerun
-    still sees these listings as new, and appends whatever is missing.
+    `songplays` must be current with staging, so that only new listings need matching. The
+    delivery is staged last: until then a rerun still sees them as new, and appends what is missing.
     """
     files = delivery.parse(warehouse.spark)
-    staged = warehouse.read(STAGING_SONGS)
-    listing = ["artist_name", "title", "song_id", "artist_id"]
-    new_listings = materialize(files.good().select(*listing).subtract(staged.select(*listing)))
-    facts = star.build_facts(warehouse.read(STAGING_EVENTS), new_listings)
-    appended = _append_new_facts(warehouse, SONGPLAYS, facts, warehouse.read(SONGPLAYS))
+    facts, stored = _late_facts(warehouse, files.good())
+    _append_missing(warehouse, SONGS, star.build_songs(files.good()))
+    _append_missing(warehouse, ARTISTS, star.build_artists(files.good()))
+    _append_missing(warehouse, TIME, star.build_time(facts))
+    appended = _append_new_facts(warehouse, SONGPLAYS, facts, stored)
+    append_records_once(warehouse, delivery, files)
+    return appended
+
 
-    rejected = files.bad().withColumn("source", F.lit(delivery.name))
-    for spec, rows in ((QUARANTINE, rejected), (STAGING_SONGS, files.good())):
-        warehouse.append(spec, rows.select(*spec.columns).subtract(warehouse.read(spec)))
+def merge_log(warehouse: Warehouse, delivery: Source) -> DataFrame:
+    """Take a log delivery into a loaded warehouse; returns the appended facts.
+
+    Unlike the `append` load, this adds only rows that the star lacks. Together with
+    `backfill_late_catalog` for the catalog, it leaves the star as a full rebuild would.
+    """
+    files = delivery.parse(warehouse.spark)
+    facts = materialize(star.build_facts(files.good(), warehouse.read(STAGING_SONGS)))
+    days = partitions_of(DAILY_SONGPLAYS, facts)
+    same_days = warehouse.read(SONGPLAYS).where(is_among(F.to_date("start_time"), days))
+    _append_missing(warehouse, USERS, star.build_users(files.good()))
+    _append_missing(warehouse, TIME, star.build_time(facts))
+    appended = _append_new_facts(warehouse, SONGPLAYS, facts, same_days)
+    append_records_once(warehouse, delivery, files)
     return appended
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -17,13 +16,16 @@ from playmart.plans import star
 from playmart.plans.dimensions import smallest_per_key
 from playmart.schemas import FACT_COLUMNS, FACT_FIELDS, STAR_TABLES
 from playmart.scratch import materialize
-from playmart.session import shuffle_partitions
+from playmart.session import estimated_bytes, shuffle_partitions
 from playmart.sources.warehouse import Warehouse, reset_tables
 from playmart.tables import TableSpec, fields
 
 PUBLISHED_SONGPLAYS = TableSpec("published_songplays", FACT_FIELDS)
 REJECTED_SONGPLAYS = TableSpec("rejected_songplays", FACT_FIELDS + fields(broken_column="string"))
 
+_MIN_BUCKETS = 8
+_LOG_BYTES_PER_BUCKET = 128 * 2**20
+
 
 def publish_checked_songplays(warehouse: Warehouse, facts: DataFrame) -> None:
     """Publish the facts that keep the declared rules, and quarantine the others unchanged."""
@@ -36,22 +38,14 @@ def publish(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Show `rows` under the name of `spec`, all at once or not at all.
 
     They are written to a table of their own, and readers use a view that is switched to it in
-    one catalog operation. The release before stays for queries that are still running.
+    one catalog operation. Earlier releases stay, for running queries and for rolling back.
     """
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
     release = replace(spec, name=f"{spec.name}_{stamp}")
     warehouse.overwrite(release, rows)
-
-    sql, view = warehouse.spark.sql, warehouse.name(spec)
+    action = "ALTER" if warehouse.exists(spec) else "CREATE"
     content = f"SELECT * FROM {warehouse.name(release)}"
-    sql(f"CREATE VIEW IF NOT EXISTS {view} AS {content}")
-    shown_before = sql(f"SHOW CREATE TABLE {view}").first()[0]
-    sql(f"ALTER VIEW {view} AS {content}")
-
-    for _, name, _ in sql(f"SHOW TABLES IN `{warehouse.database}`").collect():
-        in_use = name == release.name or name in shown_before
-        if re.fullmatch(rf"{spec.name}_\d{{{len(stamp)}}}", name) and not in_use:
-            warehouse.drop(replace(spec, name=name))
+    warehouse.spark.sql(f"{action} VIEW {warehouse.name(spec)} AS {content}")
 
 
 def wide_songplays(
@@ -84,10 +78,12 @@ def write_keyed_layout(
 ) -> dict[TableSpec, DataFrame]:
     """Rebuild the star schema, bucketed by its distribution keys and sorted by its sort keys.
 
-    All tables get the same number of buckets, by default one per shuffle task, so facts join
-    songs without a shuffle. A popular song's bucket is written by several tasks, as sorted files.
+    All tables get the same number of buckets, which by default grows with the log, so facts join
+    songs without a shuffle. A popular song's bucket is written by several tasks, as sorted files,
+    but such a join reads it in one: see `key_skew` before choosing this layout.
     """
-    buckets = buckets or shuffle_partitions(warehouse.spark)
+    by_size = max(_MIN_BUCKETS, estimated_bytes(events) // _LOG_BYTES_PER_BUCKET)
+    buckets = buckets or min(by_size, shuffle_partitions(warehouse.spark))
     keyed = {spec: replace(spec, buckets=buckets) for spec in STAR_TABLES}
     reset_tables(warehouse, list(keyed.values()))
     return star.build_star(events, catalog, lambda spec, rows: warehouse.store(keyed[spec], rows))

@@ -56,6 +56,16 @@ def run_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.join(etl.row_counts(warehouse, "rows_after_second"), "table_name")
 
 
+def run_etl_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, then add only what is new in the delivery; returns rows and distinct keys."""
+    data = Dataset(spark, data_dir)
+    warehouse = _with_staging(data)
+    etl.insert_star(warehouse)
+    incremental.backfill_late_catalog(warehouse, data.restore_catalog())
+    incremental.merge_log(warehouse, data.restore_log())
+    return etl.load_summary(warehouse)
+
+
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the staged rows; returns the columns of its empty tables."""
     warehouse = _with_staging(Dataset(spark, data_dir))

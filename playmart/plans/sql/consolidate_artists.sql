@@ -13,7 +13,9 @@ WITH names AS (
     WHERE artist_latitude BETWEEN -90 AND 90 AND artist_longitude BETWEEN -180 AND 180
           AND isfinite(artist_latitude + artist_longitude)
     GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY count(*) DESC, latitude, longitude) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY artist_id ORDER BY count(*) DESC, latitude, longitude
+    ) = 1
 )
 SELECT artist_id, name, location, latitude, longitude, count(DISTINCT song_id) AS songs
 FROM staging_songs

@@ -1,10 +1,4 @@
-WITH all_events AS (
-    SELECT * EXCLUDE (file_date) FROM staging_events UNION ALL SELECT * FROM {{load_event_log}}
-), all_songs AS {{insert_select}}, second_run AS (
-    WITH staging_events AS (SELECT * FROM all_events), staging_songs AS (SELECT * FROM all_songs)
-    SELECT * FROM {{table_sizes}}
-)
 SELECT table_name, a.row_count AS rows_after_first,
        b.row_count + CASE WHEN table_name LIKE 'staging%' THEN 0 ELSE a.row_count END
            AS rows_after_second
-FROM {{table_sizes}} a JOIN second_run b USING (table_name)
+FROM {{table_sizes}} a JOIN {{run_etl_merge}} b USING (table_name)

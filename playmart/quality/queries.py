@@ -121,10 +121,14 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_constraints(_star(spark, data_dir))
 
 
+def suggest_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The not-null rules and widths that the star's rows support, beside the declared ones."""
+    return constraints.suggest_column_rules(_star(spark, data_dir))
+
+
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the large tables' distribution keys, and their alternatives, spread the rows."""
-    data = Dataset(spark, data_dir)
-    events, catalog = data.events(), data.catalog()
+    events, catalog = Dataset(spark, data_dir).staging()
     facts = materialize(star.build_facts(events, catalog).select("song_id", "user_id"))
     skews = {
         STAGING_EVENTS.name: profiling.key_skew(events, ["ts", "userid", "song"]),

@@ -1,18 +1,8 @@
-WITH cells AS (
-    SELECT *, table_name || '.' || column_name AS qualified, CASE
-        WHEN column_name = 'gender' THEN 1
-        WHEN column_name = 'level' THEN 5
-        WHEN column_name IN ('song_id', 'artist_id', 'first_name', 'last_name') THEN 25
-        WHEN qualified = 'songplays.location' THEN 50
-        WHEN column_name IN ('user_agent', 'title', 'name', 'location') THEN 255
-    END AS width
-    FROM {{star_cells}}
-)
+WITH cells AS {{ruled_cells}}
 SELECT table_name, column_name, 'not_null' AS rule, count(*) AS checked_rows,
        count(*) - count(text) AS violations
 FROM cells
-WHERE qualified NOT IN ('songplays.song_id', 'songplays.artist_id', 'songs.title',
-                        'artists.location', 'artists.latitude', 'artists.longitude')
+WHERE required
 GROUP BY ALL
 UNION ALL
 SELECT table_name, column_name, 'width', count(*), count(*) FILTER (length(text) > width)

@@ -32,11 +32,12 @@ def active_listeners(events: DataFrame) -> DataFrame:
     next_day = F.lead("day").over(Window.partitionBy("userid").orderBy("day"))
     span = F.least(F.datediff(next_day, "day"), F.lit(max(ACTIVITY_WINDOWS.values())))
     days = _listening_days(plays_with(events, "userid", "ts")).withColumn("span", span)
+    active = (total("users", F.col("age") < n).alias(name) for name, n in ACTIVITY_WINDOWS.items())
     return (
         count_by(days, ["day", "span"], "users")
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
         .groupBy(F.date_add("day", "age").alias("play_date"))
-        .agg(*(total("users", F.col("age") < n).alias(name) for name, n in ACTIVITY_WINDOWS.items()))
+        .agg(*active)
         .where(F.col("daily") > 0)
         .withColumn("stickiness", F.col("daily") / F.col("monthly"))
     )

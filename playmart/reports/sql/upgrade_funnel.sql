@@ -9,7 +9,8 @@ WITH entered AS (
     FROM entered u
 ), confirmed AS (
     SELECT *, (SELECT min(ts) FROM staging_events e
-               WHERE e.userid = u.userid AND ts > viewed_at AND page = 'ConfirmUpgrade') AS confirmed_at
+               WHERE e.userid = u.userid AND ts > viewed_at AND page = 'ConfirmUpgrade')
+              AS confirmed_at
     FROM viewed u
 ), paid AS (
     SELECT *, (SELECT min(ts) FROM {{filter_plays}} e

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These only affect speed. Results are the same in any session, whatever its time zone.
 DEFAULTS = {
@@ -26,3 +26,14 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the table's size. It is close for files and far too high after a join."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within the session's threshold, so that Spark will broadcast it."""
+    conf = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= conf.autoBroadcastJoinThreshold()

@@ -154,6 +154,15 @@ class ParsedFiles:
             )
         )
 
+    def fingerprint(self) -> str:
+        """A digest of the records, whatever their order and the files they are split into."""
+        columns = ["line", *self._columns]
+        # The hash skips nulls, so where they stand is hashed too.
+        record_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
+        records = self._lines.where(is_good() | is_bad())
+        count, digest = records.agg(F.count("*"), F.sum(record_hash)).first()
+        return f"{count}:{digest}"
+
     def _splits(self) -> DataFrame:
         splits = self._lines.groupBy("file_uri", "split_start").agg(
             F.count("*").alias("lines"),

@@ -149,3 +149,9 @@ def good_records(lines: DataFrame, record_format: RecordFormat, strict: bool = F
         detail = F.concat_ws(" ", F.lit("bad record:"), "verdict", "column_name", "line")
         keep = F.when(is_bad(), F.raise_error(detail)).otherwise(keep)
     return parse_records(lines, record_format).where(keep).drop("line", "verdict", "column_name")
+
+
+def bad_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
+    """The lines that do not load, with the `reason` and, for a bad value, its `column_name`."""
+    bad = parse_records(lines, record_format).where(is_bad())
+    return bad.select(*lines.columns, F.col("verdict").alias("reason"), "column_name")

@@ -49,10 +49,13 @@ def load_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that cannot be loaded, with its place and the reason, for repair."""
-    warehouse = Warehouse.scratch(spark)
-    for source in _both_sources(spark, data_dir):
-        staging.quarantine_bad_records(warehouse, source)
-    return with_archived_paths(warehouse.read(staging.QUARANTINE))
+    data = Dataset(spark, data_dir)
+    catalog_format = json_records.RecordFormat.by_name(STAGING_SONGS)
+    refused = {
+        "log": json_records.bad_records(json_lines(data.log_lines()), data.log_format()),
+        "catalog": json_records.bad_records(json_lines(data.song_lines()), catalog_format),
+    }
+    return Warehouse.scratch(spark).store(staging.QUARANTINE, union_labelled(refused, "source"))
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ QUARANTINE = TableSpec(
     partitioning=Partitioning("source", "string"),
 )
 
+STAGED_DELIVERIES = TableSpec("staged_deliveries", fields(delivery_id="string"))
+
 
 @dataclass(frozen=True)
 class Source:
@@ -51,18 +53,34 @@ class Source:
         return ParsedFiles(lines, self.root, self.record_format, compact=self.tiny_files)
 
 
+def append_records(warehouse: Warehouse, source: Source, files: ParsedFiles) -> None:
+    """Append the good records to the source's staging table and the bad ones to the quarantine."""
+    warehouse.append(QUARANTINE, files.bad().withColumn("source", F.lit(source.name)))
+    warehouse.append(source.spec, files.good())
+
+
+def append_records_once(warehouse: Warehouse, source: Source, files: ParsedFiles) -> None:
+    """Stage a delivery unless one with the same content is noted as staged.
+
+    A job that stops just before the note repeats staged rows when rerun, which the star ignores.
+    """
+    delivery_id = f"{source.name}/{files.fingerprint()}"
+    if warehouse.read(STAGED_DELIVERIES).where(F.col("delivery_id") == delivery_id).isEmpty():
+        append_records(warehouse, source, files)
+        warehouse.append_row(STAGED_DELIVERIES, delivery_id=delivery_id)
+
+
 def load_source(warehouse: Warehouse, source: Source, overwrite: bool = False) -> None:
-    """Append the good records to the staging table and the bad ones to the quarantine.
+    """Stage the source's good records and quarantine the bad ones.
 
-    With `overwrite` they replace what either table has from this source.
+    They are appended or, with `overwrite`, replace what either table has from this source.
     """
     files = source.parse(warehouse.spark)
     if overwrite:
         warehouse.overwrite_partition(QUARANTINE, source.name, files.bad())
         warehouse.overwrite(source.spec, files.good())
     else:
-        warehouse.append(QUARANTINE, files.bad().withColumn("source", F.lit(source.name)))
-        warehouse.append(source.spec, files.good())
+        append_records(warehouse, source, files)
 
 
 def load_files_strict(warehouse: Warehouse, source: Source) -> DataFrame:
@@ -71,8 +89,3 @@ def load_files_strict(warehouse: Warehouse, source: Source) -> DataFrame:
     warehouse.append(source.spec, files.from_wholly_good_files())
     loaded = F.when(F.col("bad_records") == 0, F.col("records")).otherwise(0)
     return files.per_file().withColumn("loaded_rows", loaded)
-
-
-def quarantine_bad_records(warehouse: Warehouse, source: Source) -> None:
-    """Store the records that a load would refuse, without loading anything."""
-    warehouse.overwrite_partition(QUARANTINE, source.name, source.parse(warehouse.spark).bad())

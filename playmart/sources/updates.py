@@ -78,7 +78,7 @@ class TableUpdate:
         rows = self._warehouse.read(self._pending)
         self._warehouse.overwrite(self._spec, rows)
         for emptied in set(labels) - set(_labels(partitions_of(self._spec, rows))):
-            self._warehouse.overwrite_partition(self._spec, emptied, rows.limit(0))
+            self._warehouse.overwrite_partition(self._spec, emptied, rows.where(F.lit(False)))
         self._note(change_id, labels, finished=True)
 
     def _note(self, change_id: str, labels: list[str | None], finished: bool) -> None:

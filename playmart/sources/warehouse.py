@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.relational import is_among
 from playmart.paths import hadoop_path, has_content
 from playmart.scratch import new_folder
 from playmart.tables import TableSpec
@@ -40,7 +41,9 @@ class Warehouse:
         self.location = hadoop_path(spark, location)[1].toString()
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"playmart_{digest[:16]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_text(self.location)}")
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_text(self.location)}"
+        )
         found = unquote(spark.catalog.getDatabase(self.database).locationUri)
         if found.rstrip("/") != self.location:
             raise ValueError(f"database {self.database} lies at {found}, not at {self.location}")
@@ -86,9 +89,7 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(spec))
         rows = self.spark.table(self.name(spec))
         if partitions is not None:
-            column = F.col(spec.partitioning.name)
-            listed = column.isin([value for value in partitions if value is not None])
-            rows = rows.where(listed | column.isNull() if None in partitions else listed)
+            rows = rows.where(is_among(F.col(spec.partitioning.name), partitions))
         if since is not None:
             rows = rows.where(F.col(spec.partitioning.name) >= since)
         return rows.select(*spec.columns)

@@ -19,7 +19,8 @@ def exact_pagerank(nodes, edges):
     for source, target, weight in edges:
         walk[index[target], index[source]] += weight
     walk[:, walk.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk / walk.sum(axis=0), np.ones(len(nodes)))
+    walk /= walk.sum(axis=0)
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk, np.ones(len(nodes)))
     return dict(zip(nodes, scores / scores.sum()))
 
 

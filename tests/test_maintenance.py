@@ -8,7 +8,18 @@ import pytest
 from playmart.plans import dimensions, erasure, etl, incremental, publishing, star
 from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from playmart.sources.staging import Source
-from tests.samples import NOON, catalog_frame, event, events_frame, minute, song, song_line, write_tree
+from tests.samples import (
+    LOG_PATHS,
+    NOON,
+    catalog_frame,
+    event,
+    events_frame,
+    log_line,
+    minute,
+    song,
+    song_line,
+    write_tree,
+)
 from tests.support import assert_rows, final_plan, rows_of, stored_files
 
 A_DAY = 24 * 60
@@ -48,7 +59,22 @@ def test_backfill_appends_what_the_late_catalog_recovers_once(warehouse, stage,
     assert [(row[0], row[4]) for row in added] == [(2, "S2")]
     assert incremental.backfill_late_catalog(warehouse, delivery).isEmpty()
     assert_rows(warehouse.read(SONGPLAYS), stored + added)
-    assert warehouse.read(STAGING_SONGS).count() == 3
+    assert warehouse.read(STAGING_SONGS).count() == 1 + len(lines)
+
+
+def test_merged_deliveries_leave_the_star_as_a_rebuild_would(warehouse, stage, tmp_path):
+    stage([event(), event(song="Beta", ts=minute(1)), event(ts=None)], [song()])
+    events = [event(), event(ts=None), event(song="Beta", userid=2, ts=minute(A_DAY))]
+    log = write_tree(tmp_path / "log", {"day.json": list(map(log_line, events))})
+    catalog = write_tree(tmp_path / "songs", {"new.json": [song_line(title="Beta", artist_id="B")]})
+    for _ in range(2):
+        incremental.merge_log(warehouse, Source.log(log, LOG_PATHS))
+        incremental.backfill_late_catalog(warehouse, Source.catalog(catalog))
+
+    staged = [warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)]
+    assert [table.count() for table in staged] == [6, 2]
+    for spec, rebuilt in star.build_star(*staged).items():
+        assert_rows(warehouse.read(spec).drop("songplay_id"), rebuilt.drop("songplay_id"))
 
 
 def test_refresh_rewrites_touched_days_only_and_applies_a_delivery_once(spark, warehouse):
@@ -118,7 +144,7 @@ def test_erasure_removes_closed_accounts_from_disk_and_nothing_else(warehouse, s
 @pytest.mark.usefixtures("as_at_scale")
 def test_keyed_layout_is_sorted_and_joins_without_a_shuffle(spark, warehouse):
     events = [event(userid=user * 7 % 50, song=f"T{user % 5}") for user in range(50)]
-    songs = [song(song_id=f"S{number}" if number else None, title=f"T{number}") for number in range(5)]
+    songs = [song(song_id=f"S{n}" if n else None, title=f"T{n}") for n in range(5)]
     tables = publishing.write_keyed_layout(
         warehouse, events_frame(spark, events), catalog_frame(spark, songs), buckets=3
     )

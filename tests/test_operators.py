@@ -187,6 +187,7 @@ def links_of(spark, sets, owner):
 def test_frequent_pairs_equal_counting_all_pairs(spark, monkeypatch, min_baskets):
     monkeypatch.setattr(set_joins, "_TILE_ROWS", 7)
     baskets = random_sets(5, 60, 50, [1, 3, 8, 20, 150])
+    baskets |= {100 * copy + n: baskets[n] for n in range(12) for copy in range(1, n % 7 + 1)}
     support = Counter(item for items in baskets.values() for item in items)
     shared = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     assert_rows(

@@ -108,18 +108,15 @@ def test_update_that_stops_halfway_loses_and_doubles_nothing(warehouse, counts,
     assert_rows(warehouse.read(BY_DAY), [(MONDAY, 111)])
 
 
-def test_publishing_is_all_or_nothing_and_keeps_one_earlier_release(spark, warehouse, counts):
-    for number in (1, 2):
-        publish(warehouse, PLAIN, counts((MONDAY, number)))
+def test_publishing_is_all_or_nothing_and_spares_running_queries(warehouse, counts):
+    publish(warehouse, PLAIN, counts((MONDAY, 1)))
     with pytest.raises(Exception, match="lost"):
-        publish(warehouse, PLAIN, failing(counts((MONDAY, 3))))
+        publish(warehouse, PLAIN, failing(counts((MONDAY, 2))))
     running_query = warehouse.read(PLAIN)
 
-    publish(warehouse, PLAIN, counts((MONDAY, 4)))
-    assert_rows(running_query, [(MONDAY, 2)])
-    assert_rows(warehouse.read(PLAIN), [(MONDAY, 4)])
-    kinds = sorted(table.tableType for table in spark.catalog.listTables(warehouse.database))
-    assert kinds == ["MANAGED", "MANAGED", "VIEW"]
+    publish(warehouse, PLAIN, counts((MONDAY, 3)))
+    assert_rows(running_query, [(MONDAY, 1)])
+    assert_rows(warehouse.read(PLAIN), [(MONDAY, 3)])
 
 
 def session_with(master, shared_folder):
