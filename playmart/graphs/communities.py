@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import leader
-from playmart.operators.joins import KeySpread, balanced_join
+from playmart.operators.joins import KeySpread, balanced_join, star_join
 from playmart.operators.relational import sum_by
 from playmart.scratch import materialize
 
@@ -96,8 +96,8 @@ def _best_communities(links: KeySpread, labels: DataFrame, all_weight: float) ->
     staying = labels.select("node", "community", F.lit(0).alias("weight"))
     ties = sum_by(neighbours.unionByName(staying), ["node", "community"], "weight")
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    options = balanced_join(ties, volumes, ["community"])
-    options = balanced_join(options, labels.withColumnRenamed("community", "own"), ["node"])
+    owners = labels.withColumnRenamed("community", "own")
+    options = star_join(ties, [(volumes, ["community"], "inner"), (owners, ["node"], "inner")])
 
     strength = F.col("strength")
     is_move = F.col("community") != F.col("own")

@@ -16,11 +16,11 @@ def plays_per_track(events: DataFrame) -> DataFrame:
 
 def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played (artist, song) that the catalog lacks, with the reason, plays and listeners."""
-    per_listener = count_by(filter_plays(events), [*TRACK, "userid"], "plays")
+    plays = filter_plays(events).select(*TRACK, "userid")
     lost = (
-        balanced_join(per_listener, listed_tracks(catalog), TRACK, "left_anti")
+        balanced_join(plays, listed_tracks(catalog), TRACK, "left_anti")
         .groupBy(*TRACK)
-        .agg(F.sum("plays").alias("plays"), F.count("userid").alias("listeners"))
+        .agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
     )
     known_artists = count_by(as_tracks(catalog), ["artist"], "records")
     reason = (

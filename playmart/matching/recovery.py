@@ -41,30 +41,23 @@ def match_by_duration(events: DataFrame, catalog: DataFrame) -> DataFrame:
     plays = not_null(filter_plays(events), *TRACK).select(
         "ts", "userid", "session_id", *TRACK, _finite("length").alias("seconds")
     )
-    neighbours = nearest_marks(
-        distinct_rows(not_null(plays, "seconds"), [*TRACK, "seconds"]),
-        _smallest_id(not_null(songs, "seconds"), *TRACK, "seconds"),
-        TRACK,
-        "seconds",
-        below="shorter",
-        above="longer",
-    )
+    lengths = distinct_rows(plays, [*TRACK, "seconds"])
+    durations = _smallest_id(not_null(songs, "seconds"), *TRACK, "seconds")
+    listed = balanced_join(lengths, _smallest_id(songs, *TRACK), TRACK)
+    neighbours = nearest_marks(listed, durations, TRACK, "seconds", below="shorter", above="longer")
 
     def offer(side: str) -> Column:
-        gap = F.abs(F.col("seconds") - F.col(side).seconds).alias("gap")
-        return F.when(F.isnotnull(side), F.struct(gap, F.col(side).song_id.alias("song_id")))
-
-    best = F.least(offer("shorter"), offer("longer")).alias("best")
-    closest = materialize(neighbours.select(*TRACK, "seconds", best))
-    matched = balanced_join(plays, _smallest_id(songs, *TRACK), TRACK)
-    return balanced_join(matched, closest, [*TRACK, "seconds"], "left").select(
-        "ts",
-        "userid",
-        "session_id",
-        *TRACK,
-        F.coalesce("best.song_id", "song_id").alias("song_id"),
-        F.col("best.gap").alias("gap_seconds"),
+        gap = F.abs(F.col("seconds") - F.col(side).seconds)
+        return F.when(gap.isNotNull(), F.struct(gap.alias("gap"), f"{side}.song_id"))
+
+    best = F.least(offer("shorter"), offer("longer"))
+    choices = neighbours.select(
+        *lengths.columns,
+        F.coalesce(best.song_id, "song_id").alias("song_id"),
+        best.gap.alias("gap_seconds"),
     )
+    chosen = balanced_join(plays, materialize(choices), lengths.columns, null_safe=True)
+    return chosen.drop("seconds")
 
 
 def match_normalized(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -79,8 +72,8 @@ def match_normalized(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(*forms)
         .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidates"))
     )
-    unmatched = materialize(_unmatched_tracks(events, catalog).withColumns(forms))
-    return balanced_join(unmatched, materialize(candidates), list(forms)).select(
+    unmatched = _unmatched_tracks(events, catalog).withColumns(forms)
+    return balanced_join(unmatched, candidates, list(forms)).select(
         *TRACK, "song_id", "candidates", "plays"
     )
 

@@ -10,21 +10,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.literals import integer_array
+from playmart.scratch import rereadable
 from playmart.session import fits_broadcast, shuffle_partitions
 
 # Keys are counted in hash bins, and a crowded bin is cut into pieces well below a task's share.
 _BINS_PER_TASK = 16
 _PIECES_PER_TASK = 4
 
+# Replicated lookup rows would show up in the result of a right or full join.
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+) -> DataFrame:
+    """Equi-join on columns of the same name, keeping the left side's. `null_safe` pairs nulls."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{aliases[key]}`" for key in keys))
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def balanced_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join skewed `rows` to a `lookup` that has few rows per key.
+
+    A lookup within the broadcast threshold is joined as it is, and `rows` do not move. Beyond
+    it, one pass over the keys finds those that would crowd a task. Their rows are salted over as
+    many tasks as they need, and only their lookup rows are replicated.
+    """
+    return KeySpread(rows, keys).join(lookup, how, null_safe)
+
+
+def lookup_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Attach a dimension's columns, keeping facts it lacks. A repeated key repeats the fact."""
+    return star_join(fact, [(dimension, [key], "left")])
+
+
+def star_join(
+    fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str], str]]
+) -> DataFrame:
+    """`balanced_join` to each (dimension, keys, join type). Where names clash, the fact's stay."""
+    if not all(fits_broadcast(dimension) for dimension, _, _ in dimensions):
+        fact = rereadable(fact)
+    joined = fact
+    for dimension, keys, how in dimensions:
+        added = [name for name in dimension.columns if name not in joined.columns]
+        joined = KeySpread(fact, keys).join(dimension.select(*keys, *added), how, derived=joined)
+    return joined
+
+
 class KeySpread:
-    """How a table's rows are spread over its join keys. It is measured once, when first needed."""
+    """How a table's rows are spread over its join keys. It is measured once, when first needed,
+    so that a table which is joined again and again pays for one pass only."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = rows
-        self.keys = list(keys)
+        self._rows = rows
+        self._keys = list(keys)
         self._tasks = shuffle_partitions(rows.sparkSession)
         self._bins = self._tasks * _BINS_PER_TASK
 
@@ -33,70 +80,32 @@ class KeySpread:
         lookup: DataFrame,
         how: str = "inner",
         null_safe: bool = False,
-        rows: DataFrame | None = None,
+        derived: DataFrame | None = None,
     ) -> DataFrame:
-        """`balanced_join` of the table, or of `rows` derived from it, to `lookup`."""
+        """`balanced_join` of the table, or of rows `derived` from it, to `lookup`."""
         if how not in _JOIN_TYPES:
             raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
-        rows = self.rows if rows is None else rows
-        if fits_broadcast(lookup) or max(self._salts_per_bin) == 1:
-            return join_on(rows, lookup, self.keys, how, null_safe)
+        crowded = not fits_broadcast(lookup) and max(self._salts_per_bin) > 1
+        rows = self._rows if derived is None else derived
+        if not crowded:
+            return join_on(rows, lookup, self._keys, how, null_safe)
 
-        salts = integer_array(self._salts_per_bin)[self._bin()]
+        salts = integer_array(self._salts_per_bin)[self._bin]
         # Salting by input partition also spreads identical rows, and a retried task repeats it.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return join_on(rows, copies, [*self.keys, "_salt"], how, null_safe).drop("_salt")
+        return join_on(salted, copies, [*self._keys, "_salt"], how, null_safe).drop("_salt")
 
+    @cached_property
     def _bin(self) -> Column:
-        keys = (F.col(key).try_cast(self.rows.schema[key].dataType) for key in self.keys)
+        """A row's bin. Keys are hashed in the table's types, which the lookup's need not be."""
+        keys = (F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys)
         return F.pmod(F.xxhash64(*keys), F.lit(self._bins)).cast("int")
 
     @cached_property
     def _salts_per_bin(self) -> list[int]:
-        """How many pieces each hash bin needs. The histogram's size is fixed by the session."""
-        sizes = dict(self.rows.groupBy(self._bin()).count().collect())
+        """How many pieces each bin needs. The histogram's size is fixed by the session."""
+        self._rows = rereadable(self._rows)
+        sizes = dict(self._rows.groupBy(self._bin).count().collect())
         piece = max(1, sum(sizes.values()) / self._tasks / _PIECES_PER_TASK)
         return [math.ceil(sizes.get(number, 1) / piece) for number in range(self._bins)]
-
-
-def balanced_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    null_safe: bool = False,
-) -> DataFrame:
-    """Join skewed `rows` to a `lookup` that has few rows per key.
-
-    A lookup within the broadcast threshold is joined as it is, and `rows` do not move. Beyond
-    it, one pass over the keys finds those that would crowd a task. Their rows are
-    salted over as many tasks as they need, and only their lookup rows are replicated.
-    """
-    return KeySpread(rows, keys).join(lookup, how, null_safe)
-
-
-def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
-) -> DataFrame:
-    """Equi-join on columns of the same name, keeping the left side's. `null_safe` pairs nulls."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    condition = [
-        F.col(key).eqNullSafe(F.col(alias)) if null_safe else F.col(key) == F.col(alias)
-        for key, alias in aliases.items()
-    ]
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-
-
-def lookup_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Attach a dimension's columns, keeping facts it lacks. A repeated key repeats the fact."""
-    return star_join(fact, [(dimension, key, "left")])
-
-
-def star_join(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Join `fact` to each (dimension, key, join type). Where names clash, the fact's stay."""
-    joined = fact
-    for dimension, key, how in dimensions:
-        added = [name for name in dimension.columns if name not in joined.columns]
-        joined = KeySpread(fact, [key]).join(dimension.select(key, *added), how, rows=joined)
-    return joined

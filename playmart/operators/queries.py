@@ -10,7 +10,6 @@ from playmart.functions import text, times
 from playmart.operators import joins, ordered, profiling, relational
 from playmart.plans import star
 from playmart.schemas import FACT_COLUMNS, STAGING_EVENTS
-from playmart.scratch import materialize
 from playmart.sources.dataset import Dataset
 
 
@@ -32,7 +31,7 @@ def match_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts with the title, year and duration of every version of their song."""
     events, catalog = Dataset(spark, data_dir).staging()
-    facts = materialize(star.build_facts(events, catalog))
+    facts = star.build_facts(events, catalog)
     return joins.lookup_dimension(facts, star.build_songs(catalog), "song_id")
 
 
@@ -40,10 +39,10 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of known users, with every version of their user and of their song."""
     events, catalog = Dataset(spark, data_dir).staging()
     dimensions = [
-        (star.build_users(events), "user_id", "inner"),
-        (star.build_songs(catalog), "song_id", "left"),
+        (star.build_users(events), ["user_id"], "inner"),
+        (star.build_songs(catalog), ["song_id"], "left"),
     ]
-    return joins.star_join(materialize(star.build_facts(events, catalog)), dimensions)
+    return joins.star_join(star.build_facts(events, catalog), dimensions)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

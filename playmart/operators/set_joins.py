@@ -12,6 +12,7 @@ from playmart.operators.joins import balanced_join
 from playmart.operators.ordered import Running, scan
 from playmart.operators.relational import count_by, top_k_per_group, union_batches
 from playmart.scratch import materialize
+from playmart.session import shuffle_partitions
 
 # Rows per side of one tile of a candidate join.
 _TILE_ROWS = 512
@@ -26,16 +27,18 @@ def _tiled_join(a: DataFrame, b: DataFrame, block: str, member: str, size: str)
     A block of `size` members is cut into square tiles that go to different tasks.
     """
     tiles = F.ceil(F.col(size) / _TILE_ROWS)
+    tile = [block, "tile_a", "tile_b"]
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # A tile is small in bytes but large in work, so partitions must not be coalesced.
         return rows.select(
             block,
             *(F.col(name).alias(f"{name}_{own}") for name in rows.columns if name != block),
             F.pmod(F.xxhash64(member), tiles).alias(f"tile_{own}"),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile_{other}"),
-        )
+        ).repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-    return side(a, "a", "b").join(side(b, "b", "a"), [block, "tile_a", "tile_b"])
+    return side(a, "a", "b").join(side(b, "b", "a").hint("merge"), tile)
 
 
 def frequent_pairs(links: DataFrame, min_baskets: int, long_basket: int = 64) -> DataFrame:

@@ -57,9 +57,9 @@ def wide_songplays(
     """
     names = artists.withColumnRenamed("name", "artist_name")
     lookups = [
-        (smallest_per_key(songs, "song_id", "title"), "song_id", "left"),
-        (smallest_per_key(names, "artist_id", "artist_name"), "artist_id", "left"),
-        (smallest_per_key(users, "user_id", "gender"), "user_id", "left"),
+        (smallest_per_key(songs, "song_id", "title"), ["song_id"], "left"),
+        (smallest_per_key(names, "artist_id", "artist_name"), ["artist_id"], "left"),
+        (smallest_per_key(users, "user_id", "gender"), ["user_id"], "left"),
     ]
     parts = calendar_parts("start_time")
     return star_join(facts.select(*FACT_COLUMNS), lookups).withColumns(

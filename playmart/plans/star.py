@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_parts
 from playmart.operators.ordered import surrogate_key
@@ -103,4 +104,7 @@ def build_star(
 
 def next_songplay_id(songplays: DataFrame) -> int:
     """The first id above all that are in use."""
-    return (songplays.agg({"songplay_id": "max"}).first()[0] or 0) + 1
+    # The greatest id is at least the row count, so Parquet's statistics rule out nearly all files.
+    count = songplays.count()
+    newest = songplays.where(F.col("songplay_id") > count).agg(F.max("songplay_id")).first()[0]
+    return (newest or count) + 1

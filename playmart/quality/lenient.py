@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from playmart.functions.times import ts_to_epoch_millis
 from playmart.operators.joins import balanced_join
 from playmart.operators.profiling import duplicate_rows, schema_profile
-from playmart.operators.relational import count_by
+from playmart.operators.relational import count_by, distinct_rows
 from playmart.plans.star import PLAY_COLUMNS
-from playmart.plays import as_tracks, filter_plays
+from playmart.plays import TRACK, as_tracks, filter_plays
+from playmart.scratch import materialize
+from playmart.session import fits_broadcast
 
 COLUMNS = ["ts", "userid", "level", "song_id", "artist_id", "session_id", "location", "useragent"]
 
@@ -43,7 +45,13 @@ def resolve_song(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 def build_songplays_lenient(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every play, repeats included, with its artist and then its song resolved where possible."""
     plays = filter_plays(events).select(*PLAY_COLUMNS)
-    return resolve_song(resolve_artist(plays, catalog), catalog).select(*COLUMNS, "multiplicity")
+    if fits_broadcast(catalog):
+        resolved = resolve_song(resolve_artist(plays, catalog), catalog)
+    else:
+        # Both lookups need a shuffle, so they are done per song, and the plays move only once.
+        tracks = resolve_song(resolve_artist(distinct_rows(plays, TRACK), catalog), catalog)
+        resolved = balanced_join(plays, materialize(tracks), TRACK, null_safe=True)
+    return resolved.select(*COLUMNS, "multiplicity")
 
 
 def profile_lenient_songplays(candidates: DataFrame) -> DataFrame:

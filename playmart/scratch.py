@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.paths import hadoop_path
+from playmart.session import is_plain_scan
 
 _SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"playmart-{uuid4().hex}"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def _run_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,10 +42,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     pruning and the true size of the data, which decides whether it may be broadcast.
     """
     folder = new_folder(rows.sparkSession, "rows")
+    _made_in_block.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """`rows` as they are if reading them again is only a scan, and materialized otherwise."""
+    return rows if is_plain_scan(rows) else materialize(rows)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Delete what was materialized inside the block when it ends."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            filesystem, path = hadoop_path(spark, folder)
+            filesystem.delete(path, True)
+
+
 def remove_run_folder(spark: SparkSession) -> None:
     """Delete the scratch folder this process made. Frames that read from it stop working."""
     filesystem, folder = hadoop_path(spark, _run_folder(spark))

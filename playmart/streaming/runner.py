@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.scratch import new_folder
+from playmart.scratch import new_folder, temporary_results
 from playmart.sources.dataset import DATED_EVENTS_SCHEMA, split_deliveries
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
@@ -32,7 +32,12 @@ def start(
 
     Progress is saved inside the warehouse, so that batch numbers and tables stay together.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
+
+    def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with temporary_results(warehouse.spark):
+            apply_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_clean_up)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{warehouse.location}/_streams/{target.name}")
 

@@ -61,7 +61,9 @@ def test_song_pagerank_is_within_a_percent_of_its_limit(spark, request, folder):
     assert scores == pytest.approx(exact_pagerank(tracks, edges), rel=0.01)
 
 
-def test_heard_together_stays_within_reach_and_session(spark):
+@pytest.mark.parametrize("block_plays", [1, 3, 100])
+def test_heard_together_stays_within_reach_and_session(spark, monkeypatch, block_plays):
+    monkeypatch.setattr(listening, "_BLOCK_PLAYS", block_plays)
     plays = [(1, 1, minute(n), item) for n, item in enumerate("abac")]
     plays += [(2, 1, minute(0), "z"), (1, None, minute(1), "z"), plays[0]]
     schema = "user_id int, session_id int, start_time timestamp_ntz, item string"

@@ -173,3 +173,9 @@ def test_export_is_split_by_month_and_never_replaces_a_folder(spark, tmp_path):
     assert (tmp_path / "export" / "year=2025" / "month=1").is_dir()
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         publishing.export_by_month(wide, str(tmp_path / "export"))
+
+
+@pytest.mark.parametrize(("ids", "expected"), [([], 1), ([2, 1, 3], 4), ([7, 2], 8)])
+def test_next_id_lies_above_all_in_use_even_after_deletions(spark, ids, expected):
+    songplays = spark.createDataFrame([(number,) for number in ids], "songplay_id bigint")
+    assert star.next_songplay_id(songplays) == expected

@@ -4,7 +4,7 @@ import pytest
 
 from playmart.registry import all_queries
 from playmart.sql_definitions import definition_files, sql_definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, defined_rows
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
@@ -16,19 +16,20 @@ NUMBERED = {
     "backfill_late_catalog": "backfilled_facts",
 }
 
+# The load, the audit and the two main reports, which are also compared on realistic data.
+CORE = ["run_etl", "run_source_audit", "load_event_log", "top_songs", "top_songs_by_gender"]
 
-@pytest.fixture(params=["typical", "awkward"])
-def data_dir(request):
-    if request.param == "typical":
-        return request.getfixturevalue("small_dir")
-    request.getfixturevalue("as_at_scale")
-    return request.getfixturevalue("awkward_dir")
 
+@pytest.mark.parametrize("name", CORE)
+def test_query_matches_its_definition_on_typical_data(spark, medium_dir, name):
+    assert_matches_sql(QUERIES[name](spark, medium_dir), medium_dir, sql_definition(name))
 
+
+@pytest.mark.usefixtures("as_at_scale")
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, sql_definition(name))
+def test_query_matches_its_definition_on_awkward_data(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, sql_definition(name))
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
@@ -36,9 +37,9 @@ def test_query_matches_its_definition(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", NUMBERED)
-def test_numbered_facts_match_their_definition(spark, data_dir, name):
-    facts = QUERIES[name](spark, data_dir)
-    assert_matches_sql(facts.drop("songplay_id"), data_dir, sql_definition(NUMBERED[name]))
+def test_numbered_facts_match_their_definition(spark, awkward_dir, name):
+    facts = QUERIES[name](spark, awkward_dir)
+    assert_matches_sql(facts.drop("songplay_id"), awkward_dir, sql_definition(NUMBERED[name]))
     ids = sorted(row.songplay_id for row in facts.collect())
-    assert ids[0] >= 1
-    assert ids == list(range(ids[0], ids[0] + len(ids)))
+    stored_before = len(defined_rows(awkward_dir, "facts")) if name.startswith("backfill") else 0
+    assert ids == [stored_before + number for number in range(1, len(ids) + 1)]

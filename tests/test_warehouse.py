@@ -145,3 +145,17 @@ def test_cleaning_up_removes_only_this_runs_folder(spark):
         scratch.remove_run_folder(spark)
     assert not any(Path(name.removeprefix("file://")).exists() for name in files)
     assert kept.count() == 3
+
+
+def test_temporary_results_are_removed_and_earlier_ones_kept(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.temporary_results(spark):
+        files = scratch.materialize(kept).inputFiles()
+    assert not any(Path(name.removeprefix("file://")).exists() for name in files)
+    assert kept.count() == 3
+
+
+def test_only_rows_that_are_costly_to_compute_are_materialized_for_rereading(spark):
+    scanned = spark.range(9).where("id > 2")
+    assert scratch.rereadable(scanned) is scanned
+    assert scratch.rereadable(scanned.groupBy(F.col("id") % 2).count().toDF("a", "b")).inputFiles()
