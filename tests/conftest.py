@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from playmart.session import build_session
 from playmart.sources.warehouse import Warehouse
 from tests import samples
-from tests.support import settings
+from tests.support import AS_AT_SCALE, settings
 
 
 @pytest.fixture(scope="session")
@@ -35,12 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_at_scale(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: no automatic broadcast, many partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_AT_SCALE):
         yield
 
 

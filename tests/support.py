@@ -15,6 +15,12 @@ INPUT_TABLES = ("staging_events", "staging_songs", "log_lines", "song_lines", "l
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# These make small inputs take the paths of large ones: no automatic broadcast, many partitions.
+AS_AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stopped(Exception):
     """Stands for the loss of the application in the middle of a job."""

@@ -1,14 +1,19 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playmart.registry import all_queries
 from playmart.sql_definitions import definition_files, sql_definition
-from tests.support import assert_matches_sql, defined_rows
+from tests.support import AS_AT_SCALE, assert_matches_sql, defined_rows, settings
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
 
+# The load, the audit and the two main reports, which are also compared on realistic data.
+CORE = ["run_etl", "run_source_audit", "load_event_log", "top_songs", "top_songs_by_gender"]
+
 # Queries whose ids are arbitrary, and the statement for their other columns.
 NUMBERED = {
     "build_songplays": "facts",
@@ -16,30 +21,35 @@ NUMBERED = {
     "backfill_late_catalog": "backfilled_facts",
 }
 
-# The load, the audit and the two main reports, which are also compared on realistic data.
-CORE = ["run_etl", "run_source_audit", "load_event_log", "top_songs", "top_songs_by_gender"]
-
 
-@pytest.mark.parametrize("name", CORE)
-def test_query_matches_its_definition_on_typical_data(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), medium_dir, sql_definition(name))
-
-
-@pytest.mark.usefixtures("as_at_scale")
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_awkward_data(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, sql_definition(name))
+def compare(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    if name in NUMBERED:
+        ids = sorted(row.songplay_id for row in result.collect())
+        stored_before = len(defined_rows(data_dir, "facts")) if name.startswith("backfill") else 0
+        assert ids == [stored_before + number for number in range(1, len(ids) + 1)]
+        result = result.drop("songplay_id")
+    assert_matches_sql(result, data_dir, sql_definition(NUMBERED.get(name, name)))
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_step not in plan
 
 
-@pytest.mark.parametrize("name", NUMBERED)
-def test_numbered_facts_match_their_definition(spark, awkward_dir, name):
-    facts = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(facts.drop("songplay_id"), awkward_dir, sql_definition(NUMBERED[name]))
-    ids = sorted(row.songplay_id for row in facts.collect())
-    stored_before = len(defined_rows(awkward_dir, "facts")) if name.startswith("backfill") else 0
-    assert ids == [stored_before + number for number in range(1, len(ids) + 1)]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """The selected comparisons, run side by side: each one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with settings(spark, AS_AT_SCALE), ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, spark, awkward_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", [*DEFINED, *NUMBERED])
+def test_query_matches_its_definition_on_awkward_data(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_query_matches_its_definition_on_typical_data(spark, medium_dir, name):
+    compare(spark, medium_dir, name)
