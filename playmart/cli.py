@@ -69,7 +69,7 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 def _loaded_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     if not has_content(spark, args.warehouse):
-        raise SystemExit(f"there is no warehouse at {args.warehouse}")
+        raise FileNotFoundError(f"there is no warehouse at {args.warehouse}")
     return _warehouse(spark, args)
 
 
@@ -217,6 +217,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         run(spark, args)
+    except (FileNotFoundError, PermissionError) as error:
+        raise SystemExit(str(error)) from error
     finally:
         remove_run_folder(spark)
         spark.stop()

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import total
 from playmart.operators.joins import KeySpread, balanced_join
 from playmart.scratch import materialize
+from playmart.session import fits_broadcast
 
-_STEPS_PER_CHECK = 5
+# Steps run as one query, which shuffles the edges once for all of them.
+_STEPS_PER_CHECK = 6
 
 
 def pagerank(
@@ -58,8 +60,11 @@ def _advance(state: DataFrame, flows: KeySpread, landing: float) -> DataFrame:
     """
     arriving = (landing + F.sum(F.col("score") * F.col("share"))).alias("score")
     scores = state.select("node", "score")
+    # Spark cannot tell that every step's scores are as large as these, whose size it knows.
+    small = fits_broadcast(scores)
     for _ in range(_STEPS_PER_CHECK):
-        scores = flows.join(scores).groupBy(F.col("target").alias("node")).agg(arriving)
+        leaving = flows.rows.join(F.broadcast(scores), "node") if small else flows.join(scores)
+        scores = leaving.groupBy(F.col("target").alias("node")).agg(arriving)
     change = F.abs(F.col("score") / F.col("previous") - 1)
     return (
         state.withColumnRenamed("score", "previous")

@@ -70,7 +70,7 @@ class KeySpread:
     so that a table which is joined again and again pays for one pass only."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
+        self.rows = rows
         self._keys = list(keys)
         self._tasks = shuffle_partitions(rows.sparkSession)
         self._bins = self._tasks * _BINS_PER_TASK
@@ -86,7 +86,7 @@ class KeySpread:
         if how not in _JOIN_TYPES:
             raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
         crowded = not fits_broadcast(lookup) and max(self._salts_per_bin) > 1
-        rows = self._rows if derived is None else derived
+        rows = self.rows if derived is None else derived
         if not crowded:
             return join_on(rows, lookup, self._keys, how, null_safe)
 
@@ -99,13 +99,13 @@ class KeySpread:
     @cached_property
     def _bin(self) -> Column:
         """A row's bin. Keys are hashed in the table's types, which the lookup's need not be."""
-        keys = (F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys)
+        keys = (F.col(key).try_cast(self.rows.schema[key].dataType) for key in self._keys)
         return F.pmod(F.xxhash64(*keys), F.lit(self._bins)).cast("int")
 
     @cached_property
     def _salts_per_bin(self) -> list[int]:
         """How many pieces each bin needs. The histogram's size is fixed by the session."""
-        self._rows = rereadable(self._rows)
-        sizes = dict(self._rows.groupBy(self._bin).count().collect())
+        self.rows = rereadable(self.rows)
+        sizes = dict(self.rows.groupBy(self._bin).count().collect())
         piece = max(1, sum(sizes.values()) / self._tasks / _PIECES_PER_TASK)
         return [math.ceil(sizes.get(number, 1) / piece) for number in range(self._bins)]

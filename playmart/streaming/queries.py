@@ -15,7 +15,7 @@ from playmart.sources.line_archive import restore_files
 from playmart.sources.staging import Source
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import listeners, loading, monitors
-from playmart.streaming.runner import StreamJob, replay
+from playmart.streaming.runner import StreamJob, replay, session_for_state
 
 
 def _replayed(data: Dataset, job: StreamJob) -> Warehouse:
@@ -58,8 +58,9 @@ def stream_match_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current level and running totals."""
-    warehouse = _replayed(Dataset(spark, data_dir), listeners.stream_current_users)
-    return warehouse.read(listeners.USER_TOTALS)
+    data = Dataset(session_for_state(spark), data_dir)
+    location = _replayed(data, listeners.stream_current_users).location
+    return Warehouse(spark, location).read(listeners.USER_TOTALS)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

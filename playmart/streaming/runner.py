@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.scratch import new_folder, temporary_results
+from playmart.session import shuffle_partitions
 from playmart.sources.dataset import DATED_EVENTS_SCHEMA, split_deliveries
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
@@ -20,6 +21,17 @@ def event_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(DATED_EVENTS_SCHEMA).parquet(folder)
 
 
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """A session for a stream with Spark-managed state, with no more partitions than cores.
+
+    Every batch commits one state file per partition, and adaptive execution cannot merge them.
+    """
+    session = spark.newSession()
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def start(
     stream: DataFrame,
     warehouse: Warehouse,

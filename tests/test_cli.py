@@ -45,7 +45,7 @@ def test_maintenance_commands(spark, loaded, capsys, command, shown):
 
 
 def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, tmp_path):
-    with pytest.raises(SystemExit, match="no warehouse"):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
         run(spark, "report", "top_songs", "--warehouse", tmp_path / "nowhere")
 
 

@@ -119,6 +119,14 @@ def test_the_right_users_are_scored(spark, request, folder, name):
     assert all(0 <= row[2] <= 1 for row in scored)
 
 
+@pytest.mark.parametrize("feature", ["0D", "CAST(id % 2 AS DOUBLE)"], ids=["useless", "perfect"])
+def test_scoring_copes_with_extreme_features(spark, feature):
+    users = spark.range(80).selectExpr(
+        "id AS user_id", f"array({feature}, 1D) AS features", "id % 2 = 1 AS label"
+    )
+    assert all(0 < row.chance < 1 for row in listeners.cross_fitted_chances(users).collect())
+
+
 def test_a_users_risk_does_not_depend_on_their_own_future(spark, medium_dir):
     events, cutoff = Dataset(spark, medium_dir).events(), date(2025, 2, 17)
     before = listeners.predict_churn(events, cutoff).where("churned").first()
