@@ -167,8 +167,9 @@ def _prefix_candidates(
         return later + hits + _SLACK >= needed
 
     later, size = F.col("later"), F.col("size")
-    as_smaller = ranked.where(leaves_room(later, 2 * share_of_both * size))
-    as_larger = ranked.where(leaves_room(later, threshold * size))
+    prefixes = ranked.where(leaves_room(later, threshold * size)).drop("owners")
+    as_larger = balanced_join(prefixes, count_by(prefixes, ["item"], "owners"), ["item"])
+    as_smaller = as_larger.where(leaves_room(later, 2 * share_of_both * size))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     meetings = _tiled_join(as_smaller, as_larger, "item", "owner", "owners").where(
         ((size_a < size_b) | ((size_a == size_b) & (F.col("owner_a") < F.col("owner_b"))))

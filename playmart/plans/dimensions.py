@@ -88,7 +88,7 @@ def upsert_songs(warehouse: Warehouse, catalog: DataFrame) -> None:
 
     The order of deliveries and repeats do not matter. Rows without a song id are set aside.
     """
-    unidentified = catalog.where(F.isnull("song_id")).select(*SONGS_WITHOUT_ID.columns)
+    unidentified = catalog.where(F.isnull("song_id")).select(*SONGS_WITHOUT_ID.columns).distinct()
     warehouse.append(SONGS_WITHOUT_ID, unidentified.subtract(warehouse.read(SONGS_WITHOUT_ID)))
 
     seen = F.col("file_date")

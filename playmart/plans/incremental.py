@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import total
 from playmart.operators.joins import join_on
 from playmart.operators.ordered import surrogate_key
-from playmart.operators.relational import count_by, is_among, union_batches
+from playmart.operators.relational import count_by, distinct_rows, is_among, union_batches
 from playmart.plans import star
 from playmart.plays import TRACK, plays_with
 from playmart.schemas import (
@@ -80,9 +80,9 @@ def _append_missing(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> N
 
 def _late_facts(warehouse: Warehouse, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The facts that staged plays give with new listings, and the stored ones they could repeat."""
-    staged = warehouse.read(STAGING_SONGS)
     listing = ["artist_name", "title", "song_id", "artist_id"]
-    new_listings = materialize(delivered.select(*listing).subtract(staged.select(*listing)))
+    staged = distinct_rows(warehouse.read(STAGING_SONGS), listing)
+    new_listings = materialize(distinct_rows(delivered, listing).subtract(staged))
     stored, song_ids = warehouse.read(SONGPLAYS), new_listings.select("song_id")
     if fits_broadcast(song_ids):
         stored = join_on(stored, song_ids, ["song_id"], "left_semi", null_safe=True)

@@ -13,17 +13,30 @@ from playmart.functions.text import coalesce_label
 from playmart.functions.times import week_start, weekday
 from playmart.operators.joins import balanced_join, lookup_dimension
 from playmart.operators.ordered import Running, scan
-from playmart.operators.relational import count_by, not_null, sort_by_count, top_k_per_group
+from playmart.operators.relational import (
+    count_by,
+    distinct_rows,
+    not_null,
+    sort_by_count,
+    top_k_per_group,
+    union_batches,
+)
 from playmart.plans.dimensions import smallest_per_key
 from playmart.scratch import materialize
+from playmart.session import fits_broadcast
 
 
 def _plays_per_title(per_song: DataFrame, songs: DataFrame, *groups: str) -> DataFrame:
     versions = count_by(songs, ["song_id", "title"], "versions")
-    counts = (
-        per_song.join(versions, "song_id", "left")
-        .groupBy(*groups, coalesce_label("title").alias("song"))
-        .agg(F.sum(F.col("plays") * F.coalesce("versions", F.lit(1))).alias("play_count"))
+    if fits_broadcast(versions):
+        titled = per_song.join(versions, "song_id", "left")
+    else:
+        # The side that can be skewed here is the catalog's, where one id may have many titles.
+        per_song = materialize(per_song)
+        unlisted = per_song.join(distinct_rows(songs, ["song_id"]), "song_id", "left_anti")
+        titled = union_batches([balanced_join(versions, per_song, ["song_id"]), unlisted])
+    counts = titled.groupBy(*groups, coalesce_label("title").alias("song")).agg(
+        F.sum(F.col("plays") * F.coalesce("versions", F.lit(1))).alias("play_count")
     )
     return sort_by_count(counts, "play_count", [*groups, "song"])
 

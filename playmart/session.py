@@ -12,6 +12,11 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The catalog comes as very many tiny files; this packs eight times as many into a task.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Loads, iterations and micro-batches repeat more plans than the default of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

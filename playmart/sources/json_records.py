@@ -80,7 +80,8 @@ def _with_record(lines: DataFrame, record_type: DataType) -> DataFrame:
     )
     opened = lines.select("*", _computed_once(parsed))
     valid = F.isnull("_corrupt") & (F.map_keys("_envelope") == F.lit(keys))
-    return opened.select(*lines.columns, F.when(valid, F.col("_envelope")[keys[0]]).alias("record"))
+    record = F.when(valid, F.col("_envelope")[keys[0]])
+    return opened.withColumn("record", record).drop("_envelope", "_corrupt")
 
 
 def json_objects(lines: DataFrame, value_type: DataType) -> DataFrame:
@@ -96,12 +97,13 @@ def coerce_types(texts: DataFrame, spec: TableSpec) -> DataFrame:
     """
     typed = [field for field in spec.fields if field.data_type != "string"]
     raw = {field.name: f"_raw_{field.name}" for field in typed}
-    converted = texts.withColumnsRenamed(raw).withColumns(
-        {field.name: try_convert(F.col(raw[field.name]), field.data_type) for field in typed}
+    converted = texts.withColumns(
+        {field.name: try_convert(texts[field.name], field.data_type) for field in typed}
+        | {text: texts[name] for name, text in raw.items()}
     )
     failures = (F.when(F.isnull(name) & (F.trim(text) != ""), name) for name, text in raw.items())
     first_failure = F.coalesce(*failures, F.lit(None).cast("string"))
-    return converted.select(*texts.columns, first_failure.alias("column_name"))
+    return converted.withColumn("column_name", first_failure).drop(*raw.values())
 
 
 def extract_texts(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
@@ -110,14 +112,14 @@ def extract_texts(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     parsed = _with_record(lines, StructType([StructField(key, StringType()) for key in keys]))
     # JSON keys are case-sensitive and Spark's field names are not, so fields go by position.
     by_position = ", ".join(f"key{position}: string" for position in range(len(keys)))
-    record = F.col("record")
-    return parsed.withColumn("record", record.cast(f"struct<{by_position}>")).select(
-        *lines.columns,
-        record.isNotNull().alias("is_object"),
-        *(
-            record[f"key{keys.index(key)}"].alias(column)
-            for column, key in zip(record_format.spec.columns, record_format.keys)
-        ),
+    values = (
+        f"record.key{keys.index(key)} AS `{column}`"
+        for column, key in zip(record_format.spec.columns, record_format.keys)
+    )
+    return (
+        parsed.withColumn("record", F.col("record").cast(f"struct<{by_position}>"))
+        .selectExpr("*", "record IS NOT NULL AS is_object", *values)
+        .drop("record")
     )
 
 

@@ -24,8 +24,8 @@ def insert_select(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
     declared = rows.sparkSession.table(table).columns
     if unknown := sorted(set(columns) - set(declared)):
         raise ValueError(f"{table} has no column {', '.join(unknown)}")
-    values = (name if name in columns else F.lit(None).alias(name) for name in declared)
-    rows.toDF(*columns).select(*values).write.insertInto(table)
+    values = (f"`{name}`" if name in columns else "NULL" for name in declared)
+    rows.toDF(*columns).selectExpr(*values).write.insertInto(table)
 
 
 class Warehouse:
@@ -92,7 +92,7 @@ class Warehouse:
             rows = rows.where(is_among(F.col(spec.partitioning.name), partitions))
         if since is not None:
             rows = rows.where(F.col(spec.partitioning.name) >= since)
-        return rows.select(*spec.columns)
+        return _declared_columns(spec, rows)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         self.create(spec)
@@ -189,12 +189,16 @@ def _text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _declared_columns(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    return rows if rows.columns == spec.columns else rows.select(*spec.columns)
+
+
 def _arranged(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """The rows in the table's column order, grouped so that they give few, evenly sized files.
 
     Unlike `repartition`, rebalancing lets several tasks write a crowded partition or bucket.
     """
-    rows = rows.select(*spec.columns)
+    rows = _declared_columns(spec, rows)
     if partitioning := spec.partitioning:
         others = [name for name in spec.columns if name != partitioning.name]
         rows = rows.select(*others, partitioning.value.alias(partitioning.name))

@@ -60,7 +60,8 @@ def test_recommendations_beat_popularity(spark, medium_dir):
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
-def test_listeners_who_know_nearly_everything_get_all_the_rest(spark, request, folder):
+def test_listeners_who_know_nearly_everything_get_all_the_rest(spark, request, monkeypatch, folder):
+    monkeypatch.setattr(recommendations, "_CHART_PAGE", 7)
     folder = request.getfixturevalue(folder)
     checked_recommendations(spark, folder, history_and_future(folder)[0])
 
@@ -72,9 +73,11 @@ def test_similar_songs_come_from_the_same_kind_of_session(spark):
         for session in range(400)
         for step, number in enumerate(draw.integers(30, size=10))
     ]
-    similar = recommendations.similar_songs_learned(spark.createDataFrame(plays, PLAYS_SCHEMA), 5)
-    rows = similar.where("song_id != 'hit'").collect()
-    assert len(rows) == 4 * 30 * 5
+    plays.append((None, None, None, "0/only ever played alone"))
+    artist = F.when(F.col("song_id").isin("0/1", plays[-1][-1]), "A1")
+    songplays = spark.createDataFrame(plays, PLAYS_SCHEMA).withColumn("artist_id", artist)
+    rows = recommendations.similar_songs_learned(songplays, 5).where("song_id != 'hit'").collect()
+    assert len(rows) == (4 * 30 + 1) * 5
     assert all(row.song_id != row.similar_song_id for row in rows)
     assert np.mean([row.song_id[0] == row.similar_song_id[0] for row in rows]) > 0.95
 
