@@ -7,16 +7,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.paths import hadoop_path
-from playmart.session import is_plain_scan
+from playmart.session import is_plain_scan, settings
 
 _SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"playmart-{uuid4().hex}"
 
+# Once rows are written, nothing can need the shuffles that led to them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -43,8 +48,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "rows")
     _made_in_block.get([]).append(folder)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the copies behind frames that `materialize` returned. Other frames are ignored."""
+    for frame in frames:
+        if folder := _folder_of.pop(frame, None):
+            _delete(frame.sparkSession, folder)
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize a loop's next `rows` and release its `previous` ones."""
+    stored = materialize(rows)
+    release(previous)
+    return stored
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
@@ -62,11 +84,14 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_block.reset(outer)
         for folder in made:
-            filesystem, path = hadoop_path(spark, folder)
-            filesystem.delete(path, True)
+            _delete(spark, folder)
 
 
 def remove_run_folder(spark: SparkSession) -> None:
     """Delete the scratch folder this process made. Frames that read from it stop working."""
-    filesystem, folder = hadoop_path(spark, _run_folder(spark))
-    filesystem.delete(folder, True)
+    _delete(spark, _run_folder(spark))
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.delete(path, True)

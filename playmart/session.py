@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +23,30 @@ DEFAULTS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("playmart").config(map={**DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("playmart").config(map={**DEFAULTS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    changed = [key for key in values if before[key] != values[key]]
+    for key in changed:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
