@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
 
 class Words(NamedTuple):
@@ -47,6 +48,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def ranges_of(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    offsets = offsets_of(ends - starts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of rows with equal `keys` starts, and where the last one ends."""
     changes = np.zeros(len(keys[0]) + 1, bool)
@@ -83,3 +90,17 @@ def portions(sizes: pa.Array, limit: int) -> Iterator[slice]:
 
 def text_portions(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[slice]:
     return portions(pc.binary_length(texts), max_bytes)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress non-negative integers. Bytes of equal rank are stored together, being alike."""
+    width = np.min_scalar_type(int(values.max(initial=0))).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """What `pack` was given, as signed 64-bit integers with the same bits."""
+    width = packed[0]
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.int64)

@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import bpe
+from playmart.llm.chosen_path import ChosenPaths, link_near_duplicates
+from playmart.llm.embedding_dedup import link_embeddings
 from playmart.llm.licenses import scan_licenses
 from playmart.llm.mixing import cyclic_weights, plan_mix
 from playmart.llm.quality import assess_quality
+from playmart.llm.secret_scan import PATTERNS, TAGGED, format_spans, scan_secrets
+from playmart.llm.site_style import extract_main_text
+from playmart.llm.suffix_tree import score_texts
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -29,6 +34,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours at a cosine of 0.95 or more, and its group."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"), 0.95)
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that learns from nine tenths of them."""
+    is_training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    scores = score_texts(read_table(spark, data_dir, "documents"), is_training)
+    return scores.select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_in_context"),
+    )
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 80% of their four-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    return link_near_duplicates(documents, ChosenPaths(shingle_words=4))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels, and where the three most common license phrases stand."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"), phrases=LICENSE_PHRASES)
@@ -51,6 +78,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's secrets stand, and how many of them each fixed pattern finds."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
+
+    of_patterns = F.filter("secrets", lambda span: span["kind"] != TAGGED)
+    return scan_secrets(documents).select(
+        "doc_id",
+        *(count(pattern.kind).alias(f"n_{pattern.kind}") for pattern in PATTERNS),
+        F.sha2(format_spans(of_patterns), 256).alias("base_sha256"),
+        format_spans(F.col("secrets")).alias("spans"),
+        count(TAGGED).alias("n_tagged"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.load()
@@ -63,6 +107,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's main text, without its site's template."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages).select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether it is kept once boilerplate is removed."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
