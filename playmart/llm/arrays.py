@@ -63,7 +63,7 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offset of each text among them."""
     texts = texts.cast(pa.large_binary())
     _, offset_buffer, data = texts.buffers()

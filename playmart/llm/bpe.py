@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import cut_bytes, offsets_of, portions, text_portions, utf8_bytes
+from playmart.llm.arrays import cut_bytes, flat_bytes, offsets_of, portions, text_portions
 from playmart.llm.columns import or_empty
 
 # The pieces into which byte-level tokenizers split a text; no token crosses two of them.
@@ -105,7 +105,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         for part in portions(pc.list_value_length(lists), 1 << 20):
             numbers = lists[part].flatten().fill_null(unknown).to_numpy()
             known = (numbers >= 0) & (numbers < unknown)
-            data, offsets = utf8_bytes(table.take(np.where(known, numbers, unknown)))
+            data, offsets = flat_bytes(table.take(np.where(known, numbers, unknown)))
             counts = pc.list_value_length(lists[part]).fill_null(0).to_numpy()
             texts.append(cut_bytes(data, offsets[offsets_of(counts)[:-1]]))
         return pa.concat_arrays(texts).cast(pa.binary())
@@ -186,14 +186,14 @@ class _Encoder:
         self._pieces_of = regex.compile(_PIECE).findall
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, text_offsets = utf8_bytes(texts)
+        data, text_offsets = flat_bytes(texts)
         starts = _word_starts(data, text_offsets)
         coded = cut_bytes(data, starts).dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_string())
         has_special = any(pc.any(pc.match_substring(distinct, s)).as_py() for s in self._special)
         encode_word = self._with_special if has_special else self._ordinary
         packed = [encode_word(word) for word in distinct.to_numpy(zero_copy_only=False)]
-        ids, word_offsets = utf8_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+        ids, word_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
         offsets = word_offsets[np.searchsorted(starts, text_offsets)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import portions, ranges_of, utf8_bytes
+from playmart.llm.arrays import flat_bytes, portions, ranges_of, scramble
 from playmart.llm.columns import restore, stow
 from playmart.llm.groups import duplicate_groups
 from playmart.llm.shingles import (
@@ -34,16 +34,17 @@ from playmart.llm.shingles import (
 )
 from playmart.llm.tiles import compare_tiles, tile_count, tile_of
 from playmart.operators.joins import balanced_join
-from playmart.scratch import materialize, release
+from playmart.scratch import materialize, release, supersede
 from playmart.session import fits_broadcast
 
 # A shuffle takes documents this many tokens further along their paths.
 _TOKENS_PER_LEVEL = 3
 
 _TRIES_PER_DOCUMENT = 2
-_TRIES_PER_TWO_GROUPS = 32
+_TRIES_PER_TWO_GROUPS = 16
 _PAIRS_AT_ONCE = 1 << 16
-_PAIRS = "left long, right long, left_group long, right_group long, distance double"
+_PAIRS = "left long, right long, left_group long, right_group long, distance double, lot long"
+_TWO_GROUPS = ["left_group", "right_group"]
 
 
 @dataclass(frozen=True)
@@ -148,22 +149,18 @@ class _Search:
         release(ids)
 
     def groups(self, known_links: DataFrame) -> DataFrame:
-        """The result of `duplicate_groups` over all links, found in up to three rounds."""
-        # Each document's closest mates in one tile per node already connect the dense groups.
-        tile = tile_of("doc_id", tile_count(F.col("size"), self._paths.leaf_size))
-        tiled = self._members.withColumns(
-            {"group": F.col("doc_id"), "tile": tile, "partners": F.array(tile)}
-        )
-        tried = self._confirm(self._closest_pairs(tiled, ["left"], _TRIES_PER_DOCUMENT))
+        """The result of `duplicate_groups` over all links, found in up to three passes."""
+        percent = self._paths.percent
+        tried = _confirm(materialize(self._random_mates()), self._sets, percent)
         groups = _merged(known_links, tried)
 
         # One true link joins two groups, so their other pairs matter only if the closest all fail.
-        two_groups = ["left_group", "right_group"]
         for tries in (_TRIES_PER_TWO_GROUPS, None):
             levels = list(self._descend(groups))
             leaves = reduce(DataFrame.union, map(self._tiled_leaves, levels))
-            tried = self._confirm(self._closest_pairs(leaves, two_groups, tries))
-            failures = tried.where("NOT linked").groupBy(*two_groups).count()
+            pairs = materialize(self._candidates(leaves, _TWO_GROUPS, "distance", tries))
+            tried = _confirm(pairs, self._sets, percent)
+            failures = tried.where("NOT linked").groupBy(*_TWO_GROUPS).count()
             settled = tries is None or failures.where(F.col("count") >= tries).isEmpty()
             groups = _merged(groups, tried)
             release(*levels)
@@ -221,40 +218,48 @@ class _Search:
             F.sequence(F.lit(0), last_partner).alias("partners"),
         )
 
-    def _closest_pairs(self, tiled: DataFrame, per: Sequence[str], tries: int | None) -> DataFrame:
-        """Pairs from different groups that their sketches allow: all, or `tries` for each `per`."""
-        percent, order = self._paths.percent, ["distance", "left", "right"]
-        one_way = "left" not in per
+    def _random_mates(self) -> DataFrame:
+        """A few likely pairs for each document, drawn from one tile of each of its first nodes.
+
+        Random links connect a dense group almost surely, where the closest would form islands.
+        """
+        tile = tile_of("doc_id", tile_count(F.col("size"), self._paths.leaf_size))
+        tiled = self._members.withColumns(
+            {"group": F.col("doc_id"), "tile": tile, "partners": F.array(tile)}
+        )
+        pairs = self._candidates(tiled, ["left"], "lot", _TRIES_PER_DOCUMENT)
+        ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+        return pairs.select(*ends).distinct()
+
+    def _candidates(
+        self, tiled: DataFrame, per: list[str], rank_by: str, tries: int | None
+    ) -> DataFrame:
+        """The likely pairs across groups: all, or the first `tries` for each value of `per`."""
+        percent, order = self._paths.percent, [rank_by, "left", "right"]
 
         def compare(rows: pa.RecordBatch, ranges: np.ndarray) -> Iterator[pa.RecordBatch]:
             for pairs in _likely_pairs(rows, ranges, percent):
-                if one_way:
+                if per == _TWO_GROUPS:
                     pairs = pairs[pairs["left_group"] < pairs["right_group"]]
                 if tries:
-                    pairs = pairs.sort_values(order).groupby(list(per)).head(tries)
+                    pairs = pairs.sort_values(order).groupby(per).head(tries)
                 yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
 
         sketches = self._originals.select("doc_id", "n_shingles", "sketch")
         members = tiled.select("bucket", "tile", "partners", "doc_id", "group")
         pairs = compare_tiles(members.join(sketches, "doc_id"), compare, _PAIRS).distinct()
-        if tries:
-            pairs = _first_rows(pairs, per, order, tries)
-        if not one_way:
-            ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-            pairs = pairs.select(*ends).distinct()
-        return materialize(pairs)
-
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        """Add whether each pair is `linked` by its full sets."""
-        compared = pairs
-        for end in ("left", "right"):
-            compared = compared.join(self._sets.toDF(end, f"{end}_set"), end)
-        percent, total = self._paths.percent, F.size("left_set").cast("long") + F.size("right_set")
-        common = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-        linked = (100 + percent) * common >= percent * total
-        confirmed = materialize(compared.select(*pairs.columns, linked.alias("linked")))
-        release(pairs)
-        return confirmed
+        return _first_rows(pairs, per, order, tries) if tries else pairs
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add whether each pair is `linked` by its full sets."""
+    compared = pairs
+    for end in ("left", "right"):
+        compared = compared.join(sets.toDF(end, f"{end}_set"), end)
+    total = F.size("left_set").cast("long") + F.size("right_set")
+    common = F.size(F.array_intersect("left_set", "right_set")).cast("long")
+    linked = (100 + percent) * common >= percent * total
+    return supersede(pairs, compared.select(*pairs.columns, linked.alias("linked")))
 
 
 def _merged(groups: DataFrame, tried: DataFrame) -> DataFrame:
@@ -266,7 +271,8 @@ def _merged(groups: DataFrame, tried: DataFrame) -> DataFrame:
 def _likely_pairs(rows: pa.RecordBatch, ranges: np.ndarray, percent: int) -> Iterator[pd.DataFrame]:
     """The distinct pairs in the tiles that pass `likely_similar`, both ways round, in parts."""
     ids, groups, sizes = (rows[name].to_numpy() for name in ("doc_id", "group", "n_shingles"))
-    sketches, _ = utf8_bytes(rows["sketch"])
+    sketches, _ = flat_bytes(rows["sketch"])
+    tickets = scramble(ids.view(np.uint64))
     left_start, left_end, right_start, right_end = ranges.T
     lefts = ranges_of(left_start, left_end)
     first = np.maximum(np.repeat(right_start, left_end - left_start), lefts + 1)
@@ -284,6 +290,7 @@ def _likely_pairs(rows: pa.RecordBatch, ranges: np.ndarray, percent: int) -> Ite
                     "left_group": groups[left],
                     "right_group": groups[right],
                     "distance": np.tile(distance, 2),
+                    "lot": scramble(tickets[left] + 2 * tickets[right]).view(np.int64),
                 }
             ).drop_duplicates(["left", "right"])
 

@@ -91,7 +91,7 @@ def link_embeddings(
     if not unrelated_cosine < threshold < 1 or not 0 < recall < 1:
         raise ValueError("need unrelated_cosine < threshold < 1 and 0 < recall < 1")
     vec_id, embedding = F.col("vec_id").cast("long"), F.col("embedding")
-    fingerprint = F.array(F.xxhash64(embedding), F.xxhash64(F.lit(1), embedding))
+    fingerprint = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), embedding)) for half in (0, 1)))
     rows = vectors.select(
         vec_id.alias("vec_id"),
         embedding,

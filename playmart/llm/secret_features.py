@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playmart.llm.arrays import cut_bytes, utf8_bytes
+from playmart.llm.arrays import cut_bytes, flat_bytes
 from playmart.llm.crf import Feature
 
 _SPACE, _MARK, _DIGIT, _UPPER, _LOWER = range(5)
@@ -76,7 +76,7 @@ class Tokens(NamedTuple):
 
 def tokenize(texts: pa.Array) -> Tokens:
     """Split texts without nulls. A token's features depend on its own text alone."""
-    data, text_offsets = utf8_bytes(texts)
+    data, text_offsets = flat_bytes(texts)
     classes = _CLASS_OF_BYTE.take(data)
     begins = np.ones(len(data) + 1, bool)
     begins[1:-1] = (classes[1:] == _MARK) | (classes[:-1] <= _MARK)
@@ -105,7 +105,7 @@ def _both(first: Feature, second: Feature) -> Feature:
 
 def _describe(pieces: pa.Array) -> tuple[np.ndarray, ...]:
     """Each piece's length, switches between digits and cases, alphabet, known word and gap."""
-    data, offsets = utf8_bytes(pieces)
+    data, offsets = flat_bytes(pieces)
     classes, firsts = _CLASS_OF_BYTE.take(data), offsets[:-1]
     is_switch = (classes != np.roll(classes, 1)) & (classes != _SPACE)
     is_switch[firsts] = False

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import crf
-from playmart.llm.arrays import text_portions, utf8_bytes
+from playmart.llm.arrays import flat_bytes, text_portions
 from playmart.llm.columns import or_empty, replace_text, restore, stow
 from playmart.llm.secret_examples import made_up_decoy, made_up_secret
 from playmart.llm.secret_features import tokenize
@@ -60,7 +60,7 @@ class Example(NamedTuple):
 def fit_tagger(examples: Sequence[Example]) -> crf.Crf:
     """Fit the tagger to labelled texts."""
     texts = pa.array([example.text for example in examples], pa.string())
-    tokens, (_, text_offsets) = tokenize(texts), utf8_bytes(texts)
+    tokens, (_, text_offsets) = tokenize(texts), flat_bytes(texts)
     tags = np.full(len(tokens.starts), crf.OUTSIDE)
     for (text, spans), offset in zip(examples, text_offsets):
         for span in spans:
@@ -193,7 +193,7 @@ def _tag(texts: pa.Array, tagger: crf.Crf) -> Iterator[tuple[int, int, int]]:
     firsts, lasts = (np.flatnonzero(is_secret & ~c) for c in (continues[:-1], continues[1:]))
     rows = np.searchsorted(tokens.offsets, firsts, side="right") - 1
 
-    data, text_offsets = utf8_bytes(texts)
+    data, text_offsets = flat_bytes(texts)
     trailing_bytes = np.flatnonzero(data & 0xC0 == 0x80)
     places = text_offsets[rows], tokens.starts[firsts], tokens.starts[lasts] + tokens.lengths[lasts]
     origins, starts, ends = (at - np.searchsorted(trailing_bytes, at) for at in places)
