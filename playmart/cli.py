@@ -25,14 +25,13 @@ from playmart.schemas import (
     STAGING_TABLES,
     STAR_TABLES,
     USERS,
-    WAREHOUSE_TABLES,
 )
 from playmart.scratch import remove_run_folder
 from playmart.session import build_session
 from playmart.sources.json_files import read_json_paths
 from playmart.sources.staging import Source
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.loading import stream_load_event_log
+from playmart.streaming.loading import follow_deliveries
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -95,9 +94,10 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
-    """Stage the log files that have landed since the last run, once or at an interval."""
-    log = Source.log(args.log, read_json_paths(spark, args.mapping))
-    stream_load_event_log(log, _warehouse(spark, args), args.every).awaitTermination()
+    """Take newly landed files into staging and the star schema, once or at an interval."""
+    sources = [Source.catalog(args.catalog)] if args.catalog else []
+    sources.append(Source.log(args.log, read_json_paths(spark, args.mapping)))
+    follow_deliveries(sources, _warehouse(spark, args), args.every).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -128,10 +128,10 @@ def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _erase(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Delete the rows of closed accounts from staging and the star schema."""
+    """Delete the rows of closed accounts from every stored table."""
     warehouse = _loaded_warehouse(spark, args)
     erasure.erase_closed_accounts(warehouse)
-    return etl.row_counts(warehouse, specs=erasure.ERASED_TABLES)
+    return etl.row_counts(warehouse, specs=list(erasure.personal_tables(warehouse)))
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -141,11 +141,11 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a Spark SQL statement on the seven stored tables."""
+    """Run a Spark SQL query on the stored tables."""
     warehouse = _loaded_warehouse(spark, args)
-    for spec in WAREHOUSE_TABLES:
-        warehouse.create(spec)
-    spark.catalog.setCurrentDatabase(warehouse.database)
+    for spec in warehouse.tables(views=True):
+        if spec.name in args.statement.lower():
+            warehouse.read(spec).createOrReplaceTempView(spec.name)
     return spark.sql(args.statement)
 
 
@@ -180,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load", _load, *paths).add_argument("--mode", choices=etl.MODES, default="overwrite")
     add("audit", _audit, *paths)
     follow = add("follow", _follow, "warehouse", "log", "mapping")
+    follow.add_argument("--catalog", help=paths["catalog"])
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     add("merge", _merge, "warehouse", "log", "mapping")
     add("backfill", _backfill, "warehouse", "catalog")

@@ -2,46 +2,47 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import leader
-from playmart.operators.joins import KeySpread, balanced_join, star_join
+from playmart.operators.joins import KeySpread, balanced_join
 from playmart.operators.relational import sum_by
-from playmart.scratch import materialize
+from playmart.scratch import materialize, release, supersede
 
 # If all nodes moved at once, neighbours would swap places forever.
 _MOVING_SHARE = 0.7
 
-# Sweeps end once no more than this share of the nodes would rather be elsewhere.
-_SETTLED_SHARE = 0.02
+# Merging the groups pays more than further sweeps once these add little to what a level gained.
+_WORTHWHILE_SHARE = 0.1
 
-# Parallel moves overshoot among few, large groups. From this number down they merge one by one.
-_FEW_GROUPS = 512
+_SAFETY_SWEEPS = 500
 
 
-def louvain(edges: DataFrame, levels: int = 8, sweeps: int = 4) -> DataFrame:
+def louvain(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """The `community` of each `node`, given edges (node, other, weight) in both directions.
 
     Nodes move to the neighbouring group that raises modularity most. The groups then become the
-    nodes of a smaller graph, and so on. How many communities there are is found, not given.
+    nodes of a smaller graph, and so on by the same rule at every size. This ends when all moves
+    that are left would together raise modularity by less than `tolerance`.
     """
-    edges = materialize(edges)
+    graph = edges = materialize(edges)
     all_weight = edges.agg(F.sum("weight")).first()[0] or 1
-    graph = edges
-    members = labels = _move_nodes(edges, _each_alone(edges), all_weight, sweeps)
-    for _ in range(levels):
-        halfway = sum_by(_relabel(graph, "other", labels), ["node", "other"], "weight")
-        graph = materialize(sum_by(_relabel(halfway, "node", labels), ["node", "other"], "weight"))
-        groups = _each_alone(graph)
-        few = groups.count() <= _FEW_GROUPS
-        labels = _merge_in_turn(graph) if few else _move_nodes(graph, groups, all_weight, sweeps)
-        members = materialize(_relabel(members, "community", labels))
-        if few or labels.where("node != community").isEmpty():
+    members = _each_alone(edges)
+    while True:
+        labels, gain = _move_nodes(graph, _each_alone(graph), all_weight, tolerance, _WORTHWHILE_SHARE)
+        if not gain:
             break
+        members = supersede(members, _relabel(members, "community", labels))
+        halfway = materialize(sum_by(_relabel(graph, "other", labels), ["node", "other"], "weight"))
+        if graph is not edges:
+            release(graph)
+        graph = materialize(sum_by(_relabel(halfway, "node", labels), ["node", "other"], "weight"))
+        release(halfway, labels)
     # Nodes that joined a group early may fit better elsewhere now that the groups have grown.
-    return _move_nodes(edges, members, all_weight, sweeps).select("node", "community")
+    members, _ = _move_nodes(edges, members, all_weight, tolerance, 0)
+    release(edges, graph, labels)
+    return members.select("node", "community")
 
 
 def _each_alone(edges: DataFrame) -> DataFrame:
@@ -49,62 +50,77 @@ def _each_alone(edges: DataFrame) -> DataFrame:
     return materialize(strengths.withColumn("community", F.col("node")))
 
 
-def _merge_in_turn(summary: DataFrame) -> DataFrame:
-    """Merge the best pair of at most `_FEW_GROUPS` groups until no merge raises modularity."""
-    ties = summary.toPandas().pivot(index="node", columns="other", values="weight").fillna(0)
-    strengths = ties.to_numpy().sum(axis=1)
-    gains = ties.to_numpy() - np.outer(strengths / strengths.sum(), strengths)
-    np.fill_diagonal(gains, -np.inf)
-    merged_into = np.arange(len(ties))
-    while gains.max(initial=0) > 0:
-        kept, gone = np.unravel_index(gains.argmax(), gains.shape)
-        gains[kept, :] = gains[:, kept] = gains[kept] + gains[gone]
-        gains[gone, :] = gains[:, gone] = -np.inf
-        merged_into[merged_into == gone] = kept
-    labels = zip(ties.index.tolist(), ties.index[merged_into].tolist())
-    schema = summary.select("node", F.col("other").alias("community")).schema
-    return materialize(summary.sparkSession.createDataFrame(labels, schema))
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in `column` by its community."""
     lookup = labels.select(F.col("node").alias(column), F.col("community").alias("_label"))
     return balanced_join(rows, lookup, [column]).withColumn(column, F.col("_label")).drop("_label")
 
 
-def _move_nodes(edges: DataFrame, labels: DataFrame, all_weight: float, sweeps: int) -> DataFrame:
-    """Improve `labels` (node, strength, community) in up to `sweeps` parallel moves."""
+def _move_nodes(
+    edges: DataFrame, labels: DataFrame, all_weight: float, tolerance: float, worthwhile: float
+) -> tuple[DataFrame, float]:
+    """Improve `labels` (node, strength, community) in sweeps; also returns the modularity gained.
+
+    A sweep in which too many nodes moved at once to gain anything is taken back and tried with
+    fewer. The node with the best move always takes part, and alone it is sure to gain.
+    """
     links = KeySpread(edges.where("node != other"), ["other"])
-    for sweep in range(sweeps):
-        its_turn = F.xxhash64(F.lit(sweep), "node") / 2.0**64 + 0.5 < _MOVING_SHARE
-        labels = materialize(
-            _best_communities(links, labels, all_weight).select(
-                "node",
-                "strength",
-                F.when(its_turn, F.col("best")).otherwise(F.col("own")).alias("community"),
-                (F.col("best") != F.col("own")).cast("int").alias("restless"),
-            )
-        )
-        if (labels.agg(F.avg("restless")).first()[0] or 0) <= _SETTLED_SHARE:
+    state, standing = _weigh_moves(links, labels, all_weight)
+    at_start, share = standing.quality, _MOVING_SHARE
+    for sweep in range(_SAFETY_SWEEPS):
+        if standing.potential < tolerance:
+            break
+        its_turn = F.xxhash64(F.lit(sweep), "node") / 2.0**64 + 0.5 < share
+        moves = its_turn | (F.col("node") == standing.keenest)
+        community = F.when(moves, F.col("best")).otherwise(F.col("community")).alias("community")
+        moved = materialize(state.select("node", "strength", community))
+        tried, outcome = _weigh_moves(links, moved, all_weight)
+        gain = outcome.quality - standing.quality
+        if gain <= 0:
+            release(tried)
+            share /= 2
+            continue
+        release(state)
+        state, standing, share = tried, outcome, min(_MOVING_SHARE, share * 1.5)
+        if gain < worthwhile * (standing.quality - at_start):
             break
-    return labels.drop("restless")
+    else:
+        raise RuntimeError(f"communities did not settle in {_SAFETY_SWEEPS} sweeps")
+    return state, standing.quality - at_start
+
 
+def _weigh_moves(links: KeySpread, labels: DataFrame, all_weight: float) -> tuple[DataFrame, Row]:
+    """Replace `labels` by a copy with each node's `best` community, and sum them up.
 
-def _best_communities(links: KeySpread, labels: DataFrame, all_weight: float) -> DataFrame:
-    """Each node's `own` community, and the `best`: the one it is tied to most beyond chance."""
-    neighbours = links.join(labels.select(F.col("node").alias("other"), "community")).drop("other")
-    staying = labels.select("node", "community", F.lit(0).alias("weight"))
-    ties = sum_by(neighbours.unionByName(staying), ["node", "community"], "weight")
+    The best community is the one that a node is tied to most beyond chance. `quality` is the
+    present modularity up to a constant, `potential` what all best moves would add one at a time,
+    and `keenest` the node that would add most.
+    """
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    owners = labels.withColumnRenamed("community", "own")
-    options = star_join(ties, [(volumes, ["community"], "inner"), (owners, ["node"], "inner")])
+    sized = supersede(labels, balanced_join(labels, volumes, ["community"]))
+    neighbours = links.join(sized.select(F.col("node").alias("other"), "community", "volume"))
+    staying = sized.select("node", "community", "volume", F.lit(0).alias("weight"))
+    ties = sum_by(staying.unionByName(neighbours.drop("other")), staying.columns[:3], "weight")
+    # A hub has one tie per community at most, and adaptive execution splits even those.
+    options = ties.join(sized.select("node", "strength", F.col("community").alias("own")), "node")
 
-    strength = F.col("strength")
     is_move = F.col("community") != F.col("own")
-    others_volume = F.col("volume") - F.when(is_move, 0).otherwise(strength)
-    gain = F.col("weight") - strength / all_weight * others_volume
-    return (
-        options.withColumns({"gain": gain, "is_move": is_move})
+    others_volume = F.col("volume") - F.when(is_move, 0).otherwise(F.col("strength"))
+    pull = (F.col("weight") - F.col("strength") / all_weight * others_volume) / all_weight
+    state = supersede(
+        sized,
+        options.withColumns({"pull": pull, "is_move": is_move})
         .groupBy("node", "strength", "own")
-        .agg(leader("gain", "is_move", "community").community.alias("best"))
+        .agg(
+            leader("pull", "is_move", "community").community.alias("best"),
+            F.max("pull").alias("best_pull"),
+            F.max(F.when(~F.col("is_move"), F.col("pull"))).alias("own_pull"),
+        )
+        .withColumnRenamed("own", "community"),
+    )
+    standing = state.withColumn("gain", 2 * (F.col("best_pull") - F.col("own_pull"))).agg(
+        F.zeroifnull(F.sum("own_pull")).alias("quality"),
+        F.zeroifnull(F.sum("gain")).alias("potential"),
+        leader("gain", "node").node.alias("keenest"),
     )
+    return state, standing.first()

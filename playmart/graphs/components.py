@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import balanced_join
+from playmart.operators.joins import KeySpread, balanced_join
 from playmart.operators.relational import count_by
-from playmart.scratch import materialize
+from playmart.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where("node != root").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = supersede(edges, _large_star(edges))
+        edges = supersede(edges, _small_star(edges))
     return edges
 
 
@@ -51,12 +52,22 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def bipartite_core(links: DataFrame, left: str, right: str, k: int) -> DataFrame:
-    """The largest set of distinct `links` in which every node on either side has `k` or more."""
+    """The largest set of distinct `links` in which every node on either side has `k` or more.
+
+    The links are written once. Only the degrees of the remaining nodes change: each peel takes
+    the links of one side's weak nodes off the degrees of the other side.
+    """
     links = materialize(links)
-    size, previous_size = links.count(), None
-    while size != previous_size:
-        for side in (left, right):
-            weak = count_by(links, [side]).where(F.col("row_count") < k).select(side)
-            links = materialize(balanced_join(links, weak, [side], "left_anti"))
-        size, previous_size = links.count(), size
-    return links
+    ends = {side: KeySpread(links, [side]) for side in (left, right)}
+    degrees = {side: materialize(count_by(links, [side], "degree")) for side in ends}
+    is_weak = F.col("degree") < k
+    side, other = (right, left) if degrees[left].where(is_weak).isEmpty() else (left, right)
+    while not degrees[side].where(is_weak).isEmpty():
+        lost = count_by(ends[side].join(degrees[side].where(is_weak), "left_semi"), [other], "lost")
+        degree = (F.col("degree") - F.zeroifnull("lost")).alias("degree")
+        lowered = degrees[other].join(lost, other, "left").select(other, degree)
+        degrees[other] = supersede(degrees[other], lowered)
+        degrees[side] = supersede(degrees[side], degrees[side].where(~is_weak))
+        side, other = other, side
+    with_left = ends[left].join(degrees[left], "left_semi")
+    return ends[right].join(degrees[right], "left_semi", derived=with_left)

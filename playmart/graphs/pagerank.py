@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
 from playmart.operators.joins import KeySpread, balanced_join
-from playmart.scratch import materialize
+from playmart.scratch import materialize, release, supersede
 from playmart.session import fits_broadcast
 
 # Steps run as one query, which shuffles the edges once for all of them.
@@ -49,8 +49,9 @@ def pagerank(
             F.max("change"),
         ).first()
         if size == 0 or change <= _settled_change(size, damping, tolerance):
+            release(flows.rows)
             return state.select("node", (F.col("score") / (mass or 1)).alias("score"))
-        state = materialize(_advance(state, flows, jumping / size))
+        state = supersede(state, _advance(state, flows, jumping / size))
 
 
 def _advance(state: DataFrame, flows: KeySpread, landing: float) -> DataFrame:

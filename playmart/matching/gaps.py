@@ -28,7 +28,7 @@ def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.isnull("records"), "unknown_artist")
         .otherwise("unknown_title")
     )
-    return balanced_join(lost, known_artists, ["artist"], "left").select(
+    return balanced_join(lost, known_artists, ["artist"], "left", costly=True).select(
         *TRACK, reason.alias("reason"), "plays", "listeners"
     )
 

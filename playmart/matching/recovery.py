@@ -9,7 +9,7 @@ from playmart.functions.text import normal_form
 from playmart.matching.gaps import plays_per_track
 from playmart.operators.edit_distance import nearest_text
 from playmart.operators.joins import balanced_join
-from playmart.operators.ordered import nearest_marks
+from playmart.operators.ordered import Running, nearest_marks, scan
 from playmart.operators.relational import distinct_rows, not_null
 from playmart.plays import TRACK, as_tracks, filter_plays, listed_tracks
 from playmart.scratch import materialize
@@ -36,25 +36,47 @@ def match_by_duration(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Ties, and plays whose gap cannot be measured, go to the smallest id. Each distinct length
     is compared only with the nearest durations on either side, however many recordings there are.
+    Only where rounding gives the one after that the same gap are all of them consulted.
     """
     songs = _identified(catalog).withColumn("seconds", _finite("duration"))
     plays = not_null(filter_plays(events), *TRACK).select(
         "ts", "userid", "session_id", *TRACK, _finite("length").alias("seconds")
     )
     lengths = distinct_rows(plays, [*TRACK, "seconds"])
-    durations = _smallest_id(not_null(songs, "seconds"), *TRACK, "seconds")
-    listed = balanced_join(lengths, _smallest_id(songs, *TRACK), TRACK)
+    durations = scan(
+        _smallest_id(not_null(songs, "seconds"), *TRACK, "seconds"),
+        TRACK,
+        ["seconds"],
+        before={"shorter": Running.max("seconds")},
+        after={"longer": Running.min("seconds")},
+    )
+    listed = balanced_join(lengths, _smallest_id(songs, *TRACK), TRACK, costly=True)
     neighbours = nearest_marks(listed, durations, TRACK, "seconds", below="shorter", above="longer")
 
+    def gap_to(duration: Column) -> Column:
+        return F.abs(F.col("seconds") - duration)
+
     def offer(side: str) -> Column:
-        gap = F.abs(F.col("seconds") - F.col(side).seconds)
+        gap = gap_to(F.col(side).seconds)
         return F.when(gap.isNotNull(), F.struct(gap.alias("gap"), f"{side}.song_id"))
 
     best = F.least(offer("shorter"), offer("longer"))
-    choices = neighbours.select(
-        *lengths.columns,
-        F.coalesce(best.song_id, "song_id").alias("song_id"),
-        best.gap.alias("gap_seconds"),
+    next_gap = F.least(gap_to(F.col("shorter.shorter")), gap_to(F.col("longer.longer")))
+    nearest = materialize(
+        neighbours.select(
+            *lengths.columns,
+            best.gap.alias("gap_seconds"),
+            F.coalesce(best.song_id, "song_id").alias("song_id"),
+            (next_gap == best.gap).alias("tied"),
+        )
+    )
+    recordings = distinct_rows(songs, [*TRACK, "duration", "song_id"])
+    rivals = nearest.where("tied").drop("song_id").join(recordings, TRACK)
+    rivals = rivals.where(gap_to(_finite("duration")) == F.col("gap_seconds"))
+    choices = (
+        _smallest_id(rivals, *lengths.columns, "gap_seconds")
+        .unionByName(nearest.where("tied IS NOT TRUE").drop("tied"))
+        .select(*lengths.columns, "song_id", "gap_seconds")
     )
     chosen = balanced_join(plays, materialize(choices), lengths.columns, null_safe=True)
     return chosen.drop("seconds")
@@ -73,7 +95,7 @@ def match_normalized(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidates"))
     )
     unmatched = _unmatched_tracks(events, catalog).withColumns(forms)
-    return balanced_join(unmatched, candidates, list(forms)).select(
+    return balanced_join(unmatched, candidates, list(forms), costly=True).select(
         *TRACK, "song_id", "candidates", "plays"
     )
 

@@ -56,7 +56,8 @@ def nearest_text(
             .groupBy(*keys, "_left", "_deleted")
             .agg(F.min("nearest").alias("nearest"))
         )
-        met = balanced_join(deletions(probing, text), smallest.drop("_deleted"), [*keys, "_left"])
+        shortened = deletions(probing, text)
+        met = balanced_join(shortened, smallest.drop("_deleted"), [*keys, "_left"], costly=True)
         candidates = candidates.unionByName(met.select(*candidates.columns))
 
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.literals import integer_array
-from playmart.scratch import rereadable
+from playmart.scratch import materialize
 from playmart.session import fits_broadcast, shuffle_partitions
 
 # Keys are counted in hash bins, and a crowded bin is cut into pieces well below a task's share.
@@ -37,13 +37,17 @@ def balanced_join(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    costly: bool = False,
 ) -> DataFrame:
     """Join skewed `rows` to a `lookup` that has few rows per key.
 
     A lookup within the broadcast threshold is joined as it is, and `rows` do not move. Beyond
     it, one pass over the keys finds those that would crowd a task. Their rows are salted over as
-    many tasks as they need, and only their lookup rows are replicated.
+    many tasks as they need, and only their lookup rows are replicated. Rows that are `costly` to
+    compute are materialized for that extra pass.
     """
+    if costly and not fits_broadcast(lookup):
+        rows = materialize(rows)
     return KeySpread(rows, keys).join(lookup, how, null_safe)
 
 
@@ -53,11 +57,11 @@ def lookup_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFra
 
 
 def star_join(
-    fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str], str]]
+    fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str], str]], costly: bool = False
 ) -> DataFrame:
     """`balanced_join` to each (dimension, keys, join type). Where names clash, the fact's stay."""
-    if not all(fits_broadcast(dimension) for dimension, _, _ in dimensions):
-        fact = rereadable(fact)
+    if costly and not all(fits_broadcast(dimension) for dimension, _, _ in dimensions):
+        fact = materialize(fact)
     joined = fact
     for dimension, keys, how in dimensions:
         added = [name for name in dimension.columns if name not in joined.columns]
@@ -105,7 +109,6 @@ class KeySpread:
     @cached_property
     def _salts_per_bin(self) -> list[int]:
         """How many pieces each bin needs. The histogram's size is fixed by the session."""
-        self.rows = rereadable(self.rows)
         sizes = dict(self.rows.groupBy(self._bin).count().collect())
         piece = max(1, sum(sizes.values()) / self._tasks / _PIECES_PER_TASK)
         return [math.ceil(sizes.get(number, 1) / piece) for number in range(self._bins)]

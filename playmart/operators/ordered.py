@@ -171,9 +171,14 @@ def surrogate_key(
     """
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return number_rows(rows, name, start, step)[0]
+
+
+def number_rows(rows: DataFrame, name: str, start: int = 1, step: int = 1) -> tuple[DataFrame, int]:
+    """The rows with a `surrogate_key` in their present order, and how many they are."""
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_NUMBER_BITS).cast("int")
     sizes = Counter(dict(placed.groupBy(partition).count().collect()))
     offsets = accumulate((sizes[number] for number in range(max(sizes, default=0))), initial=0)
     position = integer_array(offsets)[partition] + F.col("_place") % 2**_ROW_NUMBER_BITS
-    return placed.select((start + position * step).alias(name), *rows.columns)
+    return placed.select((start + position * step).alias(name), *rows.columns), sizes.total()

@@ -42,7 +42,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
         (star.build_users(events), ["user_id"], "inner"),
         (star.build_songs(catalog), ["song_id"], "left"),
     ]
-    return joins.star_join(star.build_facts(events, catalog), dimensions)
+    return joins.star_join(star.build_facts(events, catalog), dimensions, costly=True)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,16 @@
-"""Exact searches for overlapping sets, with prefix filters in place of all-pairs comparison."""
+"""Searches for overlapping sets that do not compare all pairs."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from random import Random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import balanced_join
-from playmart.operators.ordered import Running, scan
+from playmart.operators.joins import balanced_join, star_join
 from playmart.operators.relational import count_by, top_k_per_group, union_batches
-from playmart.scratch import materialize
+from playmart.scratch import materialize, release
 from playmart.session import shuffle_partitions
 
 # Rows per side of one tile of a candidate join.
@@ -20,6 +19,13 @@ _TILE_ROWS = 512
 # Keeps floating-point error in a filter's bound from excluding a pair that lies exactly on it.
 _SLACK = 1e-9
 
+# MinHashes are aggregated in groups, each narrow enough for Spark to compile.
+_HASH_GROUPS, _HASHES_PER_GROUP = 16, 16
+_MINHASHES = _HASH_GROUPS * _HASHES_PER_GROUP
+
+# Sets that share only popular items are taken to be this much less similar than the threshold.
+_CHANCE_SHARE = 0.2
+
 
 def _tiled_join(a: DataFrame, b: DataFrame, block: str, member: str, size: str) -> DataFrame:
     """Join candidates on `block`; their other columns get the suffixes `_a` and `_b`.
@@ -105,75 +111,93 @@ def _in_withheld_baskets(pairs: DataFrame, withheld: DataFrame, links: DataFrame
     columns = pairs.columns
     for side in "ab":
         lookup = withheld.toDF(f"item_{side}", f"withheld_{side}")
-        pairs = balanced_join(pairs, lookup, [f"item_{side}"])
+        pairs = balanced_join(pairs, lookup, [f"item_{side}"], costly=side == "b")
     pairs = pairs.select(
         *columns, F.explode(F.array_union("withheld_a", "withheld_b")).alias("basket")
     )
     for side in "ab":
         lookup = links.select("basket", F.col("item").alias(f"item_{side}"))
-        pairs = balanced_join(pairs, lookup, lookup.columns, "left_semi")
+        pairs = balanced_join(pairs, lookup, lookup.columns, "left_semi", costly=True)
     return pairs.drop("basket")
 
 
-def similar_sets(links: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """All pairs of sets whose Jaccard similarity reaches `threshold`, from distinct (owner, item).
+def similar_sets(
+    links: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.9999
+) -> DataFrame:
+    """The pairs of sets whose Jaccard similarity reaches `threshold`, from distinct (owner, item).
 
-    Returns `owner_a` < `owner_b`, their `shared` items and their `similarity`.
+    Returns `owner_a` < `owner_b`, their `shared` items and their `similarity`, both exact.
 
-    Each set is sorted from its rarest item to its most popular. Similar sets must overlap early
-    in that order, so only these prefixes yield candidates, and hits that everybody has yield
-    none. Candidates are then checked against the whole sets.
+    Equal sets are always paired, and searched for as one. Other candidates are those that agree
+    in a band of MinHashes, and are checked against the whole sets. Bands widen with the number of
+    sets, which keeps chance meetings in proportion to it, and there are enough of them that a
+    pair right at the threshold meets with a probability of about `recall`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    counted = balanced_join(links, count_by(links, ["item"], "owners"), ["item"])
-    ranked = scan(
-        counted,
-        ["owner"],
-        ["owners", "item"],
-        before={"earlier": Running.count()},
-        after={"later": Running.count()},
+    content = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
+    sets = links.groupBy("owner").agg(F.count("*").alias("size"), content.alias("content"))
+    sets = materialize(sets.where(F.col("size") >= min_size))
+    classes = sets.groupBy("size", "content").agg(
+        F.min("owner").alias("first"), F.count("*").alias("copies")
     )
-    ranked = ranked.withColumn("size", F.col("earlier") + 1 + F.col("later")).drop("earlier")
-    ranked = materialize(ranked.where(F.col("size") >= min_size))
+    members = materialize(balanced_join(sets, classes, ["size", "content"]).drop("content"))
+    firsts = members.where("owner = first").select("owner", "size")
+    searched = materialize(balanced_join(links, firsts, ["owner"]))
 
-    pair = ["owner_a", "owner_b", "size_a", "size_b"]
-    candidates = materialize(_prefix_candidates(ranked, pair, threshold, min_size))
-    items_a, items_b = (ranked.select(F.col("owner").alias(name), "item") for name in pair[:2])
+    candidates = materialize(_band_candidates(searched, firsts.count(), threshold, recall))
+    items_a, items_b = (searched.select(F.col("owner").alias(f"owner_{s}"), "item") for s in "ab")
     of_smaller = balanced_join(candidates, items_a, ["owner_a"])
     in_both = balanced_join(of_smaller, items_b, ["owner_b", "item"], "left_semi")
-    shared = F.col("shared")
-    return (
-        count_by(in_both, pair, "shared")
-        .select(
-            F.least("owner_a", "owner_b").alias("owner_a"),
-            F.greatest("owner_a", "owner_b").alias("owner_b"),
-            shared,
-            (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"),
-        )
+    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    similar = materialize(
+        count_by(in_both, candidates.columns, "shared")
+        .select("owner_a", "owner_b", "shared", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
+        .withColumnsRenamed({"owner_a": "first_a", "owner_b": "first_b"})
+    )
+    release(sets, searched, candidates)
+
+    owners = members.select("first", "owner")
+    sides = [(owners.toDF(f"first_{s}", f"owner_{s}"), [f"first_{s}"], "inner") for s in "ab"]
+    copied = members.where("copies > 1")
+    equal = _tiled_join(copied, copied, "first", "owner", "copies").where("owner_a < owner_b")
+    equal = equal.withColumns({"shared": F.col("size_a"), "similarity": F.lit(1.0)})
+    return union_batches([star_join(similar, sides), equal]).select(
+        F.least("owner_a", "owner_b").alias("owner_a"),
+        F.greatest("owner_a", "owner_b").alias("owner_b"),
+        "shared",
+        "similarity",
     )
 
 
-def _prefix_candidates(
-    ranked: DataFrame, pair: Sequence[str], threshold: float, min_size: int
-) -> DataFrame:
-    """Pairs, smaller set first, whose first shared items leave room for all that they need."""
-    # Asking for two shared items, where every qualifying pair has two, rules out chance meetings.
-    hits = min(2, max(1, math.floor(threshold * min_size)))
-    share_of_both = threshold / (1 + threshold)
-
-    def leaves_room(later: Column, needed: Column) -> Column:
-        return later + hits + _SLACK >= needed
-
-    later, size = F.col("later"), F.col("size")
-    prefixes = ranked.where(leaves_room(later, threshold * size)).drop("owners")
-    as_larger = balanced_join(prefixes, count_by(prefixes, ["item"], "owners"), ["item"])
-    as_smaller = as_larger.where(leaves_room(later, 2 * share_of_both * size))
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    meetings = _tiled_join(as_smaller, as_larger, "item", "owner", "owners").where(
-        ((size_a < size_b) | ((size_a == size_b) & (F.col("owner_a") < F.col("owner_b"))))
-        & (size_a + _SLACK >= threshold * size_b)
-        & leaves_room(F.least("later_a", "later_b"), share_of_both * (size_a + size_b))
+def _signatures(links: DataFrame) -> DataFrame:
+    """Each `owner` with its `size` and its array of `minhashes`."""
+    grouped = links.withColumn("group", F.explode(F.sequence(F.lit(1), F.lit(_HASH_GROUPS))))
+    hashed = grouped.withColumn("hash", F.xxhash64("group", "item"))
+    least = (F.min(F.xxhash64(F.lit(number), "hash")) for number in range(_HASHES_PER_GROUP))
+    parts = hashed.groupBy("owner", "size", "group").agg(F.array(*least).alias("part"))
+    in_order = F.sort_array(F.collect_list(F.struct("group", "part")))
+    return parts.groupBy("owner", "size").agg(F.flatten(in_order["part"]).alias("minhashes"))
+
+
+def _band_candidates(links: DataFrame, n_sets: int, threshold: float, recall: float) -> DataFrame:
+    """The pairs (`owner_a`, `owner_b`, `size_a`, `size_b`), smaller set first, that share a band."""
+    width = math.ceil(math.log(max(n_sets, 2)) / -math.log(_CHANCE_SHARE * threshold))
+    miss = 1 - threshold**width
+    bands = math.ceil(math.log(1 - recall, miss)) if miss else 1
+    random = Random(0)
+    picks = [random.sample(range(_MINHASHES), width) for _ in range(bands)]
+    banded = _signatures(links).withColumn(
+        "band", F.explode(F.from_json(F.lit(str(picks)), "array<array<int>>"))
+    )
+    bucket = F.xxhash64(*(F.col("minhashes")[F.col("band")[place]] for place in range(width)))
+    entries = materialize(banded.select("owner", "size", bucket.alias("bucket")))
+
+    sizes = count_by(entries, ["bucket"], "owners").where("owners > 1")
+    sharing = balanced_join(entries, sizes, ["bucket"])
+    meetings = _tiled_join(sharing, sharing, "bucket", "owner", "owners").where(
+        (F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
+        & (F.col("size_a") + _SLACK >= threshold * F.col("size_b"))
     )
-    return count_by(meetings, pair).where(F.col("row_count") >= hits).select(*pair)
+    return meetings.select("owner_a", "owner_b", "size_a", "size_b").distinct()

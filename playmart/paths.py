@@ -22,3 +22,8 @@ def has_content(spark: SparkSession, folder: str) -> bool:
     """Whether `folder` exists and holds anything."""
     filesystem, path = hadoop_path(spark, folder)
     return filesystem.exists(path) and filesystem.listStatusIterator(path).hasNext()
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address under which Arrow's file systems know `path`."""
+    return hadoop_path(spark, path)[1].toUri().toASCIIString().replace("s3a://", "s3://", 1)

@@ -11,23 +11,23 @@ from playmart.operators.relational import count_by, not_null, project_rename
 from playmart.plans.star import ARTIST_COLUMNS, USER_COLUMNS
 from playmart.plays import filter_plays
 from playmart.schemas import ARTISTS, SONGS, STAGING_SONGS, USERS
-from playmart.scratch import materialize
-from playmart.sources.updates import TableUpdate
-from playmart.sources.warehouse import Warehouse, partitions_of
-from playmart.tables import Partitioning, TableSpec, fields
+from playmart.scratch import materialize, release, supersede
+from playmart.sources.updates import upsert
+from playmart.sources.warehouse import Warehouse
+from playmart.tables import BY_VERSION, TableSpec, fields
 
 CURRENT_USERS = TableSpec(
     "current_users",
     USERS.fields + fields(last_play="timestamp_ntz"),
     primary_key="user_id",
-    partitioning=Partitioning.by_hash("user_id"),
+    partitioning=BY_VERSION,
 )
 
 CURRENT_SONGS = TableSpec(
     "current_songs",
     SONGS.fields + fields(first_seen="date", last_seen="date"),
     primary_key="song_id",
-    partitioning=Partitioning.by_hash("song_id"),
+    partitioning=BY_VERSION,
 )
 
 SONGS_WITHOUT_ID = TableSpec("songs_without_id", STAGING_SONGS.fields + fields(file_date="date"))
@@ -64,15 +64,12 @@ def upsert_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max(F.struct(*_USER_STATE)).alias("delivered"))
     )
-    update = TableUpdate(warehouse, CURRENT_USERS)
-    shards = partitions_of(CURRENT_USERS, delivered)
-    stored = update.read(shards).select("user_id", F.struct(*_USER_STATE).alias("stored"))
-    merged = materialize(
-        stored.join(delivered, "user_id", "full").withColumn(
-            "winner", F.greatest("stored", "delivered")
-        )
-    )
-    update.write(shards, merged.select("user_id", "winner.*"))
+    stored = warehouse.read(CURRENT_USERS).join(delivered, "user_id", "left_semi")
+    stored = stored.select("user_id", F.struct(*_USER_STATE).alias("stored"))
+    merged = delivered.join(stored, "user_id", "left")
+    merged = supersede(delivered, merged.withColumn("winner", F.greatest("stored", "delivered")))
+    changed = merged.where("winner IS DISTINCT FROM stored")
+    upsert(warehouse, CURRENT_USERS, changed.select("user_id", "winner.*"))
 
     before, after = (F.col(name).dropFields("last_play") for name in ("stored", "winner"))
     outcome = (
@@ -80,7 +77,7 @@ def upsert_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
         .when(before.eqNullSafe(after), "unchanged")
         .otherwise("updated")
     )
-    return not_null(merged, "delivered").select("user_id", outcome.alias("outcome"))
+    return merged.select("user_id", outcome.alias("outcome"))
 
 
 def upsert_songs(warehouse: Warehouse, catalog: DataFrame) -> None:
@@ -91,20 +88,23 @@ def upsert_songs(warehouse: Warehouse, catalog: DataFrame) -> None:
     unidentified = catalog.where(F.isnull("song_id")).select(*SONGS_WITHOUT_ID.columns).distinct()
     warehouse.append(SONGS_WITHOUT_ID, unidentified.subtract(warehouse.read(SONGS_WITHOUT_ID)))
 
-    seen = F.col("file_date")
-    delivered = not_null(catalog, "song_id").select(
-        *SONGS.columns, seen.alias("first_seen"), seen.alias("last_seen")
-    )
-    update = TableUpdate(warehouse, CURRENT_SONGS)
-    shards = partitions_of(CURRENT_SONGS, delivered)
-    winner = F.max(F.struct("last_seen", "title", "artist_id", "year", "duration"))
-    merged = (
-        update.read(shards)
-        .unionByName(delivered)
+    state = F.struct("last_seen", "title", "artist_id", "year", "duration")
+    delivered = materialize(
+        not_null(catalog, "song_id")
+        .withColumn("last_seen", F.col("file_date"))
         .groupBy("song_id")
-        .agg(F.min("first_seen").alias("first_seen"), winner.alias("winner"))
+        .agg(F.min("file_date").alias("earliest"), F.max(state).alias("delivered"))
+    )
+    stored = warehouse.read(CURRENT_SONGS).join(delivered, "song_id", "left_semi")
+    both = delivered.join(stored.withColumn("stored", state), "song_id", "left")
+    changed = both.where("stored IS NULL OR delivered > stored OR earliest < first_seen").select(
+        "song_id",
+        F.least("earliest", "first_seen").alias("first_seen"),
+        F.greatest("stored", "delivered").alias("winner"),
     )
-    update.write(shards, merged.select("song_id", "first_seen", "winner.*"))
+    changed = supersede(delivered, changed.select("song_id", "first_seen", "winner.*"))
+    upsert(warehouse, CURRENT_SONGS, changed)
+    release(changed)
 
 
 def user_level_history(events: DataFrame) -> DataFrame:

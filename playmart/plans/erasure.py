@@ -2,38 +2,63 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import balanced_join, join_on
 from playmart.operators.relational import distinct_rows, not_null
 from playmart.plays import CLOSE_ACCOUNT_PAGE
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, TIME, USERS
-from playmart.scratch import materialize
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, TIME
+from playmart.scratch import materialize, release
+from playmart.sources.commits import finish_interrupted_commit
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
 
-ERASED_TABLES = (STAGING_EVENTS, SONGPLAYS, USERS, TIME)
+_USER_COLUMNS = ("userid", "user_id")
+
+# Tables that name the account inside a text: raw log lines, and the audit's counted keys.
+_USER_IN_TEXT = {
+    "quarantine": r"""regexp_extract(line, r'(?i)"user_?id"\s*:\s*"?\s*([-+]?\d+)')""",
+    "audit_key_frequencies": "if(key_name = 'userid', key_value, NULL)",
+    "audit_most_repeated_songplays": r"regexp_extract(row_key, r'^(?:-?\d+)??-(-?\d+)-')",
+}
+
+
+def personal_tables(warehouse: Warehouse) -> dict[TableSpec, Column]:
+    """Every stored table whose rows belong to accounts, with the account of a row.
+
+    That includes earlier releases and working copies. Staging comes last.
+    """
+    found = {}
+    for spec in sorted(warehouse.tables(), key=lambda spec: spec.name == STAGING_EVENTS.name):
+        named = (name for name in _USER_COLUMNS if name in spec.columns)
+        if account := next(named, _USER_IN_TEXT.get(spec.name)):
+            found[spec] = F.expr(account).try_cast("bigint")
+    return found
 
 
 def erase_closed_accounts(warehouse: Warehouse) -> None:
     """Delete every row of the accounts that were closed, and the instants no fact has any more.
 
-    All other rows stay as they are, those without a user too. Staging is the only record of who
-    closed, so it is erased last, and a job that stops halfway can simply be run again.
+    All other rows stay as they are, those without a user too, and a table without such rows is
+    not rewritten. Staging is the only record of who closed, so it is erased last, and a job that
+    stops halfway can simply be run again.
     """
+    finish_interrupted_commit(warehouse)
     closings = warehouse.read(STAGING_EVENTS).where(F.col("page") == CLOSE_ACCOUNT_PAGE)
-    closed = materialize(distinct_rows(not_null(closings, "userid"), ["userid"]))
-    if closed.isEmpty():
-        return
+    closed = materialize(distinct_rows(not_null(closings, "userid"), ["userid"]).toDF("_account"))
+    for spec, account in personal_tables(warehouse).items():
+        rows = warehouse.read(spec).withColumn("_account", account)
+        if rows.select("_account").distinct().join(closed, "_account").isEmpty():
+            continue
+        if spec.name == STAGING_EVENTS.name:
+            _drop_unused_instants(warehouse)
+        warehouse.swap_in(spec, balanced_join(rows, closed, ["_account"], "left_anti"))
+    release(closed)
 
-    def erase(spec: TableSpec, user: str) -> None:
-        kept = balanced_join(warehouse.read(spec), closed.toDF(user), [user], "left_anti")
-        warehouse.swap_in(spec, kept)
 
-    erase(SONGPLAYS, "user_id")
-    erase(USERS, "user_id")
+def _drop_unused_instants(warehouse: Warehouse) -> None:
     in_use = distinct_rows(warehouse.read(SONGPLAYS), ["start_time"])
     warehouse.swap_in(
         TIME, join_on(warehouse.read(TIME), in_use, ["start_time"], "left_semi", null_safe=True)
     )
-    erase(STAGING_EVENTS, "userid")

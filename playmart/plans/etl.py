@@ -25,7 +25,8 @@ from playmart.schemas import (
     WAREHOUSE_TABLES,
 )
 from playmart.scratch import materialize
-from playmart.sources.staging import QUARANTINE, STAGED_DELIVERIES, Source, load_source
+from playmart.sources.commits import finish_interrupted_commit
+from playmart.sources.staging import LOADED_FILES, QUARANTINE, Source, load_source
 from playmart.sources.warehouse import Warehouse, reset_tables
 from playmart.tables import TableSpec, fields
 
@@ -43,7 +44,8 @@ _STAGING_KEYS = {STAGING_EVENTS: "userid", STAGING_SONGS: "song_id"}
 
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Drop the seven tables and what earlier loads noted about them, and create them empty."""
-    warehouse.drop(LOAD_PROGRESS, STAGED_DELIVERIES, QUARANTINE)
+    finish_interrupted_commit(warehouse)
+    warehouse.drop(LOAD_PROGRESS, LOADED_FILES, QUARANTINE)
     reset_tables(warehouse, WAREHOUSE_TABLES)
 
 
@@ -88,7 +90,10 @@ def run_etl(
         if spec.name in committed:
             continue
         if spec in sources:
-            load_source(warehouse, sources[spec], overwrite=True)
+            load_source(warehouse, sources[spec], overwrite=mode == "resume")
+        elif spec == SONGPLAYS:
+            warehouse.drop(spec)
+            warehouse.append_numbered(spec, _derive(warehouse, spec))
         else:
             warehouse.overwrite(spec, _derive(warehouse, spec))
         warehouse.append_row(LOAD_PROGRESS, table_name=spec.name, attempt=attempt)
@@ -97,18 +102,16 @@ def run_etl(
 
 def insert_star(warehouse: Warehouse) -> None:
     """Append all that staging gives to the five tables, with ids above those in use."""
-    first_id = star.next_songplay_id(warehouse.read(SONGPLAYS))
     for spec in STAR_TABLES:
-        warehouse.append(spec, _derive(warehouse, spec, first_id))
+        append = warehouse.append_numbered if spec == SONGPLAYS else warehouse.append
+        append(spec, _derive(warehouse, spec))
         logger.info("appended to %s", spec.name)
 
 
-def _derive(warehouse: Warehouse, spec: TableSpec, first_id: int = 1) -> DataFrame:
+def _derive(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     read = warehouse.read
     builders = {
-        SONGPLAYS: lambda: star.build_songplays(
-            read(STAGING_EVENTS), read(STAGING_SONGS), first_id
-        ),
+        SONGPLAYS: lambda: star.build_facts(read(STAGING_EVENTS), read(STAGING_SONGS)),
         USERS: lambda: star.build_users(read(STAGING_EVENTS)),
         SONGS: lambda: star.build_songs(read(STAGING_SONGS)),
         ARTISTS: lambda: star.build_artists(read(STAGING_SONGS)),

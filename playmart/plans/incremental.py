@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
 from playmart.operators.joins import join_on
-from playmart.operators.ordered import surrogate_key
-from playmart.operators.relational import count_by, distinct_rows, is_among, union_batches
+from playmart.operators.relational import count_by, distinct_rows, union_batches
 from playmart.plans import star
 from playmart.plays import TRACK, plays_with
 from playmart.schemas import (
@@ -21,9 +20,9 @@ from playmart.schemas import (
     TIME,
     USERS,
 )
-from playmart.scratch import materialize
+from playmart.scratch import materialize, temporary_results
 from playmart.session import fits_broadcast
-from playmart.sources.staging import Source, append_records_once
+from playmart.sources.staging import Source, staging_new_files
 from playmart.sources.updates import TableUpdate
 from playmart.sources.warehouse import Warehouse, partitions_of
 from playmart.tables import Partitioning, TableSpec, fields
@@ -50,76 +49,88 @@ DAILY_SONG_COUNTS = TableSpec(
 
 
 def _append_new_facts(
-    warehouse: Warehouse, spec: TableSpec, facts: DataFrame, stored: DataFrame
+    warehouse: Warehouse, spec: TableSpec, facts: DataFrame, partitions: list
 ) -> DataFrame:
-    """Number and append the `facts` that are not among `stored`, and read those back."""
-    first_id = star.next_songplay_id(warehouse.read(spec))
-    new = join_on(facts, stored.select(*FACT_COLUMNS), FACT_COLUMNS, "left_anti", null_safe=True)
-    warehouse.append(spec, surrogate_key(new, "songplay_id", start=first_id))
-    return warehouse.read(spec).where(F.col("songplay_id") >= first_id)
+    """Number and append the `facts` that the table lacks, and read those back.
+
+    A copy of a fact has its start time, so only the `partitions` of the facts are searched.
+    """
+    stored = warehouse.read(spec, partitions).select(*FACT_COLUMNS)
+    if fits_broadcast(facts):
+        stored = join_on(stored, facts, FACT_COLUMNS, "left_semi", null_safe=True)
+    new = join_on(facts, stored, FACT_COLUMNS, "left_anti", null_safe=True)
+    first_id = warehouse.append_numbered(spec, new)
+    return warehouse.read(spec, partitions).where(F.col("songplay_id") >= first_id)
 
 
 def merge_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Insert the facts of `events` that `daily_songplays` lacks, and return them.
 
-    Stored facts and their ids are never rewritten. A copy of a fact has its start time, so only
-    the days that the delivery touches are searched for it.
+    Stored facts and their ids are never rewritten, and only the delivery's days are read.
     """
-    facts = materialize(
-        star.matched_plays(events, catalog, "file_date")
-        .groupBy(*FACT_COLUMNS)
-        .agg(F.min("file_date").alias("first_file_date"))
-    )
-    same_days = warehouse.read(DAILY_SONGPLAYS, partitions_of(DAILY_SONGPLAYS, facts))
-    return _append_new_facts(warehouse, DAILY_SONGPLAYS, facts, same_days)
+    with temporary_results(warehouse.spark):
+        facts = materialize(
+            star.matched_plays(events, catalog, "file_date")
+            .groupBy(*FACT_COLUMNS)
+            .agg(F.min("file_date").alias("first_file_date"))
+        )
+        days = partitions_of(DAILY_SONGPLAYS, facts)
+        return _append_new_facts(warehouse, DAILY_SONGPLAYS, facts, days)
+
+
+def _append_missing(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, partitions: list | None = None
+) -> None:
+    warehouse.append(spec, rows.select(*spec.columns).subtract(warehouse.read(spec, partitions)))
 
 
-def _append_missing(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    warehouse.append(spec, rows.select(*spec.columns).subtract(warehouse.read(spec)))
+def _add_facts(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add what `songplays` and `time` lack of these matches, reading only their weeks."""
+    facts = materialize(star.build_facts(events, catalog))
+    weeks = partitions_of(SONGPLAYS, facts)
+    _append_missing(warehouse, TIME, star.build_time(facts), weeks)
+    return _append_new_facts(warehouse, SONGPLAYS, facts, weeks)
 
 
-def _late_facts(warehouse: Warehouse, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The facts that staged plays give with new listings, and the stored ones they could repeat."""
+def add_events_to_star(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Append what the star lacks for `events`, which are about to be staged; returns the facts."""
+    with temporary_results(warehouse.spark):
+        _append_missing(warehouse, USERS, star.build_users(events))
+        return _add_facts(warehouse, events, warehouse.read(STAGING_SONGS))
+
+
+def add_songs_to_star(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """Append what the star lacks for `catalog`, which is about to be staged; returns the facts.
+
+    `songplays` must be current with staging, so that only new listings need matching.
+    """
     listing = ["artist_name", "title", "song_id", "artist_id"]
-    staged = distinct_rows(warehouse.read(STAGING_SONGS), listing)
-    new_listings = materialize(distinct_rows(delivered, listing).subtract(staged))
-    stored, song_ids = warehouse.read(SONGPLAYS), new_listings.select("song_id")
-    if fits_broadcast(song_ids):
-        stored = join_on(stored, song_ids, ["song_id"], "left_semi", null_safe=True)
-    return materialize(star.build_facts(warehouse.read(STAGING_EVENTS), new_listings)), stored
+    with temporary_results(warehouse.spark):
+        _append_missing(warehouse, SONGS, star.build_songs(catalog))
+        _append_missing(warehouse, ARTISTS, star.build_artists(catalog))
+        staged = distinct_rows(warehouse.read(STAGING_SONGS), listing)
+        new_listings = materialize(distinct_rows(catalog, listing).subtract(staged))
+        return _add_facts(warehouse, warehouse.read(STAGING_EVENTS), new_listings)
 
 
 def backfill_late_catalog(warehouse: Warehouse, delivery: Source) -> DataFrame:
     """Recover staged plays whose song is listed only now; returns the appended facts.
 
-    `songplays` must be current with staging, so that only new listings need matching. The
-    delivery is staged last: until then a rerun still sees them as new, and appends what is missing.
+    The delivery is staged last: until then a rerun still sees its listings as new, and appends
+    what is missing. Files that any load has staged already are skipped.
     """
-    files = delivery.parse(warehouse.spark)
-    facts, stored = _late_facts(warehouse, files.good())
-    _append_missing(warehouse, SONGS, star.build_songs(files.good()))
-    _append_missing(warehouse, ARTISTS, star.build_artists(files.good()))
-    _append_missing(warehouse, TIME, star.build_time(facts))
-    appended = _append_new_facts(warehouse, SONGPLAYS, facts, stored)
-    append_records_once(warehouse, delivery, files)
-    return appended
+    with staging_new_files(warehouse, delivery) as catalog:
+        return add_songs_to_star(warehouse, catalog)
 
 
 def merge_log(warehouse: Warehouse, delivery: Source) -> DataFrame:
     """Take a log delivery into a loaded warehouse; returns the appended facts.
 
-    Unlike the `append` load, this adds only rows that the star lacks. Together with
-    `backfill_late_catalog` for the catalog, it leaves the star as a full rebuild would.
+    Unlike the `append` load, this skips files that are staged already, and adds only rows that
+    the star lacks. Together with `backfill_late_catalog` it leaves the star as a rebuild would.
     """
-    files = delivery.parse(warehouse.spark)
-    facts = materialize(star.build_facts(files.good(), warehouse.read(STAGING_SONGS)))
-    days = partitions_of(DAILY_SONGPLAYS, facts)
-    same_days = warehouse.read(SONGPLAYS).where(is_among(F.to_date("start_time"), days))
-    _append_missing(warehouse, USERS, star.build_users(files.good()))
-    _append_missing(warehouse, TIME, star.build_time(facts))
-    appended = _append_new_facts(warehouse, SONGPLAYS, facts, same_days)
-    append_records_once(warehouse, delivery, files)
-    return appended
+    with staging_new_files(warehouse, delivery) as events:
+        return add_events_to_star(warehouse, events)
 
 
 def refresh_daily_song_counts(warehouse: Warehouse, events: DataFrame, delivery_id: str) -> None:

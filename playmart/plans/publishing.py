@@ -8,15 +8,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.functions.times import calendar_parts
 from playmart.operators.constraints import first_broken_column
 from playmart.operators.joins import star_join
 from playmart.operators.profiling import value_counts
+from playmart.operators.relational import count_by
 from playmart.plans import star
 from playmart.plans.dimensions import smallest_per_key
 from playmart.schemas import FACT_COLUMNS, FACT_FIELDS, STAR_TABLES
-from playmart.scratch import materialize
-from playmart.session import estimated_bytes, shuffle_partitions
+from playmart.session import estimated_bytes
 from playmart.sources.warehouse import Warehouse, reset_tables
 from playmart.tables import TableSpec, fields
 
@@ -29,23 +30,23 @@ _LOG_BYTES_PER_BUCKET = 128 * 2**20
 
 def publish_checked_songplays(warehouse: Warehouse, facts: DataFrame) -> None:
     """Publish the facts that keep the declared rules, and quarantine the others unchanged."""
-    checked = materialize(facts.withColumn("broken_column", first_broken_column(FACT_FIELDS)))
+    broken = first_broken_column(FACT_FIELDS)
+    checked = scratch.materialize(facts.withColumn("broken_column", broken))
     warehouse.overwrite(REJECTED_SONGPLAYS, checked.where(F.isnotnull("broken_column")))
     publish(warehouse, PUBLISHED_SONGPLAYS, checked.where(F.isnull("broken_column")))
+    scratch.release(checked)
 
 
 def publish(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Show `rows` under the name of `spec`, all at once or not at all.
 
     They are written to a table of their own, and readers use a view that is switched to it in
-    one catalog operation. Earlier releases stay, for running queries and for rolling back.
+    one lasting step. Earlier releases stay, for running queries and for rolling back.
     """
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
     release = replace(spec, name=f"{spec.name}_{stamp}")
     warehouse.overwrite(release, rows)
-    action = "ALTER" if warehouse.exists(spec) else "CREATE"
-    content = f"SELECT * FROM {warehouse.name(release)}"
-    warehouse.spark.sql(f"{action} VIEW {warehouse.name(spec)} AS {content}")
+    warehouse.show_as(spec, release)
 
 
 def wide_songplays(
@@ -62,7 +63,7 @@ def wide_songplays(
         (smallest_per_key(users, "user_id", "gender"), ["user_id"], "left"),
     ]
     parts = calendar_parts("start_time")
-    return star_join(facts.select(*FACT_COLUMNS), lookups).withColumns(
+    return star_join(facts.select(*FACT_COLUMNS), lookups, costly=True).withColumns(
         {name: parts[name] for name in ("year", "month", "hour", "weekday")}
     )
 
@@ -83,14 +84,17 @@ def write_keyed_layout(
     but such a join reads it in one: see `key_skew` before choosing this layout.
     """
     by_size = max(_MIN_BUCKETS, estimated_bytes(events) // _LOG_BYTES_PER_BUCKET)
-    buckets = buckets or min(by_size, shuffle_partitions(warehouse.spark))
-    keyed = {spec: replace(spec, buckets=buckets) for spec in STAR_TABLES}
+    allowed = int(warehouse.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = buckets or min(by_size, allowed)
+    keyed = {spec: replace(spec, buckets=buckets, partitioning=None) for spec in STAR_TABLES}
     reset_tables(warehouse, list(keyed.values()))
     return star.build_star(events, catalog, lambda spec, rows: warehouse.store(keyed[spec], rows))
 
 
 def rows_per_song(songplays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each song id's rows in both tables. On the keyed layout, no row is shuffled."""
-    return value_counts(songplays, "song_id", "fact_rows").join(
+    """Each song id's rows in both tables. On the keyed layout only partial counts move."""
+    # Grouped by the bucket column itself, a hit's whole bucket would be read by one task.
+    facts = count_by(songplays, [F.struct("song_id").alias("key")], "fact_rows")
+    return facts.select("key.song_id", "fact_rows").join(
         value_counts(songs, "song_id", "song_rows").hint("merge"), "song_id"
     )

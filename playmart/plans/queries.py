@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.relational import union_batches
 from playmart.plans import dimensions, erasure, etl, incremental, publishing, star
 from playmart.schemas import (
     ARTISTS,
+    FACT_COLUMNS,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
@@ -15,6 +19,7 @@ from playmart.schemas import (
     STAR_TABLES,
     TIME,
     USERS,
+    WAREHOUSE_TABLES,
 )
 from playmart.scratch import new_folder
 from playmart.sources import warehouse as catalog_tables
@@ -36,7 +41,8 @@ def _load_delivery(warehouse: Warehouse, data: Dataset, mode: etl.Mode) -> None:
 
 
 def _stored_songplays(warehouse: Warehouse, data: Dataset) -> DataFrame:
-    return warehouse.store(SONGPLAYS, star.build_songplays(data.events(), data.catalog()))
+    warehouse.append_numbered(SONGPLAYS, star.build_facts(data.events(), data.catalog()))
+    return warehouse.read(SONGPLAYS)
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +72,38 @@ def run_etl_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.load_summary(warehouse)
 
 
+def run_warehouse_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load twice, publish twice, erase and reset; returns each table's rows after each step."""
+    data = Dataset(spark, data_dir)
+    delivery = restore_files(data.log_lines()), data.log_paths(), restore_files(data.song_lines())
+    location = new_folder(spark, "warehouse")
+
+    def opened_anew() -> Warehouse:
+        """Under a new database name the catalog knows as little as that of a new process."""
+        return Warehouse(spark, location, f"playmart_{uuid4().hex}")
+
+    def load(warehouse: Warehouse) -> None:
+        etl.run_etl(warehouse, *delivery)
+
+    def publish(warehouse: Warehouse) -> None:
+        facts = warehouse.read(SONGPLAYS).select(*FACT_COLUMNS)
+        publishing.publish_checked_songplays(warehouse, facts)
+
+    published = (*WAREHOUSE_TABLES, publishing.PUBLISHED_SONGPLAYS, publishing.REJECTED_SONGPLAYS)
+    steps = [
+        *[(load, WAREHOUSE_TABLES)] * 2,
+        *[(publish, published)] * 2,
+        (erasure.erase_closed_accounts, published),
+        (etl.reset_warehouse, WAREHOUSE_TABLES),
+    ]
+    counts = []
+    for number, (command, tables) in enumerate(steps, 1):
+        command(opened_anew())
+        found = etl.row_counts(opened_anew(), specs=tables)
+        counts.append(found.select(F.lit(number).alias("step"), "*"))
+    return union_batches(counts)
+
+
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the staged rows; returns the columns of its empty tables."""
     warehouse = _with_staging(Dataset(spark, data_dir))
@@ -209,6 +247,7 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.overwrite(STAGING_EVENTS, data.events())
     warehouse.overwrite(USERS, star.build_users(data.events()))
     warehouse.overwrite(TIME, star.build_time(_stored_songplays(warehouse, data)))
-    before = etl.row_counts(warehouse, "rows_before", erasure.ERASED_TABLES)
+    tables = (STAGING_EVENTS, SONGPLAYS, USERS, TIME)
+    before = etl.row_counts(warehouse, "rows_before", tables)
     erasure.erase_closed_accounts(warehouse)
-    return before.join(etl.row_counts(warehouse, "rows_after", erasure.ERASED_TABLES), "table_name")
+    return before.join(etl.row_counts(warehouse, "rows_after", tables), "table_name")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_parts
 from playmart.operators.ordered import surrogate_key
@@ -61,9 +60,9 @@ def build_facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched_plays(events, catalog).distinct()
 
 
-def build_songplays(events: DataFrame, catalog: DataFrame, first_id: int = 1) -> DataFrame:
-    """The fact table, numbered without gaps from `first_id`."""
-    return surrogate_key(build_facts(events, catalog), "songplay_id", start=first_id)
+def build_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The fact table, numbered without gaps from 1."""
+    return surrogate_key(build_facts(events, catalog), "songplay_id")
 
 
 def build_users(events: DataFrame) -> DataFrame:
@@ -100,11 +99,3 @@ def build_star(
         ARTISTS: store(ARTISTS, build_artists(catalog)),
         TIME: store(TIME, build_time(songplays)),
     }
-
-
-def next_songplay_id(songplays: DataFrame) -> int:
-    """The first id above all that are in use."""
-    # The greatest id is at least the row count, so Parquet's statistics rule out nearly all files.
-    count = songplays.count()
-    newest = songplays.where(F.col("songplay_id") > count).agg(F.max("songplay_id")).first()[0]
-    return (newest or count) + 1

@@ -128,4 +128,4 @@ def detect_schema_drift(lines: DataFrame, mapped_keys: Sequence[str]) -> DataFra
     )
     per_key = sum_by(findings, ["file_path", "json_key", "finding"], "records")
     per_file = shapes.groupBy("file_path").agg(F.sum("records").alias("file_records"))
-    return balanced_join(per_key, per_file, ["file_path"])
+    return balanced_join(per_key, per_file, ["file_path"], costly=True)

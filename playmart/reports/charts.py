@@ -103,7 +103,7 @@ def top_artists(songplays: DataFrame, artists: DataFrame) -> DataFrame:
         (F.col("plays") / all_plays).alias("play_share"),
     )
     return (
-        balanced_join(counts, standings, ["plays"])
+        balanced_join(counts, standings, ["plays"], costly=True)
         .join(smallest_per_key(artists, "artist_id", "name"), "artist_id", "left")
         .select("artist_id", "name", "plays", "listeners", "songs", "play_rank", "play_share")
     )

@@ -1,6 +1,6 @@
 """The two staging tables and the five tables of the star schema."""
 
-from playmart.tables import Field, TableSpec
+from playmart.tables import Field, Partitioning, TableSpec
 
 STAGING_EVENTS = TableSpec(
     "staging_events",
@@ -60,6 +60,7 @@ SONGPLAYS = TableSpec(
     primary_key="songplay_id",
     distribution_key="song_id",
     sort_keys=("user_id", "artist_id", "start_time"),
+    partitioning=Partitioning.by_week("start_time"),
 )
 
 USERS = TableSpec(
@@ -116,6 +117,7 @@ TIME = TableSpec(
     primary_key="start_time",
     distribution_key="start_time",
     sort_keys=("start_time",),
+    partitioning=SONGPLAYS.partitioning,
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)

@@ -12,7 +12,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.paths import hadoop_path
-from playmart.session import is_plain_scan, settings
+from playmart.session import settings
 
 _SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"playmart-{uuid4().hex}"
@@ -69,11 +69,6 @@ def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
     return stored
 
 
-def rereadable(rows: DataFrame) -> DataFrame:
-    """`rows` as they are if reading them again is only a scan, and materialized otherwise."""
-    return rows if is_plain_scan(rows) else materialize(rows)
-
-
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Delete what was materialized inside the block when it ends."""

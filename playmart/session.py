@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -57,12 +56,6 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_plain_scan(table: DataFrame) -> bool:
-    """Whether computing the table involves no join, grouping, window or Python."""
-    plan = table._jdf.queryExecution().optimizedPlan().toString()
-    return not re.search(r"^[ :+-]*(Join|Aggregate|Window|ArrowEvalPython) ", plan, re.MULTILINE)
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's threshold, so that Spark will broadcast it."""
     conf = table.sparkSession._jsparkSession.sessionState().conf()

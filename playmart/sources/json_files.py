@@ -1,19 +1,18 @@
 """Folder trees of JSON-lines files, read in place by the executors.
 
-As everywhere in Spark, files and folders whose names start with '_' or '.' are not data.
+Every '.json' file counts. Spark's readers take most, and `hidden_files` those that they skip.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playmart.paths import hadoop_path
-from playmart.scratch import materialize
+from playmart.session import settings
+from playmart.sources.hidden_files import hidden_files, read_hidden_files
 from playmart.sources.json_records import (
     RecordFormat,
     good_records,
@@ -25,6 +24,9 @@ from playmart.tables import TableSpec
 
 _JSON_TREE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
+# By default a stream ignores files that are a week older than the newest, as moved ones can be.
+_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def _relative_path(spark: SparkSession, root: str, file_uri: str) -> Column:
     """The path below `root` of a file that Spark names by its URI."""
@@ -36,9 +38,10 @@ def _relative_path(spark: SparkSession, root: str, file_uri: str) -> Column:
 def source_manifest(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """The files that a load would pick up, with relative path and size. None is opened."""
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob)
-    return files.select(
+    visible = files.select(
         _relative_path(spark, root, "_metadata.file_path"), F.col("length").alias("size_bytes")
     )
+    return visible.union(hidden_files(spark, root, glob))
 
 
 def scan_json_tree(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
@@ -47,13 +50,11 @@ def scan_json_tree(spark: SparkSession, root: str, strict: bool = True) -> DataF
     A line that does not parse fails the job if `strict`, and is left out otherwise. A tree without
     files gives a table without columns.
     """
-    reader = spark.read.options(**_JSON_TREE, mode="FAILFAST" if strict else "DROPMALFORMED")
-    try:
-        return reader.json(root)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return spark.createDataFrame([], StructType())
+    lines = read_lines(spark, root).select("line").where(F.col("line").rlike(r"\S"))
+    # PySpark takes JSON texts only as an RDD, which would send every line through Python.
+    texts = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.option("mode", "FAILFAST" if strict else "DROPMALFORMED")
+    return DataFrame(reader._jreader.json(texts), spark)
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -66,13 +67,15 @@ def _located(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every `line` of the tree's '.json' files, with the file and the split it was read from."""
-    return _located(spark.read.options(**_JSON_TREE).text(root, lineSep="\n"))
+    visible = _located(spark.read.options(**_JSON_TREE).text(root, lineSep="\n"))
+    return visible.union(read_hidden_files(hidden_files(spark, root), root))
 
 
 def stream_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
-    """`read_lines` as a stream of newly landed files, about `max_bytes` of them per batch."""
+    """The lines of newly landed files but for `hidden_files`, about `max_bytes` per batch."""
     limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
-    return _located(spark.readStream.options(**_JSON_TREE, **limit).text(root, lineSep="\n"))
+    reader = spark.readStream.options(**_JSON_TREE, **_ANY_AGE, **limit)
+    return _located(reader.text(root, lineSep="\n"))
 
 
 def load_json_paths(
@@ -106,7 +109,9 @@ def read_json_paths(spark: SparkSession, mapping_file: str) -> list[str]:
 
 
 class ParsedFiles:
-    """Files parsed once, from which the good records and the bad ones can both be taken.
+    """Files parsed once into `folder`, from which the good and the bad records can both be taken.
+
+    The good ones lie by themselves in `good_folder`, ready to become part of a table.
 
     A large file is read in many splits, and no task knows how many lines precede its own. Each
     notes only the order of its lines; line numbers are worked out later, for bad lines alone.
@@ -114,27 +119,39 @@ class ParsedFiles:
     """
 
     def __init__(
-        self, lines: DataFrame, root: str, record_format: RecordFormat, compact: bool = False
+        self,
+        lines: DataFrame,
+        root: str,
+        record_format: RecordFormat,
+        folder: str,
+        compact: bool = False,
     ):
+        spark = lines.sparkSession
         ordered = lines.withColumn("line_id", F.monotonically_increasing_id())
         parsed = parse_records(ordered.hint("rebalance") if compact else ordered, record_format)
-        self._lines = materialize(parsed.withColumn("line", F.when(is_bad(), F.col("line"))))
-        self._file_path = _relative_path(lines.sparkSession, root, "file_uri")
+        parsed = parsed.withColumns(
+            {"line": F.when(is_bad(), F.col("line")), "loads": is_good().cast("int")}
+        )
+        # With a writer for each of the two folders, tasks need not sort their rows.
+        with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            parsed.write.partitionBy("loads").parquet(folder)
+        self.good_folder = f"{folder}/loads=1"
+        self._lines = spark.read.schema(parsed.schema).parquet(folder)
+        self._file_path = _relative_path(spark, root, "file_uri")
         self._columns = record_format.spec.columns
 
-    def good(self) -> DataFrame:
-        return self._lines.where(is_good()).select(*self._columns)
-
-    def from_wholly_good_files(self) -> DataFrame:
-        """The records of the files that have no bad record."""
-        failed = self._splits().where(F.col("bad_in_file") > 0)
-        kept = self._lines.where(is_good()).join(failed, ["file_uri", "split_start"], "left_anti")
-        return kept.select(*self._columns)
+    def good(self, skipped: DataFrame | None = None) -> DataFrame:
+        """The good records, but for those of the files whose `file_path` is in `skipped`."""
+        records = self._lines.where("loads = 1")
+        if skipped is not None:
+            splits = self._splits().select("*", self._file_path).join(skipped, "file_path", "semi")
+            records = records.join(splits, ["file_uri", "split_start"], "left_anti")
+        return records.select(*self._columns)
 
     def bad(self) -> DataFrame:
         """Each bad record's `file_path`, `line_no`, `reason`, `column_name` and `line`."""
-        located = self._lines.where(is_bad()).join(self._splits(), ["file_uri", "split_start"])
-        return located.select(
+        bad = self._lines.where("loads = 0").where(is_bad())
+        return bad.join(self._splits(), ["file_uri", "split_start"]).select(
             self._file_path,
             (F.col("line_id") + F.col("id_to_line_no")).alias("line_no"),
             F.col("verdict").alias("reason"),
@@ -143,7 +160,7 @@ class ParsedFiles:
         )
 
     def per_file(self) -> DataFrame:
-        """Each file's `records`, `bad_records` and `first_bad_line`."""
+        """Each file's `records`, `bad_records`, `first_bad_line` and a `digest` of its content."""
         return (
             self._splits()
             .groupBy(self._file_path)
@@ -151,31 +168,21 @@ class ParsedFiles:
                 F.sum("records").alias("records"),
                 F.sum("bad_records").alias("bad_records"),
                 F.min(F.col("first_bad_id") + F.col("id_to_line_no")).alias("first_bad_line"),
+                F.sum("digest").cast("string").alias("digest"),
             )
         )
 
-    def fingerprint(self) -> str:
-        """A digest of the records, whatever their order and the files they are split into."""
-        columns = ["line", *self._columns]
-        # The hash skips nulls, so where they stand is hashed too.
-        record_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
-        records = self._lines.where(is_good() | is_bad())
-        count, digest = records.agg(F.count("*"), F.sum(record_hash)).first()
-        return f"{count}:{digest}"
-
     def _splits(self) -> DataFrame:
+        # The hash skips nulls, so where they stand is hashed too.
+        content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in ("line", *self._columns))
         splits = self._lines.groupBy("file_uri", "split_start").agg(
             F.count("*").alias("lines"),
             F.min("line_id").alias("first_id"),
             F.count_if(is_good() | is_bad()).alias("records"),
             F.count_if(is_bad()).alias("bad_records"),
             F.min(F.when(is_bad(), F.col("line_id"))).alias("first_bad_id"),
+            F.sum(F.expr(f"xxhash64({content})").cast("decimal(20)")).alias("digest"),
         )
-        file = Window.partitionBy("file_uri")
-        lines_before = F.sum("lines").over(file.orderBy("split_start")) - F.col("lines")
-        return splits.withColumns(
-            {
-                "id_to_line_no": lines_before + 1 - F.col("first_id"),
-                "bad_in_file": F.sum("bad_records").over(file),
-            }
-        )
+        in_order = Window.partitionBy("file_uri").orderBy("split_start")
+        lines_before = F.sum("lines").over(in_order) - F.col("lines")
+        return splits.withColumn("id_to_line_no", lines_before + 1 - F.col("first_id"))

@@ -16,13 +16,18 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.paths import hadoop_path
+from playmart.paths import arrow_uri, hadoop_path
 from playmart.scratch import new_folder
 
 
 def json_lines(archive: DataFrame) -> DataFrame:
-    """The lines of the archive's '.json' files."""
-    return archive.where(F.col("file_path").endswith(".json"))
+    """The lines of the archive's '.json' files.
+
+    As when the files are read, a byte-order mark that starts a file is no part of its first line.
+    """
+    unmarked = F.when(F.col("line_no") == 1, F.regexp_replace("line", "\\A\ufeff", ""))
+    lines = archive.where(F.col("file_path").endswith(".json"))
+    return lines.withColumn("line", unmarked.otherwise(F.col("line")))
 
 
 def with_archived_paths(report: DataFrame) -> DataFrame:
@@ -34,17 +39,17 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     """Write the archive's files below `folder`, by default a new scratch folder, and return it.
 
     Executors stream the lines, so no file is ever held in memory. A file gets its name only
-    when it is complete, which makes retried tasks and streaming readers safe. Whatever would
-    hide a file from Spark or lead out of the folder is percent-encoded in that name.
+    when it is complete, which makes retried tasks and streaming readers safe. Whatever a file
+    system could refuse, or would lead out of the folder, is percent-encoded in that name.
     """
     spark = archive.sparkSession
     folder = folder or new_folder(spark, "files")
     filesystem, qualified = hadoop_path(spark, folder)
     filesystem.mkdirs(qualified)
-    uri = qualified.toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    uri = arrow_uri(spark, folder)
 
     def safe_path(path: str) -> str:
-        risky = r"(?:^|(?<=/))[._/]|/$"
+        risky = r"(?:^|(?<=/))(?:/|\.(?=\.?(?:/|$)))|/$"
         return re.sub(risky, lambda found: f"%{ord(found[0]):02X}", quote(path))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from playmart.scratch import materialize, release
+from playmart.sources.commits import Commit, finish_interrupted_commit
 from playmart.sources.json_files import ParsedFiles, read_lines
 from playmart.sources.json_records import RecordFormat
 from playmart.sources.warehouse import Warehouse
@@ -18,13 +21,18 @@ BAD_RECORD_FIELDS = fields(
     file_path="string", line_no="bigint", reason="string", column_name="string", line="string"
 )
 
+_BY_SOURCE = Partitioning("source", "string")
+
 QUARANTINE = TableSpec(
-    "quarantine",
-    fields(source="string") + BAD_RECORD_FIELDS,
-    partitioning=Partitioning("source", "string"),
+    "quarantine", fields(source="string") + BAD_RECORD_FIELDS, partitioning=_BY_SOURCE
 )
 
-STAGED_DELIVERIES = TableSpec("staged_deliveries", fields(delivery_id="string"))
+# A file is known by its path below the delivery's folder together with its content.
+LOADED_FILES = TableSpec(
+    "loaded_files",
+    fields(source="string", file_path="string", digest="string"),
+    partitioning=_BY_SOURCE,
+)
 
 
 @dataclass(frozen=True)
@@ -48,44 +56,64 @@ class Source:
     def spec(self) -> TableSpec:
         return self.record_format.spec
 
-    def parse(self, spark: SparkSession) -> ParsedFiles:
-        lines = read_lines(spark, self.root)
-        return ParsedFiles(lines, self.root, self.record_format, compact=self.tiny_files)
-
-
-def append_records(warehouse: Warehouse, source: Source, files: ParsedFiles) -> None:
-    """Append the good records to the source's staging table and the bad ones to the quarantine."""
-    warehouse.append(QUARANTINE, files.bad().withColumn("source", F.lit(source.name)))
-    warehouse.append(source.spec, files.good())
-
-
-def append_records_once(warehouse: Warehouse, source: Source, files: ParsedFiles) -> None:
-    """Stage a delivery unless one with the same content is noted as staged.
-
-    A job that stops just before the note repeats staged rows when rerun, which the star ignores.
-    """
-    delivery_id = f"{source.name}/{files.fingerprint()}"
-    if warehouse.read(STAGED_DELIVERIES).where(F.col("delivery_id") == delivery_id).isEmpty():
-        append_records(warehouse, source, files)
-        warehouse.append_row(STAGED_DELIVERIES, delivery_id=delivery_id)
+    def parse(self, commit: Commit, lines: DataFrame | None = None) -> ParsedFiles:
+        """Parse the given `lines` of the tree, or all, for a commit."""
+        lines = read_lines(commit.warehouse.spark, self.root) if lines is None else lines
+        folder = commit.new_folder()
+        return ParsedFiles(lines, self.root, self.record_format, folder, self.tiny_files)
 
 
 def load_source(warehouse: Warehouse, source: Source, overwrite: bool = False) -> None:
-    """Stage the source's good records and quarantine the bad ones.
+    """Stage the source's good records, quarantine the bad ones and note the files, all or nothing.
 
-    They are appended or, with `overwrite`, replace what either table has from this source.
+    They are appended or, with `overwrite`, replace what the three tables have from this source.
     """
-    files = source.parse(warehouse.spark)
     if overwrite:
-        warehouse.overwrite_partition(QUARANTINE, source.name, files.bad())
-        warehouse.overwrite(source.spec, files.good())
-    else:
-        append_records(warehouse, source, files)
+        finish_interrupted_commit(warehouse)
+        for spec in (LOADED_FILES, QUARANTINE):
+            nothing = warehouse.spark.createDataFrame([], spec.schema).limit(0)
+            warehouse.overwrite_partition(spec, source.name, nothing)
+        warehouse.drop(source.spec)
+    with Commit(warehouse) as commit:
+        _stage(commit, source, source.parse(commit))
+
+
+@contextmanager
+def staging_new_files(
+    warehouse: Warehouse, source: Source, lines: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """Give the block the good records of the files that no load has staged yet.
+
+    They are staged as by `load_source` when the block ends without an error. With `lines`, only
+    those of the tree are looked at.
+    """
+    with Commit(warehouse) as commit:
+        files = source.parse(commit, lines)
+        loaded = warehouse.read(LOADED_FILES, [source.name])
+        known = materialize(files.per_file().join(loaded, ["file_path", "digest"], "left_semi"))
+        skipped = None if known.isEmpty() else known
+        yield files.good(skipped)
+        _stage(commit, source, files, skipped)
+        release(known)
 
 
 def load_files_strict(warehouse: Warehouse, source: Source) -> DataFrame:
     """Append only the files that have no bad record, and report on every file."""
-    files = source.parse(warehouse.spark)
-    warehouse.append(source.spec, files.from_wholly_good_files())
+    with Commit(warehouse) as commit:
+        files = source.parse(commit)
+        report = materialize(files.per_file().drop("digest"))
+        _stage(commit, source, files, skipped=report.where("bad_records > 0"))
     loaded = F.when(F.col("bad_records") == 0, F.col("records")).otherwise(0)
-    return files.per_file().withColumn("loaded_rows", loaded)
+    return report.withColumn("loaded_rows", loaded)
+
+
+def _stage(
+    commit: Commit, source: Source, files: ParsedFiles, skipped: DataFrame | None = None
+) -> None:
+    if skipped is None:
+        commit.append_files(source.spec, files.good_folder)
+    else:
+        commit.append(source.spec, files.good(skipped))
+    for spec, rows in ((QUARANTINE, files.bad()), (LOADED_FILES, files.per_file())):
+        rows = rows if skipped is None else rows.join(skipped, "file_path", "left_anti")
+        commit.append(spec, rows.withColumn("source", F.lit(source.name)))

@@ -1,4 +1,4 @@
-"""Read-modify-write of a partitioned table, safe to repeat after a failure at any point."""
+"""Changes to stored rows, safe to repeat after a failure at any point."""
 
 from __future__ import annotations
 
@@ -12,6 +12,24 @@ from playmart.operators.relational import sum_by
 from playmart.sources.warehouse import Warehouse, partitions_of
 from playmart.tables import TableSpec, fields
 
+_MAX_VERSIONS = 16
+
+
+def upsert(warehouse: Warehouse, spec: TableSpec, changed: DataFrame) -> None:
+    """Make `changed` the current rows of their keys, in a table that is partitioned by version.
+
+    They are appended as a new version and no stored row is rewritten. Once reading would have to
+    reconcile too many versions, they are folded into one.
+    """
+    if changed.isEmpty():
+        return
+    warehouse.create(spec)
+    partitions = warehouse.spark.sql(f"SHOW PARTITIONS {warehouse.name(spec)}").collect()
+    version = 1 + max((int(name.partition("=")[2]) for (name,) in partitions), default=-1)
+    warehouse.overwrite_partition(spec, version, changed)
+    if version >= _MAX_VERSIONS:
+        warehouse.swap_in(spec, warehouse.read(spec))
+
 
 class TableUpdate:
     """One change to a table, which rewrites only the partitions that it touches.
@@ -54,12 +72,6 @@ class TableUpdate:
         self.write(partitions, sum_by(self.read(partitions).unionByName(counts), keys, *measures))
         return partitions
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert `rows`, replacing stored rows that have the same primary key."""
-        partitions = partitions_of(self._spec, rows)
-        others = self.read(partitions).join(rows, self._spec.primary_key, "left_anti")
-        self.write(partitions, others.unionByName(rows))
-
     def _recover(self) -> set[str]:
         """Finish an interrupted change. Returns its id, and this change's if it is noted."""
         noted = (
@@ -77,7 +89,7 @@ class TableUpdate:
     def _finish(self, change_id: str, labels: list[str | None]) -> None:
         rows = self._warehouse.read(self._pending)
         self._warehouse.overwrite(self._spec, rows)
-        for emptied in set(labels) - set(_labels(partitions_of(self._spec, rows))):
+        for emptied in set(labels) - set(partitions_of(self._spec, rows)):
             self._warehouse.overwrite_partition(self._spec, emptied, rows.where(F.lit(False)))
         self._note(change_id, labels, finished=True)
 

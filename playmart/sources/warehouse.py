@@ -1,19 +1,20 @@
-"""A warehouse: one database of Parquet tables in the session's catalog."""
+"""A warehouse: one database of Parquet tables, which any later process can open again."""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Sequence
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.relational import is_among
-from playmart.paths import hadoop_path, has_content
-from playmart.scratch import new_folder
-from playmart.tables import TableSpec
+from playmart.operators.ordered import number_rows
+from playmart.paths import exists, hadoop_path, has_content
+from playmart.scratch import new_folder, temporary_results
+from playmart.sources.notes import Notes
+from playmart.tables import BY_VERSION, TableSpec
 
 
 def insert_select(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
@@ -28,12 +29,28 @@ def insert_select(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
     rows.toDF(*columns).selectExpr(*values).write.insertInto(table)
 
 
+@dataclass(frozen=True)
+class _Record:
+    """What is noted about a table that this library created.
+
+    `spec` is its definition, or None if only its emptied folder is left. `next_id` lies above all
+    its ids, `shows` names the table that it is a view of, and `is_replaced` says that its
+    successor is complete.
+    """
+
+    spec: TableSpec | None
+    next_id: int | None = None
+    shows: str | None = None
+    is_replaced: bool = False
+
+
 class Warehouse:
     """The tables under `location`, which Spark SQL can query as `database.table`.
 
-    Tables are created on first use. If the catalog does not outlive the session, a later session
-    attaches the folders that it finds. It can read and write those tables but not drop them,
-    because only files that the catalog owns are ever dropped. One job writes a table at a time.
+    Tables are created on first use, and their definitions are noted in the warehouse itself. So
+    no lasting catalog is needed: a later session attaches what it finds. A folder without such a
+    note is someone else's, and can be read but not written or dropped. Rows only ever leave a
+    table through Spark's own table statements. One job writes a table at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -41,6 +58,7 @@ class Warehouse:
         self.location = hadoop_path(spark, location)[1].toString()
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"playmart_{digest[:16]}"
+        self._records = Notes(spark, f"{self.location}/_notes/tables")
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_text(self.location)}"
         )
@@ -56,48 +74,65 @@ class Warehouse:
     def name(self, spec: TableSpec) -> str:
         return f"`{self.database}`.`{spec.name}`"
 
+    def folder(self, spec: TableSpec) -> str:
+        return f"{self.location}/{spec.name}"
+
     def exists(self, spec: TableSpec) -> bool:
+        """Whether the session's catalog knows the table."""
         return self.spark.catalog.tableExists(self.name(spec))
 
+    def definition(self, name: str) -> TableSpec | None:
+        """The table of this name as it is stored; None if no process has created it here."""
+        record = self._record(name)
+        return record and record.spec
+
+    def tables(self, views: bool = False) -> list[TableSpec]:
+        """The tables that any process has created here, if asked with the `views`."""
+        records = filter(None, map(self._record, self._records.keys()))
+        return [record.spec for record in records if record.spec and (views or not record.shows)]
+
     def create(self, spec: TableSpec) -> None:
-        """Make sure that the table exists, keeping any rows that it has."""
-        if self.exists(spec):
-            return
-        if self.exists(_successor(spec)):
-            self.spark.sql(f"ALTER TABLE {self.name(_successor(spec))} RENAME TO {self.name(spec)}")
-        elif has_content(self.spark, self._folder(spec)):
-            self.spark.sql(f"{self._definition(spec)} LOCATION {_text(self._folder(spec))}")
-            if spec.partitioning:
-                self.spark.catalog.recoverPartitions(self.name(spec))
-        else:
-            self.spark.sql(self._definition(spec))
+        """Make sure that the table exists and can be written, keeping any rows that it has."""
+        self._writable(spec)
 
     def drop(self, *specs: TableSpec) -> None:
         """Drop the tables with their data, in the given order. A missing one is no error."""
         for spec in specs:
-            self._require_owned(spec)
+            self._require_own(spec, self._record(spec.name))
         for spec in specs:
-            for table in (_successor(spec), spec):
-                if self.exists(table):
-                    self.spark.sql(f"DROP TABLE {self.name(table)}")
+            self._drop(spec.name)
+            self._drop(_successor(spec).name)
 
     def read(
         self, spec: TableSpec, partitions: Collection | None = None, since: object = None
     ) -> DataFrame:
         """The table's current rows; only those in `partitions`, or from partition `since` on."""
-        self.create(spec)
+        self._open(spec)
         self.spark.catalog.refreshTable(self.name(spec))
         rows = self.spark.table(self.name(spec))
-        if partitions is not None:
-            rows = rows.where(is_among(F.col(spec.partitioning.name), partitions))
-        if since is not None:
-            rows = rows.where(F.col(spec.partitioning.name) >= since)
+        if spec.partitioning == BY_VERSION:
+            newest = F.max_by(F.struct(*spec.columns), BY_VERSION.name).alias("newest")
+            return rows.groupBy(spec.primary_key).agg(newest).select("newest.*")
+        if partitions is not None or since is not None:
+            rows = rows.where(_in_partitions(spec, rows, partitions, since))
         return _declared_columns(spec, rows)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        self.create(spec)
-        arranged = _arranged(spec, rows)
-        insert_select(arranged, self.name(spec), arranged.columns)
+        self._insert(self._note(self._writable(spec), next_id=None).spec, rows)
+
+    def append_numbered(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Give `rows` the table's next primary keys and append them. Returns the first key.
+
+        Keys are reserved before the rows are written, so none is ever used twice. The table is
+        searched for its highest key only if rows have been written to it in another way.
+        """
+        record = self._writable(spec)
+        first = record.next_id or 1 + (self.read(spec).agg(F.max(spec.primary_key)).first()[0] or 0)
+        with temporary_results(self.spark):
+            numbered, count = number_rows(rows, spec.primary_key, start=first)
+            self._note(record, next_id=first + count)
+            self._insert(record.spec, numbered)
+        return first
 
     def append_row(self, spec: TableSpec, **values: object) -> None:
         row = [F.lit(values[f.name]).cast(f.data_type).alias(f.name) for f in spec.fields]
@@ -105,12 +140,12 @@ class Warehouse:
 
     def overwrite(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace the table's rows; if it is partitioned, only the partitions `rows` fall in."""
-        self.create(spec)
-        _arranged(spec, rows).write.insertInto(self.name(spec), overwrite=True)
+        stored = self._note(self._writable(spec), next_id=None).spec
+        _arranged(stored, rows).write.insertInto(self.name(spec), overwrite=True)
 
     def overwrite_partition(self, spec: TableSpec, value: object, rows: DataFrame) -> None:
         """Make `rows`, which may be none, the content of one partition."""
-        self.create(spec)
+        self._note(self._writable(spec), next_id=None)
         column = spec.partitioning.name
         rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.name(spec)} PARTITION (`{column}` = {_text(value)})"
@@ -124,45 +159,114 @@ class Warehouse:
         return self.read(spec)
 
     def swap_in(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace the table by `rows`, which may be computed from it.
+        """Replace the table by `rows`, which may be computed from it and bring no new ids.
 
-        The old table is dropped only when its successor is complete. Should the job stop
-        between that and the renaming, the next use of the table finishes the swap.
+        The old rows go only when their successor is complete. Should the job stop after that,
+        the next use of the table, in any process, finishes the swap.
         """
-        self.create(spec)
-        self._require_owned(spec)
-        self.drop(_successor(spec))
-        self.overwrite(_successor(spec), rows)
-        self.spark.sql(f"DROP TABLE {self.name(spec)} PURGE")
-        self.create(spec)
-
-    def _folder(self, spec: TableSpec) -> str:
-        return f"{self.location}/{spec.name}"
-
-    def _require_owned(self, spec: TableSpec) -> None:
+        record = self._writable(spec)
+        self._drop(_successor(spec).name)
+        self.overwrite(_successor(record.spec), rows)
+        self._note(record, is_replaced=True)
+        self._open(spec)
+
+    def show_as(self, view: TableSpec, table: TableSpec) -> None:
+        """Make `view` show `table` from now on, in one step."""
+        self._require_own(view, self._record(view.name))
+        self._records.put(view.name, asdict(_Record(view, shows=table.name)))
+        self._open(view)
+
+    def _record(self, name: str) -> _Record | None:
+        noted = self._records.get(name)
+        return noted and _Record(**noted | {"spec": noted["spec"] and TableSpec.of(noted["spec"])})
+
+    def _note(self, record: _Record, **changes: object) -> _Record:
+        changed = replace(record, **changes)
+        if changed != record:
+            self._records.put(record.spec.name, asdict(changed))
+        return changed
+
+    def _require_own(self, spec: TableSpec, record: _Record | None) -> None:
+        if record is None and has_content(self.spark, self.folder(spec)):
+            raise PermissionError(f"playmart did not create {self.folder(spec)} and leaves it alone")
+
+    def _writable(self, spec: TableSpec) -> _Record:
+        record = self._open(spec)
+        self._require_own(spec, record)
+        return record
+
+    def _open(self, spec: TableSpec) -> _Record | None:
+        """Bring the catalog in line with what is stored. Someone else's folder has no record."""
+        record = self._record(spec.name)
+        if record is None and has_content(self.spark, self.folder(spec)):
+            self._register(spec)
+            return None
+        if record is None or record.spec is None:
+            record = _Record(spec, next_id=1 if spec.primary_key else None)
+            self._records.put(spec.name, asdict(record))
+        if record.shows:
+            table = replace(record.spec, name=record.shows)
+            self._open(table)
+            action = "ALTER" if self.exists(spec) else "CREATE"
+            self.spark.sql(f"{action} VIEW {self.name(spec)} AS SELECT * FROM {self.name(table)}")
+            return record
+        self._register(record.spec)
+        return self._finish_swap(record) if record.is_replaced else record
+
+    def _register(self, spec: TableSpec, overwrite_mode: str = "dynamic") -> None:
         if self.exists(spec):
-            owned = self.spark.catalog.getTable(self.name(spec)).tableType == "MANAGED"
+            return
+        definition = f"CREATE TABLE {self.name(spec)} {_layout(spec, overwrite_mode)}"
+        if not has_content(self.spark, self.folder(spec)):
+            self.spark.sql(definition)
+            return
+        self.spark.sql(f"{definition} LOCATION {_text(self.folder(spec))}")
+        if spec.partitioning:
+            self.spark.catalog.recoverPartitions(self.name(spec))
+
+    def _is_managed(self, spec: TableSpec) -> bool:
+        """Whether the catalog created the table's folder, and so moves and drops it with it."""
+        return self.spark.catalog.getTable(self.name(spec)).tableType == "MANAGED"
+
+    def _drop(self, name: str) -> None:
+        record = self._record(name)
+        if record is None or record.spec is None:
+            return
+        spec = self._note(record, is_replaced=False).spec
+        if record.shows:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.name(spec)}")
         else:
-            owned = not has_content(self.spark, self._folder(spec))
-        if not owned:
-            raise PermissionError(
-                f"this catalog did not create {self._folder(spec)} and will not drop it;"
-                " use a persistent catalog, such as a Hive metastore, or a new location"
-            )
-
-    def _definition(self, spec: TableSpec) -> str:
-        schema, layout = spec.schema, []
-        if partitioning := spec.partitioning:
-            if partitioning.name not in spec.columns:
-                schema += f", `{partitioning.name}` {partitioning.data_type}"
-            layout.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            layout.append(f"PARTITIONED BY (`{partitioning.name}`)")
-        if spec.buckets:
-            layout.append(f"CLUSTERED BY ({spec.distribution_key})")
-            if spec.sort_keys:
-                layout.append(f"SORTED BY ({', '.join(spec.sort_keys)})")
-            layout.append(f"INTO {spec.buckets} BUCKETS")
-        return f"CREATE TABLE {self.name(spec)} ({schema}) USING parquet {' '.join(layout)}"
+            self._drop_rows(spec)
+        folder_stays = has_content(self.spark, self.folder(spec))
+        self._records.put(name, asdict(_Record(None)) if folder_stays else None)
+
+    def _drop_rows(self, spec: TableSpec) -> None:
+        """Spark drops an attached table without its rows, so that is overwritten with none."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec)} PURGE")
+        if has_content(self.spark, self.folder(spec)):
+            self._register(spec, overwrite_mode="static")
+            nulls = ", ".join("NULL" for _ in self.spark.table(self.name(spec)).columns)
+            self.spark.sql(f"INSERT OVERWRITE {self.name(spec)} SELECT {nulls} WHERE false")
+            self.spark.sql(f"DROP TABLE {self.name(spec)}")
+
+    def _finish_swap(self, record: _Record) -> _Record:
+        spec, successor = record.spec, _successor(record.spec)
+        if exists(self.spark, self.folder(successor)):
+            self._register(successor)
+            can_move = self._is_managed(spec) and self._is_managed(successor)
+            self._drop_rows(spec)
+            if can_move:
+                self.spark.sql(f"ALTER TABLE {self.name(successor)} RENAME TO {self.name(spec)}")
+            else:
+                self._register(spec)
+                self._insert(spec, self.spark.table(self.name(successor)))
+        record = self._note(record, is_replaced=False)
+        self._drop(successor.name)
+        return record
+
+    def _insert(self, stored: TableSpec, rows: DataFrame) -> None:
+        arranged = _arranged(stored, rows)
+        insert_select(arranged, self.name(stored), arranged.columns)
 
 
 def reset_tables(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
@@ -173,9 +277,13 @@ def reset_tables(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
         warehouse.create(spec)
 
 
-def partitions_of(spec: TableSpec, rows: DataFrame) -> list:
-    """The partitions that `rows` fall in: at most one value per calendar day or shard."""
-    return [value for (value,) in rows.select(spec.partitioning.value).distinct().collect()]
+def partitions_of(spec: TableSpec, rows: DataFrame) -> list[str | None]:
+    """The partitions that `rows` fall in: at most one per calendar day.
+
+    They are spelled as text, because Python's dates end sooner than Spark's.
+    """
+    labels = rows.select(spec.partitioning.value.cast("string")).distinct()
+    return [label for (label,) in labels.collect()]
 
 
 def _successor(spec: TableSpec) -> TableSpec:
@@ -189,6 +297,33 @@ def _text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _layout(spec: TableSpec, overwrite_mode: str) -> str:
+    schema, layout = spec.schema, []
+    if partitioning := spec.partitioning:
+        if partitioning.name not in spec.columns:
+            schema += f", `{partitioning.name}` {partitioning.data_type}"
+        layout.append(f"OPTIONS (partitionOverwriteMode '{overwrite_mode}')")
+        layout.append(f"PARTITIONED BY (`{partitioning.name}`)")
+    if spec.buckets:
+        layout.append(f"CLUSTERED BY ({spec.distribution_key})")
+        if spec.sort_keys:
+            layout.append(f"SORTED BY ({', '.join(spec.sort_keys)})")
+        layout.append(f"INTO {spec.buckets} BUCKETS")
+    return f"({schema}) USING parquet {' '.join(layout)}"
+
+
+def _in_partitions(
+    spec: TableSpec, table: DataFrame, partitions: Collection | None, since: object
+) -> str:
+    """A filter on the partition column or, if the table is stored without it, on its formula."""
+    name, data_type = spec.partitioning.name, spec.partitioning.data_type
+    column = f"`{name}`" if name in table.columns else spec.partitioning.expression
+    if partitions is None:
+        return f"{column} >= CAST({_text(since)} AS {data_type})"
+    listed = ", ".join(f"CAST({_text(value)} AS {data_type})" for value in partitions or [None])
+    return f"{column} IN ({listed})" + (f" OR {column} IS NULL" if None in partitions else "")
+
+
 def _declared_columns(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return rows if rows.columns == spec.columns else rows.select(*spec.columns)
 

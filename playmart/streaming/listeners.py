@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +12,10 @@ from playmart.operators.ordered import nearest_marks
 from playmart.operators.relational import not_null
 from playmart.plays import CONFIRM_UPGRADE_PAGE, UPGRADE_PAGE, is_play, plays_with
 from playmart.scratch import materialize
-from playmart.sources.updates import TableUpdate
+from playmart.sources.updates import TableUpdate, upsert
 from playmart.sources.warehouse import Warehouse, partitions_of
 from playmart.streaming.runner import start
-from playmart.tables import Partitioning, TableSpec, fields
+from playmart.tables import BY_VERSION, Partitioning, TableSpec, fields
 
 USER_TOTALS = TableSpec(
     "user_totals",
@@ -30,7 +28,7 @@ USER_TOTALS = TableSpec(
         plays="bigint",
     ),
     primary_key="user_id",
-    partitioning=Partitioning.by_hash("user_id"),
+    partitioning=BY_VERSION,
 )
 
 LISTENING_SESSIONS = TableSpec(
@@ -74,10 +72,10 @@ def stream_current_users(
         )
     )
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        TableUpdate(warehouse, USER_TOTALS, str(batch_id)).upsert(materialize(changed))
+    def store(changed: DataFrame, batch_id: int) -> None:
+        upsert(warehouse, USER_TOTALS, materialize(changed))
 
-    return start(totals, warehouse, USER_TOTALS, upsert, every, output_mode="update")
+    return start(totals, warehouse, USER_TOTALS.name, store, every, output_mode="update")
 
 
 def merge_sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
@@ -122,7 +120,7 @@ def stream_listening_sessions(
         reach = spans.groupBy("user_id").agg(
             (F.min("started") - gap).alias("earliest"), (F.max("ended") + gap).alias("latest")
         )
-        first_day = reach.agg(F.to_date(F.min("earliest"))).first()[0]
+        first_day = reach.agg(F.to_date(F.min("earliest")).cast("string")).first()[0]
         within_reach = (
             warehouse.read(LISTENING_SESSIONS, since=first_day)
             .join(reach, "user_id")
@@ -133,7 +131,7 @@ def stream_listening_sessions(
         update.write(days, merge_sessions(update.read(days).unionByName(spans), gap_minutes))
 
     plays = plays_with(events, "userid", "ts").withColumnRenamed("userid", "user_id")
-    return start(plays, warehouse, LISTENING_SESSIONS, update_sessions, every)
+    return start(plays, warehouse, LISTENING_SESSIONS.name, update_sessions, every)
 
 
 def match_confirmations(steps: DataFrame, within_minutes: int) -> DataFrame:
@@ -168,7 +166,8 @@ def stream_upgrade_conversions(
         weeks = partitions_of(UPGRADE_STEPS, steps.unionByName(earliest_views))
         warehouse.append(UPGRADE_STEPS, steps.subtract(warehouse.read(UPGRADE_STEPS, weeks)))
 
-        weeks_after = {week + timedelta(weeks=1) for week in weeks} - set(weeks)
+        a_week_later = steps.withColumn("ts", F.col("ts") + seconds(_MINUTES_PER_WEEK * 60))
+        weeks_after = set(partitions_of(UPGRADE_STEPS, a_week_later)) - set(weeks)
         spill_over = warehouse.read(UPGRADE_STEPS, weeks_after).where(
             F.col("page") == CONFIRM_UPGRADE_PAGE
         )
@@ -180,4 +179,4 @@ def stream_upgrade_conversions(
         .where(F.col("page").isin(UPGRADE_PAGE, CONFIRM_UPGRADE_PAGE))
         .select(F.col("userid").alias("user_id"), "ts", "page")
     )
-    return start(steps, warehouse, UPGRADE_CONVERSIONS, update_conversions, every)
+    return start(steps, warehouse, UPGRADE_CONVERSIONS.name, update_conversions, every)

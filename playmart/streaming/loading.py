@@ -1,37 +1,50 @@
-"""Continuous loading: log files into staging, and events into the fact table."""
+"""Continuous loading: landing files into staging and the star schema, and events into facts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.operators.relational import union_batches, union_labelled
+from playmart.plans import incremental
 from playmart.plans.incremental import DAILY_SONGPLAYS, merge_songplays
-from playmart.schemas import STAGING_EVENTS
-from playmart.sources.json_files import ParsedFiles, stream_lines
-from playmart.sources.staging import BAD_RECORD_FIELDS, Source
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from playmart.scratch import temporary_results
+from playmart.sources.hidden_files import hidden_files, read_hidden_files
+from playmart.sources.json_files import stream_lines
+from playmart.sources.staging import LOADED_FILES, Source, staging_new_files
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import start
-from playmart.tables import Partitioning, TableSpec
-
-# A batch that is repeated overwrites its own partition, and so is stored once.
-BY_BATCH = Partitioning("batch_id", "bigint")
+from playmart.tables import TableSpec
 
-STREAMED_EVENTS = TableSpec("streamed_events", STAGING_EVENTS.fields, partitioning=BY_BATCH)
-STREAM_QUARANTINE = TableSpec("stream_quarantine", BAD_RECORD_FIELDS, partitioning=BY_BATCH)
+_STAR_UPDATES = {
+    STAGING_EVENTS: incremental.add_events_to_star,
+    STAGING_SONGS: incremental.add_songs_to_star,
+}
 
 
 def stream_load_event_log(
     log: Source, warehouse: Warehouse, every: str | None = None, max_bytes: int | None = None
 ) -> StreamingQuery:
     """Stage each log file once as it lands. Bad records are set aside with file and line."""
+    return _follow("staging", [log], warehouse, {}, every, max_bytes)
 
-    def load(lines: DataFrame, batch_id: int) -> None:
-        files = ParsedFiles(lines, log.root, log.record_format)
-        warehouse.overwrite_partition(STREAM_QUARANTINE, batch_id, files.bad())
-        warehouse.overwrite_partition(STREAMED_EVENTS, batch_id, files.good())
 
-    lines = stream_lines(warehouse.spark, log.root, max_bytes)
-    return start(lines, warehouse, STREAMED_EVENTS, load, every)
+def follow_deliveries(
+    sources: Sequence[Source],
+    warehouse: Warehouse,
+    every: str | None = None,
+    max_bytes: int | None = None,
+) -> StreamingQuery:
+    """Stage each file of the log, the catalog or both once as it lands, and update the star.
+
+    These are the tables that the batch loads fill, and files that those have staged are skipped.
+    A play that arrives before its song becomes a fact when the song does.
+    """
+    return _follow("star", sources, warehouse, _STAR_UPDATES, every, max_bytes)
 
 
 def stream_songplays(
@@ -42,4 +55,38 @@ def stream_songplays(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_songplays(warehouse, batch, catalog)
 
-    return start(events, warehouse, DAILY_SONGPLAYS, merge, every)
+    return start(events, warehouse, DAILY_SONGPLAYS.name, merge, every)
+
+
+def _follow(
+    purpose: str,
+    sources: Sequence[Source],
+    warehouse: Warehouse,
+    updates: Mapping[TableSpec, Callable[[Warehouse, DataFrame], object]],
+    every: str | None,
+    max_bytes: int | None,
+) -> StreamingQuery:
+    spark = warehouse.spark
+
+    def take_in(source: Source, *landed: DataFrame) -> None:
+        loaded = warehouse.read(LOADED_FILES, [source.name])
+        unread = hidden_files(spark, source.root).join(loaded, "file_path", "left_anti")
+        lines = union_batches([read_hidden_files(unread, source.root), *landed])
+        if not lines.isEmpty():
+            with staging_new_files(warehouse, source, lines) as records:
+                if update := updates.get(source.spec):
+                    update(warehouse, records)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        for source in sources:
+            take_in(source, batch.where(F.col("source") == source.name).drop("source"))
+
+    # Spark's file stream does not see hidden files, so they alone would never start a batch.
+    streams = {source.name: stream_lines(spark, source.root, max_bytes) for source in sources}
+    streams["clock"] = spark.readStream.format("rate").load().select()
+    if not every:
+        with temporary_results(spark):
+            for source in sources:
+                take_in(source)
+    name = "_".join([purpose, *(source.name for source in sources)])
+    return start(union_labelled(streams, "source"), warehouse, name, load, every)

@@ -13,7 +13,6 @@ from playmart.plays import TRACK, filter_plays, listed_tracks
 from playmart.scratch import materialize
 from playmart.sources.updates import TableUpdate
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.loading import BY_BATCH
 from playmart.streaming.runner import start
 from playmart.tables import Partitioning, TableSpec, fields
 
@@ -32,7 +31,8 @@ HOURLY_TOP_SONGS = TableSpec(
 LATE_PLAYS = TableSpec(
     "late_plays",
     fields(ts="timestamp_ntz", userid="bigint", artist="string", song="string", file_date="date"),
-    partitioning=BY_BATCH,
+    # A batch that is repeated overwrites its own partition, and so is stored once.
+    partitioning=Partitioning("batch_id", "bigint"),
 )
 
 MATCH_WINDOWS = TableSpec(
@@ -66,7 +66,7 @@ def stream_hourly_top_songs(
         warehouse.overwrite(HOURLY_TOP_SONGS, chart)
 
     plays = not_null(filter_plays(events), "ts", *TRACK).select(*LATE_PLAYS.columns)
-    return start(plays, warehouse, HOURLY_TOP_SONGS, update_chart, every)
+    return start(plays, warehouse, HOURLY_TOP_SONGS.name, update_chart, every)
 
 
 def stream_match_monitor(
@@ -90,7 +90,7 @@ def stream_match_monitor(
         update.add_counts(materialize(counts), ["window_start"])
 
     plays = not_null(filter_plays(events), "ts").select("ts", *TRACK)
-    return start(plays, warehouse, MATCH_WINDOWS, update_windows, every)
+    return start(plays, warehouse, MATCH_WINDOWS.name, update_windows, every)
 
 
 def unmatched_shares(warehouse: Warehouse) -> DataFrame:

@@ -7,15 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.relational import union_labelled
+from playmart.plans.etl import insert_star
 from playmart.plans.incremental import DAILY_SONGPLAYS
-from playmart.schemas import FACT_COLUMNS
+from playmart.reports import charts
+from playmart.schemas import FACT_COLUMNS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
 from playmart.scratch import new_folder
 from playmart.sources.dataset import Dataset
 from playmart.sources.line_archive import restore_files
 from playmart.sources.staging import Source
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import listeners, loading, monitors
-from playmart.streaming.runner import StreamJob, replay, session_for_state
+from playmart.streaming.runner import StreamJob, replay
 
 
 def _replayed(data: Dataset, job: StreamJob) -> Warehouse:
@@ -33,7 +36,31 @@ def stream_load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in (lands_first, ~lands_first):
         restore_files(data.log_lines().where(batch), log.root)
         loading.stream_load_event_log(log, warehouse).awaitTermination()
-    return warehouse.read(loading.STREAMED_EVENTS)
+    return warehouse.read(STAGING_EVENTS)
+
+
+def stream_etl_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both song reports after the delivery's files have landed in a loaded warehouse."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.overwrite(STAGING_EVENTS, data.events())
+    warehouse.overwrite(STAGING_SONGS, data.catalog())
+    insert_star(warehouse)
+
+    log = Source.log(new_folder(spark, "landing"), data.log_paths())
+    catalog = Source.catalog(new_folder(spark, "landing"))
+    lands_first = F.xxhash64("file_path") < 0
+    for batch in (lands_first, ~lands_first):
+        restore_files(data.log_lines().where(batch), log.root)
+        restore_files(data.song_lines().where(batch), catalog.root)
+        loading.follow_deliveries([catalog, log], warehouse).awaitTermination()
+
+    songplays, users, songs = map(warehouse.read, (SONGPLAYS, USERS, SONGS))
+    reports = {
+        "top_songs_by_gender": charts.top_songs_by_gender(songplays, users, songs),
+        "top_songs": charts.top_songs(songplays, songs),
+    }
+    return union_labelled(reports, "report").orderBy("report", F.desc("play_count"))
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +85,8 @@ def stream_match_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current level and running totals."""
-    data = Dataset(session_for_state(spark), data_dir)
-    location = _replayed(data, listeners.stream_current_users).location
-    return Warehouse(spark, location).read(listeners.USER_TOTALS)
+    warehouse = _replayed(Dataset(spark, data_dir), listeners.stream_current_users)
+    return warehouse.read(listeners.USER_TOTALS)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.scratch import new_folder, temporary_results
-from playmart.session import shuffle_partitions
 from playmart.sources.dataset import DATED_EVENTS_SCHEMA, split_deliveries
 from playmart.sources.warehouse import Warehouse
-from playmart.tables import TableSpec
 
 StreamJob = Callable[[DataFrame, Warehouse], StreamingQuery]
 
@@ -21,28 +19,17 @@ def event_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(DATED_EVENTS_SCHEMA).parquet(folder)
 
 
-def session_for_state(spark: SparkSession) -> SparkSession:
-    """A session for a stream with Spark-managed state, with no more partitions than cores.
-
-    Every batch commits one state file per partition, and adaptive execution cannot merge them.
-    """
-    session = spark.newSession()
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session
-
-
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
-    target: TableSpec,
+    name: str,
     apply_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run `apply_batch` at the interval `every` or, without one, until the input is used up.
 
-    Progress is saved inside the warehouse, so that batch numbers and tables stay together.
+    Progress is saved under `name` in the warehouse, so that batch numbers and tables stay together.
     """
 
     def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +38,7 @@ def start(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_clean_up)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.location}/_streams/{target.name}")
+    return writer.start(checkpointLocation=f"{warehouse.location}/_streams/{name}")
 
 
 def replay(events: DataFrame, warehouse: Warehouse, job: StreamJob, batches: int = 3) -> None:

@@ -44,17 +44,17 @@ class Partitioning:
 
     @classmethod
     def by_week(cls, timestamp: str) -> Partitioning:
-        return cls("week", "date", f"trunc(to_date({timestamp}), 'week')")
-
-    @classmethod
-    def by_hash(cls, key: str, shards: int = 8) -> Partitioning:
-        return cls("shard", "int", f"pmod(hash({key}), {shards})")
+        return cls("week_start", "date", f"trunc(to_date({timestamp}), 'week')")
 
     @property
     def value(self) -> Column:
         return F.expr(self.expression or self.name)
 
 
+# Each partition holds the rows that one update changed, and a key's newest row is its current one.
+BY_VERSION = Partitioning("version", "bigint", "0L")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table. The distribution and sort keys take effect once `buckets` is set."""
@@ -67,6 +67,16 @@ class TableSpec:
     buckets: int | None = None
     partitioning: Partitioning | None = None
 
+    @classmethod
+    def of(cls, plain: dict) -> TableSpec:
+        """The inverse of `dataclasses.asdict`."""
+        nested = {
+            "fields": tuple(Field(**field) for field in plain["fields"]),
+            "sort_keys": tuple(plain["sort_keys"]),
+            "partitioning": plain["partitioning"] and Partitioning(**plain["partitioning"]),
+        }
+        return cls(**plain | nested)
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from playmart.scratch import new_folder
+from playmart.sources.warehouse import Warehouse
 from playmart.sql_definitions import sql_definition
 
 INPUT_TABLES = ("staging_events", "staging_songs", "log_lines", "song_lines", "log_paths")
@@ -86,16 +91,32 @@ def stored_files(table: DataFrame) -> set[str]:
     return {name for (name,) in table.selectExpr("input_file_name()").distinct().collect()}
 
 
+def scratch_copies(spark: SparkSession) -> int:
+    """How many materialized results the run's scratch folder holds."""
+    return len(list(Path(new_folder(spark, "rows").removeprefix("file:")).parent.glob("rows-*")))
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def written_plans() -> Iterator[list[tuple[int, str]]]:
+    """Collect the thread and the physical plan of everything that the block writes."""
+    plans = []
+
+    def note(frame: DataFrame) -> None:
+        plans.append((threading.get_ident(), frame._jdf.queryExecution().sparkPlan().toString()))
+
+    def noting(method: Callable, frame_of: Callable) -> Callable:
+        def write(*arguments, **options):
+            note(frame_of(*arguments))
+            return method(*arguments, **options)
+
+        return write
+
+    writes = [
+        (DataFrameWriter, "parquet", lambda writer, *_: writer._df),
+        (DataFrameWriter, "insertInto", lambda writer, *_: writer._df),
+        (Warehouse, "overwrite_partition", lambda *arguments: arguments[-1]),
+    ]
+    with ExitStack() as patches:
+        for owner, name, frame_of in writes:
+            patches.enter_context(patch.object(owner, name, noting(getattr(owner, name), frame_of)))
+        yield plans

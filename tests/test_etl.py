@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from playmart.plans import etl, queries
+from playmart.plans import etl, incremental, queries
 from playmart.quality import audit, lenient
 from playmart.reports import charts
 from playmart.schemas import (
@@ -18,10 +18,11 @@ from playmart.schemas import (
     USERS,
     WAREHOUSE_TABLES,
 )
-from playmart.sources.staging import QUARANTINE
+from playmart.scratch import materialize
+from playmart.sources.staging import QUARANTINE, Source
 from playmart.sources.warehouse import Warehouse
 from tests.samples import LOG_PATHS, event, log_line, song_line, write_tree
-from tests.support import Stopped, assert_rows, rows_of, stored_files
+from tests.support import Stopped, assert_rows, rows_of, stored_files, written_plans
 
 NEW_YEARS_EVE = datetime(2018, 12, 31, 23, 59, 59, 999000)
 SUNDAY = datetime(2021, 1, 3)
@@ -126,14 +127,15 @@ def test_append_doubles_every_table_and_overwrite_starts_afresh(warehouse, deliv
 
 @pytest.mark.parametrize("stops_in", [STAGING_SONGS, USERS], ids=lambda spec: spec.name)
 def test_resume_needs_only_the_stored_files(spark, warehouse, delivery, stops_in):
-    overwrite = warehouse.overwrite
+    append_row = warehouse.append_row
 
-    def leave_unfinished(spec, rows):
-        overwrite(spec, rows.limit(1) if spec == stops_in else rows)
-        if spec == stops_in:
+    def leave_unfinished(spec, **values):
+        if values["table_name"] == stops_in.name:
+            warehouse.overwrite(stops_in, materialize(warehouse.read(stops_in).limit(1)))
             raise Stopped
+        append_row(spec, **values)
 
-    with patch.object(warehouse, "overwrite", leave_unfinished), pytest.raises(Stopped):
+    with patch.object(warehouse, "append_row", leave_unfinished), pytest.raises(Stopped):
         etl.run_etl(warehouse, *delivery)
     committed = WAREHOUSE_TABLES[: WAREHOUSE_TABLES.index(stops_in)]
     files = [stored_files(warehouse.read(spec)) for spec in committed]
@@ -142,6 +144,7 @@ def test_resume_needs_only_the_stored_files(spark, warehouse, delivery, stops_in
     for _ in range(2):
         etl.run_etl(restarted, *delivery, mode="resume")
     assert_rows(etl.load_summary(restarted), SUMMARY)
+    assert restarted.read(QUARANTINE).count() == 1
     assert [stored_files(restarted.read(spec)) for spec in committed] == files
     assert_rows(
         restarted.read(etl.LOAD_PROGRESS),
@@ -149,6 +152,23 @@ def test_resume_needs_only_the_stored_files(spark, warehouse, delivery, stops_in
     )
 
 
+def test_merging_loaded_files_again_adds_only_those_that_are_new(warehouse, tmp_path):
+    log = write_tree(tmp_path / "log", {"1.json": [log_line(), log_line(), "cut"]})
+    catalog = write_tree(tmp_path / "songs", {"1.json": [song_line()]})
+    with written_plans() as plans:
+        etl.run_etl(warehouse, log, LOG_PATHS, catalog)
+    assert sum("iteminsession" in plan.partition("\n")[0] for _, plan in plans) == 1
+    loaded = rows_of(etl.load_summary(warehouse))
+    incremental.merge_log(warehouse, Source.log(log, LOG_PATHS))
+    incremental.backfill_late_catalog(warehouse, Source.catalog(catalog))
+    assert_rows(etl.load_summary(warehouse), loaded)
+
+    write_tree(tmp_path / "log", {"2.json": [log_line(userId="2")]})
+    assert incremental.merge_log(warehouse, Source.log(log, LOG_PATHS)).count() == 1
+    assert_rows(warehouse.read(STAGING_EVENTS).select("userid"), [(1,), (1,), (2,)])
+    assert warehouse.read(QUARANTINE).count() == 1
+
+
 def test_wrong_arguments_fail_before_anything_is_dropped(loaded, delivery, tmp_path):
     log, paths, catalog = delivery
     with pytest.raises(ValueError, match="mode"):

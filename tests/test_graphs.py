@@ -10,7 +10,7 @@ from playmart.graphs.communities import louvain
 from playmart.graphs.components import bipartite_core, connected_components
 from playmart.graphs.pagerank import pagerank
 from tests.samples import minute
-from tests.support import assert_rows, defined_rows
+from tests.support import assert_rows, defined_rows, scratch_copies
 
 
 def exact_pagerank(nodes, edges):
@@ -31,25 +31,31 @@ def test_components_follow_long_shuffled_chains_and_large_stars(spark):
     edges = spark.createDataFrame([*pairwise(chain), *star, *star, (9000, 9000)], "a int, b int")
     expected = [(node, 0) for node in range(1, 300)]
     expected += [(node, 1000) for node in [*range(1001, 1500), 2000]]
+    before = scratch_copies(spark)
     assert_rows(connected_components(edges), expected)
+    assert scratch_copies(spark) == before + 1
 
 
 def test_core_peels_until_nothing_more_falls(spark):
     square = [(left, right) for left in (0, 1) for right in (0, 1)]
     tail = [link for step in range(1, 5) for link in ((step + 1, step), (step + 1, step + 1))]
     links = spark.createDataFrame(square + tail, "left int, right int")
+    before = scratch_copies(spark)
     assert_rows(bipartite_core(links, "left", "right", 2), square)
+    assert scratch_copies(spark) == before + 3
     assert_rows(bipartite_core(links, "left", "right", 3), [])
 
 
 @pytest.mark.usefixtures("as_at_scale")
 def test_pagerank_converges_with_a_hub_a_trap_and_dead_ends(spark):
     edges = [(leaf, 0, 1) for leaf in range(10, 200)] + [(0, 1, 3), (0, 3, 1), (1, 2, 1), (2, 1, 1)]
+    before = scratch_copies(spark)
     scores = pagerank(
         spark.range(200).toDF("node"),
         spark.createDataFrame(edges, "source bigint, target bigint, weight bigint"),
     )
     assert dict(scores.collect()) == pytest.approx(exact_pagerank(range(200), edges), rel=0.01)
+    assert scratch_copies(spark) == before + 1
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
@@ -80,13 +86,23 @@ def test_louvain_recovers_planted_groups_despite_a_hub(spark):
         if draw.random() < (0.2 if a % groups == b % groups else 0.004):
             edges.append((a, b))
     both_ways = [(a, b, 1) for edge in edges for a, b in (edge, edge[::-1])]
-    found = defaultdict(set)
+    found, before = defaultdict(set), scratch_copies(spark)
     for node, community in louvain(
         spark.createDataFrame(both_ways, "node int, other int, weight bigint")
     ).collect():
         found[community].add(node)
     planted = [set(range(group, hub, groups)) for group in range(groups)]
     assert sorted((members - {hub} for members in found.values()), key=min) == planted
+    assert scratch_copies(spark) == before + 1
+
+
+def test_artists_are_tied_by_whole_sessions(spark):
+    sessions = enumerate([("a", "b"), ("a", "b"), ("c", "d"), ("c", "d"), ("e", "e")])
+    plays = [(1, number, None, artist) for number, both in sessions for artist in both]
+    schema = "user_id int, session_id int, start_time timestamp_ntz, artist_id string"
+    names = spark.createDataFrame([], "artist_id string, name string")
+    found = listening.artist_communities(spark.createDataFrame(plays, schema), names)
+    assert_rows(found.select("artist_id", "community_id"), zip("abcde", "aacce"))
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])

@@ -6,13 +6,22 @@ from pathlib import Path
 import pytest
 
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
-from playmart.sources import json_files
+from playmart.session import settings
+from playmart.sources import json_files, queries
 from playmart.sources.json_records import RecordFormat, good_records, parse_records
 from playmart.sources.line_archive import restore_files, with_archived_paths
 from playmart.sources.staging import QUARANTINE, Source, load_files_strict, load_source
 from playmart.tables import TableSpec, fields
-from tests.samples import LOG_PATHS, event, line_table, log_line, song_line, write_tree
-from tests.support import assert_rows, final_plan, settings
+from tests.samples import (
+    LOG_PATHS,
+    event,
+    line_table,
+    log_line,
+    song_line,
+    write_dataset,
+    write_tree,
+)
+from tests.support import assert_rows, final_plan
 
 PAIR = TableSpec("pair", fields(name="string", size="int"))
 
@@ -144,3 +153,37 @@ def test_archived_paths_can_neither_hide_nor_escape(spark, tmp_path):
     listed = with_archived_paths(json_files.source_manifest(spark, folder))
     assert_rows(listed, [(name, 3) for name in names])
     assert [path.name for path in tmp_path.iterdir()] == ["inner"]
+
+
+def test_names_that_spark_hides_are_listed_and_loaded(spark, warehouse, tmp_path):
+    names = ["a.json", "_b.json", "_late/c.json", ".d.json", "x/.y/é +%.json", "_k=v/e.json"]
+    files = {name: [song_line(song_id=name), "cut"] for name in names}
+    root = write_tree(tmp_path, files | {"_f.json.tmp": [song_line()], "_SUCCESS": []})
+    sizes = [(name, (tmp_path / name).stat().st_size) for name in names]
+    assert_rows(json_files.source_manifest(spark, root), sizes)
+
+    load_source(warehouse, Source.catalog(root))
+    for songs in (
+        warehouse.read(STAGING_SONGS),
+        json_files.load_json_auto(spark, root, STAGING_SONGS, strict=False),
+        json_files.scan_json_tree(spark, root, strict=False),
+    ):
+        assert_rows(songs.select("song_id"), [(name,) for name in names])
+    assert_rows(warehouse.read(QUARANTINE).select("file_path", "line_no"), [(n, 2) for n in names])
+
+
+@pytest.mark.parametrize("split_bytes", [5, 12, 10_000])
+def test_hidden_files_are_read_like_visible_ones(spark, tmp_path, split_bytes):
+    for name in ("a.json", "_a.json"):
+        (tmp_path / name).write_bytes("\ufeffone\n\né\r\n\ufeffa much longer line\nfour\nend".encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        lines = json_files.read_lines(spark, str(tmp_path)).collect()
+    hidden = [(row.line,) for row in lines if row.file_uri.endswith("/_a.json")]
+    assert_rows(hidden, [(row.line,) for row in lines if row.file_uri.endswith("/a.json")])
+    assert len(hidden) == 6
+
+
+def test_a_line_with_a_byte_order_mark_ends_up_in_exactly_one_table(spark, tmp_path):
+    folder = write_dataset(tmp_path, log_files={"day.json": ["\ufeff" + log_line()] * 2})
+    assert queries.load_event_log(spark, folder).count() == 1
+    assert_rows(queries.quarantine_bad_records(spark, folder).select("line_no"), [(2,)])

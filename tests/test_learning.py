@@ -90,7 +90,7 @@ def test_splitting_crowded_rows_and_columns_keeps_the_structure(spark):
     assert np.dot(learned[0], learned[2]) > 0.9 > abs(np.dot(learned[0], learned[1]))
 
 
-@pytest.mark.parametrize(("block_size", "least_recall"), [(2000, 1.0), (250, 0.9)])
+@pytest.mark.parametrize(("block_size", "least_recall"), [(2000, 1.0), (250, 0.95), (3, 0.95)])
 def test_nearest_neighbours_against_comparing_all_vectors(spark, block_size, least_recall):
     draw = np.random.default_rng(6)
     points = draw.normal(size=(12, 16))[draw.integers(12, size=1500)]

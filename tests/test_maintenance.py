@@ -1,13 +1,21 @@
 """Jobs that change stored tables: what they keep, and that a rerun does no harm."""
 
+import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
+from playmart.matching.recovery import match_by_duration
 from playmart.plans import dimensions, erasure, etl, incremental, publishing, star
+from playmart.quality.audit import run_source_audit
 from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from playmart.sources.staging import Source
+from playmart.sources.staging import QUARANTINE, Source
+from playmart.sources.updates import TableUpdate
+from playmart.streaming.listeners import LISTENING_SESSIONS
+from playmart.tables import TableSpec, fields
 from tests.samples import (
     LOG_PATHS,
     NOON,
@@ -150,7 +158,9 @@ def test_keyed_layout_is_sorted_and_joins_without_a_shuffle(spark, warehouse):
     )
     assert tables[SONGPLAYS].count() == 50
     assert "Exchange" not in final_plan(tables[SONGPLAYS].join(tables[SONGS], "song_id"))
-    assert "Exchange" not in final_plan(publishing.rows_per_song(tables[SONGPLAYS], tables[SONGS]))
+    counting = final_plan(publishing.rows_per_song(tables[SONGPLAYS], tables[SONGS]))
+    assert re.search(r"songplays\[.* Bucketed: false", counting)
+    assert re.search(r"songs\[.* Bucketed: true", counting)
     for name in stored_files(tables[SONGPLAYS]):
         users = [row.user_id for row in spark.read.parquet(name).collect()]
         assert users == sorted(users)
@@ -176,6 +186,78 @@ def test_export_is_split_by_month_and_never_replaces_a_folder(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("ids", "expected"), [([], 1), ([2, 1, 3], 4), ([7, 2], 8)])
-def test_next_id_lies_above_all_in_use_even_after_deletions(spark, ids, expected):
-    songplays = spark.createDataFrame([(number,) for number in ids], "songplay_id bigint")
-    assert star.next_songplay_id(songplays) == expected
+def test_next_id_lies_above_all_in_use_even_after_deletions(spark, warehouse, ids, expected):
+    spec = TableSpec("numbered", fields(number="bigint", id="bigint"), primary_key="number")
+    warehouse.append(spec, spark.createDataFrame([(number, 0) for number in ids], spec.schema))
+    assert warehouse.append_numbered(spec, spark.range(2)) == expected
+    warehouse.swap_in(spec, warehouse.read(spec).limit(0))
+    with patch.object(warehouse, "read", side_effect=AssertionError("the table is scanned")):
+        assert warehouse.append_numbered(spec, spark.range(1)) == expected + 2
+
+
+def test_a_delivery_reads_only_its_own_weeks_of_facts_and_instants(warehouse, stage, tmp_path):
+    stage([event(ts=minute(-9 * A_DAY)), event(), event(song="Beta", ts=minute(2))], [song()])
+    # Any job that opened the files of the earlier week would now fail.
+    for spec in (SONGPLAYS, TIME):
+        (name,) = stored_files(warehouse.read(spec, ["2024-12-23"]))
+        Path(name.removeprefix("file://")).write_text("damaged on purpose for the test")
+
+    log = write_tree(tmp_path / "log", {"day.json": [log_line(), log_line(event(ts=minute(1)))]})
+    catalog = write_tree(tmp_path / "songs", {"new.json": [song_line(title="Beta", song_id="S2")]})
+    merged = incremental.merge_log(warehouse, Source.log(log, LOG_PATHS))
+    assert_rows(merged.select("songplay_id", "start_time"), [(3, minute(1))])
+    recovered = incremental.backfill_late_catalog(warehouse, Source.catalog(catalog))
+    assert_rows(recovered.select("songplay_id", "start_time"), [(4, minute(2))])
+
+
+def test_upserts_write_only_the_rows_that_change(spark, warehouse):
+    def deliver(year):
+        events = [event(userid=user) for user in range(30)] + [event(lastname=f"Z{year}")]
+        songs = [song(song_id=f"S{number}") for number in range(30)] + [song(year=year)]
+        dimensions.upsert_users(warehouse, events_frame(spark, events))
+        dimensions.upsert_songs(warehouse, catalog_frame(spark, songs))
+        specs = (dimensions.CURRENT_USERS, dimensions.CURRENT_SONGS)
+        tables = [spark.table(warehouse.name(spec)) for spec in specs]
+        return set().union(*map(stored_files, tables)), [table.count() for table in tables]
+
+    files, rows = deliver(2030)
+    assert rows == [30, 30] and deliver(2030) == (files, rows)
+    more_files, rows = deliver(2031)
+    assert rows == [31, 31] and files < more_files
+
+
+def test_erasure_reaches_every_stored_copy(spark, warehouse, tmp_path):
+    gone = 4242
+    events = [event(userid=user, level=level) for user in (gone, 2) for level in ("free", None)]
+    events.append(event(userid=gone, page="CloseAccount"))
+    lines = [*map(log_line, events), log_line(events[0], status="x"), log_line(status="x")]
+    log = write_tree(tmp_path / "log", {"day.json": lines})
+    catalog = write_tree(tmp_path / "songs", {"song.json": [song_line()]})
+    etl.run_etl(warehouse, log, LOG_PATHS, catalog)
+    run_source_audit(warehouse, log, LOG_PATHS, catalog)
+    for _ in range(2):
+        publishing.publish_checked_songplays(warehouse, warehouse.read(SONGPLAYS))
+    dimensions.upsert_users(warehouse, events_frame(spark, events))
+    incremental.merge_songplays(warehouse, events_frame(spark, events), warehouse.read(STAGING_SONGS))
+    sessions = spark.createDataFrame([(gone, NOON, NOON, 1)], LISTENING_SESSIONS.schema)
+    TableUpdate(warehouse, LISTENING_SESSIONS).write([NOON.date()], sessions)
+
+    def tables_that_name_the_account():
+        root = Path(warehouse.location.removeprefix("file:"))
+        texts = {file: str(pq.ParquetFile(file).read().to_pylist()) for file in root.rglob("*.parquet")}
+        named = (file for file, text in texts.items() if re.search(rf"\b{gone}\b", text))
+        return {file.relative_to(root).parts[0] for file in named}
+
+    assert len(tables_that_name_the_account()) == 13
+    erasure.erase_closed_accounts(warehouse)
+    assert tables_that_name_the_account() == set()
+    assert_rows(warehouse.read(publishing.PUBLISHED_SONGPLAYS).select("user_id"), [(2,)])
+    assert warehouse.read(QUARANTINE).count() == 1
+
+
+def test_equal_gaps_after_rounding_go_to_the_smallest_song_id(spark):
+    durations = {"S1": 30.3, "S2": 30.300000000000004, "S0": 30.0}
+    catalog = catalog_frame(spark, [song(song_id=k, duration=v) for k, v in durations.items()])
+    events = events_frame(spark, [event(length=length) for length in (300.0, 1e300, 30.4)])
+    matched = match_by_duration(events, catalog).orderBy("gap_seconds")
+    assert [row.song_id for row in matched.collect()] == ["S2", "S1", "S0"]

@@ -14,7 +14,8 @@ from playmart.operators.joins import balanced_join, join_on
 from playmart.operators.ordered import Running, nearest_marks, scan, surrogate_key
 from playmart.tables import Field, TableSpec
 from tests.samples import NAN
-from tests.support import assert_rows, final_plan, rows_of, settings
+from playmart.session import settings
+from tests.support import assert_rows, final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -221,6 +222,14 @@ def test_similar_sets_equal_comparing_all_pairs(spark, monkeypatch, threshold, m
     assert_rows(set_joins.similar_sets(links, threshold, min_size), expected)
 
 
+def test_sets_of_nothing_but_hits_give_few_candidates(spark):
+    draw, owners = random.Random(9), 4000
+    sets = {owner: draw.sample(range(200), 15) for owner in range(owners)}
+    links = links_of(spark, sets, "owner").withColumn("size", F.lit(15))
+    candidates = set_joins._band_candidates(links, owners, 0.5, 0.9999)
+    assert candidates.count() < 0.005 * owners * (owners - 1) / 2
+
+
 @pytest.mark.parametrize("max_distance", [1, 2])
 def test_nearest_text_equals_comparing_all_texts(spark, max_distance):
     draw = random.Random(max_distance)

@@ -1,12 +1,15 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from playmart.registry import all_queries
+from playmart.scratch import materialize
+from playmart.session import settings
 from playmart.sql_definitions import definition_files, sql_definition
-from tests.support import AS_AT_SCALE, assert_matches_sql, defined_rows, settings
+from tests.support import AS_AT_SCALE, assert_matches_sql, defined_rows, written_plans
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
@@ -21,8 +24,21 @@ NUMBERED = {
     "backfill_late_catalog": "backfilled_facts",
 }
 
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-def compare(spark, data_dir, name):
+
+def assert_no_slow_steps(plans):
+    assert [plan for plan in plans if any(step in plan for step in SLOW_STEPS)] == []
+
+
+@pytest.fixture(scope="module")
+def plans():
+    with written_plans() as written:
+        yield written
+
+
+def compare(spark, plans, data_dir, name):
+    earlier = len(plans)
     result = QUERIES[name](spark, data_dir)
     if name in NUMBERED:
         ids = sorted(row.songplay_id for row in result.collect())
@@ -31,18 +47,17 @@ def compare(spark, data_dir, name):
         result = result.drop("songplay_id")
     assert_matches_sql(result, data_dir, sql_definition(NUMBERED.get(name, name)))
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
+    written = [plan for thread, plan in plans[earlier:] if thread == threading.get_ident()]
+    assert_no_slow_steps([*written, result._jdf.queryExecution().executedPlan().toString()])
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir):
+def comparisons(request, spark, plans, awkward_dir):
     """The selected comparisons, run side by side: each one alone leaves most cores idle."""
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = [item.callspec.params["name"] for item in selected]
     with settings(spark, AS_AT_SCALE), ThreadPoolExecutor(max_workers=6) as pool:
-        return {name: pool.submit(compare, spark, awkward_dir, name) for name in names}
+        return {name: pool.submit(compare, spark, plans, awkward_dir, name) for name in names}
 
 
 @pytest.mark.parametrize("name", [*DEFINED, *NUMBERED])
@@ -51,5 +66,15 @@ def test_query_matches_its_definition_on_awkward_data(comparisons, name):
 
 
 @pytest.mark.parametrize("name", CORE)
-def test_query_matches_its_definition_on_typical_data(spark, medium_dir, name):
-    compare(spark, medium_dir, name)
+def test_query_matches_its_definition_on_typical_data(spark, plans, medium_dir, name):
+    compare(spark, plans, medium_dir, name)
+
+
+def test_the_batches_of_streams_have_no_slow_step_either(plans):
+    assert_no_slow_steps(plan for _, plan in plans)
+
+
+def test_a_slow_step_behind_a_stored_result_is_noticed(spark, plans):
+    materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    with pytest.raises(AssertionError):
+        assert_no_slow_steps([plans.pop()[1]])

@@ -1,5 +1,7 @@
 """Streaming jobs across restarts. Every batch here runs twice, as it would after a crash."""
 
+import os
+import time
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -7,9 +9,11 @@ from pathlib import Path
 import pytest
 
 from playmart.plans.incremental import DAILY_SONGPLAYS
-from playmart.sources.staging import Source
+from playmart.reports.charts import top_songs
+from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS
+from playmart.sources.staging import LOADED_FILES, QUARANTINE, Source
 from playmart.streaming import listeners, loading, monitors
-from playmart.streaming.runner import event_stream
+from playmart.streaming.runner import event_stream, replay
 from tests.samples import (
     LOG_PATHS,
     NOON,
@@ -56,10 +60,56 @@ def test_each_log_file_is_loaded_once(warehouse, tmp_path):
     ):
         write_tree(tmp_path, files)
         run_twice(warehouse, lambda: loading.stream_load_event_log(log, warehouse))
-    assert_rows(warehouse.read(loading.STREAMED_EVENTS).select("userid"), [(1,), (1,), (2,)])
-    assert_rows(
-        warehouse.read(loading.STREAM_QUARANTINE).select("file_path", "line_no"), [("a/1.json", 2)]
+    assert_rows(warehouse.read(STAGING_EVENTS).select("userid"), [(1,), (1,), (2,)])
+    assert_rows(warehouse.read(QUARANTINE).select("file_path", "line_no"), [("a/1.json", 2)])
+
+
+def test_old_and_hidden_files_are_loaded_too(warehouse, tmp_path):
+    log = Source.log(str(tmp_path), LOG_PATHS)
+    landed = []
+    for names in (["a.json", "_b.json"], ["old.json"], ["_late/c.json", ".d.json"]):
+        write_tree(tmp_path, {name: [log_line(song=name)] for name in names})
+        if "old.json" in names:
+            os.utime(tmp_path / "old.json", (time.time() - 30 * 24 * 3600,) * 2)
+        loading.stream_load_event_log(log, warehouse).awaitTermination()
+        landed += [(name,) for name in names]
+        assert_rows(warehouse.read(STAGING_EVENTS).select("song"), landed)
+
+
+def test_a_running_stream_notices_a_hidden_file_that_lands_alone(warehouse, tmp_path):
+    staged = Path(warehouse.folder(LOADED_FILES).removeprefix("file:"))
+    log = Source.log(str(tmp_path), LOG_PATHS)
+    stream = loading.stream_load_event_log(log, warehouse, every="1 second")
+    write_tree(tmp_path, {"_late.json": [log_line()]})
+    deadline = time.time() + 120
+    while not any(staged.rglob("*.parquet")) and time.time() < deadline:
+        stream.awaitTermination(1)
+    stream.stop()
+    assert warehouse.read(STAGING_EVENTS).count() == 1
+
+
+def test_followed_plays_reach_the_reports_even_before_their_song(warehouse, tmp_path):
+    log = Source.log(write_tree(tmp_path / "log", {"1.json": [log_line()]}), LOG_PATHS)
+    catalog = Source.catalog(write_tree(tmp_path / "songs", {}))
+    loading.follow_deliveries([catalog, log], warehouse).awaitTermination()
+    write_tree(tmp_path / "songs", {"1.json": [song_line()]})
+    write_tree(tmp_path / "log", {"2.json": [log_line(userId="2")]})
+    run_twice(warehouse, lambda: loading.follow_deliveries([catalog, log], warehouse))
+    assert_rows(top_songs(warehouse.read(SONGPLAYS), warehouse.read(SONGS)), [("Alpha", 2)])
+    assert warehouse.read(STAGING_EVENTS).count() == 2
+
+
+@pytest.mark.parametrize("instant", [datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59)])
+def test_the_first_and_last_valid_instants_stop_no_stream(spark, warehouse, instant):
+    pages = ("NextSong", "Upgrade", "ConfirmUpgrade")
+    events = events_frame(spark, [event(ts=instant, page=page) for page in pages])
+    for job in (listeners.stream_listening_sessions, listeners.stream_upgrade_conversions):
+        replay(events, warehouse, job)
+    sessions, conversions = (
+        [tuple(row.values()) for row in warehouse.read(spec).toArrow().to_pylist()]
+        for spec in (listeners.LISTENING_SESSIONS, listeners.UPGRADE_CONVERSIONS)
     )
+    assert sessions == [(1, instant, instant, 1)] and conversions == [(1, instant, instant)]
 
 
 def test_a_copy_in_a_later_batch_adds_no_fact(spark, warehouse, feed):

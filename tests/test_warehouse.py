@@ -3,16 +3,21 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock, patch
+from unittest.mock import DEFAULT, Mock, patch
+from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.plans.publishing import publish
+from playmart.sources import commits, updates
+from playmart.sources.commits import Commit
+from playmart.sources.notes import Notes
 from playmart.sources.updates import TableUpdate
 from playmart.sources.warehouse import Warehouse, insert_select
-from playmart.tables import Partitioning, TableSpec, fields
+from playmart.tables import BY_VERSION, Partitioning, TableSpec, fields
 from tests.support import Stopped, assert_rows, stored_files
 
 PLAIN = TableSpec("counts", fields(day="date", n="bigint"))
@@ -46,16 +51,72 @@ def test_partitions_can_be_read_alone_the_null_one_too(warehouse, counts):
     assert_rows(warehouse.read(BY_DAY, []), [])
 
 
-def test_another_catalog_finds_the_tables_but_will_not_drop_them(spark, tmp_path, counts):
-    location = str(tmp_path / "it's here")
-    Warehouse(spark, location).append(BY_DAY, counts((MONDAY, 1)))
-    later = Warehouse(spark, location, database="knows_nothing")
-    with pytest.raises(PermissionError):
-        later.drop(BY_DAY)
-    later.append(BY_DAY, counts((TUESDAY, 2)))
-    with pytest.raises(PermissionError):
-        later.drop(BY_DAY)
-    assert_rows(later.read(BY_DAY), [(MONDAY, 1), (TUESDAY, 2)])
+def reopened(warehouse):
+    """The warehouse as a new process sees it, whose catalog knows nothing."""
+    return Warehouse(warehouse.spark, warehouse.location, f"reopened_{uuid4().hex}")
+
+
+@pytest.mark.parametrize("spec", [PLAIN, BY_DAY], ids=["plain", "partitioned"])
+def test_another_catalog_can_append_swap_and_drop(spark, tmp_path, counts, spec):
+    first = Warehouse(spark, str(tmp_path / "it's here"))
+    first.append(spec, counts((MONDAY, 1)))
+    reopened(first).append(spec, counts((TUESDAY, 2)))
+    later = reopened(first)
+    assert later.tables() == [spec]
+    assert_rows(later.read(spec), [(MONDAY, 1), (TUESDAY, 2)])
+
+    later.swap_in(spec, later.read(spec).where("n > 1"))
+    assert_rows(reopened(first).read(spec), [(TUESDAY, 2)])
+    files = stored_files(later.read(spec))
+    reopened(first).drop(spec)
+    assert not any(Path(unquote(urlparse(name).path)).exists() for name in files)
+    assert_rows(reopened(first).read(BY_DAY), [])
+
+
+def test_a_folder_that_someone_else_created_is_only_read(spark, tmp_path, counts):
+    counts((MONDAY, 1)).write.parquet(str(tmp_path / PLAIN.name))
+    warehouse = Warehouse(spark, str(tmp_path))
+    for change in (warehouse.overwrite, warehouse.swap_in, lambda spec, _: warehouse.drop(spec)):
+        with pytest.raises(PermissionError):
+            change(PLAIN, counts())
+    assert_rows(warehouse.read(PLAIN), [(MONDAY, 1)])
+
+
+def test_a_commit_takes_effect_in_all_its_tables_or_none(warehouse, counts):
+    tables = (PLAIN, replace(BY_DAY, name="daily"))
+
+    def append_to_both(number, then=lambda: None):
+        with Commit(reopened(warehouse)) as commit:
+            for spec in tables:
+                commit.append(spec, counts((MONDAY, number)))
+            then()
+
+    with pytest.raises(Stopped):
+        append_to_both(1, then=Mock(side_effect=Stopped))
+    first_move_only = Mock(wraps=commits._move_files, side_effect=[DEFAULT, Stopped])
+    with patch.object(commits, "_move_files", first_move_only), pytest.raises(Stopped):
+        append_to_both(2)
+    append_to_both(3)
+    for spec in tables:
+        assert_rows(reopened(warehouse).read(spec), [(MONDAY, 2), (MONDAY, 3)])
+
+
+def test_a_torn_note_changes_nothing(spark, tmp_path):
+    notes = Notes(spark, str(tmp_path))
+    notes.put("key", [1])
+    (tmp_path / "key" / "1.json").write_text('{"value": [')
+    assert notes.get("key") == [1]
+    notes.put("key", [3])
+    assert notes.get("key") == [3] and notes.get("other") is None
+
+
+def test_versions_are_folded_together_from_time_to_time(warehouse, counts, monkeypatch):
+    monkeypatch.setattr(updates, "_MAX_VERSIONS", 2)
+    spec = replace(PLAIN, primary_key="day", partitioning=BY_VERSION)
+    for row in ((MONDAY, 1), (TUESDAY, 2), (MONDAY, 3), (TUESDAY, 4)):
+        updates.upsert(warehouse, spec, counts(row))
+    assert_rows(warehouse.read(spec), [(MONDAY, 3), (TUESDAY, 4)])
+    assert warehouse.spark.table(warehouse.name(spec)).count() == 3
 
 
 def test_a_database_cannot_be_opened_at_another_location(spark, warehouse, tmp_path):
@@ -71,9 +132,20 @@ def test_failed_swap_leaves_the_table_as_it_was(warehouse, counts):
     assert_rows(warehouse.read(PLAIN), [(TUESDAY, 2)])
 
 
-def test_swap_that_stopped_before_the_renaming_is_finished_on_the_next_use(warehouse, counts):
-    warehouse.overwrite(replace(PLAIN, name="counts_next"), counts((TUESDAY, 2)))
-    assert_rows(warehouse.read(PLAIN), [(TUESDAY, 2)])
+@pytest.mark.parametrize("in_new_process", [False, True])
+def test_swap_that_stopped_before_the_renaming_is_finished_on_the_next_use(
+    warehouse, counts, in_new_process
+):
+    warehouse.overwrite(PLAIN, counts((MONDAY, 1)))
+    drop_rows = warehouse._drop_rows
+
+    def drop_and_stop(spec):
+        drop_rows(spec)
+        raise Stopped
+
+    with patch.object(warehouse, "_drop_rows", drop_and_stop), pytest.raises(Stopped):
+        warehouse.swap_in(PLAIN, counts((TUESDAY, 2)))
+    assert_rows((reopened(warehouse) if in_new_process else warehouse).read(PLAIN), [(TUESDAY, 2)])
 
 
 def test_update_rewrites_only_its_partitions_and_applies_once(warehouse, counts):
@@ -117,6 +189,7 @@ def test_publishing_is_all_or_nothing_and_spares_running_queries(warehouse, coun
     publish(warehouse, PLAIN, counts((MONDAY, 3)))
     assert_rows(running_query, [(MONDAY, 1)])
     assert_rows(warehouse.read(PLAIN), [(MONDAY, 3)])
+    assert_rows(reopened(warehouse).read(PLAIN), [(MONDAY, 3)])
 
 
 def session_with(master, shared_folder):
@@ -155,7 +228,11 @@ def test_temporary_results_are_removed_and_earlier_ones_kept(spark):
     assert kept.count() == 3
 
 
-def test_only_rows_that_are_costly_to_compute_are_materialized_for_rereading(spark):
-    scanned = spark.range(9).where("id > 2")
-    assert scratch.rereadable(scanned) is scanned
-    assert scratch.rereadable(scanned.groupBy(F.col("id") % 2).count().toDF("a", "b")).inputFiles()
+def test_only_materialized_frames_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    first = scratch.supersede(given, given)
+    files = first.inputFiles()
+    second = scratch.supersede(first, first)
+    assert not any(Path(name.removeprefix("file://")).exists() for name in files)
+    assert given.count() == second.count() == 3
