@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.matching import gaps
 from playmart.operators.constraints import check_constraints
 from playmart.paths import has_content
-from playmart.plans import erasure, etl, incremental, publishing
+from playmart.plans import compaction, corrections, erasure, etl, incremental, publishing
 from playmart.quality import audit, deliveries
 from playmart.registry import all_queries
 from playmart.reports import audience, charts, sessions
@@ -22,13 +22,16 @@ from playmart.schemas import (
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
+    STAGING_SONGS,
     STAGING_TABLES,
     STAR_TABLES,
     USERS,
 )
 from playmart.scratch import remove_run_folder
 from playmart.session import build_session
+from playmart.sources.evolution import widen_staging
 from playmart.sources.json_files import read_json_paths
+from playmart.sources.json_records import RecordFormat
 from playmart.sources.staging import Source
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.loading import follow_deliveries
@@ -109,7 +112,30 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage a log delivery and append only the rows that the star schema lacks."""
     delivery = Source.log(args.log, read_json_paths(spark, args.mapping))
-    return incremental.merge_log(_loaded_warehouse(spark, args), delivery)
+    warehouse = _loaded_warehouse(spark, args)
+    if args.widen:
+        widen_staging(warehouse, delivery)
+    return incremental.merge_log(warehouse, delivery)
+
+
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load repaired lines in the place of quarantined records."""
+    warehouse = _loaded_warehouse(spark, args)
+    formats = {
+        "catalog": RecordFormat.by_name(STAGING_SONGS),
+        "log": RecordFormat.by_paths(STAGING_EVENTS, read_json_paths(spark, args.mapping)),
+    }
+    corrections.reload_quarantined_records(warehouse, spark.read.parquet(args.repairs), formats)
+    return etl.load_summary(warehouse)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the small files of a partitioned table."""
+    warehouse = _loaded_warehouse(spark, args)
+    if not (spec := warehouse.definition(args.table)):
+        raise FileNotFoundError(f"there is no table {args.table} in {args.warehouse}")
+    compaction.compact_table(warehouse, spec)
+    return compaction.file_usage(warehouse, spec).orderBy("partition")
 
 
 def _check(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -182,7 +208,11 @@ def build_parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow, "warehouse", "log", "mapping")
     follow.add_argument("--catalog", help=paths["catalog"])
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    add("merge", _merge, "warehouse", "log", "mapping")
+    merge = add("merge", _merge, "warehouse", "log", "mapping")
+    merge.add_argument("--widen", action="store_true", help="add staging columns for new keys")
+    repair = add("repair", _repair, "warehouse", "mapping")
+    repair.add_argument("repairs", help="Parquet: repair_id, source, file_path, line_no, line")
+    add("compact", _compact, "warehouse").add_argument("table")
     add("backfill", _backfill, "warehouse", "catalog")
     add("check", _check, "warehouse")
     add("publish", _publish, "warehouse")

@@ -26,7 +26,13 @@ from playmart.schemas import (
 )
 from playmart.scratch import materialize
 from playmart.sources.commits import finish_interrupted_commit
-from playmart.sources.staging import LOADED_FILES, QUARANTINE, Source, load_source
+from playmart.sources.staging import (
+    LOADED_FILES,
+    QUARANTINE,
+    RELOADED_RECORDS,
+    Source,
+    load_source,
+)
 from playmart.sources.warehouse import Warehouse, reset_tables
 from playmart.tables import TableSpec, fields
 
@@ -45,7 +51,7 @@ _STAGING_KEYS = {STAGING_EVENTS: "userid", STAGING_SONGS: "song_id"}
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Drop the seven tables and what earlier loads noted about them, and create them empty."""
     finish_interrupted_commit(warehouse)
-    warehouse.drop(LOAD_PROGRESS, LOADED_FILES, QUARANTINE)
+    warehouse.drop(LOAD_PROGRESS, LOADED_FILES, QUARANTINE, RELOADED_RECORDS)
     reset_tables(warehouse, WAREHOUSE_TABLES)
 
 
@@ -155,5 +161,5 @@ def describe_tables(
             row_count=lambda name: F.count("*"),
         ).select("column_no", "column_name", "data_type", "row_count")
 
-    tables = {spec.name: describe(warehouse.spark.table(warehouse.name(spec))) for spec in specs}
+    tables = {spec.name: describe(warehouse.read(spec)) for spec in specs}
     return union_labelled(tables, "table_name")

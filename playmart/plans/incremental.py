@@ -113,6 +113,9 @@ def add_songs_to_star(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
         return _add_facts(warehouse, warehouse.read(STAGING_EVENTS), new_listings)
 
 
+STAR_UPDATES = {STAGING_EVENTS: add_events_to_star, STAGING_SONGS: add_songs_to_star}
+
+
 def backfill_late_catalog(warehouse: Warehouse, delivery: Source) -> DataFrame:
     """Recover staged plays whose song is listed only now; returns the appended facts.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.relational import union_batches
-from playmart.plans import dimensions, erasure, etl, incremental, publishing, star
+from playmart.plans import corrections, dimensions, erasure, etl, incremental, publishing, star
 from playmart.schemas import (
     ARTISTS,
     FACT_COLUMNS,
@@ -24,7 +24,9 @@ from playmart.schemas import (
 from playmart.scratch import new_folder
 from playmart.sources import warehouse as catalog_tables
 from playmart.sources.dataset import Dataset, split_deliveries
+from playmart.sources.json_records import RecordFormat
 from playmart.sources.line_archive import restore_files
+from playmart.sources.staging import QUARANTINE
 from playmart.sources.warehouse import Warehouse
 
 
@@ -199,6 +201,36 @@ def backfill_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.backfill_late_catalog(warehouse, data.restore_catalog())
 
 
+def reload_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery and then, twice, its repairs; returns the rows before and after them."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    _load_delivery(warehouse, data, "overwrite")
+    before = etl.row_counts(warehouse, "rows_before", (*WAREHOUSE_TABLES, QUARANTINE))
+    formats = {"catalog": RecordFormat.by_name(STAGING_SONGS), "log": data.log_format()}
+    for _ in range(2):
+        corrections.reload_quarantined_records(warehouse, data.repaired_lines(), formats)
+    still_bad = warehouse.read(QUARANTINE).select(
+        F.lit(QUARANTINE.name), F.count("*"), F.count_distinct("source", "file_path")
+    )
+    after = etl.load_summary(warehouse).union(still_bad)
+    return before.join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
+def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back the latest log and catalog delivery; returns each table's rows before and after."""
+    events, catalog = Dataset(spark, data_dir).staging()
+    warehouse = Warehouse.scratch(spark)
+    warehouse.overwrite(corrections.DATED_EVENTS, events)
+    warehouse.overwrite(corrections.DATED_SONGS, catalog)
+    etl.insert_star(warehouse)
+    before = etl.row_counts(warehouse, "rows_before")
+    latest = (staged.agg(F.max("file_date")).first()[0] for staged in (events, catalog))
+    corrections.retract_deliveries(warehouse, *latest)
+    after = etl.load_summary(warehouse).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name")
+
+
 def refresh_daily_song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily plays per song after the new delivery, with the part that it added."""
     data = Dataset(spark, data_dir)

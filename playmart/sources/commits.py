@@ -54,6 +54,8 @@ class Commit:
     def append_files(self, spec: TableSpec, folder: str) -> None:
         """Append the Parquet files below a `new_folder` as they are, without writing them again."""
         self.warehouse.create(spec)
+        if self.warehouse.definition(spec.name).partitioning != spec.partitioning:
+            raise ValueError(f"{spec.name} is stored with another partitioning")
         self._moves[folder] = spec.name
 
 

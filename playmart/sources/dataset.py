@@ -20,10 +20,11 @@ LINES_SCHEMA = "file_path string, line_no bigint, line string"
 
 @dataclass(frozen=True)
 class Dataset:
-    """The five Parquet tables in `folder`, which every ready-made query starts from.
+    """The six Parquet tables in `folder`, which every ready-made query starts from.
 
     `staging_events` and `staging_songs` carry the `file_date` of each row's delivery. The next
     delivery is archived in `log_lines` and `song_lines`, with the log's mapping in `log_paths`.
+    `repaired_lines` holds the corrections that were sent in for it.
     """
 
     spark: SparkSession
@@ -48,6 +49,9 @@ class Dataset:
     def song_lines(self) -> DataFrame:
         return self._read("song_lines", LINES_SCHEMA)
 
+    def repaired_lines(self) -> DataFrame:
+        return self._read("repaired_lines", f"repair_id bigint, source string, {LINES_SCHEMA}")
+
     def log_paths(self) -> list[str]:
         return read_json_paths(self.spark, f"{self.folder}/log_paths.parquet")
 

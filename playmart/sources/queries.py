@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from playmart.operators.profiling import per_column
 from playmart.operators.relational import union_labelled
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.scratch import materialize
 from playmart.sources import json_files, json_records, staging
 from playmart.sources import warehouse as catalog_tables
 from playmart.sources.dataset import Dataset
+from playmart.sources.evolution import widen_staging
 from playmart.sources.line_archive import json_lines, with_archived_paths
 from playmart.sources.warehouse import Warehouse
 
@@ -58,6 +60,26 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).store(staging.QUARANTINE, union_labelled(refused, "source"))
 
 
+def evolve_staging_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the staged log for the delivery's new keys and load it; returns each column's fill."""
+    data = Dataset(spark, data_dir)
+    warehouse, log = Warehouse.scratch(spark), data.restore_log()
+    warehouse.overwrite(STAGING_EVENTS, data.events())
+    widen_staging(warehouse, log)
+    staging.load_source(warehouse, log)
+
+    widened = log.format_in(warehouse)
+    key_of = dict(zip(widened.spec.columns, widened.keys))
+    return per_column(
+        warehouse.read(widened.spec),
+        widened.spec.columns,
+        json_key=lambda name: F.lit(key_of[name]),
+        added=lambda name: F.lit(name not in STAGING_EVENTS.columns),
+        total_rows=lambda name: F.count("*"),
+        present=F.count,
+    ).drop("column_name")
+
+
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a load would pick up from both sources, with their sizes."""
     listings = {

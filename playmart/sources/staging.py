@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ LOADED_FILES = TableSpec(
     partitioning=_BY_SOURCE,
 )
 
+RELOADED_RECORDS = TableSpec(
+    "reloaded_records",
+    fields(source="string", file_path="string", line_no="bigint", line_hash="bigint"),
+)
+
 
 @dataclass(frozen=True)
 class Source:
@@ -56,11 +61,18 @@ class Source:
     def spec(self) -> TableSpec:
         return self.record_format.spec
 
+    def format_in(self, warehouse: Warehouse) -> RecordFormat:
+        """The record format with the columns that the warehouse's staging table has gained."""
+        stored = warehouse.definition(self.spec.name) or self.spec
+        added = tuple(field for field in stored.fields if field.json_key is not None)
+        keys = (*self.record_format.keys, *(field.json_key for field in added))
+        return RecordFormat(replace(self.spec, fields=self.spec.fields + added), keys)
+
     def parse(self, commit: Commit, lines: DataFrame | None = None) -> ParsedFiles:
         """Parse the given `lines` of the tree, or all, for a commit."""
         lines = read_lines(commit.warehouse.spark, self.root) if lines is None else lines
-        folder = commit.new_folder()
-        return ParsedFiles(lines, self.root, self.record_format, folder, self.tiny_files)
+        record_format = self.format_in(commit.warehouse)
+        return ParsedFiles(lines, self.root, record_format, commit.new_folder(), self.tiny_files)
 
 
 def load_source(warehouse: Warehouse, source: Source, overwrite: bool = False) -> None:
@@ -71,8 +83,7 @@ def load_source(warehouse: Warehouse, source: Source, overwrite: bool = False) -
     if overwrite:
         finish_interrupted_commit(warehouse)
         for spec in (LOADED_FILES, QUARANTINE):
-            nothing = warehouse.spark.createDataFrame([], spec.schema).limit(0)
-            warehouse.overwrite_partition(spec, source.name, nothing)
+            warehouse.clear_partition(spec, source.name)
         warehouse.drop(source.spec)
     with Commit(warehouse) as commit:
         _stage(commit, source, source.parse(commit))

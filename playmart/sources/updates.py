@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -56,13 +56,16 @@ class TableUpdate:
     def read(self, partitions: Collection) -> DataFrame:
         return self._warehouse.read(self._spec, partitions)
 
-    def write(self, partitions: Collection, rows: DataFrame) -> None:
-        """Make `rows`, which must all fall in `partitions`, the content of those partitions."""
+    def write(self, partitions: Collection, rows: DataFrame, files: Mapping | None = None) -> None:
+        """Make `rows`, which must all fall in `partitions`, the content of those partitions.
+
+        `files` may say how many files each of them is to have at most.
+        """
         if self.applied or not partitions:
             return
         self._warehouse.overwrite(self._pending, rows)
         self._note(self._change_id, _labels(partitions), finished=False)
-        self._finish(self._change_id, _labels(partitions))
+        self._finish(self._change_id, _labels(partitions), files)
         self.applied = True
 
     def add_counts(self, counts: DataFrame, keys: Sequence[str]) -> list:
@@ -86,12 +89,13 @@ class TableUpdate:
                 self._finish(change.change_id, change.partitions)
         return {change.change_id for change in noted}
 
-    def _finish(self, change_id: str, labels: list[str | None]) -> None:
+    def _finish(self, change_id: str, labels: list, files: Mapping | None = None) -> None:
         rows = self._warehouse.read(self._pending)
-        self._warehouse.overwrite(self._spec, rows)
+        self._warehouse.overwrite(self._spec, rows, files)
         for emptied in set(labels) - set(partitions_of(self._spec, rows)):
-            self._warehouse.overwrite_partition(self._spec, emptied, rows.where(F.lit(False)))
+            self._warehouse.clear_partition(self._spec, emptied)
         self._note(change_id, labels, finished=True)
+        self._warehouse.drop(self._pending)
 
     def _note(self, change_id: str, labels: list[str | None], finished: bool) -> None:
         self._warehouse.append_row(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
@@ -14,7 +14,7 @@ from playmart.operators.ordered import number_rows
 from playmart.paths import exists, hadoop_path, has_content
 from playmart.scratch import new_folder, temporary_results
 from playmart.sources.notes import Notes
-from playmart.tables import BY_VERSION, TableSpec
+from playmart.tables import BY_VERSION, Field, TableSpec
 
 
 def insert_select(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
@@ -138,10 +138,13 @@ class Warehouse:
         row = [F.lit(values[f.name]).cast(f.data_type).alias(f.name) for f in spec.fields]
         self.append(spec, self.spark.range(1, numPartitions=1).select(*row))
 
-    def overwrite(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace the table's rows; if it is partitioned, only the partitions `rows` fall in."""
+    def overwrite(self, spec: TableSpec, rows: DataFrame, files: Mapping | None = None) -> None:
+        """Replace the table's rows; if it is partitioned, only the partitions `rows` fall in.
+
+        `files` may say how many files each of those partitions is to have at most.
+        """
         stored = self._note(self._writable(spec), next_id=None).spec
-        _arranged(stored, rows).write.insertInto(self.name(spec), overwrite=True)
+        _arranged(stored, rows, files).write.insertInto(self.name(spec), overwrite=True)
 
     def overwrite_partition(self, spec: TableSpec, value: object, rows: DataFrame) -> None:
         """Make `rows`, which may be none, the content of one partition."""
@@ -153,6 +156,18 @@ class Warehouse:
             rows=rows.select(*(name for name in spec.columns if name != column)),
         )
 
+    def clear_partition(self, spec: TableSpec, value: object) -> None:
+        nothing = self.spark.createDataFrame([], spec.schema).limit(0)
+        self.overwrite_partition(spec, value, nothing)
+
+    def add_columns(self, spec: TableSpec, *added: Field) -> None:
+        """Widen the table without rewriting it. Rows that lack the columns have null there."""
+        record = self._writable(spec)
+        if added:
+            self._note(record, spec=replace(record.spec, fields=record.spec.fields + added))
+            columns = replace(spec, fields=added).schema
+            self.spark.sql(f"ALTER TABLE {self.name(spec)} ADD COLUMNS ({columns})")
+
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Overwrite the table and read it back."""
         self.overwrite(spec, rows)
@@ -328,16 +343,23 @@ def _declared_columns(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return rows if rows.columns == spec.columns else rows.select(*spec.columns)
 
 
-def _arranged(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _arranged(spec: TableSpec, rows: DataFrame, files: Mapping | None = None) -> DataFrame:
     """The rows in the table's column order, grouped so that they give few, evenly sized files.
 
     Unlike `repartition`, rebalancing lets several tasks write a crowded partition or bucket.
     """
+    added_later = [field.name for field in spec.fields if field.json_key is not None]
+    if lacking := [name for name in added_later if name not in rows.columns]:
+        rows = rows.withColumns({name: F.lit(None).cast("string") for name in lacking})
     rows = _declared_columns(spec, rows)
     if partitioning := spec.partitioning:
         others = [name for name in spec.columns if name != partitioning.name]
         rows = rows.select(*others, partitioning.value.alias(partitioning.name))
-        return rows.hint("rebalance", partitioning.name)
+        if files is None:
+            return rows.hint("rebalance", partitioning.name)
+        counts = ", ".join(f"{_text(value or '')}, {count}" for value, count in files.items())
+        count = F.expr(f"map({counts})[coalesce(string(`{partitioning.name}`), '')]")
+        return rows.repartition(partitioning.name, F.pmod(F.xxhash64(*others), count))
     if spec.buckets:
         bucket = F.pmod(F.hash(spec.distribution_key), F.lit(spec.buckets))
         return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")

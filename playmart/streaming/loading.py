@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.relational import union_batches, union_labelled
-from playmart.plans import incremental
-from playmart.plans.incremental import DAILY_SONGPLAYS, merge_songplays
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from playmart.plans.incremental import DAILY_SONGPLAYS, STAR_UPDATES, merge_songplays
+from playmart.schemas import STAGING_EVENTS
 from playmart.scratch import temporary_results
+from playmart.sources.commits import Commit
 from playmart.sources.hidden_files import hidden_files, read_hidden_files
 from playmart.sources.json_files import stream_lines
 from playmart.sources.staging import LOADED_FILES, Source, staging_new_files
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import start
-from playmart.tables import TableSpec
+from playmart.tables import Partitioning, TableSpec, fields
 
-_STAR_UPDATES = {
-    STAGING_EVENTS: incremental.add_events_to_star,
-    STAGING_SONGS: incremental.add_songs_to_star,
-}
+DAILY_EVENTS = TableSpec("daily_events", STAGING_EVENTS.fields, partitioning=Partitioning.by_day("ts"))
+
+_STORED_BATCHES = TableSpec("daily_events_batches", fields(batch_id="bigint"))
 
 
 def stream_load_event_log(
@@ -44,7 +43,7 @@ def follow_deliveries(
     These are the tables that the batch loads fill, and files that those have staged are skipped.
     A play that arrives before its song becomes a fact when the song does.
     """
-    return _follow("star", sources, warehouse, _STAR_UPDATES, every, max_bytes)
+    return _follow("star", sources, warehouse, STAR_UPDATES, every, max_bytes)
 
 
 def stream_songplays(
@@ -58,6 +57,21 @@ def stream_songplays(
     return start(events, warehouse, DAILY_SONGPLAYS.name, merge, every)
 
 
+def stream_events_and_songplays(
+    events: DataFrame, warehouse: Warehouse, catalog: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """`stream_songplays` that also appends each batch, exactly once, to `daily_events`."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with Commit(warehouse) as commit:
+            if warehouse.read(_STORED_BATCHES).where(F.col("batch_id") == batch_id).isEmpty():
+                merge_songplays(warehouse, batch, catalog)
+                commit.append(DAILY_EVENTS, batch)
+                commit.append(_STORED_BATCHES, warehouse.spark.sql(f"SELECT {batch_id}L AS batch_id"))
+
+    return start(events, warehouse, DAILY_EVENTS.name, store, every)
+
+
 def _follow(
     purpose: str,
     sources: Sequence[Source],

@@ -7,18 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import join_on
 from playmart.operators.relational import union_labelled
+from playmart.plans.compaction import compact_table, file_usage
 from playmart.plans.etl import insert_star
 from playmart.plans.incremental import DAILY_SONGPLAYS
 from playmart.reports import charts
 from playmart.schemas import FACT_COLUMNS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
-from playmart.scratch import new_folder
+from playmart.scratch import materialize, new_folder
 from playmart.sources.dataset import Dataset
 from playmart.sources.line_archive import restore_files
 from playmart.sources.staging import Source
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import listeners, loading, monitors
 from playmart.streaming.runner import StreamJob, replay
+from playmart.tables import TableSpec
 
 
 def _replayed(data: Dataset, job: StreamJob) -> Warehouse:
@@ -70,6 +73,35 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DAILY_SONGPLAYS).select(*FACT_COLUMNS)
 
 
+def compact_streamed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream events and facts in eight batches and compact them; returns rows and files per day."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    job = partial(loading.stream_events_and_songplays, catalog=data.catalog())
+    replay(data.events(), warehouse, job, batches=8)
+
+    def compacted(spec: TableSpec, time: str, user: str) -> DataFrame:
+        before = materialize(file_usage(warehouse, spec).toDF("day", "files_before", "bytes_before"))
+        compact_table(warehouse, spec)
+        after = file_usage(warehouse, spec).drop("bytes").toDF("day", "files_after")
+        days = warehouse.read(spec).groupBy(F.to_date(time).alias("day"))
+        report = days.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(user).alias("listeners"),
+            F.min(time).alias("first_ts"),
+            F.max(time).alias("last_ts"),
+        )
+        for usage in (before, after):
+            report = join_on(report, usage, ["day"], "inner", null_safe=True)
+        return report.withColumnRenamed("day", "event_date")
+
+    tables = {
+        "staging_events": compacted(loading.DAILY_EVENTS, "ts", "userid"),
+        "songplays": compacted(DAILY_SONGPLAYS, "start_time", "user_id"),
+    }
+    return union_labelled(tables, "table_name")
+
+
 def stream_hourly_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's three most played songs, counting plays up to three days late."""
     warehouse = _replayed(Dataset(spark, data_dir), monitors.stream_hourly_top_songs)

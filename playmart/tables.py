@@ -13,6 +13,7 @@ class Field:
     """A column. Its rules are checked on request; writing a table never enforces them.
 
     `width` is in code points. `foreign_table` names the table whose primary key it points to.
+    `json_key` is the key that fills a column which was added to a staging table later.
     """
 
     name: str
@@ -20,6 +21,7 @@ class Field:
     required: bool = False
     width: int | None = None
     foreign_table: str | None = None
+    json_key: str | None = None
 
 
 def fields(**data_types: str) -> tuple[Field, ...]:

@@ -134,13 +134,19 @@ def write_dataset(
     songs: Iterable[dict] = (),
     log_files: Files | None = None,
     song_files: Files | None = None,
+    repairs: Sequence[tuple[str, str, int, str]] = (),
 ) -> str:
+    """`repairs` are (source, file path, line number, line), in the order of their ids."""
+    repair_schema = pa.schema([("repair_id", pa.int64()), ("source", pa.string())])
+    repair_schema = pa.unify_schemas([repair_schema, line_table({}).schema])
+    offers = [dict(zip(repair_schema.names, (2**40 + n, *row))) for n, row in enumerate(repairs)]
     tables = {
         "staging_events": _staged(STAGING_EVENTS, events),
         "staging_songs": _staged(STAGING_SONGS, songs),
         "log_lines": line_table(log_files or {}),
         "song_lines": line_table(song_files or {}),
         "log_paths": pa.table({"column_no": range(18, 0, -1), "json_path": LOG_PATHS[::-1]}),
+        "repaired_lines": pa.Table.from_pylist(offers[::-1], repair_schema),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -174,6 +180,16 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     catalog = [song_line(**row) for row in songs[50:] if "nan" not in repr(row)]
     catalog += [song_line(year="1999", tags=["a"]), song_line(year=1.5), *damaged]
     draw.shuffle(log)
+    late_songs = [song_line(song_id=f"R{number}") for number in range(3)]
+    repairs = [
+        (source, path, draw.randint(1, 100), draw.choice(lines))
+        for source, path, lines in (
+            ("log", "log/a.json", log[:9] + damaged),
+            ("catalog", "x/year=1/é:[1].json", late_songs + damaged),
+            ("catalog", "log/a.json", late_songs),
+        )
+        for _ in range(200)
+    ]
     return write_dataset(
         folder,
         events,
@@ -187,6 +203,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
             "log/A.JSON": log[:5],
         },
         {"top.json": catalog[:9], "x/year=1/é:[1].json": catalog[9:], "x/notes.txt": catalog[:3]},
+        repairs,
     )
 
 

@@ -16,7 +16,7 @@ from playmart.scratch import new_folder
 from playmart.sources.warehouse import Warehouse
 from playmart.sql_definitions import sql_definition
 
-INPUT_TABLES = ("staging_events", "staging_songs", "log_lines", "song_lines", "log_paths")
+INPUT_TABLES = "staging_events staging_songs log_lines song_lines log_paths repaired_lines".split()
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 

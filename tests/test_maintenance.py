@@ -248,7 +248,7 @@ def test_erasure_reaches_every_stored_copy(spark, warehouse, tmp_path):
         named = (file for file, text in texts.items() if re.search(rf"\b{gone}\b", text))
         return {file.relative_to(root).parts[0] for file in named}
 
-    assert len(tables_that_name_the_account()) == 13
+    assert len(tables_that_name_the_account()) == 12
     erasure.erase_closed_accounts(warehouse)
     assert tables_that_name_the_account() == set()
     assert_rows(warehouse.read(publishing.PUBLISHED_SONGPLAYS).select("user_id"), [(2,)])

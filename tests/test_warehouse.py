@@ -168,7 +168,7 @@ def test_update_that_stops_halfway_loses_and_doubles_nothing(warehouse, counts,
     warehouse.append(BY_DAY, counts((MONDAY, 1)))
     overwrite = warehouse.overwrite
 
-    def leave_wrong_rows(spec, rows):
+    def leave_wrong_rows(spec, rows, files=None):
         overwrite(spec, counts((MONDAY, -99)) if spec.name == stops_in else rows)
         if spec.name == stops_in:
             raise Stopped
