@@ -27,9 +27,9 @@ from playmart.llm.columns import restore, stow
 from playmart.llm.groups import duplicate_groups
 from playmart.llm.shingles import (
     MINHASHES,
+    are_similar,
     likely_similar,
     minwise_token,
-    shingle_set,
     shingle_summary,
 )
 from playmart.llm.tiles import compare_tiles, tile_count, tile_of
@@ -42,6 +42,7 @@ _TOKENS_PER_LEVEL = 3
 
 _TRIES_PER_DOCUMENT = 2
 _TRIES_PER_TWO_GROUPS = 16
+_MEMBERS_PER_SALT = 1024
 _PAIRS_AT_ONCE = 1 << 16
 _PAIRS = "left long, right long, left_group long, right_group long, distance double, lot long"
 _TWO_GROUPS = ["left_group", "right_group"]
@@ -100,11 +101,12 @@ def link_near_duplicates(documents: DataFrame, paths: ChosenPaths = ChosenPaths(
     copied = originals.where("copies > 1").select("fingerprint", F.col("doc_id").alias("original"))
     copies = balanced_join(linkable.select("fingerprint", "doc_id"), copied, ["fingerprint"])
     copies = materialize(copies.where("doc_id != original").select("doc_id", "original"))
+    sizes = supersede(summaries, summaries.select("doc_id", "n_shingles"))
     groups = _Search(texts, originals, paths).groups(copies)
     release(originals, copies)
 
     component = F.coalesce("root", "doc_id")
-    return summaries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    return sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -143,31 +145,26 @@ class _Search:
         self._members = materialize(balanced_join(entries, shared, ["bucket"]))
 
         ids = materialize(self._members.select("doc_id").distinct())
-        shingles = shingle_set("text", paths.shingle_words).alias("shingles")
-        involved = _having_ids(texts, ids, "left_semi").distinct()
-        self._sets = materialize(involved.select("doc_id", shingles))
+        self._texts = materialize(_having_ids(texts, ids, "left_semi").distinct())
         release(ids)
 
     def groups(self, known_links: DataFrame) -> DataFrame:
         """The result of `duplicate_groups` over all links, found in up to three passes."""
-        percent = self._paths.percent
-        tried = _confirm(materialize(self._random_mates()), self._sets, percent)
-        groups = _merged(known_links, tried)
+        groups = _merged(known_links, self._confirm(self._random_mates()))
 
         # One true link joins two groups, so their other pairs matter only if the closest all fail.
-        for tries in (_TRIES_PER_TWO_GROUPS, None):
-            levels = list(self._descend(groups))
-            leaves = reduce(DataFrame.union, map(self._tiled_leaves, levels))
-            pairs = materialize(self._candidates(leaves, _TWO_GROUPS, "distance", tries))
-            tried = _confirm(pairs, self._sets, percent)
-            failures = tried.where("NOT linked").groupBy(*_TWO_GROUPS).count()
-            settled = tries is None or failures.where(F.col("count") >= tries).isEmpty()
-            groups = _merged(groups, tried)
-            release(*levels)
-            if settled:
-                break
-        release(self._members, self._sets)
-        return groups
+        levels = list(self._descend(groups))
+        leaves = reduce(DataFrame.union, map(self._tiled_leaves, levels))
+        closest = self._candidates(leaves, _TWO_GROUPS, "distance", _TRIES_PER_TWO_GROUPS)
+        tried = [self._confirm(closest)]
+        failures = tried[0].where("NOT linked").groupBy(*_TWO_GROUPS).count()
+        unsettled = failures.where(F.col("count") >= _TRIES_PER_TWO_GROUPS)
+        if not unsettled.isEmpty():
+            concerned = unsettled.select(F.explode(F.array(*_TWO_GROUPS)).alias("group"))
+            pairs = self._candidates(leaves.join(concerned, "group", "semi"), _TWO_GROUPS)
+            tried.append(self._confirm(pairs.join(unsettled, _TWO_GROUPS, "semi")))
+        release(self._members, self._texts, *levels)
+        return _merged(groups, *tried)
 
     def _branch(self, members: DataFrame) -> DataFrame:
         """Move each member of a node, its `bucket`, to its child in each of the node's branches."""
@@ -186,24 +183,28 @@ class _Search:
         A node branches again if too many members, the `rest`, lie outside its `largest` group.
         """
         members = self._members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-            "bucket", "doc_id", F.coalesce("root", "doc_id").alias("group")
+            "bucket", "size", "doc_id", F.coalesce("root", "doc_id").alias("group")
         )
+        # The size of a member's first node bounds that of all below it, and so how to salt them.
+        salts = tile_count(F.col("size"), _MEMBERS_PER_SALT)
         for depth in range(1, self._paths.max_levels + 1):
-            members = materialize(members)
-            nodes = members.groupBy("bucket", "group").count().groupBy("bucket")
+            nodes = members.groupBy("bucket", "size", "group").count().groupBy("bucket", "size")
             nodes = nodes.agg(
                 F.max(F.struct("count", "group")).alias("largest"),
                 (F.sum("count") - F.max("count")).alias("rest"),
             ).where("rest > 0")
             crowded = (F.col("rest") > self._paths.leaf_size) & (depth < self._paths.max_levels)
-            level = balanced_join(members, nodes.withColumn("crowded", crowded), ["bucket"])
-            level = materialize(level)
-            release(members)
+            nodes = nodes.withColumns(
+                {"crowded": crowded, "salt": F.explode(F.sequence(F.lit(0), salts - 1))}
+            )
+            salted = members.withColumn("salt", tile_of("doc_id", salts))
+            level = materialize(salted.join(nodes.drop("size"), ["bucket", "salt"]))
             yield level
-            onward = level.where("crowded").select("bucket", "doc_id", "group")
+            onward = level.where("crowded").select("bucket", "size", "doc_id", "group")
             if onward.isEmpty():
                 return
-            members = self._branch(onward.join(self._originals.select("doc_id", "tokens"), "doc_id"))
+            tokens = self._originals.select("doc_id", "tokens")
+            members = self._branch(onward.join(tokens, "doc_id"))
 
     def _tiled_leaves(self, level: DataFrame) -> DataFrame:
         """Tiles in which all members of a leaf meet, except those of its largest group."""
@@ -232,7 +233,7 @@ class _Search:
         return pairs.select(*ends).distinct()
 
     def _candidates(
-        self, tiled: DataFrame, per: list[str], rank_by: str, tries: int | None
+        self, tiled: DataFrame, per: list[str], rank_by: str = "lot", tries: int | None = None
     ) -> DataFrame:
         """The likely pairs across groups: all, or the first `tries` for each value of `per`."""
         percent, order = self._paths.percent, [rank_by, "left", "right"]
@@ -250,21 +251,20 @@ class _Search:
         pairs = compare_tiles(members.join(sketches, "doc_id"), compare, _PAIRS).distinct()
         return _first_rows(pairs, per, order, tries) if tries else pairs
 
+    def _confirm(self, pairs: DataFrame) -> DataFrame:
+        """Add whether each pair is `linked` by its full sets."""
+        compared = pairs
+        for end in ("left", "right"):
+            compared = compared.join(self._texts.toDF(end, f"{end}_text"), end)
+        width, percent = self._paths.shingle_words, self._paths.percent
+        linked = are_similar("left_text", "right_text", width, percent)
+        return materialize(compared.select(*pairs.columns, linked.alias("linked")))
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add whether each pair is `linked` by its full sets."""
-    compared = pairs
-    for end in ("left", "right"):
-        compared = compared.join(sets.toDF(end, f"{end}_set"), end)
-    total = F.size("left_set").cast("long") + F.size("right_set")
-    common = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    linked = (100 + percent) * common >= percent * total
-    return supersede(pairs, compared.select(*pairs.columns, linked.alias("linked")))
 
-
-def _merged(groups: DataFrame, tried: DataFrame) -> DataFrame:
-    merged = duplicate_groups(groups, tried.where("linked").select("left", "right"))
-    release(groups, tried)
+def _merged(groups: DataFrame, *tried: DataFrame) -> DataFrame:
+    links = (pairs.where("linked").select("left", "right") for pairs in tried)
+    merged = duplicate_groups(groups, *links)
+    release(groups, *tried)
     return merged
 
 

@@ -1,4 +1,8 @@
-"""Sets of word shingles, and the small sketches that stand in for them."""
+"""Sets of word shingles, and the small sketches that stand in for them.
+
+A text's set holds 64-bit hashes of its distinct runs of `width` words, with A-Z lower-cased. A
+shorter text is one shingle, and one without words has none.
+"""
 
 from __future__ import annotations
 
@@ -21,21 +25,22 @@ _HASHED_AT_ONCE = 2048
 _DEVIATIONS = 5
 
 
-def shingle_set(text: Column | str, width: int) -> Column:
-    """The sorted 64-bit hashes of a text's distinct runs of `width` words, with A-Z lower-cased.
-
-    A shorter text is one shingle, and one without words has none.
-    """
+def are_similar(text: Column | str, other: Column | str, width: int, percent: int) -> Column:
+    """Whether the whole shingle sets of two texts have a Jaccard similarity of `percent` or more."""
 
-    @F.arrow_udf("array<long>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([one.view(np.int64) for one in _sets(texts, width)], pa.list_(pa.int64()))
+    @F.arrow_udf("boolean")
+    def compare(texts: pa.Array, others: pa.Array) -> pa.Array:
+        verdicts = []
+        for one, another in zip(_sets(texts, width), _sets(others, width)):
+            common = len(np.intersect1d(one, another, assume_unique=True))
+            verdicts.append(100 * common >= percent * (len(one) + len(another) - common) > 0)
+        return pa.array(verdicts, pa.bool_())
 
-    return hashed(or_empty(text))
+    return compare(or_empty(text), or_empty(other))
 
 
 def shingle_summary(text: Column | str, width: int, seed: int) -> Column:
-    """A struct that describes a text's `shingle_set`.
+    """A struct that describes a text's shingle set.
 
     It has `n_shingles`; a 128-bit `fingerprint` of the whole set; its minwise `tokens`, of which
     two sets share each with the probability of their Jaccard similarity; and a `sketch` for

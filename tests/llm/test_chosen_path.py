@@ -68,13 +68,14 @@ def test_a_link_is_found_even_if_closer_looking_pairs_fail(spark, monkeypatch):
 
 
 def test_a_huge_group_is_not_confirmed_pair_by_pair(spark, monkeypatch):
-    confirmed, confirm = [], chosen_path._confirm
+    confirmed, confirm = [], chosen_path._Search._confirm
 
-    def counting(pairs, *arguments):
-        confirmed.append(pairs.count())
-        return confirm(pairs, *arguments)
+    def counting(search, pairs):
+        tried = confirm(search, pairs)
+        confirmed.append(tried.count())
+        return tried
 
-    monkeypatch.setattr(chosen_path, "_confirm", counting)
+    monkeypatch.setattr(chosen_path._Search, "_confirm", counting)
     random, original = Random(1), prose(0, 200)
     rows = [(number, edited(random, original, 1)) for number in range(1500)]
     assert_rows(link_near_duplicates(documents(spark, rows)).groupBy("component_id").count(), [(0, 1500)])
