@@ -319,17 +319,18 @@ def _exchange_counts(blocks: DataFrame, contexts: _Contexts, shards: int) -> Dat
             request = block.symbols[codes[runs[:-1]]], np.diff(runs), cells.context[chosen], counts[chosen]
             requests.append([pack(values) for values in request])
         return {
-            "shard": cells.shard[cells.order[bounds[:-1]]],
+            "shard": cells.shard[cells.order[bounds[:-1]]].astype(np.int32),
             "block": np.full(len(requests), number),
             **dict(zip(_REQUEST_COLUMNS, map(list, zip(*requests)))),
         }
 
-    schema = "shard long, block long, " + ", ".join(f"{name} binary" for name in _REQUEST_COLUMNS)
-    by_shard = _map_blocks(blocks, ask, schema).groupBy("shard")
+    schema = "shard int, block long, " + ", ".join(f"{name} binary" for name in _REQUEST_COLUMNS)
+    # Each shard gets a task of its own. Hashing would leave many tasks idle and give others four.
+    by_shard = _map_blocks(blocks, ask, schema).repartitionById(shards, "shard").groupBy("shard")
     return materialize(
         by_shard.applyInArrow(
             lambda requests: _answer(requests, contexts),
-            "shard long, block long, counts binary, context long, followers long, log_ratio double",
+            "shard int, block long, counts binary, context long, followers long, log_ratio double",
         )
     )
 
