@@ -78,11 +78,14 @@ def corpus_examples(documents: DataFrame, sample_size: int = 4000, seed: int = 0
     The choice depends only on the texts and `seed`.
     """
     draw = F.xxhash64("text", F.lit(seed))
+    # Thinning out first keeps the sum of what all tasks propose near the size of the sample.
+    share = 2 * sample_size / max(documents.count(), 1)
     start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     sample = (
         documents.select(draw.alias("draw"), "text")
-        .where("text != ''")
+        .where((F.col("draw") / 2.0**64 + 0.5 <= share) & (F.col("text") != ""))
         .select("draw", F.substr("text", start, F.lit(_EXCERPT_CHARS)).alias("excerpt"))
+        .distinct()
         .orderBy("draw")
         .limit(sample_size)
     )
