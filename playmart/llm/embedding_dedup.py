@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import scramble
+from playmart.llm.arrays import offsets_of, ranges_of, scramble
 from playmart.llm.groups import duplicate_groups, local_roots
 from playmart.llm.tiles import compare_tiles, tile_count, tile_of
 from playmart.operators.joins import balanced_join
@@ -24,7 +24,9 @@ from playmart.scratch import materialize, release
 
 # Four radii is about the best width of a quantisation step.
 _WIDTH_IN_RADII = 4
+_CHANCE_MATES = 0.15
 _HASHED_AT_ONCE = 512
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,11 @@ class StableHashing:
     def tuned(
         cls, vectors: int, threshold: float, recall: float, unrelated_cosine: float, seed: int = 0
     ) -> StableHashing:
-        """Enough projections that a bucket holds less than one unrelated vector, and enough
+        """Enough projections that a vector seldom shares a bucket by chance, and enough
         tables that a pair right at the `threshold` meets with probability `recall`."""
         width = _WIDTH_IN_RADII * _distance(threshold)
         near, far = (_collision_chance(width / _distance(c)) for c in (threshold, unrelated_cosine))
-        projections = math.ceil(math.log(2 * max(vectors, 1)) / -math.log(far))
+        projections = math.ceil(math.log(max(vectors, 1) / _CHANCE_MATES) / -math.log(far))
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
         return cls(projections, tables, width, seed)
 
@@ -142,12 +144,13 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their norms, after an exact scaling that rules out overflow."""
-    vectors = vectors.astype(np.float64)
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    vectors = np.ldexp(vectors, -exponents)
-    return vectors, np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The components, offsets and norms of vectors after an exact scaling against overflow."""
+    components = vectors.flatten().to_numpy().astype(np.float64)
+    offsets = offsets_of(pc.list_value_length(vectors).to_numpy())
+    _, exponents = np.frexp(np.maximum.reduceat(np.abs(components), offsets[:-1]))
+    components = np.ldexp(components, np.repeat(-exponents, np.diff(offsets)))
+    return components, offsets, np.sqrt(np.add.reduceat(components**2, offsets[:-1]))
 
 
 def _links_between(
@@ -162,8 +165,8 @@ def _links_between(
         for dimension in np.unique(dimensions):
             alike = np.flatnonzero(dimensions == dimension)
             for rows in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
-                components = embeddings.take(rows).flatten().to_numpy()
-                keys[rows] = hashing.buckets(np.divide(*_scaled(components.reshape(len(rows), -1))))
+                components, _, norms = _scaled(embeddings.take(rows))
+                keys[rows] = hashing.buckets(components.reshape(len(rows), -1) / norms[:, None])
         offsets = np.arange(len(keys) + 1, dtype=np.int32) * hashing.tables
         return pa.ListArray.from_arrays(offsets, keys.ravel())
 
@@ -195,18 +198,28 @@ def _check_cosines(
     table, point, first_id, copies = (
         rows[name].to_numpy() for name in ("table", "point", "first_id", "copies")
     )
-    components, offsets = rows["embedding"].values.to_numpy(), rows["embedding"].offsets.to_numpy()
+    components, offsets, norms = _scaled(rows["embedding"])
     links, roots = np.zeros(len(rows), np.int64), first_id.copy()
-    for start, left_end, right_start, end in ranges.tolist():
-        vectors, norms = _scaled(components[offsets[start] : offsets[end]].reshape(end - start, -1))
+
+    # Most buckets are two unrelated vectors that met by chance, and these are dismissed in bulk.
+    couples = np.flatnonzero(ranges[:, 3] - ranges[:, 0] == 2)
+    first = ranges[couples, 0]
+    one, other = (components[ranges_of(offsets[at], offsets[at + 1])] for at in (first, first + 1))
+    dots = np.add.reduceat(one * other, offsets_of(np.diff(offsets)[first])[:-1])
+    far_apart = dots < (threshold - _ROUNDING) * norms[first] * norms[first + 1]
+
+    for start, left_end, right_start, end in np.delete(ranges, couples[far_apart], axis=0).tolist():
+        vectors = components[offsets[start] : offsets[end]].reshape(end - start, -1)
+        lengths = norms[start:end, None]
         lefts, rights = slice(left_end - start), slice(right_start - start, None)
-        cosines = vectors[lefts] @ vectors[rights].T / (norms[lefts] * norms[rights].T)
-        left, right = np.nonzero(np.triu(cosines >= threshold, 1 - rights.start))
+        cosines = vectors[lefts] @ vectors[rights].T / (lengths[lefts] * lengths[rights].T)
+        left, right = np.nonzero(cosines >= threshold)
         right += rights.start
+        left, right = left[left < right], right[left < right]
         if not len(left):
             continue
         # A pair counts only in the first table in which it shares a bucket.
-        for earlier in hashing.buckets(vectors / norms).T[: table[start]]:
+        for earlier in hashing.buckets(vectors / lengths).T[: table[start]]:
             unseen = earlier[left] != earlier[right]
             left, right = left[unseen], right[unseen]
             if not len(left):
