@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from playmart.llm.arrays import cut_bytes, flat_bytes, offsets_of, portions, text_portions
 from playmart.llm.columns import or_empty
@@ -35,6 +36,7 @@ _PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # The next to last bytes of the white space characters that take several bytes in UTF-8.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 
+_PORTION_BYTES = 4 << 20
 _CACHE_ENTRIES = 400_000
 _NEVER = 1 << 62
 
@@ -83,7 +85,8 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(vocabulary)
         for texts in batches:
-            yield pa.concat_arrays([encoder.encode(texts[part]) for part in text_portions(texts)])
+            parts = text_portions(texts, _PORTION_BYTES)
+            yield pa.concat_arrays([encoder.encode(texts[part]) for part in parts])
 
     # This keeps Spark from encoding again for each expression that reads the ids.
     return token_ids.asNondeterministic()(or_empty(text))
@@ -183,9 +186,12 @@ class _Encoder:
         self._special = {text: array("i", [n]).tobytes() for text, n in vocabulary.special.items()}
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
-        self._pieces_of = regex.compile(_PIECE).findall
+        self._piece_pattern = regex.compile(_PIECE)
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        for cache in (self._known_pieces, self._compatible):
+            if len(cache) > _CACHE_ENTRIES:
+                cache.clear()
         data, text_offsets = flat_bytes(texts)
         starts = _word_starts(data, text_offsets)
         coded = cut_bytes(data, starts).dictionary_encode()
@@ -203,12 +209,18 @@ class _Encoder:
 
     def _ordinary(self, text: str) -> bytes:
         known = self._known_pieces
+        if text[:1] == " " and text[1:].isalpha():
+            return known.get(text) or self._learn(text)
         return b"".join([known.get(piece) or self._learn(piece) for piece in self._pieces_of(text)])
 
+    def _pieces_of(self, text: str) -> list[str]:
+        if text.isascii() or text.lstrip().isprintable():
+            return self._piece_pattern.findall(text)
+        # Whether a recently assigned character is a letter depends on the version of Unicode.
+        pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+        return [text[start:end] for _, (start, end) in pieces]
+
     def _learn(self, piece: str) -> bytes:
-        for cache in (self._known_pieces, self._compatible):
-            if len(cache) > _CACHE_ENTRIES:
-                cache.clear()
         packed = array("i", self._backtrack(piece.encode().decode("latin-1"))).tobytes()
         self._known_pieces[piece] = packed
         return packed
