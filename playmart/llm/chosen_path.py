@@ -305,4 +305,5 @@ def _first_rows(
 
 def _having_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Filter wide rows by stored `ids`: in place if those are few, and else without a sort."""
-    return balanced_join(rows, ids if fits_broadcast(ids) else ids.hint("shuffle_hash"), ["doc_id"], how)
+    lookup = ids if fits_broadcast(ids) else ids.hint("shuffle_hash")
+    return balanced_join(rows, lookup, ["doc_id"], how)

@@ -156,7 +156,7 @@ def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _links_between(
     points: DataFrame, hashing: StableHashing, threshold: float, tile_rows: int
 ) -> DataFrame:
-    """Rows of `point`, its `first_id`, a `root` that it is connected to, and part of its `links`."""
+    """Rows of `point`, its `first_id`, a `root` that it can reach, and part of its `links`."""
 
     @F.arrow_udf("array<long>")
     def buckets(embeddings: pa.Array) -> pa.Array:

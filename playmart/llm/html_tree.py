@@ -37,7 +37,8 @@ _CONTAINERS = set(
 )
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
 _BLOCKS = _CONTAINERS | _HEADINGS | set(
-    "address blockquote caption dd dt figcaption figure hgroup legend li p pre summary th tr".split()
+    "address blockquote caption dd dt figcaption figure hgroup legend li p pre summary"
+    " th tr".split()
 )
 _IGNORED = {"html", "head", "body", "tbody", "thead", "tfoot"}
 # The open elements that a start tag ends, besides a paragraph.
@@ -62,6 +63,8 @@ _HEADER_NAMES = {"header", "head"}
 _CONTENT_NAMES = set("article articlebody content entry main post story".split())
 # "has-sidebar" or "tag-social" describe an element; they do not say what it is.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+# Digits that end a word number it. Words with digits inside are generated noise.
+_NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]+)\d*(?![a-z0-9])")
 
 
 class Node(NamedTuple):
@@ -73,7 +76,7 @@ class Node(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text in the leaf `node`. `is_furniture` if the markup calls it a menu or the like."""
+    """A run of text in the leaf `node`; `is_furniture` if marked up as a menu or the like."""
 
     node: int
     text: str
@@ -221,8 +224,7 @@ def _read_attributes(attributes: str) -> tuple[set[str], bool]:
         key, value = key.lower(), "".join(quoted)
         if key in ("class", "id", "role", "itemprop"):
             value = re.sub("(?<=[a-z])(?=[A-Z][a-z]{2})", "-", value).lower()
-            # Digits that end a word number it. Words with digits inside are generated noise.
-            names.update(re.findall(r"(?<![a-z0-9])([a-z]+)\d*(?![a-z0-9])", _DESCRIPTION.sub("", value)))
+            names.update(_NAME_WORD.findall(_DESCRIPTION.sub("", value)))
         elif key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
             is_hidden = True
     return names, is_hidden

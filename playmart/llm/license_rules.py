@@ -91,6 +91,43 @@ _WORDINGS = (
     ("commons-clause", "sell", "does not grant to you the right to sell the software"),
     ("elastic-2", "hosted", "you may not provide the software to third parties as a hosted or managed service"),
     ("ogl-uk", "sector", f"contains public sector information licensed under the open government {_LICENSE}"),
+    ("apache-2", "notice", "see the notice file distributed with this work for additional information"),
+    ("apache-2", "appendix", "appendix how to apply the apache license to your work"),
+    ("gpl-2", "freedom", "the licenses for most software are designed to take away your freedom"),
+    ("gpl-3", "freedom", "most software and other practical works are designed to take away your freedom"),
+    ("lgpl-3", "incorporates", "incorporates the terms and conditions of version 3 of the gnu general public"),
+    ("agpl-3", "cooperation", "ensure cooperation with the community in the case of network server software"),
+    ("gfdl", "textbook", "the purpose of this license is to make a manual textbook or other"),
+    ("mpl-1.1", "developer", "the initial developer of the original code is"),
+    ("epl-2", "secondary", "may also be made available under the following secondary licenses"),
+    ("artistic-1", "semblance", "maintains some semblance of artistic control over the development"),
+    ("artistic-2", "artistic", "maintains some artistic control over the development of that package"),
+    ("bsd-2-clause-views", "conclusions", "the views and conclusions contained in the software and documentation are those"),
+    ("bsd-4-clause", "berkeley", "includes software developed by the university of california berkeley"),
+    ("cecill", "cecill", "this software is governed by the cecill (?:b |c )?license under french law"),
+    ("mulan-psl-2", "mulan", "according to the terms and conditions of the mulan psl v2"),
+    ("libpng", "png", "the png reference library is supplied as is"),
+    ("openssl", "cryptographic", "this product includes cryptographic software written by"),
+    ("tcl", "license", "no written agreement license or royalty fee is required for any of the authorized uses"),
+    ("vim", "charityware", "vim is charityware"),
+    ("ofl", "font", "with reserved font names?"),
+    ("bitstream-vera", "fonts", "obtaining a copy of the fonts accompanying this license"),
+    ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
+    ("blue-oak", "everyone", "this license gives everyone as much permission to work with this software as possible"),
+    ("upl-1", "lrgrwrks", "listed in the lrgrwrks txt file"),
+    ("busl-1.1", "production", "make non production use of the licensed work"),
+    ("sspl-1", "service", "you must make the service source code available via network download"),
+    ("classpath-exception", "modules", "give you permission to link this library with independent modules"),
+    ("autoconf-exception", "autoconf", "contains a configuration script generated by autoconf you may include it"),
+    ("bison-exception", "bison", "a larger work that contains part or all of the bison parser skeleton"),
+    ("font-exception", "font", "if you create a document which uses this font and embed this font"),
+    ("creative-commons", "corporation", "creative commons corporation (?:creative commons )?is not a law firm"),
+    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium provided the original"),
+    ("odbl", "contents", "rights in individual contents of the database are licensed under the database contents license"),
+    ("public-domain", "restrictions", "identified as being free of known restrictions under copyright law"),
+    ("us-government-work", "government", "work of the (?:u s|us|united states) (?:federal )?government (?:and )?is not subject to copyright"),
+    ("proprietary", "intended", "is intended (?:solely|only) for the use of the (?:individual|addressee|named recipient)"),
+    ("proprietary", "secrets", f"contains {_gap(4)}trade secrets of"),
     ("proprietary", "unauthorized unauthorised", f"unauthori[sz]ed (?:copying|reproduction|distribution|use) {_gap(8)}is (?:strictly )?prohibited"),
     ("proprietary", "reproduced", f"no part of this {_gap(3)}may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
@@ -119,6 +156,13 @@ _ADDRESSES = (
     ("wtfpl", "wtfpl", "wtfpl net"),
     ("cc0", "creativecommons", "creativecommons org publicdomain zero(?: 1 0)?"),
     ("public-domain", "creativecommons", "creativecommons org publicdomain mark(?: 1 0)?"),
+    ("zlib", "zlib", "zlib net zlib license"),
+    ("artistic-2", "perlfoundation", "perlfoundation org artistic license (?:2 0|20)"),
+    ("psf", "python", "docs python org (?:3 )?license"),
+    ("php", "php", "php net license"),
+    ("lppl", "lppl", "latex project org lppl"),
+    ("cecill", "cecill", "cecill info"),
+    ("ogl-uk", "nationalarchives", "nationalarchives gov uk doc open government licence"),
     ("odbl", "opendatacommons", "opendatacommons org licenses odbl"),
     ("odc-by", "opendatacommons", "opendatacommons org licenses by"),
     ("pddl", "opendatacommons", "opendatacommons org licenses pddl"),
@@ -173,6 +217,18 @@ _NAMES = (
     ("etalab", "ouverte etalab", f"licence ouverte|etalab open {_LICENSE}"),
     ("dl-de", "datenlizenz", "datenlizenz deutschland"),
     ("free-art", "art", f"free art {_LICENSE}|licence art libre"),
+    ("nlod", "norwegian", f"norwegian {_LICENSE} for open government data"),
+    ("iodl", "italian", f"italian open data {_LICENSE}"),
+    ("open-parliament", "parliament", f"open parliament {_LICENSE}"),
+    ("open-publication", "publication", f"open publication {_LICENSE}"),
+    ("open-game", "game gaming", f"open gam(?:e|ing) {_LICENSE}"),
+    ("cern-ohl", "cern", f"cern (?:ohl|open hardware {_LICENSE})"),
+    ("nasa", "nasa", "nasa open source agreement"),
+    ("openldap", "openldap", f"openldap public {_LICENSE}"),
+    ("npl", "netscape", f"netscape public {_LICENSE}"),
+    ("cpal", "attribution", f"common public attribution {_LICENSE}"),
+    ("rpl", "reciprocal", f"reciprocal public {_LICENSE}"),
+    ("fsl", "functional", f"functional source {_LICENSE}"),
     ("classpath-exception", "classpath", "classpath exception"),
     ("llvm-exception", "llvm", "llvm exceptions?"),
     ("gcc-exception", "gcc", "gcc runtime library exception"),
@@ -233,6 +289,12 @@ _STATEMENTS = (
     ("all-rights-reserved", "reservados", "todos (?:los derechos|os direitos) reservados"),
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
+    ("all-rights-reserved", "wszelkie", "wszelkie prawa zastrze[zżŻ]one"),
+    ("all-rights-reserved", "forbeholdes", "alle rettigheder forbeholdes"),
+    ("all-rights-reserved", "oikeudet", "kaikki oikeudet pid[äÄ]tet[äÄ][äÄ]n"),
+    ("proprietary", "nachdruck", f"nachdruck {_gap(4)}(?:verboten|nur mit genehmigung)"),
+    ("proprietary", "interdite", f"reproduction {_gap(6)}interdite"),
+    ("proprietary", "prohibida", "prohibida (?:la|su) reproducci[oóÓ]n"),
     ("some-rights-reserved", "reserved", "some rights reserved"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),

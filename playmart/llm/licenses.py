@@ -148,4 +148,4 @@ def _unsuppressed(matches: Column) -> Column:
 
 def _reported(matches: Column) -> Column:
     fields = ("start", "end", "label", "priority")
-    return F.transform(matches, lambda match: F.struct(*(match[name].alias(name) for name in fields)))
+    return F.transform(matches, lambda found: F.struct(*(found[key].alias(key) for key in fields)))

@@ -26,7 +26,7 @@ _DEVIATIONS = 5
 
 
 def are_similar(text: Column | str, other: Column | str, width: int, percent: int) -> Column:
-    """Whether the whole shingle sets of two texts have a Jaccard similarity of `percent` or more."""
+    """Whether two texts' whole shingle sets have a Jaccard similarity of `percent` or more."""
 
     @F.arrow_udf("boolean")
     def compare(texts: pa.Array, others: pa.Array) -> pa.Array:

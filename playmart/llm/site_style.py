@@ -70,11 +70,14 @@ class StyleTreeOptions:
 
 def host_of(url: Column | str) -> Column:
     """The lower-case host of an address, without `www.`; null if there is none."""
-    host = F.regexp_extract(F.lower(url), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:]+)", 1)
+    pattern = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:]+)"
+    host = F.regexp_extract(F.lower(url), pattern, 1)
     return F.nullif(host, F.lit(""))
 
 
-def extract_main_text(pages: DataFrame, options: StyleTreeOptions = StyleTreeOptions()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, options: StyleTreeOptions = StyleTreeOptions()
+) -> DataFrame:
     """Add to each row of (`url`, `html`) its main `text`, and `n_template_blocks`.
 
     The latter counts the blocks of text in the branches that the host's style tree removes. A tree
@@ -176,7 +179,8 @@ def _features(page: Page) -> Iterator[tuple]:
         in_text[block.node, name_hash(block.text)] += len(block.text)
     for node, (parent, scope, style) in reversed(page.nodes.items()):
         in_branch[parent] += in_branch[node]
-        yield content, node, parent, scope >= MAIN, True, name_hash(" ".join(style)), in_branch[node]
+        layout = name_hash(" ".join(style))
+        yield content, node, parent, scope >= MAIN, True, layout, in_branch[node]
     for (node, text), chars in in_text.items():
         parent, scope, _ = page.nodes[node]
         yield content, node, parent, scope >= MAIN, False, text, chars

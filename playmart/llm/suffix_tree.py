@@ -158,7 +158,7 @@ class _Contexts:
 
     def __init__(self, found: pd.DataFrame, n_training: int):
         self.found = found.sort_values(["depth", "key"], ignore_index=True)
-        keys, parents = (self.found[c].to_numpy(np.int64).view(np.uint64) for c in ("key", "parent"))
+        keys, parents = self.found[["key", "parent"]].to_numpy(np.int64).T.view(np.uint64)
         self.keys = np.append(_ROOT, keys)
         self.depth = np.append(0, self.found["depth"].to_numpy(np.int64))
         self.count = np.append(n_training, self.found["count"].to_numpy(np.int64))
@@ -299,7 +299,8 @@ def _frequent_contexts(blocks: DataFrame, n_training: int, options: SuffixTreeOp
 def _sums(rows: DataFrame, contexts: _Contexts, *columns: str) -> pd.DataFrame:
     """The sums of `columns` for each `context`, in the order of their numbers."""
     sums = rows.groupBy("context").agg(*(F.sum(name).alias(name) for name in columns))
-    return sums.toArrow().to_pandas().set_index("context").reindex(range(len(contexts)), fill_value=0)
+    by_number = sums.toArrow().to_pandas().set_index("context")
+    return by_number.reindex(range(len(contexts)), fill_value=0)
 
 
 def _exchange_counts(blocks: DataFrame, contexts: _Contexts, shards: int) -> DataFrame:
@@ -316,7 +317,8 @@ def _exchange_counts(blocks: DataFrame, contexts: _Contexts, shards: int) -> Dat
         for chosen in np.split(cells.order, bounds[1:-1]):
             codes = cells.code[chosen]
             runs = run_bounds(codes)
-            request = block.symbols[codes[runs[:-1]]], np.diff(runs), cells.context[chosen], counts[chosen]
+            symbols = block.symbols[codes[runs[:-1]]]
+            request = symbols, np.diff(runs), cells.context[chosen], counts[chosen]
             requests.append([pack(values) for values in request])
         return {
             "shard": cells.shard[cells.order[bounds[:-1]]].astype(np.int32),
@@ -376,7 +378,8 @@ def _test_divergence(parts: DataFrame, contexts: _Contexts, options: SuffixTreeO
 def _score(block: _Block, cells: _Cells, answers: np.ndarray, states: _States) -> dict:
     counts = np.empty_like(answers)
     counts[cells.order] = answers
-    root, discount, pseudo_count = cells.depths[0], states.options.discount, states.options.pseudo_count
+    root = cells.depths[0]
+    discount, pseudo_count = states.options.discount, states.options.pseudo_count
     mass = states.count[0] + pseudo_count * (states.followers[0] + 1)
     chance, in_context = np.empty(len(counts)), np.zeros(len(counts), bool)
     chance[root] = (counts[root] + pseudo_count) / mass

@@ -43,7 +43,8 @@ def compare_tiles(members: DataFrame, compare: Comparison, schema: str) -> DataF
         for rows in _whole_meetings(batches):
             yield from compare(rows, _tile_ranges(rows))
 
-    return dealt.repartition("meeting").sortWithinPartitions("meeting", "side").mapInArrow(run, schema)
+    gathered = dealt.repartition("meeting").sortWithinPartitions("meeting", "side")
+    return gathered.mapInArrow(run, schema)
 
 
 def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,7 +34,8 @@ def test_digests_match_the_tokenizers_library(spark, library, corpus):
     for row in queries.read_table(spark, corpus, "documents").collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        digests = (hashlib.sha256(b).hexdigest() for b in (struct.pack(f"<{len(ids)}I", *ids), decoded))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(content).hexdigest() for content in (packed, decoded))
         expected.append((row.doc_id, len(ids), *digests))
     assert_rows(queries.bpe_round_trip(spark, corpus), expected)
 
@@ -49,7 +50,7 @@ def test_texts_that_force_backtracking(spark, vocabulary, library):
     tokens = [token.decode(errors="ignore").strip() for token in vocabulary.tokens]
     texts = ["".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(4000)]
     texts += ["".join(random.choices(tokens, k=6)) for _ in range(4000)]
-    texts += [run * n for run in ("a", "-", "=", " ", "ab", "0", ".") for n in (*range(70), 100_001)]
+    texts += [run * n for run in (*"a-= 0.", "ab") for n in (*range(70), 100_001)]
     assert_encodes_like(library, spark, vocabulary, texts)
 
 

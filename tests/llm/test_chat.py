@@ -78,7 +78,8 @@ def test_control_strings_cannot_forge_turns(spark):
     random = Random(2)
     parts = ["\\", "#", "###", "### User: ", "</turn>", "</turn", ">", "\n", ": ", *"behc[]"]
     strings = ["".join(random.choices(parts, k=random.randint(0, 9))) for _ in range(900)]
-    said = [(random.choice(["assistant", "Assistant", role]), text) for role, text in zip(strings, strings[::-1])]
+    roles = [random.choice(["assistant", "Assistant", string]) for string in strings]
+    said = list(zip(roles, reversed(strings)))
     windows = read_back(spark, [(1, number, *turn) for number, turn in enumerate(said)])[1]
     assert own_turns(windows) == said
     assert targets(windows) == [text for role, text in said if role == "assistant"]

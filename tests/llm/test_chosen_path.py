@@ -22,7 +22,8 @@ def shingles(text, width):
 
 def brute_force(rows, width):
     def similar(a, b):
-        return a and 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) and 9 * len(a & b) >= 4 * (len(a) + len(b))
+        fewer, more = sorted([len(a), len(b)])
+        return a and 5 * fewer >= 4 * more and 9 * len(a & b) >= 4 * (fewer + more)
 
     sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     links = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if similar(a, b)]
@@ -78,7 +79,8 @@ def test_a_huge_group_is_not_confirmed_pair_by_pair(spark, monkeypatch):
     monkeypatch.setattr(chosen_path._Search, "_confirm", counting)
     random, original = Random(1), prose(0, 200)
     rows = [(number, edited(random, original, 1)) for number in range(1500)]
-    assert_rows(link_near_duplicates(documents(spark, rows)).groupBy("component_id").count(), [(0, 1500)])
+    found = link_near_duplicates(documents(spark, rows))
+    assert_rows(found.groupBy("component_id").count(), [(0, 1500)])
     assert sum(confirmed) < 3 * len(rows)
 
 

@@ -22,7 +22,7 @@ def reshared_targets(sizes):
     while True:
         rest = sum(sizes.values()) - sum(full.values())
         shares = {source: rest * w / sum(weights.values()) for source, w in weights.items()}
-        over = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
         if not over:
             return full | shares
         full |= over

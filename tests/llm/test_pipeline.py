@@ -17,7 +17,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = {number: prose(number, 100) for number in range(20)}
     # This key is made up for the test.
     leaky = f"{prose(20, 99)} token={'ab12' * 10}"
-    rows = [(n, f"{text}\nFollow us", "b") if n >= 5 else (n, text, "a") for n, text in clean.items()]
+    rows = [(number, clean[number], "a") for number in range(5)]
+    rows += [(number, f"{clean[number]}\nFollow us", "b") for number in range(5, 20)]
     rows += [
         (20, leaky, "a"),
         (21, clean[0], "b"),

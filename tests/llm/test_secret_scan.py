@@ -19,8 +19,12 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+NAMES = "password|passwd|secret|token|api_?key"
+KINDS = [
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +73,7 @@ def test_accuracy_on_held_out_examples(spark, tagger, small_dir):
         for span in row.secrets
         for place in range(span.start, span.end)
     }
-    true = {(n, at) for n, example in enumerate(examples) for s in example.spans for at in range(*s)}
+    true = {(n, at) for n, (_, spans) in enumerate(examples) for s in spans for at in range(*s)}
     assert len(found & true) > 0.97 * len(true) and len(found & true) > 0.97 * len(found)
 
 
@@ -103,7 +107,8 @@ def test_redaction(spark, tagger):
 
 def path_score(emissions, transitions, tags):
     framed = [crf.OUTSIDE, *tags, crf.OUTSIDE]
-    return emissions[range(len(tags)), list(tags)].sum() + transitions[framed[:-1], framed[1:]].sum()
+    emitted = emissions[range(len(tags)), list(tags)]
+    return emitted.sum() + transitions[framed[:-1], framed[1:]].sum()
 
 
 @pytest.mark.parametrize("lead_of_outside", [0, 2, 5])

@@ -14,15 +14,17 @@ MARKUP = {
     None: "",
     "": "",
     "just 1 < 2 text": "just 1 < 2 text",
-    "<p>a &amp;lt; b&#233;&#x1F600; &copy<P>one<b>word</B>\n\t two<br>next": "a &lt; bé😀 ©\noneword two\nnext",
+    "<p>a &amp;lt; b&#233;&#x1F600; &copy": "a &lt; bé😀 ©",
+    "<p>first<P>one<b>word</B>\n\t two<br>next": "first\noneword two\nnext",
     "<title>t</title><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no -->yes": "yes",
-    "<p title='a>b'>kept<svg><text>no</text></svg><svg/> too<p hidden>no<p>last<script>cut": "kept too\nlast",
+    "<p title='a>b'>kept<svg><text>no</text></svg><svg/> too": "kept too",
+    "<p>first<p hidden>no<p>last<script>cut": "first\nlast",
     "<header>Site</header><nav>Menu</nav><div class='cookie-notice'>Cookies</div><main><article>"
     "<header><h1>Title</h1></header><p>Body <a href=x>link</a><div class=ad>Buy</div>"
     "<ul><li>one<li>two</ul><table><tr><td>a<td>b</table></article>"
     "<section id=comments><article>Nice post</article></section></main><aside>More</aside>"
     "<form>Search</form><footer>Imprint</footer>": "Title\nBody link\none\ntwo\na\nb",
-    "<div><a href=/>Home</a> | <a href=/a>About us</a></div><div class=has-sidebar>Story</div>": "Story",
+    "<div><a href=/>Home</a> | <a href=/a>About us</a></div><div class=has-sidebar>Story": "Story",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a b='" * 20_000: "deep",
     "&#" + "9" * 5000 + ";": "�",
 }

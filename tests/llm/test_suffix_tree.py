@@ -19,7 +19,8 @@ def histories(text, depth):
     """Each token with its contexts, shortest first."""
     tokens = [END, *lowered_words(text), END]
     for place in range(1, len(tokens)):
-        yield tokens[place], [tuple(tokens[place - n : place]) for n in range(min(depth, place) + 1)]
+        lengths = range(min(depth, place) + 1)
+        yield tokens[place], [tuple(tokens[place - n : place]) for n in lengths]
 
 
 def brute_force(training, texts, options):
@@ -47,7 +48,8 @@ def brute_force(training, texts, options):
         value = (following[()][token] + extra) / (total[()] + extra * (len(following[()]) + 1))
         for context in filter(retained.__contains__, contexts):
             counts = following[context]
-            value = (max(counts[token] - discount, 0) + discount * len(counts) * value) / total[context]
+            spared = discount * len(counts) * value
+            value = (max(counts[token] - discount, 0) + spared) / total[context]
         return value
 
     scores = [sum(math.log10(chance(*h)) for h in histories(t, options.max_depth)) for t in texts]
@@ -59,7 +61,8 @@ def sentences(seed):
     random = Random(seed)
     phrases = ["the old red fox", "an old red barn", "the cat", "a b", "a c", "Big day"]
     return " ".join(
-        random.choice([*phrases, prose(random.getrandbits(30), 1)]) for _ in range(random.randint(0, 60))
+        random.choice([*phrases, prose(random.getrandbits(30), 1)])
+        for _ in range(random.randint(0, 60))
     )
 
 
@@ -67,7 +70,8 @@ def test_base_scores_match_sql(spark, corpus):
     scores = queries.suffix_tree_scores(spark, corpus).collect()
     held_out = [row.doc_id for row in scores if zlib.crc32(str(row.doc_id).encode()) % 10 == 0]
     ids = pa.table({"doc_id": pa.array(held_out, pa.int64())})
-    assert_rows([row[:6] for row in scores], defined_rows(corpus, "unigram_scores", held_out_ids=ids))
+    expected = defined_rows(corpus, "unigram_scores", held_out_ids=ids)
+    assert_rows([row[:6] for row in scores], expected)
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
