@@ -30,7 +30,8 @@ def louvain(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     all_weight = edges.agg(F.sum("weight")).first()[0] or 1
     members = _each_alone(edges)
     while True:
-        labels, gain = _move_nodes(graph, _each_alone(graph), all_weight, tolerance, _WORTHWHILE_SHARE)
+        alone = _each_alone(graph)
+        labels, gain = _move_nodes(graph, alone, all_weight, tolerance, _WORTHWHILE_SHARE)
         if not gain:
             break
         members = supersede(members, _relabel(members, "community", labels))

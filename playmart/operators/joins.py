@@ -57,7 +57,9 @@ def lookup_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFra
 
 
 def star_join(
-    fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str], str]], costly: bool = False
+    fact: DataFrame,
+    dimensions: Sequence[tuple[DataFrame, Sequence[str], str]],
+    costly: bool = False,
 ) -> DataFrame:
     """`balanced_join` to each (dimension, keys, join type). Where names clash, the fact's stay."""
     if costly and not all(fits_broadcast(dimension) for dimension, _, _ in dimensions):

@@ -182,7 +182,7 @@ def _signatures(links: DataFrame) -> DataFrame:
 
 
 def _band_candidates(links: DataFrame, n_sets: int, threshold: float, recall: float) -> DataFrame:
-    """The pairs (`owner_a`, `owner_b`, `size_a`, `size_b`), smaller set first, that share a band."""
+    """The pairs (`owner_a`, `owner_b`, `size_a`, `size_b`) that share a band, smaller first."""
     width = math.ceil(math.log(max(n_sets, 2)) / -math.log(_CHANCE_SHARE * threshold))
     miss = 1 - threshold**width
     bands = math.ceil(math.log(1 - recall, miss)) if miss else 1

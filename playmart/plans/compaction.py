@@ -16,7 +16,9 @@ def file_usage(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """The `files` and `bytes` of each `partition` that has rows."""
     warehouse.read(spec)
     files = warehouse.spark.table(warehouse.name(spec)).select(
-        F.col(spec.partitioning.name).alias("partition"), "_metadata.file_path", "_metadata.file_size"
+        F.col(spec.partitioning.name).alias("partition"),
+        "_metadata.file_path",
+        "_metadata.file_size",
     )
     by_partition = files.distinct().groupBy("partition")
     return by_partition.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
@@ -28,12 +30,13 @@ def compact_table(
     """Rewrite the partitions with more than one file per `small_bytes` in files of `file_bytes`.
 
     Returns those partitions. No row changes, and a job that stops halfway is finished by the next
-    update of the table. Streams that write the table must rest meanwhile, and can resume afterwards.
+    update of the table. Streams that write the table must rest meanwhile, and can then resume.
     """
     if spec.partitioning in (None, BY_VERSION):
         raise ValueError(f"{spec.name} is not split into partitions that can be rewritten alone")
     update = TableUpdate(warehouse, spec)
-    scattered = file_usage(warehouse, spec).where(F.col("files") > F.ceil(F.col("bytes") / small_bytes))
+    enough = F.ceil(F.col("bytes") / small_bytes)
+    scattered = file_usage(warehouse, spec).where(F.col("files") > enough)
     sizes = scattered.select(F.col("partition").cast("string"), "bytes").collect()
     files = {partition: math.ceil(size / file_bytes) for partition, size in sizes}
     update.write(files, update.read(files), files)

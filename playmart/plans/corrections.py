@@ -49,7 +49,8 @@ def reload_quarantined_records(
         return warehouse.read(QUARANTINE).withColumn("line_hash", F.xxhash64("line"))
 
     def unrepaired() -> DataFrame:
-        return quarantined().join(warehouse.read(RELOADED_RECORDS), RELOADED_RECORDS.columns, "anti")
+        reloaded = warehouse.read(RELOADED_RECORDS)
+        return quarantined().join(reloaded, reloaded.columns, "left_anti")
 
     for source, record_format in formats.items():
         spec = record_format.spec

@@ -36,7 +36,8 @@ class Notes:
     def keys(self) -> list[str]:
         if not self._filesystem.exists(self._folder):
             return []
-        return sorted(item.getPath().getName() for item in self._filesystem.listStatus(self._folder))
+        listed = self._filesystem.listStatus(self._folder)
+        return sorted(item.getPath().getName() for item in listed)
 
     def _changes(self, key: str) -> int:
         folder = self._folder.suffix(f"/{key}")

@@ -203,7 +203,7 @@ class Warehouse:
 
     def _require_own(self, spec: TableSpec, record: _Record | None) -> None:
         if record is None and has_content(self.spark, self.folder(spec)):
-            raise PermissionError(f"playmart did not create {self.folder(spec)} and leaves it alone")
+            raise PermissionError(f"playmart did not create {self.folder(spec)}; it stays as it is")
 
     def _writable(self, spec: TableSpec) -> _Record:
         record = self._open(spec)

@@ -20,7 +20,9 @@ from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import start
 from playmart.tables import Partitioning, TableSpec, fields
 
-DAILY_EVENTS = TableSpec("daily_events", STAGING_EVENTS.fields, partitioning=Partitioning.by_day("ts"))
+DAILY_EVENTS = TableSpec(
+    "daily_events", STAGING_EVENTS.fields, partitioning=Partitioning.by_day("ts")
+)
 
 _STORED_BATCHES = TableSpec("daily_events_batches", fields(batch_id="bigint"))
 
@@ -67,7 +69,8 @@ def stream_events_and_songplays(
             if warehouse.read(_STORED_BATCHES).where(F.col("batch_id") == batch_id).isEmpty():
                 merge_songplays(warehouse, batch, catalog)
                 commit.append(DAILY_EVENTS, batch)
-                commit.append(_STORED_BATCHES, warehouse.spark.sql(f"SELECT {batch_id}L AS batch_id"))
+                this_batch = warehouse.spark.range(batch_id, batch_id + 1, numPartitions=1)
+                commit.append(_STORED_BATCHES, this_batch.toDF("batch_id"))
 
     return start(events, warehouse, DAILY_EVENTS.name, store, every)
 

@@ -81,7 +81,8 @@ def compact_streamed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(data.events(), warehouse, job, batches=8)
 
     def compacted(spec: TableSpec, time: str, user: str) -> DataFrame:
-        before = materialize(file_usage(warehouse, spec).toDF("day", "files_before", "bytes_before"))
+        before = file_usage(warehouse, spec).toDF("day", "files_before", "bytes_before")
+        before = materialize(before)
         compact_table(warehouse, spec)
         after = file_usage(warehouse, spec).drop("bytes").toDF("day", "files_after")
         days = warehouse.read(spec).groupBy(F.to_date(time).alias("day"))

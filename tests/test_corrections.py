@@ -1,5 +1,6 @@
 """Repairs, retractions, compaction and new columns. The damaged lines are made up for the tests."""
 
+import json
 from datetime import date
 from functools import partial
 from unittest.mock import patch
@@ -33,7 +34,8 @@ A_WEEK = 7 * 24 * 60
 
 def test_a_repair_is_loaded_once_even_if_the_job_stops_after_staging_it(spark, warehouse, tmp_path):
     log = write_tree(tmp_path / "log", {"day.json": ["cut", "also cut"]})
-    etl.run_etl(warehouse, log, LOG_PATHS, write_tree(tmp_path / "songs", {"a.json": [song_line()]}))
+    catalog = write_tree(tmp_path / "songs", {"a.json": [song_line()]})
+    etl.run_etl(warehouse, log, LOG_PATHS, catalog)
     lines = ["", log_line(userId="7"), log_line(userId="8")]
     offers = spark.createDataFrame(
         [(number, "log", "day.json", 1, line) for number, line in enumerate(lines)],
@@ -106,6 +108,7 @@ def test_added_columns_are_filled_by_later_loads_in_any_process(spark, warehouse
     load_source(later, second)
     later.append(STAGING_EVENTS, events_frame(spark, [event()]))
     stored = later.read(later.definition(STAGING_EVENTS.name))
-    added = [(None, None), ('{"a": [1]}', None), (None, "tv"), (None, None)]
-    assert_rows([(page and page.replace('":[', '": ['), device) for *_, page, device in stored.collect()], added)
+    added = [(None, None), ({"a": [1]}, None), (None, "tv"), (None, None)]
+    found = [(page and json.loads(page), device) for *_, page, device in stored.collect()]
+    assert_rows(found, added)
     assert earlier < stored_files(stored)

@@ -175,7 +175,8 @@ def test_names_that_spark_hides_are_listed_and_loaded(spark, warehouse, tmp_path
 @pytest.mark.parametrize("split_bytes", [5, 12, 10_000])
 def test_hidden_files_are_read_like_visible_ones(spark, tmp_path, split_bytes):
     for name in ("a.json", "_a.json"):
-        (tmp_path / name).write_bytes("\ufeffone\n\né\r\n\ufeffa much longer line\nfour\nend".encode())
+        content = "\ufeffone\n\né\r\n\ufeffa much longer line\nfour\nend"
+        (tmp_path / name).write_bytes(content.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         lines = json_files.read_lines(spark, str(tmp_path)).collect()
     hidden = [(row.line,) for row in lines if row.file_uri.endswith("/_a.json")]

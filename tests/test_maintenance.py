@@ -238,13 +238,16 @@ def test_erasure_reaches_every_stored_copy(spark, warehouse, tmp_path):
     for _ in range(2):
         publishing.publish_checked_songplays(warehouse, warehouse.read(SONGPLAYS))
     dimensions.upsert_users(warehouse, events_frame(spark, events))
-    incremental.merge_songplays(warehouse, events_frame(spark, events), warehouse.read(STAGING_SONGS))
+    incremental.merge_songplays(
+        warehouse, events_frame(spark, events), warehouse.read(STAGING_SONGS)
+    )
     sessions = spark.createDataFrame([(gone, NOON, NOON, 1)], LISTENING_SESSIONS.schema)
     TableUpdate(warehouse, LISTENING_SESSIONS).write([NOON.date()], sessions)
 
     def tables_that_name_the_account():
         root = Path(warehouse.location.removeprefix("file:"))
-        texts = {file: str(pq.ParquetFile(file).read().to_pylist()) for file in root.rglob("*.parquet")}
+        files = root.rglob("*.parquet")
+        texts = {file: str(pq.ParquetFile(file).read().to_pylist()) for file in files}
         named = (file for file, text in texts.items() if re.search(rf"\b{gone}\b", text))
         return {file.relative_to(root).parts[0] for file in named}
 
