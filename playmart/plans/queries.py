@@ -25,7 +25,7 @@ from playmart.scratch import new_folder
 from playmart.sources import warehouse as catalog_tables
 from playmart.sources.dataset import Dataset, split_deliveries
 from playmart.sources.json_records import RecordFormat
-from playmart.sources.line_archive import restore_files
+from playmart.sources.line_archive import restore_files, with_restored_paths
 from playmart.sources.staging import QUARANTINE
 from playmart.sources.warehouse import Warehouse
 
@@ -208,8 +208,9 @@ def reload_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     _load_delivery(warehouse, data, "overwrite")
     before = etl.row_counts(warehouse, "rows_before", (*WAREHOUSE_TABLES, QUARANTINE))
     formats = {"catalog": RecordFormat.by_name(STAGING_SONGS), "log": data.log_format()}
+    offers = with_restored_paths(data.repaired_lines())
     for _ in range(2):
-        corrections.reload_quarantined_records(warehouse, data.repaired_lines(), formats)
+        corrections.reload_quarantined_records(warehouse, offers, formats)
     still_bad = warehouse.read(QUARANTINE).select(
         F.lit(QUARANTINE.name), F.count("*"), F.count_distinct("source", "file_path")
     )

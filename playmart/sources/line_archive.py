@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -30,6 +28,15 @@ def json_lines(archive: DataFrame) -> DataFrame:
     return lines.withColumn("line", unmarked.otherwise(F.col("line")))
 
 
+def with_restored_paths(rows: DataFrame) -> DataFrame:
+    """Percent-encode in `file_path` what a file system could refuse or would leave the folder."""
+    path = F.url_encode("file_path")
+    for encoded, wanted in (("+", "%20"), ("*", "%2A"), ("%2F", "/")):
+        path = F.replace(path, F.lit(encoded), F.lit(wanted))
+    path = F.regexp_replace(path, "(?<![^/])/|/$", "%2F")
+    return rows.withColumn("file_path", F.regexp_replace(path, r"(?<![^/])\.(?=\.?(/|$))", "%2E"))
+
+
 def with_archived_paths(report: DataFrame) -> DataFrame:
     """Give a report on restored files the `file_path` values that the archive has."""
     return report.withColumn("file_path", F.url_decode("file_path"))
@@ -39,8 +46,7 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     """Write the archive's files below `folder`, by default a new scratch folder, and return it.
 
     Executors stream the lines, so no file is ever held in memory. A file gets its name only
-    when it is complete, which makes retried tasks and streaming readers safe. Whatever a file
-    system could refuse, or would lead out of the folder, is percent-encoded in that name.
+    when it is complete, which makes retried tasks and streaming readers safe.
     """
     spark = archive.sparkSession
     folder = folder or new_folder(spark, "files")
@@ -48,10 +54,6 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     filesystem.mkdirs(qualified)
     uri = arrow_uri(spark, folder)
 
-    def safe_path(path: str) -> str:
-        risky = r"(?:^|(?<=/))(?:/|\.(?=\.?(?:/|$)))|/$"
-        return re.sub(risky, lambda found: f"%{ord(found[0]):02X}", quote(path))
-
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
         for batch in batches:
             files = pc.run_end_encode(batch["file_path"])
@@ -62,7 +64,7 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
         for path, pieces in groupby(chunks(batches), itemgetter(0)):
-            target = posixpath.join(root, safe_path(path))
+            target = posixpath.join(root, path)
             unfinished = posixpath.join(posixpath.dirname(target), f".{uuid4().hex}")
             store.create_dir(posixpath.dirname(target))
             with store.open_output_stream(unfinished) as stream:
@@ -73,6 +75,7 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     (
         archive.repartition("file_path")
         .sortWithinPartitions("file_path", "line_no")
+        .transform(with_restored_paths)
         .select("file_path", F.concat("line", F.lit("\n")).alias("text"))
         .mapInArrow(write_files, "file_path string")
         .write.save(format="noop", mode="append")
