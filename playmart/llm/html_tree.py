@@ -18,6 +18,9 @@ ROOT = 0
 # How plainly the markup says that a node holds the main content.
 UNMARKED, NAMED_CONTENT, MAIN, ARTICLE = range(4)
 
+# Whether the markup calls a node a menu or the like. Marked-up content in furniture is `WRAPPED`.
+FREE, WRAPPED, FURNITURE = range(3)
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
@@ -76,13 +79,13 @@ class Node(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text in the leaf `node`; `is_furniture` if marked up as a menu or the like."""
+    """A run of text in the leaf `node`, with what the markup says about it."""
 
     node: int
     text: str
     linked_chars: int
     scope: int
-    is_furniture: bool
+    standing: int
     is_title: bool
 
 
@@ -100,7 +103,7 @@ class _Element(NamedTuple):
     node: int
     block: int
     scope: int
-    is_furniture: bool
+    standing: int
     is_invisible: bool
     is_link: bool
 
@@ -134,7 +137,7 @@ def parse_page(markup: str) -> Page:
 class _Builder:
     def __init__(self) -> None:
         self.page = Page({ROOT: Node(None, UNMARKED, [])}, [])
-        self._stack = [_Element("", ROOT, 0, UNMARKED, False, False, False)]
+        self._stack = [_Element("", ROOT, 0, UNMARKED, FREE, False, False)]
         self._places: dict[str, list[int]] = {}
         self._siblings: Counter[tuple[int, str]] = Counter()
         self._text: list[str] = []
@@ -153,7 +156,7 @@ class _Builder:
         if text := " ".join("".join(self._text).split()):
             element = self._stack[self._stack[-1].block]
             leaf = self._add_node(element.node, "#text", element.scope)
-            flags = element.is_furniture, element.tag == "h1"
+            flags = element.standing, element.tag == "h1"
             self.page.blocks.append(Block(leaf, text, self._linked_chars, element.scope, *flags))
         self._text, self._linked_chars = [], 0
 
@@ -165,7 +168,7 @@ class _Builder:
             while (last := self._stack[self._stack[-1].block].tag) == "p" or last in ended:
                 self._close_from(self._stack[-1].block)
 
-        _, node, block, scope, is_furniture, is_invisible, is_link = self._stack[-1]
+        _, node, block, scope, standing, is_invisible, is_link = self._stack[-1]
         names, is_hidden = _read_attributes(attributes)
         if self._places.get("pre") or self._places.get("code") or tag in _HEADINGS:
             names = set()
@@ -176,8 +179,14 @@ class _Builder:
 
         if is_block:
             named = UNMARKED if names.isdisjoint(_CONTENT_NAMES) else NAMED_CONTENT
-            scope = max(scope, ARTICLE if tag == "article" else MAIN if tag == "main" else named)
-            is_furniture = tag != "main" and (is_furniture or furnishes)
+            declared = {"article": ARTICLE, "main": MAIN}.get(tag, named)
+            scope = max(scope, declared)
+            if declared == MAIN:
+                standing = FREE
+            elif furnishes:
+                standing = FURNITURE
+            elif declared:
+                standing = min(standing, WRAPPED)
             label = ".".join([tag, *sorted(names)])
             if tag in _CONTAINERS:
                 self._siblings[node, label] += 1
@@ -187,7 +196,7 @@ class _Builder:
             is_invisible = is_invisible or furnishes
             is_link = is_link or (tag == "a" and "href" in attributes.lower())
         self._places.setdefault(tag, []).append(len(self._stack))
-        self._stack.append(_Element(tag, node, block, scope, is_furniture, is_invisible, is_link))
+        self._stack.append(_Element(tag, node, block, scope, standing, is_invisible, is_link))
 
     def close(self, tag: str) -> None:
         places = self._places.get(tag)

@@ -21,9 +21,11 @@ from playmart.llm.arrays import text_portions
 from playmart.llm.columns import or_empty, restore, stow
 from playmart.llm.html_tree import (
     ARTICLE,
+    FREE,
     MAIN,
     NAMED_CONTENT,
     ROOT,
+    WRAPPED,
     Block,
     Page,
     name_hash,
@@ -236,7 +238,10 @@ def _outside_branches(page: Page, removed: set[int]) -> list[Block]:
 
 def _main_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks that the page's own markup does not speak against."""
-    blocks = [block for block in blocks if not block.is_furniture]
+    # A form or a wrapper named after its sidebar may enclose the whole page, title and all.
+    titles = [block.standing for block in blocks if block.is_title]
+    admitted = WRAPPED if min(titles, default=FREE) == WRAPPED else FREE
+    blocks = [block for block in blocks if block.standing <= admitted]
     link_surplus = Counter()
     for block in blocks:
         link_surplus[block.node] += block.linked_chars - _MAX_LINKED_SHARE * len(block.text)

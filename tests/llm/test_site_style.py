@@ -25,6 +25,7 @@ MARKUP = {
     "<section id=comments><article>Nice post</article></section></main><aside>More</aside>"
     "<form>Search</form><footer>Imprint</footer>": "Title\nBody link\none\ntwo\na\nb",
     "<div><a href=/>Home</a> | <a href=/a>About us</a></div><div class=has-sidebar>Story": "Story",
+    "<form><nav>Menu</nav><div id=content><h1>Title</h1>Text<p class=ad>Buy": "Title\nText",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a b='" * 20_000: "deep",
     "&#" + "9" * 5000 + ";": "�",
 }
