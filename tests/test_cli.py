@@ -1,4 +1,7 @@
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +47,25 @@ def test_maintenance_commands(spark, loaded, capsys, command, shown):
     assert shown in capsys.readouterr().out.replace(" ", "")
 
 
+def test_each_command_works_as_a_process_of_its_own(tmp_path):
+    (tmp_path / "paths.json").write_text(json.dumps({"jsonpaths": LOG_PATHS}))
+    lines = [log_line(), log_line(userId="2"), log_line(userId="2", page="CloseAccount")]
+    log = write_tree(tmp_path / "log", {"day.json": lines})
+    catalog = write_tree(tmp_path / "catalog", {"song.json": [song_line()]})
+    load = ["load", "--log", log, "--mapping", tmp_path / "paths.json", "--catalog", catalog]
+    for arguments, shown in (
+        *[(load, "|songplays|2|")] * 2,
+        (["publish"], "|published_songplays|2|"),
+        (["sql", "SELECT sum(user_id) FROM published_songplays"], "|3|"),
+        (["publish"], "|published_songplays|2|"),
+        (["erase"], "|songplays|1|"),
+        (["reset"], "|songplay_id|bigint|0|"),
+    ):
+        command = [sys.executable, "-m", "playmart", *arguments, "--warehouse", tmp_path / "mart"]
+        printed = subprocess.check_output(command, cwd=Path(cli.__file__).parents[1], text=True)
+        assert shown in printed.replace(" ", "")
+
+
 def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no warehouse"):
         run(spark, "report", "top_songs", "--warehouse", tmp_path / "nowhere")
