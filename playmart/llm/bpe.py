@@ -25,10 +25,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from playmart.llm.arrays import cut_bytes, flat_bytes, offsets_of, portions, text_portions
-from playmart.llm.columns import or_empty
+from playmart.llm.columns import restore, stow, stowed_name
 
 # The pieces into which byte-level tokenizers split a text; no token crosses two of them.
 _PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,7 +37,6 @@ _PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # The next to last bytes of the white space characters that take several bytes in UTF-8.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 
-_PORTION_BYTES = 4 << 20
 _CACHE_ENTRIES = 400_000
 _NEVER = 1 << 62
 
@@ -75,54 +75,60 @@ class Vocabulary:
         )
 
 
-def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The token ids of a whole text; none for a null or empty one.
+def encode_documents(
+    documents: DataFrame, vocabulary: Vocabulary, *, packed: bool = False, decoded: bool = False
+) -> DataFrame:
+    """Add the `token_ids` of each row's whole `text`, and their number `n_tokens`.
 
-    The string of a special token in the text becomes that token. None are added.
-    """
+    The string of a special token in the text becomes that token; none are added. With `packed`,
+    the ids are one binary of little-endian 32-bit integers, as data loaders map them, and not an
+    array. With `decoded`, a column of that name has what `decode` makes of the ids, which spares
+    a second Python process per task.
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary)
-        for texts in batches:
-            parts = text_portions(texts, _PORTION_BYTES)
-            yield pa.concat_arrays([encoder.encode(texts[part]) for part in parts])
+    Every row gives one row, whatever its other columns hold. A null or empty text has no tokens.
+    """
 
-    # This keeps Spark from encoding again for each expression that reads the ids.
-    return token_ids.asNondeterministic()(or_empty(text))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+        for batch in batches:
+            for part in text_portions(batch[text]):
+                ids = encoder.encode(batch[text][part].fill_null(""))
+                added = {"n_tokens": ids.value_lengths().cast(pa.int64()), "token_ids": ids}
+                if packed:
+                    data = ids.values.to_numpy().astype("<u4").view(np.uint8)
+                    starts = 4 * ids.offsets.to_numpy()[:-1].astype(np.int64)
+                    added["token_ids"] = cut_bytes(data, starts).cast(pa.binary())
+                if decoded:
+                    added["spelled"] = decoder.spell(ids)
+                names = [*batch.schema.names, *added]
+                yield pa.record_batch([*batch[part].columns, *added.values()], names=names)
+
+    work = stow(documents)
+    text = stowed_name(documents, "text")
+    added_types = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    added_fields = StructType.fromDDL(added_types + ", spelled binary" * decoded).fields
+    work = work.mapInArrow(run, StructType([*work.schema.fields, *added_fields]))
+    results = {"decoded": _as_text(F.col("spelled"))} if decoded else {}
+    return restore(work, documents, "token_ids", "n_tokens", **results)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text that token ids spell, special tokens included; empty for a null array.
+    """The text that an array of token ids spells, special tokens included; empty for null.
 
     Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    spellings = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
-    starts = offsets_of(np.array([len(token) for token in vocabulary.tokens]))
+    decoder = _Decoder(vocabulary)
 
     @F.arrow_udf("binary")
     def spelled(lists: pa.Array) -> pa.Array:
-        # The table ends with an empty entry, which stands in for ids that it does not have.
-        table, unknown = cut_bytes(spellings, starts), len(starts) - 1
-        texts = []
-        for part in portions(pc.list_value_length(lists), 1 << 20):
-            numbers = lists[part].flatten().fill_null(unknown).to_numpy()
-            known = (numbers >= 0) & (numbers < unknown)
-            data, offsets = flat_bytes(table.take(np.where(known, numbers, unknown)))
-            counts = pc.list_value_length(lists[part]).fill_null(0).to_numpy()
-            texts.append(cut_bytes(data, offsets[offsets_of(counts)[:-1]]))
-        return pa.concat_arrays(texts).cast(pa.binary())
+        parts = portions(lists.value_lengths(), 1 << 20)
+        return pa.concat_arrays([decoder.spell(lists[part]) for part in parts])
 
-    return F.make_valid_utf8(spelled(ids).cast("string"))
+    return _as_text(spelled(ids))
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the `token_ids` of each row's `text` and their number, `n_tokens`.
-
-    Every row gives one row, whatever its other columns hold. A null text has no tokens.
-    """
-    encoded = documents.withColumn("token_ids", encode("text", vocabulary))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
 
 
 def _is_plain_byte_level(config: dict) -> bool:
@@ -152,6 +158,22 @@ def _bytes_of_printable_characters() -> dict[str, int]:
     }
 
 
+class _Decoder:
+    """The bytes of all tokens end to end, and the offset of each id among them."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._spellings = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+        self._offsets = offsets_of(np.array([len(token) for token in vocabulary.tokens]))
+
+    def spell(self, lists: pa.Array) -> pa.Array:
+        # The table ends with an empty entry, which stands in for ids that it does not have.
+        table, unknown = cut_bytes(self._spellings, self._offsets), len(self._offsets) - 1
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        data, offsets = flat_bytes(table.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+        firsts = offsets_of(lists.value_lengths().fill_null(0).to_numpy())[:-1]
+        return cut_bytes(data, offsets[firsts]).cast(pa.binary())
+
+
 class _Encoder:
     """One task's tables. Bytes are held as Latin-1 strings, which the automaton works on."""
 

@@ -63,14 +63,19 @@ def replace_text(work: DataFrame, table: DataFrame, text: Column) -> DataFrame:
 
     Where the text changes, `n_chars` follows it if the table has that column.
     """
-    stowed = dict(zip((name.lower() for name in table.columns), _stowed_names(table)))
-    changes = {stowed["text"]: text}
-    if length := stowed.get("n_chars"):
+    original = stowed_name(table, "text")
+    changes = {original: text}
+    if length := stowed_name(table, "n_chars"):
         new_length = F.length(text).cast(work.schema[length].dataType)
-        unchanged = text.eqNullSafe(F.col(stowed["text"]))
+        unchanged = text.eqNullSafe(F.col(original))
         changes[length] = F.when(unchanged, F.col(length)).otherwise(new_length)
     return restore(work.withColumns(changes), table)
 
 
+def stowed_name(table: DataFrame, name: str) -> str | None:
+    """What `stow` calls the column `name`; None if the table lacks it."""
+    return dict(zip(map(str.lower, table.columns), _stowed_names(table))).get(name)
+
+
 def _stowed_names(table: DataFrame) -> list[str]:
     return [f"_stowed_{position}" for position in range(len(table.columns))]

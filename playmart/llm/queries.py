@@ -5,9 +5,6 @@ They reduce long outputs to counts and digests, which makes runs easy to compare
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,13 +94,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    vocabulary = bpe.Vocabulary.load()
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.encode_documents(documents, vocabulary).select(
+    return bpe.encode_documents(documents, bpe.Vocabulary.load(), packed=True, decoded=True).select(
         "doc_id",
         "n_tokens",
-        _ids_digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -118,12 +114,3 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether it is kept once boilerplate is removed."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return assess_quality(documents).drop("source", "text", "clean_text")
-
-
-def _ids_digest(ids: Column) -> Column:
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (row.values.to_numpy().astype("<u4") for row in lists)
-        return pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
-
-    return digest(ids)
