@@ -52,10 +52,10 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The last says that the ids decode to the text again. A null text has no tokens.
     """
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode_documents(docs.select("doc_id", "source", "text"), vocabulary)
-    round_trips = bpe.decode("token_ids", vocabulary) == or_empty("text")
-    return encoded.withColumn("round_trips", round_trips).drop("text")
+    texts = docs.select("doc_id", "source", "text")
+    encoded = bpe.encode_documents(texts, bpe.Vocabulary.load(), decoded=True)
+    round_trips = encoded["decoded"] == or_empty("text")
+    return encoded.withColumn("round_trips", round_trips).drop("text", "decoded")
 
 
 STAGES = [
