@@ -231,7 +231,8 @@ def run(spark: SparkSession, args: Arguments) -> None:
     if result is None:
         return
     if args.output:
-        result.write.parquet(args.output)
+        marked = result.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked.parquet(args.output)
     else:
         result.show(args.rows, truncate=60)
 

@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Loads, iterations and micro-batches repeat more plans than the default of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Nothing here reads _SUCCESS files, and a load would write dozens.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

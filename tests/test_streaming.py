@@ -23,6 +23,7 @@ from tests.samples import (
     log_line,
     minute,
     song,
+    song_line,
     write_tree,
 )
 from tests.support import assert_rows
