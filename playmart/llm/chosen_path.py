@@ -35,7 +35,6 @@ from playmart.llm.shingles import (
 from playmart.llm.tiles import compare_tiles, tile_count, tile_of
 from playmart.operators.joins import balanced_join
 from playmart.scratch import materialize, release, supersede
-from playmart.session import fits_broadcast
 
 # A shuffle takes documents this many tokens further along their paths.
 _TOKENS_PER_LEVEL = 3
@@ -103,7 +102,6 @@ def link_near_duplicates(documents: DataFrame, paths: ChosenPaths = ChosenPaths(
     copies = materialize(copies.where("doc_id != original").select("doc_id", "original"))
     sizes = supersede(summaries, summaries.select("doc_id", "n_shingles"))
     groups = _Search(texts, originals, paths).groups(copies)
-    release(originals, copies)
 
     component = F.coalesce("root", "doc_id")
     return sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -123,8 +121,8 @@ def drop_near_duplicates(documents: DataFrame, paths: ChosenPaths = ChosenPaths(
     exceptions = materialize(verdicts.where("NOT kept OR rows > 1").select("doc_id", "kept"))
 
     work = stow(documents, doc_id=F.col("doc_id").cast("long"), text="text")
-    remaining = _having_ids(work, exceptions.select("doc_id"), "left_anti")
-    shared_ids = exceptions.where("kept").select("doc_id")
+    remaining = _having_ids(work, exceptions, "left_anti")
+    shared_ids = exceptions.where("kept")
     if not shared_ids.isEmpty():
         rows = _having_ids(work, shared_ids, "left_semi")
         whole_row = F.to_json(F.struct(*work.columns))
@@ -138,15 +136,16 @@ class _Search:
     """Finds the links between `originals`, the summaries of one document per distinct set."""
 
     def __init__(self, texts: DataFrame, originals: DataFrame, paths: ChosenPaths):
-        self._originals, self._paths = originals, paths
+        self._paths = paths
         roots = F.explode(F.sequence(F.lit(1), F.lit(paths.trees))).alias("bucket")
         entries = self._branch(originals.select("doc_id", "tokens", roots))
         shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         self._members = materialize(balanced_join(entries, shared, ["bucket"]))
 
-        ids = materialize(self._members.select("doc_id").distinct())
-        self._texts = materialize(_having_ids(texts, ids, "left_semi").distinct())
-        release(ids)
+        # Most documents share no node, and all later passes can do without them.
+        involved = _having_ids(originals, self._members.select("doc_id").distinct(), "left_semi")
+        self._originals = supersede(originals, involved)
+        self._texts = materialize(_having_ids(texts, self._originals, "left_semi").distinct())
 
     def groups(self, known_links: DataFrame) -> DataFrame:
         """The result of `duplicate_groups` over all links, found in up to three passes."""
@@ -163,7 +162,7 @@ class _Search:
             concerned = unsettled.select(F.explode(F.array(*_TWO_GROUPS)).alias("group"))
             pairs = self._candidates(leaves.join(concerned, "group", "semi"), _TWO_GROUPS)
             tried.append(self._confirm(pairs.join(unsettled, _TWO_GROUPS, "semi")))
-        release(self._members, self._texts, *levels)
+        release(self._members, self._originals, self._texts, *levels)
         return _merged(groups, *tried)
 
     def _branch(self, members: DataFrame) -> DataFrame:
@@ -304,6 +303,5 @@ def _first_rows(
 
 
 def _having_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Filter wide rows by stored `ids`: in place if those are few, and else without a sort."""
-    lookup = ids if fits_broadcast(ids) else ids.hint("shuffle_hash")
-    return balanced_join(rows, lookup, ["doc_id"], how)
+    """Filter wide rows by `ids`, which grow with the corpus, without sorting the rows."""
+    return balanced_join(rows, ids.select("doc_id").hint("shuffle_hash"), ["doc_id"], how)
