@@ -12,11 +12,12 @@ import math
 import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from functools import reduce
 from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,35 +29,48 @@ logger = logging.getLogger(__name__)
 # Spark takes "_x=1" for a partition, and so does not hide it.
 _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_(/|$)")
 
-_FILES = "file_path string, size_bytes bigint"
+_FILES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
 _FOLDERS_PER_TASK = 32
 _LINES_PER_BATCH = 10_000
 
 
 def hidden_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
-    """The relative `file_path` and `size_bytes` of the hidden files whose names match `glob`."""
+    """The relative `file_path` and `size_bytes` of the hidden files whose names match `glob`.
+
+    As in Spark's own listing, the tree is handed to executors from the level on which it fans out.
+    """
+    nothing = spark.sql("SELECT '' AS file_path, 0L AS size_bytes WHERE false")
     try:
         store, base = FileSystem.from_uri(arrow_uri(spark, root))
     except (pa.ArrowException, OSError) as error:
         logger.warning("names that start with '_' or '.' cannot be seen in %s: %s", root, error)
-        return spark.createDataFrame([], _FILES).limit(0)
-    if store.get_file_info(base).type != FileType.Directory:
-        return spark.createDataFrame([], _FILES).limit(0)
+        return nothing
+
+    def hidden_among(listed: list[FileInfo]) -> pa.RecordBatch:
+        sizes = {
+            file.path[len(base) :].lstrip("/"): file.size
+            for file in listed
+            if file.is_file and fnmatchcase(file.base_name, glob)
+        }
+        paths = list(filter(_HIDDEN.search, sizes))
+        return pa.record_batch([paths, [sizes[path] for path in paths]], schema=_FILES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-            listed = store.get_file_info(FileSelector(folder, recursive=folder != base))
-            sizes = {
-                file.path[len(base) :].lstrip("/"): file.size
-                for file in listed
-                if file.is_file and fnmatchcase(file.base_name, glob)
-            }
-            if paths := list(filter(_HIDDEN.search, sizes)):
-                yield pa.record_batch({"file_path": paths, "size_bytes": [sizes[p] for p in paths]})
-
-    below = [item.path for item in store.get_file_info(FileSelector(base)) if not item.is_file]
-    folders = spark.createDataFrame(pa.table({"folder": [base, *below]}))
-    return folders.coalesce(1 + len(below) // _FOLDERS_PER_TASK).mapInArrow(search, _FILES)
+            yield hidden_among(store.get_file_info(FileSelector(folder, recursive=True)))
+
+    found = [nothing]
+    folders = [base] if store.get_file_info(base).type == FileType.Directory else []
+    while 0 < len(folders) <= _FOLDERS_PER_TASK:
+        listed = [item for folder in folders for item in store.get_file_info(FileSelector(folder))]
+        if hidden := hidden_among(listed):
+            found.append(spark.createDataFrame(pa.table(hidden)))
+        folders = [item.path for item in listed if item.type == FileType.Directory]
+    if folders:
+        subtrees = spark.createDataFrame(pa.table({"folder": folders}))
+        tasks = len(folders) // _FOLDERS_PER_TASK
+        found.append(subtrees.coalesce(tasks).mapInArrow(search, nothing.schema))
+    return reduce(DataFrame.union, found)
 
 
 def read_hidden_files(files: DataFrame, root: str) -> DataFrame:

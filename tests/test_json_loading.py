@@ -172,6 +172,12 @@ def test_names_that_spark_hides_are_listed_and_loaded(spark, warehouse, tmp_path
     assert_rows(warehouse.read(QUARANTINE).select("file_path", "line_no"), [(n, 2) for n in names])
 
 
+def test_executors_search_a_tree_that_fans_out(spark, tmp_path):
+    names = ["_top.json", *(f"top/{number}/deep/_{number}.json" for number in range(70))]
+    root = write_tree(tmp_path, {name: ["{}"] for name in names})
+    assert_rows(json_files.source_manifest(spark, root), [(name, 3) for name in names])
+
+
 @pytest.mark.parametrize("split_bytes", [5, 12, 10_000])
 def test_hidden_files_are_read_like_visible_ones(spark, tmp_path, split_bytes):
     for name in ("a.json", "_a.json"):
