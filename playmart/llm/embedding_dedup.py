@@ -172,8 +172,16 @@ def _links_between(
 
     hashed = materialize(points.select("point", buckets("embedding").alias("buckets")))
     entries = hashed.select("point", F.posexplode("buckets").alias("table", "bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    shared = shared.select("bucket", tile_count(F.col("count"), tile_rows).alias("tiles"))
+    shared = entries.groupBy("bucket", "table").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("point")).alias("company")
+    )
+    # Duplicates share a bucket in most tables, and only the first such bucket brings anything new.
+    shared = (
+        shared.where("size > 1")
+        .groupBy("size", "company")
+        .agg(F.min_by("bucket", "table").alias("bucket"))
+        .select("bucket", tile_count(F.col("size"), tile_rows).alias("tiles"))
+    )
     members = balanced_join(entries, shared, ["bucket"]).join(points, "point")
     members = members.select(
         "bucket",
