@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path with its scheme, made absolute."""
-    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(given)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from contextlib import suppress
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from playmart.paths import hadoop_path
@@ -20,7 +22,7 @@ class Notes:
     def get(self, key: str) -> object:
         """The key's value; None if it has none."""
         for number in reversed(range(self._changes(key))):
-            stream = self._filesystem.open(self._folder.suffix(f"/{key}/{number}.json"))
+            stream = self._filesystem.open(self._path(key, number))
             content = stream.readAllBytes()
             stream.close()
             with suppress(ValueError):
@@ -28,8 +30,7 @@ class Notes:
         return None
 
     def put(self, key: str, value: object) -> None:
-        path = self._folder.suffix(f"/{key}/{self._changes(key)}.json")
-        stream = self._filesystem.create(path, False)
+        stream = self._filesystem.create(self._path(key, self._changes(key)), False)
         stream.write(json.dumps({"value": value}).encode())
         stream.close()
 
@@ -39,6 +40,16 @@ class Notes:
         listed = self._filesystem.listStatus(self._folder)
         return sorted(item.getPath().getName() for item in listed)
 
+    def _path(self, key: str, number: int) -> JavaObject:
+        return self._folder.suffix(f"/{key}/{number}.json")
+
     def _changes(self, key: str) -> int:
-        folder = self._folder.suffix(f"/{key}")
-        return len(self._filesystem.listStatus(folder)) if self._filesystem.exists(folder) else 0
+        """The first unused number. A stream adds files with every batch, so none are listed."""
+
+        def is_unused(number: int) -> bool:
+            return not self._filesystem.exists(self._path(key, number))
+
+        low, high = 0, 0
+        while not is_unused(high):
+            low, high = high + 1, 2 * high + 1
+        return bisect_left(range(high), True, low, key=is_unused)

@@ -110,6 +110,16 @@ def test_a_torn_note_changes_nothing(spark, tmp_path):
     assert notes.get("key") == [3] and notes.get("other") is None
 
 
+def test_the_last_of_many_notes_is_found_in_few_steps(spark, tmp_path):
+    notes = Notes(spark, str(tmp_path))
+    for number in range(70):
+        notes.put("key", number)
+        assert notes.get("key") == number
+    with patch.object(notes, "_filesystem", Mock(wraps=notes._filesystem)) as filesystem:
+        assert notes.get("key") == 69
+    assert len(filesystem.method_calls) < 20 and not filesystem.listStatus.called
+
+
 def test_versions_are_folded_together_from_time_to_time(warehouse, counts, monkeypatch):
     monkeypatch.setattr(updates, "_MAX_VERSIONS", 2)
     spec = replace(PLAIN, primary_key="day", partitioning=BY_VERSION)
