@@ -25,7 +25,7 @@ from playmart.scratch import new_folder
 from playmart.sources import warehouse as catalog_tables
 from playmart.sources.dataset import Dataset, split_deliveries
 from playmart.sources.json_records import RecordFormat
-from playmart.sources.line_archive import restore_files, with_restored_paths
+from playmart.sources.line_archive import with_restored_paths
 from playmart.sources.staging import QUARANTINE
 from playmart.sources.warehouse import Warehouse
 
@@ -38,8 +38,7 @@ def _with_staging(data: Dataset) -> Warehouse:
 
 
 def _load_delivery(warehouse: Warehouse, data: Dataset, mode: etl.Mode) -> None:
-    log_root, catalog_root = restore_files(data.log_lines()), restore_files(data.song_lines())
-    etl.run_etl(warehouse, log_root, data.log_paths(), catalog_root, mode)
+    etl.run_etl(warehouse, *data.restore_delivery(), mode)
 
 
 def _stored_songplays(warehouse: Warehouse, data: Dataset) -> DataFrame:
@@ -76,8 +75,7 @@ def run_etl_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_warehouse_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load twice, publish twice, erase and reset; returns each table's rows after each step."""
-    data = Dataset(spark, data_dir)
-    delivery = restore_files(data.log_lines()), data.log_paths(), restore_files(data.song_lines())
+    delivery = Dataset(spark, data_dir).restore_delivery()
     location = new_folder(spark, "warehouse")
 
     def opened_anew() -> Warehouse:

@@ -15,7 +15,7 @@ from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.scratch import materialize
 from playmart.sources.dataset import Dataset
 from playmart.sources.json_files import read_lines
-from playmart.sources.line_archive import json_lines, restore_files
+from playmart.sources.line_archive import json_lines
 from playmart.sources.warehouse import Warehouse
 
 
@@ -31,20 +31,14 @@ def _per_staging_table(data: Dataset, measure: Callable[[DataFrame], DataFrame])
 
 def run_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the delivery's files and store the report; returns a row per section."""
-    data = Dataset(spark, data_dir)
-    log_root, catalog_root = restore_files(data.log_lines()), restore_files(data.song_lines())
-    return audit.audit_summary(
-        audit.run_source_audit(Warehouse.scratch(spark), log_root, data.log_paths(), catalog_root)
-    )
+    delivery = Dataset(spark, data_dir).restore_delivery()
+    return audit.audit_summary(audit.run_source_audit(Warehouse.scratch(spark), *delivery))
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, kinds and widths of every field in the delivery's files."""
-    data = Dataset(spark, data_dir)
-    return raw_fields.profile_sources(
-        read_lines(spark, restore_files(data.log_lines())),
-        read_lines(spark, restore_files(data.song_lines())),
-    )
+    log_root, catalog_root = Dataset(spark, data_dir).restore_trees()
+    return raw_fields.profile_sources(read_lines(spark, log_root), read_lines(spark, catalog_root))
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

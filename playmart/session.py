@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 # These only affect speed. Results are the same in any session, whatever its time zone.
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -16,6 +22,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Loads, iterations and micro-batches repeat more plans than the default of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task that writes to only a few partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Nothing here reads _SUCCESS files, and a load would write dozens.
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -48,6 +56,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, before[key])
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once, so that each uses the cores that the others leave idle.
+
+    They belong to the caller's job group, and are cancelled with it. All of them have ended
+    before their results are returned or the first one's failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
+    return [job.result() for job in started]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

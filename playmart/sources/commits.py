@@ -20,7 +20,8 @@ class Commit:
     """A block whose appends are written aside, and moved into their tables when it ends.
 
     The moves are noted before the first of them. A job that stops earlier has changed nothing,
-    and one that stops later is finished by the next commit to the warehouse.
+    and one that stops later is finished by the next commit to the warehouse. Appends to different
+    tables may run side by side.
     """
 
     def __init__(self, warehouse: Warehouse):

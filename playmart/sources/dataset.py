@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from playmart.session import side_by_side
 from playmart.sources.json_files import read_json_paths
 from playmart.sources.json_records import RecordFormat, good_records
 from playmart.sources.line_archive import json_lines, restore_files
@@ -74,6 +75,19 @@ class Dataset:
         """The next delivery's catalog, written out as the folder tree that it arrived in."""
         return Source.catalog(restore_files(self.song_lines()))
 
+    def restore_trees(self) -> list[str]:
+        """Write out the next delivery's log and catalog, and return their two folders."""
+        return side_by_side(
+            self.spark,
+            lambda: restore_files(self.log_lines()),
+            lambda: restore_files(self.song_lines()),
+        )
+
+    def restore_delivery(self) -> tuple[str, list[str], str]:
+        """The next delivery as a load takes it: log folder, mapping and catalog folder."""
+        log_root, catalog_root = self.restore_trees()
+        return log_root, self.log_paths(), catalog_root
+
 
 def split_deliveries(rows: DataFrame, batches: int) -> list[DataFrame]:
     """Cut staged rows into `batches` runs of whole file dates, oldest first; fewer if dates are."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.scratch import materialize, release
+from playmart.session import side_by_side
 from playmart.sources.commits import Commit, finish_interrupted_commit
 from playmart.sources.json_files import ParsedFiles, read_lines
 from playmart.sources.json_records import RecordFormat
@@ -121,10 +122,19 @@ def load_files_strict(warehouse: Warehouse, source: Source) -> DataFrame:
 def _stage(
     commit: Commit, source: Source, files: ParsedFiles, skipped: DataFrame | None = None
 ) -> None:
-    if skipped is None:
-        commit.append_files(source.spec, files.good_folder)
-    else:
-        commit.append(source.spec, files.good(skipped))
-    for spec, rows in ((QUARANTINE, files.bad()), (LOADED_FILES, files.per_file())):
+    def append_records() -> None:
+        if skipped is None:
+            commit.append_files(source.spec, files.good_folder)
+        else:
+            commit.append(source.spec, files.good(skipped))
+
+    def append_report(spec: TableSpec, rows: DataFrame) -> None:
         rows = rows if skipped is None else rows.join(skipped, "file_path", "left_anti")
         commit.append(spec, rows.withColumn("source", F.lit(source.name)))
+
+    side_by_side(
+        commit.warehouse.spark,
+        append_records,
+        lambda: append_report(QUARANTINE, files.bad()),
+        lambda: append_report(LOADED_FILES, files.per_file()),
+    )

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from unittest.mock import patch
 
@@ -96,13 +96,17 @@ def scratch_copies(spark: SparkSession) -> int:
     return len(list(Path(new_folder(spark, "rows").removeprefix("file:")).parent.glob("rows-*")))
 
 
+# A query's helper threads inherit this, so that their writes are known to be its own.
+running_query: ContextVar[str | None] = ContextVar("running_query", default=None)
+
+
 @contextmanager
-def written_plans() -> Iterator[list[tuple[int, str]]]:
-    """Collect the thread and the physical plan of everything that the block writes."""
+def written_plans() -> Iterator[list[tuple[str | None, str]]]:
+    """Collect the `running_query` and the physical plan of everything that the block writes."""
     plans = []
 
     def note(frame: DataFrame) -> None:
-        plans.append((threading.get_ident(), frame._jdf.queryExecution().sparkPlan().toString()))
+        plans.append((running_query.get(), frame._jdf.queryExecution().sparkPlan().toString()))
 
     def noting(method: Callable, frame_of: Callable) -> Callable:
         def write(*arguments, **options):

@@ -1,6 +1,5 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,7 +8,13 @@ from playmart.registry import all_queries
 from playmart.scratch import materialize
 from playmart.session import settings
 from playmart.sql_definitions import definition_files, sql_definition
-from tests.support import AS_AT_SCALE, assert_matches_sql, defined_rows, written_plans
+from tests.support import (
+    AS_AT_SCALE,
+    assert_matches_sql,
+    defined_rows,
+    running_query,
+    written_plans,
+)
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
@@ -39,6 +44,7 @@ def plans():
 
 def compare(spark, plans, data_dir, name):
     earlier = len(plans)
+    running_query.set(name)
     result = QUERIES[name](spark, data_dir)
     if name in NUMBERED:
         ids = sorted(row.songplay_id for row in result.collect())
@@ -47,7 +53,7 @@ def compare(spark, plans, data_dir, name):
         result = result.drop("songplay_id")
     assert_matches_sql(result, data_dir, sql_definition(NUMBERED.get(name, name)))
 
-    written = [plan for thread, plan in plans[earlier:] if thread == threading.get_ident()]
+    written = [plan for query, plan in plans[earlier:] if query == name]
     assert_no_slow_steps([*written, result._jdf.queryExecution().executedPlan().toString()])
 
 
