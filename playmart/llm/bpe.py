@@ -86,6 +86,7 @@ def encode_documents(
     a second Python process per task.
 
     Every row gives one row, whatever its other columns hold. A null or empty text has no tokens.
+    Bytes that are not UTF-8 become U+FFFD, in the returned `text` too.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +104,8 @@ def encode_documents(
                 names = [*batch.schema.names, *added]
                 yield pa.record_batch([*batch[part].columns, *added.values()], names=names)
 
-    work = stow(documents)
     text = stowed_name(documents, "text")
+    work = stow(documents).withColumn(text, F.make_valid_utf8(text))
     added_types = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
     added_fields = StructType.fromDDL(added_types + ", spelled binary" * decoded).fields
     work = work.mapInArrow(run, StructType([*work.schema.fields, *added_fields]))

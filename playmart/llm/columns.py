@@ -1,7 +1,8 @@
 """Column expressions and conventions that the corpus operators share.
 
 Operators add their results to the caller's table. A column that has the name of a result is
-replaced, and every other column passes through unchanged, whatever it is called.
+replaced, and every other column passes through unchanged, whatever it is called. Bytes of a text
+that are not UTF-8, which Parquet lets through, are read as U+FFFD by every operator.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    """The text as operators read it: empty for null, and with U+FFFD for stray bytes."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def words(text: Column | str) -> Column:

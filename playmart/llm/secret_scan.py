@@ -84,7 +84,7 @@ def corpus_examples(documents: DataFrame, sample_size: int = 4000, seed: int = 0
     sample = (
         documents.select(draw.alias("draw"), "text")
         .where((F.col("draw") / 2.0**64 + 0.5 <= share) & (F.col("text") != ""))
-        .select("draw", F.substr("text", start, F.lit(_EXCERPT_CHARS)).alias("excerpt"))
+        .select("draw", F.substr(or_empty("text"), start, F.lit(_EXCERPT_CHARS)).alias("excerpt"))
         .distinct()
         .orderBy("draw")
         .limit(sample_size)

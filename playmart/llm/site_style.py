@@ -148,7 +148,8 @@ def _merge_pages(work: DataFrame) -> DataFrame:
                 yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=list(_FEATURES))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _FEATURES.items())
-    features = work.select("host", "html").dropna().mapInArrow(run, schema)
+    hosted = work.dropna(subset=["host", "html"]).select("host", or_empty("html").alias("html"))
+    features = hosted.mapInArrow(run, schema)
     node = ("host", "node", "parent", "is_declared")
     spread = (
         features.groupBy(*node, "is_style", "value", "page")
