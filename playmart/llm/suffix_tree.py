@@ -1,17 +1,17 @@
 """Scoring texts with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-The tree's contexts are runs of words that make up a given share of the corpus, which bounds their
-number, so every task can hold them. The counts of what follows each context grow with the corpus
-and stay spread over shards. Texts are tokenized once into packed blocks. A block sends each of its
-distinct (context, next token) cells to its shard with the local count, gets the corpus-wide count
-back, and can then score its own texts. No shuffle has a row per token.
+The tree grows with the corpus, so no process holds it. Texts are tokenized once into packed blocks.
+A block learns about its part of the tree in a few exchanges: it sends its distinct keys with local
+sums to the shards of their hashes, and gets corpus-wide answers back. A key comes at most once from
+each block, so frequent words crowd no shard. No shuffle has a row per token.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,24 +39,24 @@ _ROOT = np.uint64(0)
 
 _BLOCK_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 20
-_REQUEST_COLUMNS = ("symbols", "runs", "contexts", "counts")
+# Counting several depths at once saves exchanges, but also sends cells whose context proves rare.
+_DEPTHS_PER_EXCHANGE = 3
 
 
 @dataclass(frozen=True)
 class SuffixTreeOptions:
     """How the tree is grown and smoothed.
 
-    A context of up to `max_depth` tokens is a candidate if it precedes at least `min_share` of
-    the training tokens, and `min_count` of them. So there are at most `max_depth / min_share`. It
-    is retained, with its suffixes, if its count times the Kullback-Leibler divergence from its
-    parent's distribution exceeds `min_gain` nats for each distinct token that follows it.
+    A context of up to `max_depth` tokens is a candidate if it precedes at least `min_count`
+    training tokens, however large the corpus is. It is retained, with its suffixes, if its count
+    times the Kullback-Leibler divergence from its parent's distribution exceeds `min_gain` nats
+    for each distinct token that follows it.
 
     A state gives up `discount` of each count to its parent's distribution. The root adds
     `pseudo_count` to each known token and to one more that stands for any unknown one.
     """
 
     max_depth: int = 4
-    min_share: float = 5e-5
     min_count: int = 8
     min_gain: float = 3.0
     discount: float = 0.9
@@ -80,27 +80,34 @@ def score_texts(
     learned from. Repeated rows are each learned and scored, ids may be null, and other columns are
     ignored. Without any training token every probability is 1.
     """
-    blocks = _tokenize(documents, is_training, options)
+    blocks = _tokenize(documents, is_training)
     n_tokens, n_training = (n or 0 for n in blocks.agg(F.sum("size"), F.sum("n_training")).first())
     shards = max(shuffle_partitions(blocks.sparkSession), math.ceil(n_tokens / _TOKENS_PER_SHARD))
-    contexts = _frequent_contexts(blocks, n_training, options)
-    blocks = blocks.drop("nominees")
-
-    exchanged = _exchange_counts(blocks, contexts, shards)
-    states = _test_divergence(exchanged.where("block IS NULL"), contexts, options)
-    replies = exchanged.where("block IS NOT NULL").select("block", "shard", "counts")
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        counts = [unpack(reply) for reply in answers.sort_by("shard")["counts"].to_pylist()]
-        (tokens,) = _Block.read(block)
-        scores = _score(tokens, contexts.cells(tokens, shards), np.concatenate(counts), states)
+    answers = [_answer_counts] * len(_depth_groups(options)) + [_answer_divergence, _answer_any]
+    replies: list[DataFrame] = []
+
+    def resume(block: pa.Table, received: pa.Table | None, exchanges: int) -> _Request | dict:
+        """Replaying a block's steps costs less than storing its state after each exchange."""
+        steps = _learn_and_score(_Block.read(block), n_training, options)
+        step = next(steps)
+        for exchange in range(exchanges):
+            own = received.filter(received["exchange"].to_numpy() == exchange).sort_by("shard")
+            parts = map(unpack, own["answers"].to_pylist())
+            step = steps.send(np.concatenate([np.empty(0, np.int64), *parts]))
+        return step
+
+    for answer in answers:
+        replies.append(_exchange(blocks, replies, resume, answer, shards))
+
+    def score(block: pa.Table, received: pa.Table) -> pa.Table:
+        scores = resume(block, received, len(answers))
         return pa.table({"doc_id": block["doc_ids"][0].values, **scores})
 
     schema = (
         f"doc_id {documents.select('doc_id').dtypes[0][1]}, is_training boolean, n_tokens long,"
         " n_known long, n_in_context long, train_tokens long, base_score double, score double"
     )
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, schema)
+    return _map_with_replies(blocks, replies, score, schema)
 
 
 class _Block(NamedTuple):
@@ -118,10 +125,9 @@ class _Block(NamedTuple):
         return cls(np.append(_END, hashes), with_ends, np.diff(offsets) + 1, trains)
 
     @classmethod
-    def read(cls, rows: pa.RecordBatch | pa.Table) -> Iterator[_Block]:
-        for row in range(len(rows)):
-            symbols, codes, lengths, trains = (unpack(rows[c][row].as_py()) for c in cls._fields)
-            yield cls(symbols.view(np.uint64), codes, lengths, trains.astype(bool))
+    def read(cls, row: pa.Table) -> _Block:
+        symbols, codes, lengths, trains = (unpack(row[name][0].as_py()) for name in cls._fields)
+        return cls(symbols.view(np.uint64), codes, lengths, trains.astype(bool))
 
     @property
     def is_training_token(self) -> np.ndarray:
@@ -136,110 +142,39 @@ def _extended(context_keys: np.ndarray, older_symbols: np.ndarray) -> np.ndarray
     return scramble(context_keys + older_symbols)
 
 
-class _Cells(NamedTuple):
-    """A block's distinct (context, code) pairs, shorter contexts first, one range per depth.
+class _Level(NamedTuple):
+    """The `places` of a block that have a candidate context of one depth before them.
 
-    `parent` is the cell of the same code in the next shorter context, `of_token` each token's
-    deepest cell, and `order` sorts the cells by `shard` as they are sent and answered.
+    For each there is the context's key and corpus-wide count, and the count of its cell: the pair
+    of context and next token. One place in the corpus `represents` each cell seen in training.
     """
 
-    context: np.ndarray
-    code: np.ndarray
-    parent: np.ndarray
-    depths: list[slice]
-    of_token: np.ndarray
-    shard: np.ndarray
-    order: np.ndarray
-
-
-class _Contexts:
-    """A set of contexts that holds all their suffixes. Number 0 is the root, and parents come
-    before their children."""
-
-    def __init__(self, found: pd.DataFrame, n_training: int):
-        self.found = found.sort_values(["depth", "key"], ignore_index=True)
-        keys, parents = self.found[["key", "parent"]].to_numpy(np.int64).T.view(np.uint64)
-        self.keys = np.append(_ROOT, keys)
-        self.depth = np.append(0, self.found["depth"].to_numpy(np.int64))
-        self.count = np.append(n_training, self.found["count"].to_numpy(np.int64))
-        self._numbers = pd.Index(self.keys)
-        self.parent = np.append(0, self._numbers.get_indexer(parents))
-        self._last_token = np.arange(len(self.keys))
-        for depth in range(2, self.depth[-1] + 1):
-            at_depth = self.depth == depth
-            self._last_token[at_depth] = self._last_token[self.parent[at_depth]]
-
-    def __len__(self) -> int:
-        return len(self.keys)
-
-    def of_symbols(self, symbols: np.ndarray) -> np.ndarray:
-        """The context that is each symbol alone; -1 unless the symbol is that frequent."""
-        return self._numbers.get_indexer(_extended(_ROOT, symbols))
-
-    def walk(self, block: _Block, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth, those `places` that have a context so deep before them, and which."""
-        numbers = np.zeros(len(places), np.int64)
-        for depth in range(1, self.depth[-1] + 1):
-            keys = _extended(self.keys[numbers], block.symbols_before(places, depth))
-            numbers = self._numbers.get_indexer(keys)
-            known = np.flatnonzero(numbers >= 0)
-            places, numbers = places[known], numbers[known]
-            yield places, numbers
-
-    def cells(self, block: _Block, shards: int) -> _Cells:
-        n_codes, of_token = len(block.symbols), block.codes.copy()
-        keys, parents, depths = [np.arange(n_codes)], [np.full(n_codes, -1)], [slice(0, n_codes)]
-        for places, numbers in self.walk(block, np.arange(len(block.codes))):
-            which, distinct = pd.factorize(numbers * n_codes + block.codes[places])
-            keys.append(distinct)
-            parents.append(np.empty(len(distinct), np.int64))
-            parents[-1][which] = of_token[places]
-            depths.append(slice(depths[-1].stop, depths[-1].stop + len(distinct)))
-            of_token[places] = depths[-1].start + which
-        context, code = np.divmod(np.concatenate(keys), n_codes)
-
-        # A cell meets its parent in the shard of their symbol. Frequent symbols are spread out by
-        # the context's last token instead, since their counts at the root are known everywhere.
-        is_frequent = self.of_symbols(block.symbols) >= 0
-        spread = np.where(is_frequent[code], self.keys[self._last_token[context]], _ROOT)
-        shard = ((block.symbols[code] + spread) % np.uint64(shards)).view(np.int64)
-        order = np.argsort(shard * n_codes + code, kind="stable")
-        return _Cells(context, code, np.concatenate(parents), depths, of_token, shard, order)
-
-
-class _States(NamedTuple):
-    """For each candidate context its count, its distinct next tokens, and whether it stays."""
-
-    count: np.ndarray
-    followers: np.ndarray
-    retained: np.ndarray
-    options: SuffixTreeOptions
-
-
-def _map_blocks(
-    blocks: DataFrame, function: Callable[[int, _Block], dict], schema: str
-) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for number, block in zip(rows["block"].to_pylist(), _Block.read(rows)):
-                yield pa.record_batch(function(number, block))
+    places: np.ndarray
+    contexts: np.ndarray
+    context_counts: np.ndarray
+    counts: np.ndarray
+    represents: np.ndarray
 
-    return blocks.select("block", *_Block._fields).mapInArrow(run, schema)
 
+class _Request(NamedTuple):
+    """A block's distinct `keys` in ascending order, with its part of their sums."""
 
-def _tokenize(documents: DataFrame, is_training: Column, options: SuffixTreeOptions) -> DataFrame:
+    keys: np.ndarray
+    counts: np.ndarray
+    gains: np.ndarray | None = None
+
+
+def _tokenize(documents: DataFrame, is_training: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["text"], _BLOCK_BYTES):
                 ids, texts, trains = batch[part].columns
                 block = _Block.of_texts(texts, trains.to_numpy(zero_copy_only=False))
-                nominees = _nominate(block, options)
                 yield pa.record_batch(
                     {
                         "doc_ids": pa.ListArray.from_arrays([0, len(ids)], pa.concat_arrays([ids])),
                         "size": [len(block.codes)],
                         "n_training": [int(block.lengths[block.trains].sum())],
-                        "nominees": pa.ListArray.from_arrays([0, len(nominees)], nominees),
                         **{name: [pack(values)] for name, values in block._asdict().items()},
                     }
                 )
@@ -247,157 +182,198 @@ def _tokenize(documents: DataFrame, is_training: Column, options: SuffixTreeOpti
     rows = documents.select(
         "doc_id", or_empty("text").alias("text"), F.coalesce(is_training, F.lit(False)).alias("fit")
     )
-    schema = (
-        f"doc_ids array<{rows.dtypes[0][1]}>, size long, n_training long,"
-        " nominees array<struct<key: long, parent: long, depth: long, count: long>>, "
-    ) + ", ".join(f"{name} binary" for name in _Block._fields)
+    packed = ", ".join(f"{name} binary" for name in _Block._fields)
+    schema = f"doc_ids array<{rows.dtypes[0][1]}>, size long, n_training long, {packed}"
     return materialize(
         rows.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
     )
 
 
-def _nominate(block: _Block, options: SuffixTreeOptions) -> pa.StructArray:
-    """The contexts that reach half of `min_share` within the block, with their counts there."""
-    places = np.flatnonzero(block.is_training_token)
-    enough = options.min_share / 2 * len(places)
-    parents = np.full(len(places), _ROOT)
-    levels = []
-    for depth in range(1, options.max_depth + 1):
-        older = block.symbols_before(places, depth)
-        which, keys = pd.factorize(_extended(parents, older))
-        counts, parent_keys = np.bincount(which), np.empty_like(keys)
-        parent_keys[which] = parents
-        level = [keys.view(np.int64), parent_keys.view(np.int64), np.full(len(keys), depth), counts]
-        levels.append(np.stack(level)[:, counts >= enough])
-        onward = np.flatnonzero((counts >= enough)[which] & (older != _END))
-        places, parents = places[onward], keys[which[onward]]
-    return pa.StructArray.from_arrays(list(np.hstack(levels)), ["key", "parent", "depth", "count"])
-
-
-def _frequent_contexts(blocks: DataFrame, n_training: int, options: SuffixTreeOptions) -> _Contexts:
-    """Exactly the candidate contexts, without counting the countless rare ones.
-
-    The blocks that do not nominate a context hide less than half of `min_share`. So the others
-    must show the other half, which at most 2 / `min_share` contexts per depth can do.
-    """
-    least = options.min_share * n_training
-    nominees = blocks.select(F.inline("nominees")).groupBy("key", "parent", "depth")
-    nominees = nominees.agg(F.sum("count").alias("count")).where(F.col("count") >= least / 2)
-    shortlist = _Contexts(nominees.toArrow().to_pandas(), n_training)
-
-    def count(_: int, block: _Block) -> dict:
-        counts = np.zeros(len(shortlist), np.int64)
-        for _, numbers in shortlist.walk(block, np.flatnonzero(block.is_training_token)):
-            counts += np.bincount(numbers, minlength=len(counts))
-        return {"context": np.flatnonzero(counts), "count": counts[counts > 0]}
-
-    partial = _map_blocks(blocks, count, "context long, count long")
-    exact = shortlist.found.assign(count=_sums(partial, shortlist, "count")["count"].to_numpy()[1:])
-    return _Contexts(exact[exact["count"] >= max(least, options.min_count)], n_training)
-
-
-def _sums(rows: DataFrame, contexts: _Contexts, *columns: str) -> pd.DataFrame:
-    """The sums of `columns` for each `context`, in the order of their numbers."""
-    sums = rows.groupBy("context").agg(*(F.sum(name).alias(name) for name in columns))
-    by_number = sums.toArrow().to_pandas().set_index("context")
-    return by_number.reindex(range(len(contexts)), fill_value=0)
-
-
-def _exchange_counts(blocks: DataFrame, contexts: _Contexts, shards: int) -> DataFrame:
-    """Each shard's `counts` for each `block`, and in rows without one its part of each
-    `context`'s `followers` and `log_ratio`."""
-
-    def ask(number: int, block: _Block) -> dict:
-        cells = contexts.cells(block, shards)
-        counts = np.bincount(cells.of_token[block.is_training_token], minlength=len(cells.code))
-        for depth in reversed(cells.depths[1:]):
-            np.add.at(counts, cells.parent[depth], counts[depth].copy())
-        bounds = run_bounds(cells.shard[cells.order])
-        requests = []
-        for chosen in np.split(cells.order, bounds[1:-1]):
-            codes = cells.code[chosen]
-            runs = run_bounds(codes)
-            symbols = block.symbols[codes[runs[:-1]]]
-            request = symbols, np.diff(runs), cells.context[chosen], counts[chosen]
-            requests.append([pack(values) for values in request])
-        return {
-            "shard": cells.shard[cells.order[bounds[:-1]]].astype(np.int32),
-            "block": np.full(len(requests), number),
-            **dict(zip(_REQUEST_COLUMNS, map(list, zip(*requests)))),
+def _map_with_replies(
+    blocks: DataFrame, replies: list[DataFrame], function: Callable, schema: str
+) -> DataFrame:
+    received = reduce(DataFrame.union, replies)
+    return blocks.groupBy("block").cogroup(received.groupBy("block")).applyInArrow(function, schema)
+
+
+def _exchange(
+    blocks: DataFrame, replies: list[DataFrame], resume: Callable, answer: Callable, shards: int
+) -> DataFrame:
+    """Each `shard`'s `answers` to what each `block` asks once it has the earlier `replies`."""
+    exchange = len(replies)
+
+    def ask(block: pa.Table, received: pa.Table | None) -> pa.Table:
+        keys, counts, gains = resume(block, received, exchange)
+        shard = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+        bounds = run_bounds(shard)
+        parts = list(map(slice, bounds, bounds[1:]))
+        packed = {
+            "steps": [pack(np.diff(keys[part], prepend=keys[part][0])) for part in parts],
+            "counts": [pack(counts[part]) for part in parts],
+            "gains": [None if gains is None else pack(gains[p].view(np.uint64)) for p in parts],
         }
+        return pa.table(
+            {
+                "shard": shard[bounds[:-1]],
+                "block": np.full(len(parts), block["block"][0].as_py()),
+                "first_key": keys[bounds[:-1]].view(np.int64),
+                **{name: pa.array(values, pa.binary()) for name, values in packed.items()},
+            }
+        )
 
-    schema = "shard int, block long, " + ", ".join(f"{name} binary" for name in _REQUEST_COLUMNS)
+    def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for row in range(len(rows)):
+                yield from ask(pa.table(rows.slice(row, 1)), None).to_batches()
+
+    def reply(requests: pa.Table) -> pa.Table:
+        firsts, steps = requests["first_key"].to_numpy(), requests["steps"].to_pylist()
+        keys = [first + unpack(packed).cumsum() for first, packed in zip(firsts, steps)]
+        which, _ = pd.factorize(np.concatenate(keys))
+        parts = np.split(answer(which, requests), np.cumsum(list(map(len, keys)))[:-1])
+        packed = pa.array(map(pack, parts), pa.binary())
+        return requests.select(["shard", "block"]).append_column("answers", packed)
+
+    schema = "shard int, block long, first_key long, steps binary, counts binary, gains binary"
+    blocks = blocks.select("block", *_Block._fields)
+    if replies:
+        requests = _map_with_replies(blocks, replies, ask, schema)
+    else:
+        requests = blocks.mapInArrow(ask_first, schema)
     # Each shard gets a task of its own. Hashing would leave many tasks idle and give others four.
-    by_shard = _map_blocks(blocks, ask, schema).repartitionById(shards, "shard").groupBy("shard")
-    return materialize(
-        by_shard.applyInArrow(
-            lambda requests: _answer(requests, contexts),
-            "shard int, block long, counts binary, context long, followers long, log_ratio double",
-        )
-    )
+    by_shard = requests.repartitionById(shards, "shard").groupBy("shard")
+    answered = by_shard.applyInArrow(reply, "shard int, block long, answers binary")
+    return materialize(answered.withColumn("exchange", F.lit(exchange)))
 
 
-def _answer(requests: pa.Table, contexts: _Contexts) -> pa.Table:
-    symbols, runs, numbers, counts = (
-        [unpack(values) for values in requests[name].to_pylist()] for name in _REQUEST_COLUMNS
-    )
-    codes, symbols = pd.factorize(np.concatenate(symbols).view(np.uint64))
-    keys = np.repeat(codes, np.concatenate(runs)) * len(contexts) + np.concatenate(numbers)
-    which, keys = pd.factorize(keys)
-    totals = np.bincount(which, np.concatenate(counts)).astype(np.int64)
-    answers = np.split(totals[which], offsets_of(np.array(list(map(len, counts))))[1:-1])
-    replies = requests.select(["shard", "block"]).append_column(
-        "counts", pa.array(map(pack, answers), pa.binary())
-    )
+def _sums(which: np.ndarray, packed: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """For each key that a shard was sent, the sum of the values that all blocks sent with it."""
+    values = np.concatenate([unpack(part) for part in packed.to_pylist()]).view(kind)
+    return np.bincount(which, values).astype(kind)[which]
+
+
+def _one_of_each(which: np.ndarray) -> np.ndarray:
+    """Marks one occurrence of each number. No number below the greatest may be missing."""
+    chosen, marks = np.empty(which.max(initial=-1) + 1, np.int64), np.zeros(len(which), bool)
+    chosen[which] = np.arange(len(which))
+    marks[chosen] = True
+    return marks
+
+
+def _answer_counts(which: np.ndarray, requests: pa.Table) -> np.ndarray:
+    """Twice each cell's count, plus one for the block that is to represent it."""
+    counts = _sums(which, requests["counts"])
+    return 2 * counts + (_one_of_each(which) & (counts > 0))
+
+
+def _answer_divergence(which: np.ndarray, requests: pa.Table) -> np.ndarray:
+    """Twice each context's distinct next tokens, plus one if its gain outweighs their cost."""
+    return 2 * _sums(which, requests["counts"]) + (_sums(which, requests["gains"], np.float64) > 0)
 
-    keys, totals = keys[totals > 0], totals[totals > 0]
-    code, context = np.divmod(keys, len(contexts))
-    parent, alone = contexts.parent[context], contexts.of_symbols(symbols)[code]
-    in_parent = np.where(
-        (parent == 0) & (alone >= 0),
-        contexts.count[alone],
-        totals[pd.Index(keys).get_indexer(code * len(contexts) + parent)],
-    )
-    followers = np.bincount(context)
-    log_ratio = np.bincount(context, totals * np.log(totals / in_parent)).astype(np.float64)
-    seen = np.flatnonzero(followers)
-    parts = pa.table({"context": seen, "followers": followers[seen], "log_ratio": log_ratio[seen]})
-    return pa.concat_tables([replies, parts], promote_options="default")
-
-
-def _test_divergence(parts: DataFrame, contexts: _Contexts, options: SuffixTreeOptions) -> _States:
-    sums = _sums(parts, contexts, "followers", "log_ratio")
-    followers, count = sums["followers"].to_numpy(), np.maximum(contexts.count, 1)
-    gain = sums["log_ratio"].to_numpy() - count * np.log(count / count[contexts.parent])
-    retained = gain > options.min_gain * followers
-    for _ in range(options.max_depth):
-        retained[contexts.parent[retained]] = True
-    return _States(contexts.count, followers, retained, options)
-
-
-def _score(block: _Block, cells: _Cells, answers: np.ndarray, states: _States) -> dict:
-    counts = np.empty_like(answers)
-    counts[cells.order] = answers
-    root = cells.depths[0]
-    discount, pseudo_count = states.options.discount, states.options.pseudo_count
-    mass = states.count[0] + pseudo_count * (states.followers[0] + 1)
-    chance, in_context = np.empty(len(counts)), np.zeros(len(counts), bool)
-    chance[root] = (counts[root] + pseudo_count) / mass
-    for depth in cells.depths[1:]:
-        context, inherited = cells.context[depth], chance[cells.parent[depth]]
-        spared = discount * states.followers[context] * inherited
-        own = (np.maximum(counts[depth] - discount, 0) + spared) / states.count[context]
-        chance[depth] = np.where(states.retained[context], own, inherited)
-        in_context[depth] = states.retained[context] | in_context[cells.parent[depth]]
 
+def _answer_any(which: np.ndarray, requests: pa.Table) -> np.ndarray:
+    return _sums(which, requests["counts"]) > 0
+
+
+def _depth_groups(options: SuffixTreeOptions) -> list[range]:
+    depths = range(options.max_depth + 1)
+    return [depths[at : at + _DEPTHS_PER_EXCHANGE] for at in depths[::_DEPTHS_PER_EXCHANGE]]
+
+
+def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys of several arrays in ascending order, and each array as their numbers."""
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.split(which.astype(np.int32), np.cumsum(list(map(len, keys)))[:-1])
+
+
+def _count_levels(
+    block: _Block, n_training: int, options: SuffixTreeOptions
+) -> Generator[_Request, np.ndarray, list[_Level]]:
+    """Ask for the counts of the block's cells, and return one level per depth.
+
+    A context is as frequent as the cell one place earlier and one token less deep, which has the
+    same words. So contexts need no counting of their own.
+    """
+    size, trains, least = len(block.codes), block.is_training_token, max(options.min_count, 1)
+    places, contexts = np.arange(size, dtype=np.int32), np.full(size, _ROOT)
+    shallower, levels = np.full(size, n_training), []
+    for depths in _depth_groups(options):
+        asked = []
+        for depth in depths:
+            if depth:
+                onward = np.ones(len(places), bool)
+                if depth > 1:
+                    onward &= block.symbols_before(places, depth - 1) != _END
+                if levels:
+                    # No context is more frequent than a run of words within it.
+                    onward &= shallower.take(places - 1 - (depth - depths[0]), mode="wrap") >= least
+                places = places[onward]
+                contexts = _extended(contexts[onward], block.symbols_before(places, depth))
+            asked.append((places, contexts))
+
+        keys, numbers = _distinct([_extended(c, block.symbols_before(at, 0)) for at, c in asked])
+        learned = [cells[trains[at]] for (at, _), cells in zip(asked, numbers)]
+        answers = yield _Request(keys, np.bincount(np.concatenate(learned), minlength=len(keys)))
+
+        for depth, (at, before), cells in zip(depths, asked, numbers):
+            chosen = np.empty(len(keys), np.int32)
+            chosen[cells] = at
+            counts, is_ours = np.divmod(answers[cells], 2)
+            represents = (is_ours > 0) & (chosen[cells] == at)
+            level = _Level(at, before, shallower[at - 1], counts, represents)
+            admitted = np.flatnonzero(level.context_counts >= least) if depth else slice(None)
+            levels.append(_Level(*(values[admitted] for values in level)))
+            shallower = np.zeros(size, np.int64)
+            shallower[at] = counts
+    return levels
+
+
+def _learn_and_score(
+    block: _Block, n_training: int, options: SuffixTreeOptions
+) -> Generator[_Request | dict, np.ndarray, None]:
+    """Yields the block's request for each exchange and takes its answers. Last come the scores."""
+    levels = yield from _count_levels(block, n_training, options)
+    keys, numbers = _distinct([level.contexts for level in levels])
+    root, trains = levels[0], block.is_training_token
+    deeper = list(zip(levels, numbers))[1:]
+
+    represented = [context[level.represents] for level, context in zip(levels, numbers)]
+    followers = np.bincount(np.concatenate(represented), minlength=len(keys))
+    gains, share = -float(options.min_gain) * followers, root.counts / max(n_training, 1)
+    for level, context in deeper:
+        learned = np.flatnonzero(trains[level.places])
+        at, own = level.places[learned], (level.counts / level.context_counts)[learned]
+        gains += np.bincount(context[learned], np.log(own / share[at]), len(keys))
+        share[at] = own
+    followers, diverges = np.divmod((yield _Request(keys, followers, gains)), 2)
+
+    # A context also stays for a longer one that diverges, which may occur only in other blocks.
+    retained, is_suffix = diverges > 0, np.zeros(len(keys), bool)
+    undecided, needed = np.zeros(len(keys), bool), np.zeros(len(trains), bool)
+    for level, context in reversed(deeper):
+        is_suffix[context[needed[level.places]]] = True
+        needed[level.places] |= retained[context]
+        undecided[context] = level is not levels[-1]
+    undecided &= ~retained
+    retained[undecided] = yield _Request(keys[undecided], is_suffix[undecided])
+
+    discount, pseudo_count = options.discount, options.pseudo_count
+    mass = n_training + pseudo_count * (followers[numbers[0][0]] + 1)
+    chance, in_context = (root.counts + pseudo_count) / mass, np.zeros(len(trains), bool)
     starts = offsets_of(block.lengths)[:-1]
-    log_chance = np.log10(chance)
-    return {
+    base_score = np.add.reduceat(np.log10(chance), starts)
+    for level, context in deeper:
+        stays = np.flatnonzero(retained[context])
+        at, total = level.places[stays], level.context_counts[stays]
+        spared = discount * followers[context[stays]] * chance[at]
+        chance[at] = (np.maximum(level.counts[stays] - discount, 0) + spared) / total
+        in_context[at] = True
+    yield {
         "is_training": block.trains,
         "n_tokens": block.lengths,
-        "n_known": np.add.reduceat((counts > 0)[block.codes], starts, dtype=np.int64),
-        "n_in_context": np.add.reduceat(in_context[cells.of_token], starts, dtype=np.int64),
-        "train_tokens": np.full(len(starts), states.count[0]),
-        "base_score": np.add.reduceat(log_chance[block.codes], starts),
-        "score": np.add.reduceat(log_chance[cells.of_token], starts),
+        "n_known": np.add.reduceat(root.counts > 0, starts, dtype=np.int64),
+        "n_in_context": np.add.reduceat(in_context, starts, dtype=np.int64),
+        "train_tokens": np.full(len(starts), n_training),
+        "base_score": base_score,
+        "score": np.add.reduceat(np.log10(chance), starts),
     }

@@ -39,7 +39,7 @@ def brute_force(training, texts, options):
         )
         return gain > options.min_gain * len(following[context])
 
-    least = max(options.min_count, options.min_share * total[()])
+    least = options.min_count
     passed = [context for context in following if total[context] >= least and diverges(context)]
     retained = {context[cut:] for context in passed for cut in range(len(context))}
 
@@ -78,7 +78,7 @@ def test_base_scores_match_sql(spark, corpus):
 def test_scores_match_a_tree_built_in_memory(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "_BLOCK_BYTES", 3000)
     texts = [sentences(seed) for seed in range(300)]
-    options = SuffixTreeOptions(min_share=0.002)
+    options = SuffixTreeOptions()
     table = with_clashing_columns(documents(spark, enumerate(texts)))
     scored = sorted(score_texts(table, F.col("doc_id") >= 30, options).collect())
     expected, retained, candidates = brute_force(texts[30:], texts, options)
@@ -86,6 +86,15 @@ def test_scores_match_a_tree_built_in_memory(spark, monkeypatch):
     assert ("the", "old", "red") in retained and len(retained) < len(candidates) / 4
 
 
+def test_a_rare_context_is_learned_however_large_the_corpus(spark):
+    texts = ["quick brown fox"] * 8 + ["slow grey owl"] * 7 + ["a b c d " * 500] * 100
+    scored = sorted(score_texts(documents(spark, enumerate(texts)), F.lit(True)).collect())
+    expected, retained, _ = brute_force(texts, texts[:16], SuffixTreeOptions())
+    assert scored[0].n_in_context >= 3
+    assert ("quick",) in retained and ("slow",) not in retained
+    assert [row.score for row in scored[:16]] == pytest.approx(expected, rel=1e-9)
+
+
 def test_contexts_help_on_held_out_documents(spark, large_dir):
     held_out = queries.suffix_tree_scores(spark, large_dir).where("held_out")
     score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
