@@ -1,7 +1,7 @@
 """Quality rules: repetition within a document, and lines that its host repeats across documents.
 
-Everything here is built-in Spark functions. Only hashes of lines are shuffled. The texts stay
-where they are as long as the hosts' lists of frequent lines are small enough to broadcast.
+Everything here is built-in Spark functions. Boilerplate is found on hashes alone. The texts stay
+where they are as long as the documents' lists of lines to remove are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -23,12 +23,17 @@ from playmart.llm.columns import (
     word_count,
     words,
 )
-from playmart.operators.joins import balanced_join
-from playmart.scratch import materialize, supersede
+from playmart.operators.joins import balanced_join, join_on
+from playmart.scratch import materialize, release, supersede
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
 _POSITION_BITS = 31
+_SKETCH_SIZE = 128
+_NEAR_COPY_SIMILARITY = 0.8
+
+_DOCUMENT = ("host", "document")
+_LINE = ("host", "line")
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICTS = ("base_failed", "kept", "n_removed_lines", "n_removed_words", "clean_text")
@@ -38,15 +43,16 @@ _VERDICTS = ("base_failed", "kept", "n_removed_lines", "n_removed_words", "clean
 class QualityRules:
     """When a line is boilerplate, and when a document is not worth keeping.
 
-    A line is boilerplate if its host has it in more than `max_line_documents` documents and in
-    more than `max_line_share` of its documents. A document is depleted if removing boilerplate
-    leaves less than `min_remaining_share` of its words.
+    A line is boilerplate if its host, however large, has it in more than `max_line_documents`
+    documents. Setting `max_line_share` also demands more than that share of the host's documents.
+    A document is depleted if removing boilerplate leaves less than `min_remaining_share` of its
+    words.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 10
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_remaining_share: float = 0.25
 
 
@@ -65,6 +71,7 @@ def assess_quality(
     Every row gives one row. A null text has no words, fails, and stays null in `clean_text`.
     Rows without a host form one host. Equal texts, and so repeated rows, count as one document:
     being copied does not turn a document into boilerplate, which is for deduplication to settle.
+    For the same reason a line stays if only a group of near copies makes it frequent.
     """
     return restore(_assessed(documents, host, rules), documents, *_MEASURES, *_VERDICTS)
 
@@ -78,8 +85,8 @@ def keep_good_documents(
 
 
 def _assessed(documents: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
-    work = stow(documents, host=host, text="text")
-    work = balanced_join(work, _boilerplate(work, rules), ["host"], "left", null_safe=True)
+    work = stow(documents, host=host, text="text", document=F.xxhash64("text"))
+    work = balanced_join(work, _boilerplate(work, rules), _DOCUMENT, "left", null_safe=True)
     work = computed_once(work, _measures(or_empty("text")))
     work = computed_once(work, _without_lines(F.col("text"), F.col("boilerplate")))
     n_words = F.col("n_words")
@@ -97,22 +104,64 @@ def _line_hashes(text: Column) -> Column:
 
 
 def _boilerplate(work: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each `host` with the hashes of its `boilerplate` lines.
-
-    However large a host is, it has at most its mean lines per document / `max_line_share` of them.
-    """
+    """Each `host` and `document` that has `boilerplate` lines, with their hashes."""
     # Every document also gets a null line, whose count is then the size of the host.
     lines = F.array_union(_line_hashes(or_empty("text")), F.array(F.lit(None).cast("long")))
-    occurrences = work.select("host", F.xxhash64("text").alias("document"), "text").select(
-        "host", "document", F.explode(lines).alias("line")
+    profiles = work.select(*_DOCUMENT, lines.alias("lines"), _sketch("text").alias("sketch"))
+    profiles = materialize(profiles.dropDuplicates(list(_DOCUMENT)))
+    occurrences = profiles.select(*_DOCUMENT, F.explode("lines").alias("line"))
+    frequent = _frequent_lines(occurrences, rules)
+    found = balanced_join(occurrences.where("line IS NOT NULL"), frequent, _LINE, null_safe=True)
+    found = supersede(frequent, found)
+
+    shared = _shared_beyond_copies(found, profiles.drop("lines"), rules)
+    unwanted = balanced_join(found, shared, _LINE, "left_semi", null_safe=True)
+    lists = unwanted.groupBy(*_DOCUMENT).agg(F.collect_list("line").alias("boilerplate"))
+    lists = materialize(lists)
+    release(profiles, found, shared)
+    return lists
+
+
+def _frequent_lines(occurrences: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each `host` and `line` that is over the limits, with one of its documents as `example`."""
+    counts = occurrences.groupBy(*_LINE).agg(
+        F.count("*").alias("found"), F.min("document").alias("example")
     )
-    counts = occurrences.groupBy("host", "line").agg(F.count_distinct("document").alias("found"))
     counts = materialize(counts.where(F.col("found") > rules.max_line_documents))
     sizes = counts.where("line IS NULL").select("host", F.col("found").alias("documents"))
     frequent = balanced_join(counts.where("line IS NOT NULL"), sizes, ["host"], null_safe=True)
     frequent = frequent.where(F.col("found") > rules.max_line_share * F.col("documents"))
-    lists = frequent.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
-    return supersede(counts, lists)
+    return supersede(counts, frequent.select(*_LINE, "example"))
+
+
+def _shared_beyond_copies(found: DataFrame, sketches: DataFrame, rules: QualityRules) -> DataFrame:
+    """The lines that stay frequent when their `example` and its near copies count as one."""
+    pairs = found.groupBy(*_DOCUMENT, "example").agg(F.collect_list("line").alias("lines"))
+    pairs = join_on(pairs, sketches, _DOCUMENT, "inner", null_safe=True)
+    examples = sketches.toDF("host", "example", "example_sketch")
+    pairs = balanced_join(pairs, examples, ["host", "example"], null_safe=True, costly=True)
+    differs = ~_are_near_copies(F.col("sketch"), F.col("example_sketch"))
+    compared = pairs.select("host", "lines", differs.alias("differs"))
+    counts = compared.withColumn("line", F.explode("lines")).groupBy(*_LINE)
+    counts = counts.agg((1 + F.count_if("differs")).alias("found"))
+    return materialize(counts.where(F.col("found") > rules.max_line_documents).select(*_LINE))
+
+
+def _sketch(text: Column | str) -> Column:
+    """The smallest hashes of a text's pairs of adjacent words, which are a sample of the pairs."""
+
+    def pairs(tokens: Column) -> Column:
+        return F.transform(tokens, lambda word, at: F.hash(word, F.get(tokens, at + 1)))
+
+    hashes = let(words(F.lower(or_empty(text))), pairs)
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)
+
+
+def _are_near_copies(sketch: Column, other: Column) -> Column:
+    """The share of the smallest hashes that both texts have estimates their Jaccard similarity."""
+    sample = F.slice(F.sort_array(F.array_union(sketch, other)), 1, _SKETCH_SIZE)
+    common = F.array_intersect(sample, F.array_intersect(sketch, other))
+    return F.size(common) >= _NEAR_COPY_SIMILARITY * F.size(sample)
 
 
 def _without_lines(text: Column, unwanted: Column) -> Column:

@@ -48,6 +48,21 @@ def test_copies_do_not_turn_a_document_into_boilerplate(spark):
     assert_rows(keep_good_documents(copies), copies)
 
 
+def test_unrelated_documents_do_not_hide_boilerplate(spark, as_at_scale):
+    unrelated = documents(spark, [(n, prose(n, 12), "shop") for n in range(100, 1500)])
+    among_many = assess_quality(shop(spark).union(unrelated)).where("doc_id < 100").collect()
+    assert [row.doc_id for row in among_many if not row.kept] == [20]
+    assert_rows(among_many, assess_quality(shop(spark)))
+
+
+def test_near_copies_lose_only_the_lines_that_other_documents_have_too(spark):
+    bodies = [f"{prose(1, 200)}\n{prose(n, 3)}" for n in range(100, 140)]
+    bodies += [prose(n, 60) for n in range(200, 212)]
+    rows = [(n, f"{body}\n{FOOTER.format(n)}") for n, body in enumerate(bodies)]
+    kept = keep_good_documents(documents(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), enumerate(bodies))
+
+
 def test_kept_documents_without_a_host_and_without_broadcasts(spark, as_at_scale):
     table = with_clashing_columns(shop(spark, source=None))
     kept = keep_good_documents(table)
