@@ -4,20 +4,23 @@ Web Pages for Data Mining", 2003).
 The pages of a host are merged into one tree by aggregating over the paths of their nodes. A node
 whose layout and text vary little from page to page has low entropy and belongs to the template.
 Only hashes and counts are shuffled. The pages stay where they are as long as the hosts' lists of
-unimportant branches are small enough to broadcast.
+unimportant branches are small enough to broadcast. A tree too large for one row is weighed in
+pieces, from the leaves up.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import text_portions
+from playmart.llm.arrays import portions, text_portions
 from playmart.llm.columns import or_empty, restore, stow
 from playmart.llm.html_tree import (
     ARTICLE,
@@ -32,7 +35,7 @@ from playmart.llm.html_tree import (
     parse_page,
 )
 from playmart.operators.joins import balanced_join
-from playmart.scratch import materialize, supersede
+from playmart.scratch import materialize, release, supersede
 
 # Each style that a node is seen in shifts weight from its children's importance to its own.
 _ATTENUATION = 0.9
@@ -42,11 +45,16 @@ _CONTENT_SHARE = 0.2
 _TRUSTED_SHARES = {ARTICLE: 0.2, MAIN: 0.2, NAMED_CONTENT: 0.5}
 _MAX_LINKED_SHARE = 0.6
 
+# These two only decide how the work is divided. Results do not depend on them.
+_NODES_PER_ROW = 20_000
+_BRANCHES_PER_LIST = 1_000
+
 _FEATURES = {
     "host": "long",
     "page": "long",
     "node": "long",
     "parent": "long",
+    "depth": "long",
     "is_declared": "boolean",
     "is_style": "boolean",
     "value": "long",
@@ -59,15 +67,13 @@ class StyleTreeOptions:
     """A branch is removed if its importance, from 0 to 1, is below `min_importance`.
 
     Inside `<main>` or `<article>` the bar is `min_declared_importance`, and it takes
-    `min_declared_pages` pages to judge a branch. Nodes on less than `min_page_share` of a host's
-    pages are no part of its template and count as important. That bounds a host's tree by its mean
-    nodes per page / `min_page_share`, however many pages it has.
+    `min_declared_pages` pages to judge a branch. Elsewhere two pages are enough, however many the
+    host has.
     """
 
     min_importance: float = 0.5
     min_declared_importance: float = 0.15
     min_declared_pages: int = 5
-    min_page_share: float = 0.01
 
 
 def host_of(url: Column | str) -> Column:
@@ -105,26 +111,112 @@ def extract_main_text(
             removed.append(len(page.blocks) - len(remaining))
         return pa.StructArray.from_arrays([texts, removed], ["text", "n_template_blocks"])
 
-    work = balanced_join(work, _unimportant_branches(work, options), ["host"], "left")
+    work = _with_branches(work, _unimportant_branches(work, options))
     work = work.withColumn("main", extract.asNondeterministic()(or_empty("html"), "branches"))
     return restore(work.select("*", "main.*"), pages, "text", "n_template_blocks")
 
 
+def _with_branches(work: DataFrame, branches: DataFrame) -> DataFrame:
+    """Give each page its host's `branches` or, where those are many, the ones that it has."""
+
+    @F.arrow_udf("array<long>")
+    def nodes_of(markups: pa.Array) -> pa.Array:
+        nodes = (list(parse_page(markup.as_py()).nodes) for markup in markups)
+        return pa.array(nodes, pa.list_(pa.int64()))
+
+    listed = F.collect_list("node")
+    sizes = branches.groupBy("host").count()
+    varied = materialize(sizes.where(F.col("count") > _BRANCHES_PER_LIST).select("host"))
+    of_hosts = balanced_join(branches, varied, ["host"], "left_anti")
+    of_hosts = materialize(of_hosts.groupBy("host").agg(listed.alias("branches")))
+    joined = balanced_join(work, of_hosts, ["host"], "left")
+    if not varied.isEmpty():
+        page, markup = ["host", "markup"], F.xxhash64("html").alias("markup")
+        pages = balanced_join(work, varied, ["host"], "left_semi")
+        pages = pages.select("host", markup, nodes_of(or_empty("html")).alias("nodes"))
+        pages = materialize(pages.dropDuplicates(page))
+        nodes = pages.select(*page, F.explode("nodes").alias("node"))
+        of_pages = balanced_join(nodes, branches, ["host", "node"], "left_semi")
+        of_pages = supersede(pages, of_pages.groupBy(*page).agg(listed.alias("own")))
+        joined = balanced_join(joined.select("*", markup), of_pages, page, "left")
+        joined = joined.withColumn("branches", F.coalesce("branches", "own"))
+    release(branches, varied)
+    return joined
+
+
 def _unimportant_branches(work: DataFrame, options: StyleTreeOptions) -> DataFrame:
-    """Each `host` with the nodes at which its template `branches` start."""
+    """Each `host` and `node` at which a template branch starts."""
     nodes = materialize(_merge_pages(work).where("pages > 1"))
-    sizes = nodes.where(F.col("node") == ROOT).select("host", F.col("pages").alias("host_pages"))
-    common = balanced_join(nodes, sizes, ["host"]).where(
-        F.col("pages") >= options.min_page_share * F.col("host_pages")
+    bands: list[DataFrame] = []
+    for top, bottom, pieces in _bands(nodes):
+        band = nodes.where(F.col("depth").between(top, bottom))
+        below = bands[-1].where(F.col("depth") == bottom + 1) if bands else None
+        bands.append(_weigh_band(band, below, pieces))
+    weighed = reduce(DataFrame.union, bands)
+
+    distinctive = F.col("chars") - F.col("repeated")
+    roots = bands[-1].where(F.col("node") == ROOT).select("host", distinctive.alias("in_host"))
+    roots = materialize(roots)
+    bar = (
+        F.when(~F.col("is_declared"), options.min_importance)
+        .when(F.col("pages") >= options.min_declared_pages, options.min_declared_importance)
+        .otherwise(0)
     )
+    # Many plain wrappers dilute any importance, so the text itself must be repetitive too.
+    dull = weighed.where((F.col("importance") < bar) & (distinctive < bar * F.col("chars")))
+    dull = balanced_join(dull.where(F.col("node") != ROOT), roots, ["host"])
+    dull = dull.where(distinctive < _CONTENT_SHARE * F.col("in_host"))
+    dull = materialize(dull.select("host", "node", "parent"))
+    release(nodes, roots, *bands)
+    parents = dull.select("host", F.col("node").alias("parent"))
+    topmost = balanced_join(dull, parents, ["host", "parent"], "left_anti")
+    return supersede(dull, topmost.select("host", "node"))
+
+
+def _bands(nodes: DataFrame) -> list[tuple[int, int, int]]:
+    """Ranges of depths from the leaves up, each with the rows that a host needs for it.
+
+    Levels are put together while they fit one row. A wider level stands alone, so that its nodes
+    do not depend on each other and can be dealt out.
+    """
+    widths = nodes.groupBy("host", "depth").count().groupBy("depth").agg(F.max("count"))
+    bands = []
+    for depth, width in sorted(widths.collect(), reverse=True) or [(0, 1)]:
+        if bands and bands[-1][2] + width <= _NODES_PER_ROW:
+            _, bottom, size = bands.pop()
+            bands.append((depth, bottom, size + width))
+        else:
+            bands.append((depth, depth, width))
+    return [(top, bottom, math.ceil(size / _NODES_PER_ROW)) for top, bottom, size in bands]
 
-    @F.arrow_udf("array<long>")
-    def branches(trees: pa.Array) -> pa.Array:
-        return pa.array([_prune(tree.as_py(), options) for tree in trees], pa.list_(pa.int64()))
 
-    tree = F.collect_list(F.struct(*nodes.drop("host").columns))
-    trees = common.groupBy("host").agg(tree.alias("tree"))
-    return supersede(nodes, trees.select("host", branches("tree").alias("branches")))
+def _weigh_band(band: DataFrame, below: DataFrame | None, pieces: int) -> DataFrame:
+    """The nodes with their `importance` and their whole branch's `repeated` text.
+
+    `below` is the level under the band, which is already weighed.
+    """
+    schema = (
+        "host long, node long, parent long, depth long, is_declared boolean, pages long,"
+        " chars long, repeated double, importance double"
+    )
+    types = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
+    fields = pa.schema({name: types[kind] for name, kind in map(str.split, schema.split(","))})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch["nodes"].value_lengths(), _NODES_PER_ROW):
+                nodes = batch["nodes"][part].flatten().to_pylist()
+                yield pa.RecordBatch.from_pylist(_weigh(nodes), fields)
+
+    if below is not None:
+        sums = below.groupBy("host", F.col("parent").alias("node")).agg(
+            F.sum(F.col("chars") * (1 - F.col("importance"))).alias("dull_below"),
+            F.sum("repeated").alias("repeated_below"),
+        )
+        band = band.join(sums, ["host", "node"], "left")
+    rows = band.groupBy("host", F.pmod("node", F.lit(pieces)))
+    rows = rows.agg(F.collect_list(F.struct(*band.columns)).alias("nodes"))
+    return materialize(rows.select("nodes").mapInArrow(run, schema))
 
 
 def _merge_pages(work: DataFrame) -> DataFrame:
@@ -150,7 +242,7 @@ def _merge_pages(work: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in _FEATURES.items())
     hosted = work.dropna(subset=["host", "html"]).select("host", or_empty("html").alias("html"))
     features = hosted.mapInArrow(run, schema)
-    node = ("host", "node", "parent", "is_declared")
+    node = ("host", "node", "parent", "depth", "is_declared")
     spread = (
         features.groupBy(*node, "is_style", "value", "page")
         .agg(F.max("chars").alias("chars"))
@@ -180,54 +272,32 @@ def _features(page: Page) -> Iterator[tuple]:
     for block in page.blocks:
         in_branch[block.node] += len(block.text)
         in_text[block.node, name_hash(block.text)] += len(block.text)
+    depth = {None: -1}
+    for node, (parent, _, _) in page.nodes.items():
+        depth[node] = depth[parent] + 1
     for node, (parent, scope, style) in reversed(page.nodes.items()):
         in_branch[parent] += in_branch[node]
         layout = name_hash(" ".join(style))
-        yield content, node, parent, scope >= MAIN, True, layout, in_branch[node]
+        yield content, node, parent, depth[node], scope >= MAIN, True, layout, in_branch[node]
     for (node, text), chars in in_text.items():
         parent, scope, _ = page.nodes[node]
-        yield content, node, parent, scope >= MAIN, False, text, chars
-
-
-def _prune(tree: list[dict], options: StyleTreeOptions) -> list[int]:
-    """The topmost unimportant nodes of one host's tree."""
-    children = defaultdict(list)
-    for node in tree:
-        children[node["parent"]].append(node)
-    top_down = list(children[None])
-    for node in top_down:
-        top_down += children[node["node"]]
-
-    for node in reversed(top_down):
-        below = children[node["node"]]
-        dull = node["repeated"] + sum(c["chars"] * (1 - c["importance"]) for c in below)
-        inherited = _ATTENUATION ** node["styles"] if below else 1.0
-        content = 1 - dull / max(node["chars"], 1)
+        yield content, node, parent, depth[node], scope >= MAIN, False, text, chars
+
+
+def _weigh(nodes: list[dict]) -> list[dict]:
+    """Weigh nodes whose children are among them, or summed in `dull_below` and `repeated_below`."""
+    dull, repeated = Counter(), Counter()
+    for node in sorted(nodes, key=lambda node: -node["depth"]):
+        own, parent = (node["host"], node["node"]), (node["host"], node["parent"])
+        if node.get("dull_below") is not None:
+            dull[own], repeated[own] = node["dull_below"], node["repeated_below"]
+        inherited = _ATTENUATION ** node["styles"] if own in dull else 1.0
+        content = 1 - (node["repeated"] + dull[own]) / max(node["chars"], 1)
         node["importance"] = max(content * inherited + node["presentation"] * (1 - inherited), 0)
-        node["repeated"] += sum(child["repeated"] for child in below)
-
-    def distinctive(node: dict) -> float:
-        return node["chars"] - node["repeated"]
-
-    def is_unimportant(node: dict) -> bool:
-        bar = options.min_importance
-        if node["is_declared"]:
-            bar = options.min_declared_importance * (node["pages"] >= options.min_declared_pages)
-        # Many plain wrappers dilute any importance, so the text itself must be repetitive too.
-        return (
-            node["importance"] < bar
-            and distinctive(node) < bar * node["chars"]
-            and distinctive(node) < _CONTENT_SHARE * distinctive(top_down[0])
-        )
-
-    removed, pending = [], list(children[ROOT])
-    while pending:
-        node = pending.pop()
-        if is_unimportant(node):
-            removed.append(node["node"])
-        else:
-            pending += children[node["node"]]
-    return sorted(removed)
+        node["repeated"] += repeated[own]
+        dull[parent] += node["chars"] * (1 - node["importance"])
+        repeated[parent] += node["repeated"]
+    return nodes
 
 
 def _outside_branches(page: Page, removed: set[int]) -> list[Block]:

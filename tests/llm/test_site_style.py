@@ -3,7 +3,7 @@
 import html
 import re
 
-from playmart.llm import queries
+from playmart.llm import queries, site_style
 from playmart.llm.site_style import extract_main_text
 from tests.llm.support import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import assert_rows, final_plan
@@ -75,6 +75,24 @@ def test_the_tree_removes_a_template_that_no_markup_gives_away(spark, as_at_scal
     assert_clashing_columns_survive(extracted)
 
 
+def test_a_small_section_of_a_large_host_loses_its_template(spark):
+    rows = [(n, "https://example.com/", unmarked_page(n)) for n in range(1, 13)]
+    rows += [(n, "https://example.com/", f"<section>{prose(n, 30)}") for n in range(100, 1400)]
+    expected = [(n, "\n".join(article(n)), 5) for n in range(1, 13)]
+    expected += [(n, prose(n, 30, line_words=30), 0) for n in range(100, 1400)]
+    assert_rows(texts_of(spark, rows).select("page_id", "text", "n_template_blocks"), expected)
+
+
+def test_a_tree_in_pieces_gives_the_same_texts(spark, as_at_scale, monkeypatch):
+    monkeypatch.setattr(site_style, "_NODES_PER_ROW", 4)
+    monkeypatch.setattr(site_style, "_BRANCHES_PER_LIST", 1)
+    rows = [(n, "https://example.com/", unmarked_page(n)) for n in range(1, 13)]
+    rows += [(n, "https://example.org/", f"<div>Hello</div><p>{prose(n, 9)}") for n in (20, 21)]
+    expected = [(n, "\n".join(article(n)), 5) for n in range(1, 13)]
+    expected += [(n, prose(n, 9), 1) for n in (20, 21)]
+    assert_rows(texts_of(spark, rows).select("page_id", "text", "n_template_blocks"), expected)
+
+
 def test_copies_do_not_turn_an_article_into_template(spark):
     contents = [2] * 40 + [4, 6, 8]
     rows = [(n, "https://example.com/", unmarked_page(n)) for n in contents]
