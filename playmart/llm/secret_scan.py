@@ -30,7 +30,7 @@ _EXCERPT_CHARS = 160
 
 
 class SecretPattern(NamedTuple):
-    """The `group` of each match of `pattern` is a secret if it has `min_length` characters."""
+    """A match of `pattern` counts if the `group` it ends with has `min_length` characters."""
 
     kind: str
     pattern: str
@@ -49,6 +49,15 @@ PATTERNS = (
     SecretPattern("hex", r"[0-9a-f]{24,}"),
 )
 
+_KINDS = (*(pattern.kind for pattern in PATTERNS), TAGGED)
+
+
+class _Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    value_start: int
+
 
 class Example(NamedTuple):
     """A text with the (start, end) of its secrets, in code points."""
@@ -102,26 +111,31 @@ def corpus_examples(documents: DataFrame, sample_size: int = 4000, seed: int = 0
         spans = [(start, start + len(secret))] if secret else []
         for offset, part in ((0, head), (tail_start, tail)):
             found = (span for pattern in PATTERNS for span in _matches(pattern, part))
-            spans += [(offset + first, offset + end) for first, end in found]
+            spans += [(offset + span.value_start, offset + span.end) for span in found]
         examples.append(Example((head + before + secret + after + tail).rstrip(), spans))
     return examples
 
 
 def scan_secrets(documents: DataFrame, tagger: crf.Crf | None = None) -> DataFrame:
-    """Add the `secrets` in each row's `text`: an array of (`kind`, `start`, `end`).
+    """Add the `secrets` in each row's `text`: an array of (`kind`, `start`, `end`, `value_start`).
 
     Places are code points, with the end exclusive. Matches of `PATTERNS` always count, under their
     kinds. Spans of the tagger, which is fitted to `corpus_examples` unless one is given, are added
-    as `tagged` where no match covers them. The order is by start, then as the kinds are listed.
+    as `tagged` where no value covers them. The order is by start, then as the kinds are listed.
+
+    A span is the whole match. In an assignment that includes the name, and the secret itself
+    begins at `value_start`; in the other kinds that is the start.
 
     Every row gives one row, whatever its other columns hold. A null or empty text has no secrets.
     """
     tagger = tagger or fit_tagger(corpus_examples(documents))
-    span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+    span_type = pa.struct(dict.fromkeys(_Span._fields, pa.int64()) | {"kind": pa.string()})
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
+    @F.arrow_udf("array<struct<kind: string, start: long, end: long, value_start: long>>")
     def secrets(texts: pa.Array) -> pa.Array:
         found = _find(texts, tagger)
+        for spans in found.values():
+            spans.sort(key=lambda span: (span.start, _KINDS.index(span.kind)))
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(span_type))
 
     work = stow(documents, text=or_empty("text"))
@@ -131,9 +145,9 @@ def scan_secrets(documents: DataFrame, tagger: crf.Crf | None = None) -> DataFra
 def redact_secrets(
     documents: DataFrame, tagger: crf.Crf | None = None, mask: str = "[SECRET]"
 ) -> DataFrame:
-    """All rows, with their own columns, and `mask` in place of what `scan_secrets` finds.
+    """All rows, with their own columns, and `mask` in place of the values `scan_secrets` finds.
 
-    Spans that overlap get one mask. Texts without secrets, null ones too, stay as they are.
+    Values that overlap get one mask. Texts without secrets, null ones too, stay as they are.
     """
     tagger = tagger or fit_tagger(corpus_examples(documents))
 
@@ -142,7 +156,7 @@ def redact_secrets(
         results: list[str | None] = [None] * len(texts)
         for row, spans in _find(texts, tagger).items():
             text, parts, done = texts[row].as_py(), [], 0
-            for _, start, end in spans:
+            for _, _, end, start in spans:
                 if start >= done:
                     parts += [text[done:start], mask]
                 done = max(done, end)
@@ -159,30 +173,30 @@ def format_spans(spans: Column) -> Column:
     return F.array_join(spelled, ",")
 
 
-def _find(texts: pa.Array, tagger: crf.Crf) -> dict[int, list[tuple[str, int, int]]]:
-    """The ordered spans of the rows that have any."""
+def _find(texts: pa.Array, tagger: crf.Crf) -> dict[int, list[_Span]]:
+    """The spans of the rows that have any, in the order of their values."""
     found = defaultdict(list)
     for pattern in PATTERNS:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern.pattern)).to_pylist():
-            found[row] += [(pattern.kind, *span) for span in _matches(pattern, texts[row].as_py())]
+            found[row] += _matches(pattern, texts[row].as_py())
     for part in text_portions(texts, 1 << 20):
         for row, start, end in _tag(texts[part], tagger):
-            found[part.start + row].append((TAGGED, start, end))
+            found[part.start + row].append(_Span(TAGGED, start, end, start))
     return {row: list(_without_covered(spans)) for row, spans in found.items() if spans}
 
 
-def _matches(pattern: SecretPattern, text: str) -> Iterator[tuple[int, int]]:
+def _matches(pattern: SecretPattern, text: str) -> Iterator[_Span]:
     for match in re.finditer(pattern.pattern, text, re.ASCII):
         if len(match[pattern.group]) >= pattern.min_length:
-            yield match.span(pattern.group)
+            yield _Span(pattern.kind, *match.span(), match.start(pattern.group))
 
 
-def _without_covered(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+def _without_covered(spans: list[_Span]) -> Iterator[_Span]:
     covered = 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        if kind != TAGGED or end > covered:
-            covered = max(covered, end)
-            yield kind, start, end
+    for span in sorted(spans, key=lambda span: span.value_start):
+        if span.kind != TAGGED or span.end > covered:
+            covered = max(covered, span.end)
+            yield span
 
 
 def _tag(texts: pa.Array, tagger: crf.Crf) -> Iterator[tuple[int, int, int]]:

@@ -36,7 +36,7 @@ def assert_patterns_are_reported(spark, folder):
     expected = []
     for row in queries.read_table(spark, folder, "documents").collect():
         spans = sorted(
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, least) in enumerate(KINDS)
             for match in re.finditer(pattern, row.text or "")
             if len(match[group]) >= least
@@ -64,6 +64,13 @@ def test_pattern_spans_at_their_limits(spark, tmp_path):
     assert_patterns_are_reported(spark, write_documents(tmp_path, enumerate(texts)))
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_masked(spark, tagger):
+    table = documents(spark, [(1, f"é token = \"{'ab12' * 10}\" ok")])
+    spans = scan_secrets(table, tagger).first().secrets
+    assert list(map(tuple, spans)) == [("assign", 2, 51, 11), ("hex", 11, 51, 11)]
+    assert redact_secrets(table, tagger).first().text == 'é token = "[SECRET]" ok'
+
+
 def test_accuracy_on_held_out_examples(spark, tagger, small_dir):
     examples = corpus_examples(queries.read_table(spark, small_dir, "documents"), 1500, seed=77)
     table = documents(spark, enumerate(example.text for example in examples))
