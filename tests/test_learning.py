@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.learning import estimates, listeners, queries, recommendations, vectors
+from playmart.session import settings
 from playmart.sources.dataset import Dataset
 from tests.samples import catalog_frame, event, events_frame, minute, song
-from tests.support import assert_rows, defined_rows, run_sql
+from tests.support import assert_rows, defined_rows, final_plan, run_sql
 
 PLAYS_SCHEMA = "user_id bigint, session_id bigint, start_time timestamp_ntz, song_id string"
 
@@ -66,6 +67,18 @@ def test_listeners_who_know_nearly_everything_get_all_the_rest(spark, request, m
     checked_recommendations(spark, folder, history_and_future(folder)[0])
 
 
+def test_the_chart_positions_of_all_listeners_are_never_broadcast(spark):
+    songplays = spark.range(3000).selectExpr(
+        "id % 20 AS user_id",
+        "md5(string(id)) AS song_id",
+        "TIMESTAMP_NTZ'2025-01-01 12:00:00' AS start_time",
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = final_plan(recommendations.recommend_songs(songplays, date(2025, 2, 1)))
+    joins = [step for step in plan.splitlines() if "Join" in step and "position" in step]
+    assert joins and not any("Broadcast" in step for step in joins)
+
+
 def test_similar_songs_come_from_the_same_kind_of_session(spark):
     draw = np.random.default_rng(4)
     plays = [
