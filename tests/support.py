@@ -8,6 +8,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -86,6 +87,21 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How much the job writes to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for info in jobs for stage in info.stageIds})
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def stored_files(table: DataFrame) -> set[str]:
     """The files that hold the table's rows. Rewritten rows get new file names."""
     return {name for (name,) in table.selectExpr("input_file_name()").distinct().collect()}

@@ -12,7 +12,7 @@ from playmart.learning import estimates, listeners, queries, recommendations, ve
 from playmart.session import settings
 from playmart.sources.dataset import Dataset
 from tests.samples import catalog_frame, event, events_frame, minute, song
-from tests.support import assert_rows, defined_rows, final_plan, run_sql
+from tests.support import assert_rows, defined_rows, final_plan, run_sql, shuffled_bytes
 
 PLAYS_SCHEMA = "user_id bigint, session_id bigint, start_time timestamp_ntz, song_id string"
 
@@ -119,6 +119,25 @@ def test_nearest_neighbours_against_comparing_all_vectors(spark, block_size, lea
     assert all(row.similarity == pytest.approx(similarity[row[:2]]) for row in found)
 
 
+def test_neighbour_search_moves_little_more_than_the_vectors(spark):
+    points = np.random.default_rng(8).normal(size=(3000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    frame = spark.createDataFrame(enumerate(points.tolist()), "node int, vector array<double>")
+    moved = shuffled_bytes(spark, lambda: vectors.nearest_neighbours(frame, 10).collect())
+    assert moved < 20 * points.nbytes
+
+
+def test_crowded_blocks_and_equal_vectors_lose_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_TILE_ROWS", 16)
+    points = np.random.default_rng(9).normal(size=(60, 4))[[*range(60), *[0] * 40]]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    frame = spark.createDataFrame(enumerate(points.tolist()), "node int, vector array<double>")
+    found = vectors.nearest_neighbours(frame, 3, block_size=40).orderBy("node", "place").collect()
+    exact = -np.sort(9 * np.eye(100) - points @ points.T)[:, :3]
+    assert [row.similarity for row in found] == pytest.approx(exact.ravel())
+    assert vectors.nearest_neighbours(frame.limit(1), 3).isEmpty()
+
+
 @pytest.mark.parametrize(("name", "least_area"), [("churn", 0.8), ("upgrade", 0.65)])
 def test_scores_separate_the_outcomes(spark, large_dir, name, least_area):
     scored = getattr(queries, f"predict_{name}")(spark, large_dir).toPandas()
