@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import leader
-from playmart.operators.joins import KeySpread, balanced_join
-from playmart.operators.relational import sum_by
-from playmart.scratch import materialize, release, supersede
+from playmart.operators.joins import KeySpread, balanced_join, star_join
+from playmart.operators.ordered import surrogate_key
+from playmart.operators.relational import distinct_rows, sum_by
+from playmart.scratch import materialize, release, supersede, temporary_results
+from playmart.session import fits_broadcast, shuffle_partitions
 
 # If all nodes moved at once, neighbours would swap places forever.
 _MOVING_SHARE = 0.7
@@ -18,6 +20,9 @@ _WORTHWHILE_SHARE = 0.1
 
 _SAFETY_SWEEPS = 500
 
+_LINKS_PER_ROW = 2000
+_LINKS_PER_TASK = 1_000_000
+
 
 def louvain(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """The `community` of each `node`, given edges (node, other, weight) in both directions.
@@ -26,11 +31,12 @@ def louvain(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     nodes of a smaller graph, and so on by the same rule at every size. This ends when all moves
     that are left would together raise modularity by less than `tolerance`.
     """
-    graph = edges = materialize(edges)
+    names, edges = _numbered(edges)
+    graph = edges
     all_weight = edges.agg(F.sum("weight")).first()[0] or 1
-    members = _each_alone(edges)
+    members = _each_alone(edges, names)
     while True:
-        alone = _each_alone(graph)
+        alone = _each_alone(graph, names)
         labels, gain = _move_nodes(graph, alone, all_weight, tolerance, _WORTHWHILE_SHARE)
         if not gain:
             break
@@ -42,13 +48,40 @@ def louvain(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
         release(halfway, labels)
     # Nodes that joined a group early may fit better elsewhere now that the groups have grown.
     members, _ = _move_nodes(edges, members, all_weight, tolerance, 0)
-    release(edges, graph, labels)
-    return members.select("node", "community")
+    named = balanced_join(members, names.toDF("community", "label"), ["community"])
+    result = supersede(members, named.select("name", "label").toDF("node", "community"))
+    release(names, edges, graph, labels)
+    return result
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A `node` number for each `name`, in the names' order, and the edges between the numbers."""
+    edges = materialize(edges.withColumnsRenamed({"node": "name", "other": "other_name"}))
+    with temporary_results(edges.sparkSession) as keep:
+        names = keep(materialize(surrogate_key(distinct_rows(edges, ["name"]), "node", ["name"])))
+    ends = [(names, ["name"], "left"), (names.toDF("other", "other_name"), ["other_name"], "left")]
+    return names, supersede(edges, star_join(edges, ends).select("node", "other", "weight"))
 
 
-def _each_alone(edges: DataFrame) -> DataFrame:
-    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-    return materialize(strengths.withColumn("community", F.col("node")))
+def _each_alone(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Every node as its own community. A hub's links are handled in several `parts`."""
+    nodes = edges.groupBy("node").agg(
+        F.sum("weight").alias("strength"), F.ceil(F.count("*") / _LINKS_PER_ROW).alias("parts")
+    )
+    return materialize(nodes.join(names, "node").withColumn("community", F.col("node")))
+
+
+def _link_lists(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `links` that lead to each `other`, in lists, which cost less to move than single rows."""
+    ends = [
+        (labels.select("node", "strength", "parts"), ["node"], "left"),
+        (labels.select("node", "parts").toDF("other", "lists"), ["other"], "left"),
+    ]
+    links = F.sort_array(F.collect_list(F.struct("parts", "weight", "strength", "node")))
+    lists = star_join(edges.where("node != other"), ends).groupBy(
+        "other", F.pmod(F.xxhash64("node"), "lists").alias("list")
+    )
+    return materialize(lists.agg(links.alias("links")).drop("list"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -60,22 +93,23 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _move_nodes(
     edges: DataFrame, labels: DataFrame, all_weight: float, tolerance: float, worthwhile: float
 ) -> tuple[DataFrame, float]:
-    """Improve `labels` (node, strength, community) in sweeps; also returns the modularity gained.
+    """Improve each `community` in `labels` in sweeps; also returns the modularity gained.
 
     A sweep in which too many nodes moved at once to gain anything is taken back and tried with
     fewer. The node with the best move always takes part, and alone it is sure to gain.
     """
-    links = KeySpread(edges.where("node != other"), ["other"])
-    state, standing = _weigh_moves(links, labels, all_weight)
+    links = KeySpread(_link_lists(edges, labels), ["other"])
+    tasks = max(shuffle_partitions(edges.sparkSession), edges.count() // _LINKS_PER_TASK)
+    state, standing = _weigh_moves(links, labels, all_weight, tasks)
     at_start, share = standing.quality, _MOVING_SHARE
     for sweep in range(_SAFETY_SWEEPS):
         if standing.potential < tolerance:
             break
-        its_turn = F.xxhash64(F.lit(sweep), "node") / 2.0**64 + 0.5 < share
+        its_turn = F.xxhash64(F.lit(sweep), "name") / 2.0**64 + 0.5 < share
         moves = its_turn | (F.col("node") == standing.keenest)
         community = F.when(moves, F.col("best")).otherwise(F.col("community")).alias("community")
-        moved = materialize(state.select("node", "strength", community))
-        tried, outcome = _weigh_moves(links, moved, all_weight)
+        moved = materialize(state.select("node", "name", "strength", "parts", community))
+        tried, outcome = _weigh_moves(links, moved, all_weight, tasks)
         gain = outcome.quality - standing.quality
         if gain <= 0:
             release(tried)
@@ -87,10 +121,13 @@ def _move_nodes(
             break
     else:
         raise RuntimeError(f"communities did not settle in {_SAFETY_SWEEPS} sweeps")
+    release(links.rows)
     return state, standing.quality - at_start
 
 
-def _weigh_moves(links: KeySpread, labels: DataFrame, all_weight: float) -> tuple[DataFrame, Row]:
+def _weigh_moves(
+    links: KeySpread, labels: DataFrame, all_weight: float, tasks: int
+) -> tuple[DataFrame, Row]:
     """Replace `labels` by a copy with each node's `best` community, and sum them up.
 
     The best community is the one that a node is tied to most beyond chance. `quality` is the
@@ -99,26 +136,38 @@ def _weigh_moves(links: KeySpread, labels: DataFrame, all_weight: float) -> tupl
     """
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
     sized = supersede(labels, balanced_join(labels, volumes, ["community"]))
-    neighbours = links.join(sized.select(F.col("node").alias("other"), "community", "volume"))
-    staying = sized.select("node", "community", "volume", F.lit(0).alias("weight"))
-    ties = sum_by(staying.unionByName(neighbours.drop("other")), staying.columns[:3], "weight")
-    # A hub has one tie per community at most, and adaptive execution splits even those.
-    options = ties.join(sized.select("node", "strength", F.col("community").alias("own")), "node")
-
-    is_move = F.col("community") != F.col("own")
-    others_volume = F.col("volume") - F.when(is_move, 0).otherwise(F.col("strength"))
+    homes = sized.select(F.col("node").alias("other"), "community", "volume")
+    # Lists are far larger in memory than in their files, and must not be broadcast instead.
+    neighbours = links.join(homes if fits_broadcast(homes) else homes.hint("merge"))
+    offers = neighbours.select("community", "volume", F.inline("links"), F.lit(True).alias("away"))
+    staying = sized.withColumns({"weight": F.lit(0), "away": F.lit(False)}).drop("name")
+    # One shuffle serves both to add up a node's ties and to choose among them.
+    ties = (
+        offers.unionByName(staying)
+        .withColumn("part", F.pmod(F.xxhash64("community"), "parts"))
+        .repartition(tasks, "node", "part")
+        .groupBy("node", "part", "strength", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.every("away").alias("is_move"))
+    )
+
+    others_volume = F.col("volume") - F.when(F.col("is_move"), 0).otherwise(F.col("strength"))
     pull = (F.col("weight") - F.col("strength") / all_weight * others_volume) / all_weight
-    state = supersede(
-        sized,
-        options.withColumns({"pull": pull, "is_move": is_move})
-        .groupBy("node", "strength", "own")
+    choices = (
+        ties.withColumn("pull", pull)
+        .groupBy("node", "part")
         .agg(
-            leader("pull", "is_move", "community").community.alias("best"),
+            leader("pull", "is_move", "community").alias("choice"),
             F.max("pull").alias("best_pull"),
             F.max(F.when(~F.col("is_move"), F.col("pull"))).alias("own_pull"),
         )
-        .withColumnRenamed("own", "community"),
+        .groupBy("node")
+        .agg(
+            F.min("choice").community.alias("best"),
+            F.max("best_pull").alias("best_pull"),
+            F.max("own_pull").alias("own_pull"),
+        )
     )
+    state = supersede(sized, sized.drop("volume").join(choices, "node"))
     standing = state.withColumn("gain", 2 * (F.col("best_pull") - F.col("own_pull"))).agg(
         F.zeroifnull(F.sum("own_pull")).alias("quality"),
         F.zeroifnull(F.sum("gain")).alias("potential"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -70,12 +70,19 @@ def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_results(spark: SparkSession) -> Iterator[None]:
-    """Delete what was materialized inside the block when it ends."""
+def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete what was materialized inside the block when it ends, except frames given to `keep`."""
     made: list[str] = []
+    made_outside = _made_in_block.get([])
+
+    def keep(frame: DataFrame) -> DataFrame:
+        made.remove(_folder_of[frame])
+        made_outside.append(_folder_of[frame])
+        return frame
+
     outer = _made_in_block.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_block.reset(outer)
         for folder in made:

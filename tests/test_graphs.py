@@ -5,12 +5,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from playmart.graphs import listening, queries
+from playmart.graphs import communities, listening, queries
 from playmart.graphs.communities import louvain
 from playmart.graphs.components import bipartite_core, connected_components
 from playmart.graphs.pagerank import pagerank
 from tests.samples import minute
-from tests.support import assert_rows, defined_rows, scratch_copies
+from tests.support import assert_rows, defined_rows, scratch_copies, shuffled_bytes
 
 
 def exact_pagerank(nodes, edges):
@@ -96,6 +96,20 @@ def test_louvain_recovers_planted_groups_despite_a_hub(spark):
     assert scratch_copies(spark) == before + 1
 
 
+def test_louvain_does_not_move_names_with_the_links_of_each_sweep(spark, monkeypatch):
+    monkeypatch.setattr(communities, "_LINKS_PER_ROW", 16)
+    pairs = spark.range(200 * 200).selectExpr("id DIV 200 AS a", "id % 200 AS b")
+    name = "concat({0} % 2, array_join(transform(sequence(1, 40), n -> md5({0} || '/' || n)), ''))"
+    edges = pairs.where("a != b AND a % 2 = b % 2").selectExpr(
+        f"{name.format('a')} AS node", f"{name.format('b')} AS other", "1 AS weight"
+    )
+    found = []
+    moved = shuffled_bytes(spark, lambda: found.extend(louvain(edges).collect()))
+    assert len(found) == 200 and len({row.community for row in found}) == 2
+    assert all(row.node[0] == row.community[0] for row in found)
+    assert moved < edges.count() * len(found[0].node) / 2
+
+
 def test_artists_are_tied_by_whole_sessions(spark):
     sessions = enumerate([("a", "b"), ("a", "b"), ("c", "d"), ("c", "d"), ("e", "e")])
     plays = [(1, number, None, artist) for number, both in sessions for artist in both]
