@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import settings
 from playmart.sources.updates import TableUpdate
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import BY_VERSION, TableSpec
 
+# Each partition is a scan of its own, and this bounds the size of the plan.
+_PARTITIONS_PER_UPDATE = 128
+
+# Spark would otherwise run a union of single tasks as one task.
+_SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
+
 
 def file_usage(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """The `files` and `bytes` of each `partition` that has rows."""
@@ -34,10 +42,24 @@ def compact_table(
     """
     if spec.partitioning in (None, BY_VERSION):
         raise ValueError(f"{spec.name} is not split into partitions that can be rewritten alone")
-    update = TableUpdate(warehouse, spec)
+    # Beginning an update finishes an interrupted one, whose files must not be measured.
+    TableUpdate(warehouse, spec)
     enough = F.ceil(F.col("bytes") / small_bytes)
     scattered = file_usage(warehouse, spec).where(F.col("files") > enough)
     sizes = scattered.select(F.col("partition").cast("string"), "bytes").collect()
     files = {partition: math.ceil(size / file_bytes) for partition, size in sizes}
-    update.write(files, update.read(files), files)
+    for first in range(0, len(files), _PARTITIONS_PER_UPDATE):
+        _rewrite(warehouse, spec, dict(list(files.items())[first : first + _PARTITIONS_PER_UPDATE]))
     return list(files)
+
+
+def _rewrite(warehouse: Warehouse, spec: TableSpec, files: dict[str | None, int]) -> None:
+    """Each new file gets a task that reads its share of the old ones, so nothing is shuffled."""
+    update, split = TableUpdate(warehouse, spec), spec.partitioning
+    table = warehouse.spark.table(warehouse.name(spec))
+    merged = (
+        table.where(F.col(split.name).eqNullSafe(F.lit(day).cast(split.data_type))).coalesce(count)
+        for day, count in files.items()
+    )
+    with settings(warehouse.spark, _SEPARATE_TASKS):
+        update.write(files, reduce(DataFrame.union, merged), files)

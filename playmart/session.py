@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_UNKNOWN_BYTES = 2**63 - 1
+_SMALL_FILE_BYTES = 4 << 20
+
 # These only affect speed. Results are the same in any session, whatever its time zone.
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -79,6 +82,23 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(table: DataFrame) -> int:
+    """The size of what the table is computed from. A file of unknown size counts as a small one."""
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())]
+    if _UNKNOWN_BYTES in sizes:
+        return len(table.inputFiles()) * _SMALL_FILE_BYTES
+    return sum(sizes)
+
+
+def is_scan(table: DataFrame) -> bool:
+    """Whether the table only selects from one source, so that a further pass over it is cheap."""
+    step = table._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's threshold, so that Spark will broadcast it."""
     conf = table.sparkSession._jsparkSession.sessionState().conf()

@@ -9,6 +9,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from playmart.paths import hadoop_path
+from playmart.sources.layout import grouped_for_writing
 from playmart.sources.notes import Notes
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
@@ -48,8 +49,10 @@ class Commit:
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         folder, rows = self.new_folder(), rows.select(*spec.columns)
         if split := spec.partitioning:
-            rows = rows.withColumn(split.name, split.value).hint("rebalance", split.name)
-        rows.write.parquet(folder, partitionBy=split and split.name)
+            with grouped_for_writing(rows.withColumn(split.name, split.value), split.name) as rows:
+                rows.write.parquet(folder, partitionBy=split.name)
+        else:
+            rows.write.parquet(folder)
         self.append_files(spec, folder)
 
     def append_files(self, spec: TableSpec, folder: str) -> None:

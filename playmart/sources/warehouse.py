@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart.operators.ordered import number_rows
 from playmart.paths import exists, hadoop_path, has_content
 from playmart.scratch import new_folder, temporary_results
+from playmart.sources.layout import grouped_for_writing
 from playmart.sources.notes import Notes
 from playmart.tables import BY_VERSION, Field, TableSpec
 
@@ -144,7 +146,8 @@ class Warehouse:
         `files` may say how many files each of those partitions is to have at most.
         """
         stored = self._note(self._writable(spec), next_id=None).spec
-        _arranged(stored, rows, files).write.insertInto(self.name(spec), overwrite=True)
+        with _arranged(stored, rows, files) as arranged:
+            arranged.write.insertInto(self.name(spec), overwrite=True)
 
     def overwrite_partition(self, spec: TableSpec, value: object, rows: DataFrame) -> None:
         """Make `rows`, which may be none, the content of one partition."""
@@ -280,8 +283,8 @@ class Warehouse:
         return record
 
     def _insert(self, stored: TableSpec, rows: DataFrame) -> None:
-        arranged = _arranged(stored, rows)
-        insert_select(arranged, self.name(stored), arranged.columns)
+        with _arranged(stored, rows) as arranged:
+            insert_select(arranged, self.name(stored), arranged.columns)
 
 
 def reset_tables(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
@@ -343,7 +346,9 @@ def _declared_columns(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return rows if rows.columns == spec.columns else rows.select(*spec.columns)
 
 
-def _arranged(spec: TableSpec, rows: DataFrame, files: Mapping | None = None) -> DataFrame:
+def _arranged(
+    spec: TableSpec, rows: DataFrame, files: Mapping | None = None
+) -> AbstractContextManager[DataFrame]:
     """The rows in the table's column order, grouped so that they give few, evenly sized files.
 
     Unlike `repartition`, rebalancing lets several tasks write a crowded partition or bucket.
@@ -355,12 +360,8 @@ def _arranged(spec: TableSpec, rows: DataFrame, files: Mapping | None = None) ->
     if partitioning := spec.partitioning:
         others = [name for name in spec.columns if name != partitioning.name]
         rows = rows.select(*others, partitioning.value.alias(partitioning.name))
-        if files is None:
-            return rows.hint("rebalance", partitioning.name)
-        counts = ", ".join(f"{_text(value or '')}, {count}" for value, count in files.items())
-        count = F.expr(f"map({counts})[coalesce(string(`{partitioning.name}`), '')]")
-        return rows.repartition(partitioning.name, F.pmod(F.xxhash64(*others), count))
+        return grouped_for_writing(rows, partitioning.name, files)
     if spec.buckets:
         bucket = F.pmod(F.hash(spec.distribution_key), F.lit(spec.buckets))
-        return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    return rows
+        rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    return nullcontext(rows)
