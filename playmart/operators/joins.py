@@ -51,6 +51,29 @@ def balanced_join(
     return KeySpread(rows, keys).join(lookup, how, null_safe)
 
 
+def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The `rows` that equal none of `unwanted` in its columns; null equals null.
+
+    Both are read several times, and should be stored. Their hashes are compared first, and as long
+    as few are in both, only the rows behind those move to be compared in full.
+    """
+    keys = unwanted.columns
+    if not fits_broadcast(unwanted):
+        hashed = _key_hash(rows, keys)
+        both = rows.select(hashed.alias("_hash")).intersect(unwanted.select(hashed))
+        if fits_broadcast(both := materialize(both)):
+            is_listed = hashed == F.col("_hash")
+            suspects = (side.join(both, is_listed, "left_semi") for side in (rows, unwanted))
+            cleared = join_on(*suspects, keys, "left_anti", null_safe=True)
+            return rows.join(both, is_listed, "left_anti").union(cleared)
+    return join_on(rows, unwanted, keys, "left_anti", null_safe=True)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that `rows` has, which another table's need not be."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
 def lookup_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Attach a dimension's columns, keeping facts it lacks. A repeated key repeats the fact."""
     return star_join(fact, [(dimension, [key], "left")])
@@ -104,9 +127,7 @@ class KeySpread:
 
     @cached_property
     def _bin(self) -> Column:
-        """A row's bin. Keys are hashed in the table's types, which the lookup's need not be."""
-        keys = (F.col(key).try_cast(self.rows.schema[key].dataType) for key in self._keys)
-        return F.pmod(F.xxhash64(*keys), F.lit(self._bins)).cast("int")
+        return F.pmod(_key_hash(self.rows, self._keys), F.lit(self._bins)).cast("int")
 
     @cached_property
     def _salts_per_bin(self) -> list[int]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
-from playmart.operators.joins import join_on
+from playmart.operators.joins import join_on, without_rows
 from playmart.operators.relational import count_by, distinct_rows, union_batches
 from playmart.plans import star
 from playmart.plays import TRACK, plays_with
@@ -58,7 +58,9 @@ def _append_new_facts(
     stored = warehouse.read(spec, partitions).select(*FACT_COLUMNS)
     if fits_broadcast(facts):
         stored = join_on(stored, facts, FACT_COLUMNS, "left_semi", null_safe=True)
-    new = join_on(facts, stored, FACT_COLUMNS, "left_anti", null_safe=True)
+        new = join_on(facts, stored, FACT_COLUMNS, "left_anti", null_safe=True)
+    else:
+        new = without_rows(facts, stored)
     first_id = warehouse.append_numbered(spec, new)
     return warehouse.read(spec, partitions).where(F.col("songplay_id") >= first_id)
 

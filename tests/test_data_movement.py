@@ -1,12 +1,16 @@
 """Jobs move wide rows no more often than they have to."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.operators import joins
+from playmart.operators.joins import without_rows
 from playmart.plans.compaction import compact_table, file_usage
 from playmart.scratch import materialize
+from playmart.session import settings
 from playmart.sources import layout
 from playmart.tables import Partitioning, TableSpec, fields
-from tests.support import assert_rows, shuffled_bytes
+from tests.support import assert_rows, rows_of, shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -14,6 +18,7 @@ TEXTS = TableSpec(
     "texts", fields(text="string", day="date"), partitioning=Partitioning("day", "date")
 )
 TEXT_BYTES = 6000 * 128
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "20k"}
 
 
 @pytest.fixture
@@ -37,3 +42,19 @@ def test_small_pieces_are_still_brought_together(warehouse, texts, monkeypatch):
     monkeypatch.setattr(layout, "_WORTH_MEASURING_BYTES", 0)
     warehouse.append(TEXTS, texts)
     assert [row.files for row in file_usage(warehouse, TEXTS).collect()] == [1, 1, 1]
+
+
+def test_only_rows_that_both_tables_may_have_are_compared(spark, texts):
+    rows, unwanted = texts.where("text < '88'"), texts.where("text > '8'")
+    kept = []
+    with settings(spark, SMALL_BROADCASTS):
+        moved = shuffled_bytes(spark, lambda: kept.extend(rows_of(without_rows(rows, unwanted))))
+    assert_rows(kept, texts.where("text < '8'"))
+    assert moved < TEXT_BYTES / 3
+
+
+def test_rows_with_equal_hashes_are_told_apart(spark, texts, monkeypatch):
+    monkeypatch.setattr(joins, "_key_hash", lambda rows, keys: F.ascii("text"))
+    with settings(spark, SMALL_BROADCASTS):
+        kept = without_rows(texts.union(texts), texts.where("text > '88'"))
+        assert_rows(kept, texts.union(texts).where("text < '88'"))
