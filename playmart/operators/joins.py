@@ -51,6 +51,18 @@ def balanced_join(
     return KeySpread(rows, keys).join(lookup, how, null_safe)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the `rows` that equal one of `wanted` in its columns; null equals null.
+
+    No row moves: most others are dropped by their hash, if the wanted ones fit a broadcast.
+    """
+    hashed = F.hash(_key_hash(rows, wanted.columns))
+    hashes = materialize(wanted.select(hashed.alias("_hash")).distinct())
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(hashes, hashed == F.col("_hash"), "left_semi")
+
+
 def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The `rows` that equal none of `unwanted` in its columns; null equals null.
 

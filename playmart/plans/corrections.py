@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_on
+from playmart.operators.joins import narrow_to, without_rows
 from playmart.operators.relational import is_among
 from playmart.plans import star
 from playmart.plans.incremental import STAR_UPDATES
@@ -94,6 +94,7 @@ def retract_deliveries(
         )
         week = Partitioning.by_week("ts").value.cast("string")
         nearby = events.where(is_among(week, partitions_of(SONGPLAYS, suspects)))
+        nearby = narrow_to(nearby, suspects.select("start_time", "user_id").toDF("ts", "userid"))
         _remove_facts(warehouse, materialize(suspects.subtract(star.build_facts(nearby, songs))))
 
         for spec, build, retracted, remaining in (
@@ -103,20 +104,16 @@ def retract_deliveries(
         ):
             lost = materialize(build(retracted).subtract(build(remaining)))
             if not lost.isEmpty():
-                warehouse.swap_in(spec, _without(warehouse.read(spec), lost))
+                warehouse.swap_in(spec, without_rows(warehouse.read(spec), lost))
 
     for spec, day in ((DATED_EVENTS, log_date), (DATED_SONGS, catalog_date)):
         if day:
             warehouse.clear_partition(spec, day)
 
 
-def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    return join_on(rows, unwanted, unwanted.columns, "left_anti", null_safe=True)
-
-
 def _remove_facts(warehouse: Warehouse, lost: DataFrame) -> None:
     weeks = partitions_of(SONGPLAYS, lost)
     facts, instants = TableUpdate(warehouse, SONGPLAYS), TableUpdate(warehouse, TIME)
-    facts.write(weeks, _without(facts.read(weeks), lost))
+    facts.write(weeks, without_rows(facts.read(weeks), lost))
     unused = lost.select("start_time").subtract(facts.read(weeks).select("start_time"))
-    instants.write(weeks, _without(instants.read(weeks), unused))
+    instants.write(weeks, without_rows(instants.read(weeks), materialize(unused)))

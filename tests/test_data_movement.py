@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import joins
-from playmart.operators.joins import without_rows
+from playmart.operators.joins import narrow_to, without_rows
 from playmart.plans.compaction import compact_table, file_usage
 from playmart.scratch import materialize
 from playmart.session import settings
@@ -58,3 +58,12 @@ def test_rows_with_equal_hashes_are_told_apart(spark, texts, monkeypatch):
     with settings(spark, SMALL_BROADCASTS):
         kept = without_rows(texts.union(texts), texts.where("text > '88'"))
         assert_rows(kept, texts.union(texts).where("text < '88'"))
+
+
+def test_narrowing_keeps_every_wanted_row_and_moves_none(spark, texts):
+    wanted, kept = texts.where("text < '2'"), []
+    with settings(spark, SMALL_BROADCASTS):
+        moved = shuffled_bytes(spark, lambda: kept.extend(rows_of(narrow_to(texts, wanted))))
+    assert_rows(kept, wanted)
+    assert moved < TEXT_BYTES / 20
+    assert_rows(narrow_to(texts, wanted), texts)
