@@ -32,9 +32,12 @@ def listener_song_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of songs that are heard in at least five common sessions."""
-    return listening.songs_played_together(build_facts(*Dataset(spark, data_dir).staging()))
+    events, catalog = Dataset(spark, data_dir).staging()
+    heard = build_facts(events, catalog, only=["user_id", "session_id", "song_id"])
+    return listening.songs_played_together(heard)
 
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of listeners who play largely the same songs."""
-    return listening.similar_listeners(build_facts(*Dataset(spark, data_dir).staging()))
+    events, catalog = Dataset(spark, data_dir).staging()
+    return listening.similar_listeners(build_facts(events, catalog, only=["user_id", "song_id"]))

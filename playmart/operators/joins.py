@@ -110,10 +110,10 @@ class KeySpread:
     """How a table's rows are spread over its join keys. It is measured once, when first needed,
     so that a table which is joined again and again pays for one pass only."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks: int | None = None):
         self.rows = rows
         self._keys = list(keys)
-        self._tasks = shuffle_partitions(rows.sparkSession)
+        self._tasks = tasks or shuffle_partitions(rows.sparkSession)
         self._bins = self._tasks * _BINS_PER_TASK
 
     def join(
@@ -137,6 +137,17 @@ class KeySpread:
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_on(salted, copies, [*self._keys, "_salt"], how, null_safe).drop("_salt")
 
+    def gather(self, lookup: DataFrame, alike: Sequence[str], salt: str) -> DataFrame:
+        """An inner join after which rows that are equal in the keys and `alike` lie in one task.
+
+        Grouping by the keys, the added column `salt` and any others then moves nothing.
+        """
+        salts, place = integer_array(self._salts_per_bin)[self._bin], [*self._keys, salt]
+        salted = self.rows.withColumn(salt, F.pmod(F.xxhash64(*alike), salts))
+        copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted, copies = (side.repartition(self._tasks, *place) for side in (salted, copies))
+        return salted.join(copies.hint("shuffle_hash"), place)
+
     @cached_property
     def _bin(self) -> Column:
         return F.pmod(_key_hash(self.rows, self._keys), F.lit(self._bins)).cast("int")

@@ -71,11 +71,7 @@ def merge_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame)
     Stored facts and their ids are never rewritten, and only the delivery's days are read.
     """
     with temporary_results(warehouse.spark):
-        facts = materialize(
-            star.matched_plays(events, catalog, "file_date")
-            .groupBy(*FACT_COLUMNS)
-            .agg(F.min("file_date").alias("first_file_date"))
-        )
+        facts = materialize(star.build_facts(events, catalog, first_file_date="file_date"))
         days = partitions_of(DAILY_SONGPLAYS, facts)
         return _append_new_facts(warehouse, DAILY_SONGPLAYS, facts, days)
 

@@ -7,9 +7,10 @@ free and paid therefore has two rows in `users`, and a corrected song two in `so
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_parts
 from playmart.operators.ordered import surrogate_key
@@ -45,19 +46,32 @@ ARTIST_COLUMNS = {
 }
 
 
+def _plays(events: DataFrame, *extra: str) -> DataFrame:
+    return project_rename(filter_plays(events), PLAY_COLUMNS | dict(zip(extra, extra)))
+
+
 def matched_plays(events: DataFrame, catalog: DataFrame, *extra: str) -> DataFrame:
     """The fact columns and any `extra` event columns of every match, repeats included."""
-    plays = project_rename(filter_plays(events), PLAY_COLUMNS | dict(zip(extra, extra)))
-    return match_catalog(plays, catalog).select(*FACT_COLUMNS, *extra)
+    return match_catalog(_plays(events, *extra), catalog).select(*FACT_COLUMNS, *extra)
 
 
-def build_facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def build_facts(
+    events: DataFrame, catalog: DataFrame, only: Sequence[str] = (), **earliest: str
+) -> DataFrame:
     """The rows of the fact table before they are numbered, which is all that reports need.
 
     A play that matches two song ids gives two facts; plays that differ only in columns the
-    fact table lacks give one.
+    fact table lacks give one. `earliest` adds columns, each the least value of an event column.
+    `only` keeps the distinct values of some columns, so that the others never move.
     """
-    return matched_plays(events, catalog).distinct()
+    if only:
+        return distinct_rows(matched_plays(events, catalog), only)
+    plays = _plays(events, *earliest.values())
+    own = [name for name in FACT_COLUMNS if name in plays.columns]
+    measures = [F.min(column).alias(name) for name, column in earliest.items()]
+    facts = match_catalog(plays, catalog, own, measures).select(*FACT_COLUMNS, *earliest)
+    # Side by side, a listener's equal texts compress better in a later shuffle.
+    return facts.sortWithinPartitions(F.xxhash64("user_id", "location", "user_agent"))
 
 
 def build_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import balanced_join
+from playmart.operators.joins import KeySpread, balanced_join
 from playmart.operators.relational import count_by, distinct_rows, not_null
+from playmart.scratch import materialize
+from playmart.session import fits_broadcast, tasks_for
 
 # Pages of the app that the jobs give a meaning to.
 PLAY_PAGE = "NextSong"
@@ -20,6 +24,8 @@ TRACK = ["artist", "song"]
 # The app reuses session numbers across accounts.
 SESSION = ["userid", "session_id"]
 
+_IDS = ["song_id", "artist_id"]
+
 
 def is_play(page: str = PLAY_PAGE) -> Column:
     return F.col("page") == page
@@ -45,10 +51,41 @@ def listed_tracks(catalog: DataFrame) -> DataFrame:
     return count_by(not_null(as_tracks(catalog), *TRACK), TRACK, "catalog_rows")
 
 
-def match_catalog(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_catalog(
+    plays: DataFrame,
+    catalog: DataFrame,
+    once_per: Sequence[str] = (),
+    measures: Sequence[Column] = (),
+) -> DataFrame:
     """Pair each play with every (song_id, artist_id) listed under exactly its artist and title.
 
     Unmatched plays drop out. A record that the catalog merely repeats matches once.
+
+    With `once_per`, matches that are equal in these columns and in both ids become one row, of
+    just those and the aggregates in `measures`. Matching and merging then share one shuffle.
     """
-    ids = distinct_rows(as_tracks(catalog), [*TRACK, "song_id", "artist_id"])
-    return balanced_join(plays, ids, TRACK)
+    listings = distinct_rows(as_tracks(catalog), [*TRACK, *_IDS])
+    if not once_per:
+        return balanced_join(plays, listings, TRACK)
+
+    def merged(matches: DataFrame, *place: str) -> DataFrame:
+        keys = [*place, *once_per, *_IDS]
+        rows = matches.groupBy(*keys).agg(*measures) if measures else distinct_rows(matches, keys)
+        return rows.drop(*place)
+
+    if fits_broadcast(listings):
+        return merged(balanced_join(plays, listings, TRACK))
+
+    # Ids that are listed under several names can be reached from different tasks.
+    ids, name = F.xxhash64(*_IDS), F.xxhash64(*TRACK)
+    names = not_null(as_tracks(catalog), *TRACK).groupBy(ids.alias("_ids"))
+    names = names.agg((F.min(name) != F.max(name)).alias("several"))
+    renamed = materialize(names.where("several").select("_ids"))
+    spread = KeySpread(not_null(plays, *TRACK), TRACK, max(map(tasks_for, (plays, catalog))))
+    together, apart = (
+        spread.gather(listings.join(renamed, ids == F.col("_ids"), how), once_per, "_salt")
+        for how in ("left_anti", "left_semi")
+    )
+    in_place = merged(together, *TRACK, "_salt")
+    # Naming the columns anew leaves both sides the same plan for the plays, and so one shuffle.
+    return in_place.toDF(*in_place.columns).union(merged(apart))

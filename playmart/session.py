@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 _UNKNOWN_BYTES = 2**63 - 1
 _SMALL_FILE_BYTES = 4 << 20
 
+# Rows take ten to twenty times as much room in memory as in Parquet.
+_FILE_BYTES_PER_TASK = 12 << 20
+
 # These only affect speed. Results are the same in any session, whatever its time zone.
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -91,6 +94,11 @@ def scanned_bytes(table: DataFrame) -> int:
     return sum(sizes)
 
 
+def tasks_for(table: DataFrame) -> int:
+    """Over how many tasks to spread the table's rows, so that a task's share does not grow."""
+    return max(shuffle_partitions(table.sparkSession), scanned_bytes(table) // _FILE_BYTES_PER_TASK)
+
+
 def is_scan(table: DataFrame) -> bool:
     """Whether the table only selects from one source, so that a further pass over it is cheap."""
     step = table._jdf.queryExecution().optimizedPlan()

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from playmart.operators import joins
 from playmart.operators.joins import narrow_to, without_rows
+from playmart.plans import star
 from playmart.plans.compaction import compact_table, file_usage
 from playmart.scratch import materialize
 from playmart.session import settings
 from playmart.sources import layout
 from playmart.tables import Partitioning, TableSpec, fields
+from tests.samples import catalog_frame, event, events_frame, song
 from tests.support import assert_rows, rows_of, shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
@@ -67,3 +69,24 @@ def test_narrowing_keeps_every_wanted_row_and_moves_none(spark, texts):
     assert_rows(kept, wanted)
     assert moved < TEXT_BYTES / 20
     assert_rows(narrow_to(texts, wanted), texts)
+
+
+@pytest.fixture
+def wide_plays(spark, texts):
+    play = events_frame(spark, [event()]).drop("useragent")
+    return materialize(texts.select(F.col("text").alias("useragent")).crossJoin(F.broadcast(play)))
+
+
+def test_plays_move_once_to_become_facts_and_a_hit_is_spread(spark, wide_plays):
+    facts = star.build_facts(wide_plays, catalog_frame(spark, [song(), song()]))
+    assert shuffled_bytes(spark, facts.collect) < 1.5 * TEXT_BYTES
+    sizes = facts.rdd.glom().map(len).collect()
+    assert sum(sizes) == 6000 and max(sizes) < 2000
+
+
+def test_plays_under_two_names_of_one_song_give_one_fact(spark):
+    plays = [event(), event(), event(song="Alfa"), event(song="Beta"), event(song="Beta")]
+    songs = [song(), song(title="Alfa"), song(title="Beta", song_id="S2")]
+    songs += [song(song_id=None), song(title="Beta", song_id=None)]
+    facts = star.build_facts(events_frame(spark, plays), catalog_frame(spark, songs))
+    assert_rows(facts.select("song_id"), [("S1",), ("S2",), (None,)])
