@@ -86,9 +86,11 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
-def lookup_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def lookup_dimension(
+    fact: DataFrame, dimension: DataFrame, key: str, costly: bool = False
+) -> DataFrame:
     """Attach a dimension's columns, keeping facts it lacks. A repeated key repeats the fact."""
-    return star_join(fact, [(dimension, [key], "left")])
+    return star_join(fact, [(dimension, [key], "left")], costly)
 
 
 def star_join(

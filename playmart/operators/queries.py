@@ -32,7 +32,7 @@ def lookup_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts with the title, year and duration of every version of their song."""
     events, catalog = Dataset(spark, data_dir).staging()
     facts = star.build_facts(events, catalog)
-    return joins.lookup_dimension(facts, star.build_songs(catalog), "song_id")
+    return joins.lookup_dimension(facts, star.build_songs(catalog), "song_id", costly=True)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:

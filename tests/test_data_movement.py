@@ -90,3 +90,18 @@ def test_plays_under_two_names_of_one_song_give_one_fact(spark):
     songs += [song(song_id=None), song(title="Beta", song_id=None)]
     facts = star.build_facts(events_frame(spark, plays), catalog_frame(spark, songs))
     assert_rows(facts.select("song_id"), [("S1",), ("S2",), (None,)])
+
+
+@pytest.fixture
+def counted_facts(spark):
+    """A hundred facts, and a counter of how many have been computed."""
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.range(100, numSlices=2).map(lambda _: computed.add(1) or (1, "S1"))
+    return spark.createDataFrame(rows, "user_id bigint, song_id string"), computed
+
+
+def test_a_lookup_computes_costly_facts_once(spark, counted_facts):
+    facts, computed = counted_facts
+    songs = star.build_songs(catalog_frame(spark, [song()]))
+    assert len(joins.lookup_dimension(facts, songs, "song_id", costly=True).collect()) == 100
+    assert computed.value == 100
