@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ NEXT_TRACK = ["next_artist", "next_song"]
 _SECONDS_PER_DAY = 86_400
 
 
-def session_plays(events: DataFrame) -> DataFrame:
+def session_plays(events: DataFrame, track: Sequence[str] = TRACK) -> DataFrame:
     """The distinct plays that have a user, session, time, artist and song."""
-    return plays_with(events, *SESSION, "ts", *TRACK).distinct()
+    return plays_with(events, *SESSION, "ts", *track).distinct()
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -69,13 +71,15 @@ def song_skip_rates(events: DataFrame, skip_seconds: int = 30) -> DataFrame:
     )
 
 
-def song_transitions(events: DataFrame) -> DataFrame:
-    """How often each song is directly followed by each other song within a session."""
-    steps = with_next(session_plays(events), SESSION, ["ts", *TRACK]).select(
-        *TRACK, F.col("next.artist").alias("next_artist"), F.col("next.song").alias("next_song")
-    )
-    changes = steps.where("artist != next_artist OR song != next_song")
-    return count_by(changes, [*TRACK, *NEXT_TRACK], "transitions")
+def song_transitions(events: DataFrame, track: Sequence[str] = TRACK) -> DataFrame:
+    """How often each song is directly followed by each other song within a session.
+
+    The `track` columns tell songs apart, and order the plays of one instant.
+    """
+    following = {f"next_{name}": F.col("next")[name] for name in track}
+    steps = with_next(session_plays(events, track), SESSION, ["ts", *track]).withColumns(following)
+    changes = steps.where(" OR ".join(f"{name} != next_{name}" for name in track))
+    return count_by(changes, [*track, *following], "transitions")
 
 
 def next_song_transitions(events: DataFrame, k: int = 3) -> DataFrame:

@@ -9,8 +9,8 @@ from playmart.graphs import communities, listening, queries
 from playmart.graphs.communities import louvain
 from playmart.graphs.components import bipartite_core, connected_components
 from playmart.graphs.pagerank import pagerank
-from tests.samples import minute
-from tests.support import assert_rows, defined_rows, scratch_copies, shuffled_bytes
+from tests.samples import event, events_frame, minute
+from tests.support import assert_rows, defined_rows, scratch_copies, shuffled_bytes, written_plans
 
 
 def exact_pagerank(nodes, edges):
@@ -67,6 +67,14 @@ def test_song_pagerank_is_within_a_percent_of_its_limit(spark, request, folder):
     assert scores == pytest.approx(exact_pagerank(tracks, edges), rel=0.01)
 
 
+def test_song_pagerank_orders_plays_by_numbers_that_follow_the_names(spark):
+    events = events_frame(spark, [event(song=title) for title in "cab"])
+    with written_plans() as plans:
+        scores = dict(listening.song_pagerank(events).select("song", "score").collect())
+    assert scores == pytest.approx(exact_pagerank("abc", [("a", "b", 1), ("b", "c", 1)]), rel=0.01)
+    assert not any("Window" in plan and "song#" in plan for _, plan in plans)
+
+
 @pytest.mark.parametrize("block_plays", [1, 3, 100])
 def test_heard_together_stays_within_reach_and_session(spark, monkeypatch, block_plays):
     monkeypatch.setattr(listening, "_BLOCK_PLAYS", block_plays)
