@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from random import Random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import balanced_join, star_join
@@ -26,6 +26,8 @@ _MINHASHES = _HASH_GROUPS * _HASHES_PER_GROUP
 # Sets that share only popular items are taken to be this much less similar than the threshold.
 _CHANCE_SHARE = 0.2
 
+_BAND_ENTRIES_PER_TASK = 2_000_000
+
 
 def _tiled_join(a: DataFrame, b: DataFrame, block: str, member: str, size: str) -> DataFrame:
     """Join candidates on `block`; their other columns get the suffixes `_a` and `_b`.
@@ -192,10 +194,14 @@ def _band_candidates(links: DataFrame, n_sets: int, threshold: float, recall: fl
         "band", F.explode(F.from_json(F.lit(str(picks)), "array<array<int>>"))
     )
     bucket = F.xxhash64(*(F.col("minhashes")[F.col("band")[place]] for place in range(width)))
-    entries = materialize(banded.select("owner", "size", bucket.alias("bucket")))
-
-    sizes = count_by(entries, ["bucket"], "owners").where("owners > 1")
-    sharing = balanced_join(entries, sizes, ["bucket"])
+    entries = banded.select("owner", "size", bucket.alias("bucket"))
+
+    # Most entries are alone in their bucket, so they move once and are never stored. Even a bucket
+    # that every set is in holds the entries of only one band among hundreds.
+    tasks = max(shuffle_partitions(links.sparkSession), n_sets * bands // _BAND_ENTRIES_PER_TASK)
+    owners = F.count("*").over(Window.partitionBy("bucket"))
+    sized = entries.repartition(tasks, "bucket").withColumn("owners", owners)
+    sharing = materialize(sized.where("owners > 1"))
     meetings = _tiled_join(sharing, sharing, "bucket", "owner", "owners").where(
         (F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
         & (F.col("size_a") + _SLACK >= threshold * F.col("size_b"))

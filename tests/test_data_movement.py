@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import joins
+from playmart.operators import joins, set_joins
 from playmart.operators.joins import narrow_to, without_rows
 from playmart.plans import star
 from playmart.plans.compaction import compact_table, file_usage
@@ -105,3 +105,13 @@ def test_a_lookup_computes_costly_facts_once(spark, counted_facts):
     songs = star.build_songs(catalog_frame(spark, [song()]))
     assert len(joins.lookup_dimension(facts, songs, "song_id", costly=True).collect()) == 100
     assert computed.value == 100
+
+
+def test_the_bands_of_sets_move_once(spark):
+    links = spark.range(2000).selectExpr("id AS owner", "1L AS size", "id AS item")
+    bands, bytes_per_entry = 291, 24
+
+    def search():
+        assert set_joins._band_candidates(links, 20_000, 0.5, 0.9999).collect() == []
+
+    assert shuffled_bytes(spark, search) < 2000 * (bands * bytes_per_entry + 2 * 256 * 8)
