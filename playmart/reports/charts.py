@@ -58,7 +58,7 @@ def top_songs_by_gender(songplays: DataFrame, users: DataFrame, songs: DataFrame
     """
     states = count_by(users, ["user_id", "gender"], "states")
     per_song = (
-        balanced_join(songplays.select("user_id", "song_id"), states, ["user_id"])
+        balanced_join(songplays.select("user_id", "song_id"), states, ["user_id"], costly=True)
         .groupBy("gender", "song_id")
         .agg(F.sum("states").alias("plays"))
     )

@@ -7,6 +7,7 @@ from playmart.operators import joins, set_joins
 from playmart.operators.joins import narrow_to, without_rows
 from playmart.plans import star
 from playmart.plans.compaction import compact_table, file_usage
+from playmart.reports import charts
 from playmart.scratch import materialize
 from playmart.session import settings
 from playmart.sources import layout
@@ -115,3 +116,11 @@ def test_the_bands_of_sets_move_once(spark):
         assert set_joins._band_candidates(links, 20_000, 0.5, 0.9999).collect() == []
 
     assert shuffled_bytes(spark, search) < 2000 * (bands * bytes_per_entry + 2 * 256 * 8)
+
+
+def test_the_chart_by_gender_computes_the_facts_once(spark, counted_facts):
+    facts, computed = counted_facts
+    users = star.build_users(events_frame(spark, [event()]))
+    songs = star.build_songs(catalog_frame(spark, [song()]))
+    assert_rows(charts.top_songs_by_gender(facts, users, songs), [("F", "Alpha", 100)])
+    assert computed.value == 100
