@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
-from playmart.operators.joins import join_on, without_rows
+from playmart.operators.joins import join_on, narrow_to, without_rows
 from playmart.operators.relational import count_by, distinct_rows, union_batches
 from playmart.plans import star
-from playmart.plays import TRACK, plays_with
+from playmart.plays import TRACK, as_tracks, plays_with
 from playmart.schemas import (
     ARTISTS,
     FACT_COLUMNS,
@@ -108,7 +108,10 @@ def add_songs_to_star(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
         _append_missing(warehouse, ARTISTS, star.build_artists(catalog))
         staged = distinct_rows(warehouse.read(STAGING_SONGS), listing)
         new_listings = materialize(distinct_rows(catalog, listing).subtract(staged))
-        return _add_facts(warehouse, warehouse.read(STAGING_EVENTS), new_listings)
+        events = warehouse.read(STAGING_EVENTS)
+        if not fits_broadcast(new_listings):
+            events = narrow_to(events, as_tracks(new_listings).select(*TRACK))
+        return _add_facts(warehouse, events, new_listings)
 
 
 STAR_UPDATES = {STAGING_EVENTS: add_events_to_star, STAGING_SONGS: add_songs_to_star}

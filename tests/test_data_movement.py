@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from playmart.operators import joins, set_joins
 from playmart.operators.joins import narrow_to, without_rows
-from playmart.plans import star
+from playmart.plans import incremental, star
 from playmart.plans.compaction import compact_table, file_usage
 from playmart.reports import charts
+from playmart.schemas import STAGING_EVENTS
 from playmart.scratch import materialize
 from playmart.session import settings
 from playmart.sources import layout
@@ -124,3 +125,15 @@ def test_the_chart_by_gender_computes_the_facts_once(spark, counted_facts):
     songs = star.build_songs(catalog_frame(spark, [song()]))
     assert_rows(charts.top_songs_by_gender(facts, users, songs), [("F", "Alpha", 100)])
     assert computed.value == 100
+
+
+def test_a_late_catalog_moves_only_the_plays_it_lists(spark, warehouse, wide_plays):
+    warehouse.append(STAGING_EVENTS, wide_plays.unionByName(events_frame(spark, [event(song="7")])))
+    late = catalog_frame(spark, [song(title=str(number)) for number in range(400)])
+    late, added = late.withColumn("song_id", F.sha2("title", 256)), []
+    with settings(spark, SMALL_BROADCASTS):
+        moved = shuffled_bytes(
+            spark, lambda: added.extend(incremental.add_songs_to_star(warehouse, late).collect())
+        )
+    assert [fact.user_agent for fact in added] == ["agent/1"]
+    assert moved < TEXT_BYTES / 2
