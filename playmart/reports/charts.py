@@ -68,7 +68,8 @@ def top_songs_by_gender(songplays: DataFrame, users: DataFrame, songs: DataFrame
 def top_songs_within_gender(songplays: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """Each gender's `k` most played song ids. A user has one gender, the smallest on record."""
     plays = not_null(songplays, "user_id", "song_id").select("user_id", "song_id")
-    gendered = lookup_dimension(plays, smallest_per_key(users, "user_id", "gender"), "user_id")
+    genders = smallest_per_key(users, "user_id", "gender")
+    gendered = lookup_dimension(plays, genders, "user_id", costly=True)
     counts = count_by(gendered, ["gender", "song_id"], "plays")
     return top_k_per_group(counts, ["gender"], "plays", k, ["song_id"]).select(
         "gender", "place", "song_id", "plays"

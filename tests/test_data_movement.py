@@ -137,3 +137,10 @@ def test_a_late_catalog_moves_only_the_plays_it_lists(spark, warehouse, wide_pla
         )
     assert [fact.user_agent for fact in added] == ["agent/1"]
     assert moved < TEXT_BYTES / 2
+
+
+def test_the_charts_within_genders_compute_the_facts_once(spark, counted_facts):
+    facts, computed = counted_facts
+    users = star.build_users(events_frame(spark, [event()]))
+    assert_rows(charts.top_songs_within_gender(facts, users), [("F", 1, "S1", 100)])
+    assert computed.value == 100
