@@ -16,7 +16,7 @@ from playmart.operators.profiling import duplicate_rows, schema_profile
 from playmart.operators.relational import count_by, distinct_rows
 from playmart.plans.star import PLAY_COLUMNS
 from playmart.plays import TRACK, as_tracks, filter_plays
-from playmart.scratch import materialize
+from playmart.scratch import materialize, supersede
 from playmart.session import fits_broadcast
 
 COLUMNS = ["ts", "userid", "level", "song_id", "artist_id", "session_id", "location", "useragent"]
@@ -49,8 +49,10 @@ def build_songplays_lenient(events: DataFrame, catalog: DataFrame) -> DataFrame:
         resolved = resolve_song(resolve_artist(plays, catalog), catalog)
     else:
         # Both lookups need a shuffle, so they are done per song, and the plays move only once.
-        tracks = resolve_song(resolve_artist(distinct_rows(plays, TRACK), catalog), catalog)
-        resolved = balanced_join(plays, materialize(tracks), TRACK, null_safe=True)
+        tracks = materialize(distinct_rows(plays, TRACK))
+        tracks = supersede(tracks, resolve_artist(tracks, catalog))
+        tracks = supersede(tracks, resolve_song(tracks, catalog))
+        resolved = balanced_join(plays, tracks, TRACK, null_safe=True)
     return resolved.select(*COLUMNS, "multiplicity")
 
 

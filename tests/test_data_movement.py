@@ -7,6 +7,7 @@ from playmart.operators import joins, set_joins
 from playmart.operators.joins import narrow_to, without_rows
 from playmart.plans import incremental, star
 from playmart.plans.compaction import compact_table, file_usage
+from playmart.quality import lenient
 from playmart.reports import charts
 from playmart.schemas import STAGING_EVENTS
 from playmart.scratch import materialize
@@ -144,3 +145,12 @@ def test_the_charts_within_genders_compute_the_facts_once(spark, counted_facts):
     users = star.build_users(events_frame(spark, [event()]))
     assert_rows(charts.top_songs_within_gender(facts, users), [("F", 1, "S1", 100)])
     assert computed.value == 100
+
+
+def test_the_lenient_facts_list_the_played_songs_once(spark):
+    events, reads = events_frame(spark, [event()]), spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(events.rdd.map(lambda row: reads.add(1) or row), events.schema)
+    facts = lenient.build_songplays_lenient(counted, catalog_frame(spark, [song()]))
+    assert [fact.song_id for fact in facts.collect()] == ["S1"]
+    # Once to list the songs, once to find the hits among them, and once to be joined.
+    assert reads.value == 3
