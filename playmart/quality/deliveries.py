@@ -10,6 +10,7 @@ from playmart.operators.relational import count_by, not_null, union_batches, uni
 from playmart.plans.star import build_facts
 from playmart.plays import TRACK, filter_plays, listed_tracks
 from playmart.schemas import SONGS, STAGING_EVENTS
+from playmart.session import tasks_for
 from playmart.tables import TableSpec, fields
 
 CLEAN_EVENTS = TableSpec(
@@ -18,8 +19,15 @@ CLEAN_EVENTS = TableSpec(
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per event, with the date it first arrived and its number of `copies`."""
-    return events.groupBy(*STAGING_EVENTS.columns).agg(
+    """One row per event, with the date it first arrived and its number of `copies`.
+
+    Few events have copies, so merging them before the shuffle would only hold all that a task
+    reads in memory. They are merged after it, in as many tasks as the log's size calls for.
+    """
+    # Spark normalizes doubles to group by them, and would then shuffle a second time.
+    keys = [field.name for field in STAGING_EVENTS.fields if field.data_type != "double"]
+    spread = events.repartition(tasks_for(events), *keys)
+    return spread.groupBy(*STAGING_EVENTS.columns).agg(
         F.min("file_date").alias("first_file_date"), F.count("*").alias("copies")
     )
 

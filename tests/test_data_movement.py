@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart import session
 from playmart.operators import joins, set_joins
 from playmart.operators.joins import narrow_to, without_rows
 from playmart.plans import incremental, star
 from playmart.plans.compaction import compact_table, file_usage
-from playmart.quality import lenient
+from playmart.quality import deliveries, lenient
 from playmart.reports import charts
 from playmart.schemas import STAGING_EVENTS
 from playmart.scratch import materialize
@@ -154,3 +155,11 @@ def test_the_lenient_facts_list_the_played_songs_once(spark):
     assert [fact.song_id for fact in facts.collect()] == ["S1"]
     # Once to list the songs, once to find the hits among them, and once to be joined.
     assert reads.value == 3
+
+
+def test_a_larger_log_is_deduplicated_in_more_tasks(spark, wide_plays, monkeypatch):
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_TASK", TEXT_BYTES // 30)
+    clean = deliveries.dedupe_events(wide_plays)
+    assert shuffled_bytes(spark, clean.collect) < 1.5 * TEXT_BYTES
+    sizes = clean.rdd.glom().map(len).collect()
+    assert sum(sizes) == 6000 and max(sizes) < 300
