@@ -56,7 +56,7 @@ class _Span(NamedTuple):
     kind: str
     start: int
     end: int
-    value_start: int
+    match_start: int
 
 
 class Example(NamedTuple):
@@ -111,31 +111,31 @@ def corpus_examples(documents: DataFrame, sample_size: int = 4000, seed: int = 0
         spans = [(start, start + len(secret))] if secret else []
         for offset, part in ((0, head), (tail_start, tail)):
             found = (span for pattern in PATTERNS for span in _matches(pattern, part))
-            spans += [(offset + span.value_start, offset + span.end) for span in found]
+            spans += [(offset + span.start, offset + span.end) for span in found]
         examples.append(Example((head + before + secret + after + tail).rstrip(), spans))
     return examples
 
 
 def scan_secrets(documents: DataFrame, tagger: crf.Crf | None = None) -> DataFrame:
-    """Add the `secrets` in each row's `text`: an array of (`kind`, `start`, `end`, `value_start`).
+    """Add the `secrets` in each row's `text`: an array of (`kind`, `start`, `end`, `match_start`).
 
     Places are code points, with the end exclusive. Matches of `PATTERNS` always count, under their
     kinds. Spans of the tagger, which is fitted to `corpus_examples` unless one is given, are added
-    as `tagged` where no value covers them. The order is by start, then as the kinds are listed.
+    as `tagged` where no match covers them. The order is by `match_start`, then by listed kind.
 
-    A span is the whole match. In an assignment that includes the name, and the secret itself
-    begins at `value_start`; in the other kinds that is the start.
+    The secret itself begins at `start`, and the whole match at `match_start`. They differ only in
+    an assignment, whose match includes the name.
 
     Every row gives one row, whatever its other columns hold. A null or empty text has no secrets.
     """
     tagger = tagger or fit_tagger(corpus_examples(documents))
     span_type = pa.struct(dict.fromkeys(_Span._fields, pa.int64()) | {"kind": pa.string()})
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long, value_start: long>>")
+    @F.arrow_udf("array<struct<kind: string, start: long, end: long, match_start: long>>")
     def secrets(texts: pa.Array) -> pa.Array:
         found = _find(texts, tagger)
         for spans in found.values():
-            spans.sort(key=lambda span: (span.start, _KINDS.index(span.kind)))
+            spans.sort(key=lambda span: (span.match_start, _KINDS.index(span.kind)))
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(span_type))
 
     work = stow(documents, text=or_empty("text"))
@@ -156,7 +156,7 @@ def redact_secrets(
         results: list[str | None] = [None] * len(texts)
         for row, spans in _find(texts, tagger).items():
             text, parts, done = texts[row].as_py(), [], 0
-            for _, _, end, start in spans:
+            for _, start, end, _ in spans:
                 if start >= done:
                     parts += [text[done:start], mask]
                 done = max(done, end)
@@ -168,8 +168,8 @@ def redact_secrets(
 
 
 def format_spans(spans: Column) -> Column:
-    """Spans as text: `kind:start:end`, joined by commas."""
-    spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    """The whole matches as text: `kind:start:end`, joined by commas."""
+    spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["match_start"], s["end"]))
     return F.array_join(spelled, ",")
 
 
@@ -188,12 +188,12 @@ def _find(texts: pa.Array, tagger: crf.Crf) -> dict[int, list[_Span]]:
 def _matches(pattern: SecretPattern, text: str) -> Iterator[_Span]:
     for match in re.finditer(pattern.pattern, text, re.ASCII):
         if len(match[pattern.group]) >= pattern.min_length:
-            yield _Span(pattern.kind, *match.span(), match.start(pattern.group))
+            yield _Span(pattern.kind, *match.span(pattern.group), match.start())
 
 
 def _without_covered(spans: list[_Span]) -> Iterator[_Span]:
     covered = 0
-    for span in sorted(spans, key=lambda span: span.value_start):
+    for span in sorted(spans, key=lambda span: span.start):
         if span.kind != TAGGED or span.end > covered:
             covered = max(covered, span.end)
             yield span
