@@ -1,7 +1,8 @@
 """Quality rules: repetition within a document, and lines that its host repeats across documents.
 
 Everything here is built-in Spark functions. Boilerplate is found on hashes alone. The texts stay
-where they are as long as the documents' lists of lines to remove are small enough to broadcast.
+where they are as long as the documents' lists of lines to remove are small enough to broadcast,
+and beyond that move only if `clean_text` is used.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from playmart.llm.columns import (
     replace_text,
     restore,
     stow,
+    stowed_name,
     word_count,
     words,
 )
-from playmart.operators.joins import balanced_join, join_on
+from playmart.operators.joins import KeySpread, balanced_join, join_on
 from playmart.scratch import materialize, release, supersede
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -86,9 +88,13 @@ def keep_good_documents(
 
 def _assessed(documents: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
     work = stow(documents, host=host, text="text", document=F.xxhash64("text"))
-    work = balanced_join(work, _boilerplate(work, rules), _DOCUMENT, "left", null_safe=True)
-    work = computed_once(work, _measures(or_empty("text")))
-    work = computed_once(work, _without_lines(F.col("text"), F.col("boilerplate")))
+    lists = _boilerplate(work, rules)
+    # Texts are measured before the join, so that the verdict needs only numbers after it.
+    measured = computed_once(work, _measures(or_empty("text")))
+    measured = computed_once(measured, _line_profile(or_empty("text"))).drop("text")
+    work = KeySpread(work, _DOCUMENT).join(lists, "left", null_safe=True, derived=measured)
+    text = F.col(stowed_name(documents, "text"))
+    work = work.withColumns(_without_lines(text, F.col("boilerplate")))
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     failed = (n_words < rules.min_words) | repetitive
@@ -164,22 +170,24 @@ def _are_near_copies(sketch: Column, other: Column) -> Column:
     return F.size(common) >= _NEAR_COPY_SIMILARITY * F.size(sample)
 
 
-def _without_lines(text: Column, unwanted: Column) -> Column:
-    def marked(line: Column, key: Column) -> Column:
-        goes = F.coalesce(F.array_contains(unwanted, key), F.lit(False))
-        return F.struct(line.alias("line"), goes.alias("goes"))
+def _line_profile(text: Column) -> Column:
+    sizes = F.transform(F.split(text, "\n"), lambda line: word_count(line))
+    return F.struct(_line_hashes(text).alias("line_hashes"), sizes.alias("line_words"))
 
-    def outcome(lines: Column) -> Column:
-        removed = F.filter(lines, lambda line: line["goes"])["line"]
-        remaining = F.filter(lines, lambda line: ~line["goes"])["line"]
-        return F.struct(
-            F.size(removed).cast("long").alias("n_removed_lines"),
-            word_count(F.array_join(removed, " ")).alias("n_removed_words"),
-            F.when(text.isNotNull(), F.array_join(remaining, "\n")).alias("clean_text"),
-        )
 
-    whole = or_empty(text)
-    return let(F.zip_with(F.split(whole, "\n"), _line_hashes(whole), marked), outcome)
+def _without_lines(text: Column, unwanted: Column) -> dict[str, Column]:
+    """What removing the `unwanted` lines does to a row that has a `_line_profile`."""
+
+    def goes(at: Column) -> Column:
+        return F.coalesce(F.array_contains(unwanted, F.col("line_hashes")[at]), F.lit(False))
+
+    removed = F.filter("line_words", lambda _, at: goes(at))
+    remaining = F.filter(F.split(or_empty(text), "\n"), lambda _, at: ~goes(at))
+    return {
+        "n_removed_lines": F.size(removed).cast("long"),
+        "n_removed_words": F.aggregate(removed, F.lit(0).cast("long"), lambda a, b: a + b),
+        "clean_text": F.when(text.isNotNull(), F.array_join(remaining, "\n")),
+    }
 
 
 def _measures(text: Column) -> Column:

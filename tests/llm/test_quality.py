@@ -7,7 +7,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, shuffled_bytes
 
 FOOTER = "Page {} of our shop, all prices include tax"
 TERMS = prose(99, 200)
@@ -76,3 +76,10 @@ def test_kept_documents_without_a_host_and_without_broadcasts(spark, as_at_scale
 def test_texts_are_judged_in_place_without_python(spark, small_dir):
     plan = final_plan(queries.quality_verdicts(spark, small_dir))
     assert "Python" not in plan and "ShuffleQueryStage" not in plan
+
+
+def test_verdicts_do_not_move_the_texts(spark, as_at_scale):
+    texts = [f"{prose(n, 5000)}\n{FOOTER.format(n)}" for n in range(40)]
+    verdicts = assess_quality(documents(spark, enumerate(texts))).select("kept", "n_removed_words")
+    assert shuffled_bytes(spark, verdicts.collect) < sum(map(len, texts)) / 4
+    assert_rows(verdicts, [(True, 9)] * 40)
