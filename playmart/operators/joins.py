@@ -142,13 +142,14 @@ class KeySpread:
     def gather(self, lookup: DataFrame, alike: Sequence[str], salt: str) -> DataFrame:
         """An inner join after which rows that are equal in the keys and `alike` lie in one task.
 
-        Grouping by the keys, the added column `salt` and any others then moves nothing.
+        Grouping by the keys, the added column `salt` and any others then moves nothing. A row that
+        `lookup` repeats joins once.
         """
         salts, place = integer_array(self._salts_per_bin)[self._bin], [*self._keys, salt]
         salted = self.rows.withColumn(salt, F.pmod(F.xxhash64(*alike), salts))
         copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
         salted, copies = (side.repartition(self._tasks, *place) for side in (salted, copies))
-        return salted.join(copies.hint("shuffle_hash"), place)
+        return salted.join(copies.distinct().hint("shuffle_hash"), place)
 
     @cached_property
     def _bin(self) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from playmart.functions.literals import integer_array
 from playmart.operators.joins import join_on
 from playmart.scratch import materialize
+from playmart.session import TABLE_COMPRESSION
 
 _RANGE = "_range"
 
@@ -176,7 +177,8 @@ def surrogate_key(
 
 def number_rows(rows: DataFrame, name: str, start: int = 1, step: int = 1) -> tuple[DataFrame, int]:
     """The rows with a `surrogate_key` in their present order, and how many they are."""
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    place = F.monotonically_increasing_id()
+    placed = materialize(rows.withColumn("_place", place), TABLE_COMPRESSION)
     partition = F.shiftright("_place", _ROW_NUMBER_BITS).cast("int")
     sizes = Counter(dict(placed.groupBy(partition).count().collect()))
     offsets = accumulate((sizes[number] for number in range(max(sizes, default=0))), initial=0)

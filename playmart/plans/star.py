@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import calendar_parts
 from playmart.operators.ordered import surrogate_key
 from playmart.operators.relational import distinct_rows, project_rename
+from playmart.operators.text_codes import TextCodes
 from playmart.plays import filter_plays, match_catalog
 from playmart.schemas import ARTISTS, FACT_COLUMNS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.tables import TableSpec
@@ -45,6 +46,9 @@ ARTIST_COLUMNS = {
     "artist_longitude": "longitude",
 }
 
+# Texts that many facts have in common, and that make up most of a fact's bytes.
+SHARED_TEXTS = ("level", "location", "user_agent")
+
 
 def _plays(events: DataFrame, *extra: str) -> DataFrame:
     return project_rename(filter_plays(events), PLAY_COLUMNS | dict(zip(extra, extra)))
@@ -67,11 +71,13 @@ def build_facts(
     if only:
         return distinct_rows(matched_plays(events, catalog), only)
     plays = _plays(events, *earliest.values())
-    own = [name for name in FACT_COLUMNS if name in plays.columns]
+    codes = TextCodes(plays, SHARED_TEXTS)
+    own = [name for name in FACT_COLUMNS if name in plays.columns] + codes.added
     measures = [F.min(column).alias(name) for name, column in earliest.items()]
-    facts = match_catalog(plays, catalog, own, measures).select(*FACT_COLUMNS, *earliest)
+    facts = match_catalog(codes.shorten(plays), catalog, own, measures)
     # Side by side, a listener's equal texts compress better in a later shuffle.
-    return facts.sortWithinPartitions(F.xxhash64("user_id", "location", "user_agent"))
+    listener = F.xxhash64("user_id", "location", "user_agent", *codes.added)
+    return codes.restore(facts.sortWithinPartitions(listener)).select(*FACT_COLUMNS, *earliest)
 
 
 def build_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:

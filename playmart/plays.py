@@ -64,7 +64,8 @@ def match_catalog(
     With `once_per`, matches that are equal in these columns and in both ids become one row, of
     just those and the aggregates in `measures`. Matching and merging then share one shuffle.
     """
-    listings = distinct_rows(as_tracks(catalog), [*TRACK, *_IDS])
+    records = as_tracks(catalog).select(*TRACK, *_IDS)
+    listings = records.distinct()
     if not once_per:
         return balanced_join(plays, listings, TRACK)
 
@@ -83,7 +84,7 @@ def match_catalog(
     renamed = materialize(names.where("several").select("_ids"))
     spread = KeySpread(not_null(plays, *TRACK), TRACK, max(map(tasks_for, (plays, catalog))))
     together, apart = (
-        spread.gather(listings.join(renamed, ids == F.col("_ids"), how), once_per, "_salt")
+        spread.gather(records.join(renamed, ids == F.col("_ids"), how), once_per, "_salt")
         for how in ("left_anti", "left_semi")
     )
     in_place = merged(together, *TRACK, "_salt")

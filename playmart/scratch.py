@@ -40,16 +40,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a shared Parquet folder and read them back.
 
     This cuts the lineage in a way that outlives any executor. Later steps also get column
-    pruning and the true size of the data, which decides whether it may be broadcast.
+    pruning and the true size of the data, which decides whether it may be broadcast. Without
+    `compression`, the session's codec applies.
     """
     folder = new_folder(rows.sparkSession, "rows")
     _made_in_block.get([]).append(folder)
     with settings(rows.sparkSession, _FREE_SHUFFLES):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=compression)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _folder_of[stored] = folder
     return stored

@@ -19,6 +19,9 @@ _SMALL_FILE_BYTES = 4 << 20
 # Rows take ten to twenty times as much room in memory as in Parquet.
 _FILE_BYTES_PER_TASK = 12 << 20
 
+# The codec for large tables. Snappy, Spark's default, hardly shrinks ids and timestamps.
+TABLE_COMPRESSION = "zstd"
+
 # These only affect speed. Results are the same in any session, whatever its time zone.
 DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -13,9 +13,11 @@ from playmart.session import is_scan, scanned_bytes, settings
 # Below this, moving the rows costs less than finding out whether they have to move.
 _WORTH_MEASURING_BYTES = 8 << 20
 _MIN_ROWS_PER_FILE = 25_000
+_MAX_ROWS_PER_TASK = 1_500_000
 
 # A task that keeps its files open need not sort its rows by partition.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_MAX_OPEN_FILES = 128
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}
 
 
 @contextmanager
@@ -26,9 +28,9 @@ def grouped_for_writing(
 
     Unlike `repartition`, rebalancing lets several tasks write a crowded partition.
     """
-    if _can_stay(rows, column, files):
+    if (unmoved := _without_moving(rows, column, files)) is not None:
         with settings(rows.sparkSession, _OPEN_FILES):
-            yield rows
+            yield unmoved
     elif files is None:
         yield rows.hint("rebalance", column)
     else:
@@ -40,17 +42,24 @@ def grouped_for_writing(
         yield rows.repartition(column, F.pmod(F.xxhash64(*others), count))
 
 
-def _can_stay(rows: DataFrame, column: str, files: Mapping | None) -> bool:
-    """Whether the tasks that read the rows would write few enough files themselves."""
+def _without_moving(rows: DataFrame, column: str, files: Mapping | None) -> DataFrame | None:
+    """The rows, read by tasks that write few enough files themselves; None if they must move."""
     if not is_scan(rows) or scanned_bytes(rows) < _WORTH_MEASURING_BYTES:
-        return False
+        return None
     placed = rows.select(F.col(column).alias("value"), F.spark_partition_id().alias("task"))
     pieces = placed.groupBy("value", "task").count().groupBy(F.col("value").cast("string"))
     found = pieces.agg(F.count("*").alias("files"), F.sum("count").alias("rows")).collect()
-    if files is None:
-        return sum(part.files - 1 - part.rows / _MIN_ROWS_PER_FILE for part in found) <= 0
-    allowed = {_label(value): count for value, count in files.items()}
-    return all(part.files <= allowed.get(_label(part.value), 0) for part in found)
+    if files is not None:
+        allowed = {_label(value): count for value, count in files.items()}
+        fits = all(part.files <= allowed.get(_label(part.value), 0) for part in found)
+        return rows if fits else None
+    total = sum(part.rows for part in found)
+    if sum(part.files - 1 for part in found) <= total / _MIN_ROWS_PER_FILE:
+        return rows
+    if len(found) >= _MAX_OPEN_FILES:
+        return None
+    # Fewer tasks write larger files, and a task's share does not grow with the table.
+    return rows.coalesce(1 + total // min(len(found) * _MIN_ROWS_PER_FILE, _MAX_ROWS_PER_TASK))
 
 
 def _label(value: object) -> str:

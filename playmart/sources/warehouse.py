@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart.operators.ordered import number_rows
 from playmart.paths import exists, hadoop_path, has_content
 from playmart.scratch import new_folder, temporary_results
+from playmart.session import TABLE_COMPRESSION
 from playmart.sources.layout import grouped_for_writing
 from playmart.sources.notes import Notes
 from playmart.tables import BY_VERSION, Field, TableSpec
@@ -316,18 +317,18 @@ def _text(value: object) -> str:
 
 
 def _layout(spec: TableSpec, overwrite_mode: str) -> str:
-    schema, layout = spec.schema, []
+    schema, options, layout = spec.schema, f"compression '{TABLE_COMPRESSION}'", []
     if partitioning := spec.partitioning:
         if partitioning.name not in spec.columns:
             schema += f", `{partitioning.name}` {partitioning.data_type}"
-        layout.append(f"OPTIONS (partitionOverwriteMode '{overwrite_mode}')")
+        options += f", partitionOverwriteMode '{overwrite_mode}'"
         layout.append(f"PARTITIONED BY (`{partitioning.name}`)")
     if spec.buckets:
         layout.append(f"CLUSTERED BY ({spec.distribution_key})")
         if spec.sort_keys:
             layout.append(f"SORTED BY ({', '.join(spec.sort_keys)})")
         layout.append(f"INTO {spec.buckets} BUCKETS")
-    return f"({schema}) USING parquet {' '.join(layout)}"
+    return f"({schema}) USING parquet OPTIONS ({options}) {' '.join(layout)}"
 
 
 def _in_partitions(

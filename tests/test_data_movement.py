@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import session
-from playmart.operators import joins, set_joins
+from playmart.operators import joins, set_joins, text_codes
 from playmart.operators.joins import narrow_to, without_rows
-from playmart.plans import incremental, star
+from playmart.plans import etl, incremental, star
 from playmart.plans.compaction import compact_table, file_usage
 from playmart.quality import deliveries, lenient
 from playmart.reports import charts
-from playmart.schemas import STAGING_EVENTS
+from playmart.schemas import FACT_COLUMNS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.scratch import materialize
 from playmart.session import settings
 from playmart.sources import layout
@@ -163,3 +163,46 @@ def test_a_larger_log_is_deduplicated_in_more_tasks(spark, wide_plays, monkeypat
     assert shuffled_bytes(spark, clean.collect) < 1.5 * TEXT_BYTES
     sizes = clean.rdd.glom().map(len).collect()
     assert sum(sizes) == 6000 and max(sizes) < 300
+
+
+AGENT_BYTES = 6000 * 512
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    monkeypatch.setattr(layout, "_WORTH_MEASURING_BYTES", 0)
+    monkeypatch.setattr(text_codes, "_WORTH_CODING_BYTES", 0)
+
+
+@pytest.fixture
+def plays_of_few_agents(spark, as_if_large):
+    """One play each of 6000 listeners, who share 1500 long user agents made up for the test."""
+    agent = F.concat(*(F.expr(f"sha2(concat(id % 1500, '{part}'), 512)") for part in "abcd"))
+    listeners = spark.range(6000, numPartitions=1).select("id", agent).toDF("userid", "useragent")
+    play = events_frame(spark, [event()]).drop(*listeners.columns)
+    return materialize(listeners.crossJoin(F.broadcast(play)))
+
+
+def test_a_load_does_not_move_shared_texts_with_each_fact(spark, warehouse, plays_of_few_agents):
+    catalog = catalog_frame(spark, [song(), song()])
+    warehouse.append(STAGING_EVENTS, plays_of_few_agents)
+    warehouse.append(STAGING_SONGS, catalog)
+    assert shuffled_bytes(spark, lambda: etl.insert_star(warehouse)) < 0.75 * AGENT_BYTES
+    stored = warehouse.read(SONGPLAYS).select(*FACT_COLUMNS)
+    assert_rows(stored, star.matched_plays(plays_of_few_agents, catalog))
+
+
+def test_small_pieces_are_brought_together_without_a_shuffle(spark, warehouse, texts, as_if_large):
+    assert shuffled_bytes(spark, lambda: warehouse.append(TEXTS, texts)) < TEXT_BYTES / 10
+    assert_rows(warehouse.read(TEXTS), texts)
+
+
+@pytest.mark.parametrize("bits", [1, 15])
+def test_texts_with_and_without_a_code_come_back_unchanged(spark, as_if_large, monkeypatch, bits):
+    monkeypatch.setattr(text_codes, "_CODE_BITS", bits)
+    values = [None, "", "a", "A", "é", "x" * 600]
+    pairs = [(first, second) for first in values for second in values] + [("once", None)]
+    rows = materialize(spark.createDataFrame(pairs + pairs[:9], "first string, second string"))
+    codes = text_codes.TextCodes(rows, rows.columns)
+    assert codes.added
+    assert_rows(codes.restore(codes.shorten(rows).distinct()), pairs)
