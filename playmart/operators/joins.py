@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.literals import integer_array
+from playmart.operators.text_codes import TextCodes
 from playmart.scratch import materialize
 from playmart.session import fits_broadcast, shuffle_partitions
 
@@ -63,11 +64,12 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(hashes, hashed == F.col("_hash"), "left_semi")
 
 
-def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+def without_rows(rows: DataFrame, unwanted: DataFrame, codes: TextCodes | None = None) -> DataFrame:
     """The `rows` that equal none of `unwanted` in its columns; null equals null.
 
     Both are read several times, and should be stored. Their hashes are compared first, and as long
-    as few are in both, only the rows behind those move to be compared in full.
+    as few are in both, only the rows behind those move to be compared in full. Otherwise all do,
+    shortened by any `codes`.
     """
     keys = unwanted.columns
     if not fits_broadcast(unwanted):
@@ -78,7 +80,10 @@ def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
             suspects = (side.join(both, is_listed, "left_semi") for side in (rows, unwanted))
             cleared = join_on(*suspects, keys, "left_anti", null_safe=True)
             return rows.join(both, is_listed, "left_anti").union(cleared)
-    return join_on(rows, unwanted, keys, "left_anti", null_safe=True)
+    if codes is None:
+        return join_on(rows, unwanted, keys, "left_anti", null_safe=True)
+    short = map(codes.shorten, (rows, unwanted))
+    return codes.restore(join_on(*short, keys + codes.added, "left_anti", null_safe=True))
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:

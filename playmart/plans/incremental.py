@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import total
 from playmart.operators.joins import join_on, narrow_to, without_rows
 from playmart.operators.relational import count_by, distinct_rows, union_batches
+from playmart.operators.text_codes import TextCodes
 from playmart.plans import star
 from playmart.plays import TRACK, as_tracks, plays_with
 from playmart.schemas import (
@@ -21,7 +22,7 @@ from playmart.schemas import (
     USERS,
 )
 from playmart.scratch import materialize, temporary_results
-from playmart.session import fits_broadcast
+from playmart.session import TABLE_COMPRESSION, fits_broadcast
 from playmart.sources.staging import Source, staging_new_files
 from playmart.sources.updates import TableUpdate
 from playmart.sources.warehouse import Warehouse, partitions_of
@@ -49,7 +50,7 @@ DAILY_SONG_COUNTS = TableSpec(
 
 
 def _append_new_facts(
-    warehouse: Warehouse, spec: TableSpec, facts: DataFrame, partitions: list
+    warehouse: Warehouse, spec: TableSpec, facts: DataFrame, partitions: list, codes: TextCodes
 ) -> DataFrame:
     """Number and append the `facts` that the table lacks, and read those back.
 
@@ -60,7 +61,7 @@ def _append_new_facts(
         stored = join_on(stored, facts, FACT_COLUMNS, "left_semi", null_safe=True)
         new = join_on(facts, stored, FACT_COLUMNS, "left_anti", null_safe=True)
     else:
-        new = without_rows(facts, stored)
+        new = without_rows(facts, stored, codes)
     first_id = warehouse.append_numbered(spec, new)
     return warehouse.read(spec, partitions).where(F.col("songplay_id") >= first_id)
 
@@ -71,9 +72,11 @@ def merge_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame)
     Stored facts and their ids are never rewritten, and only the delivery's days are read.
     """
     with temporary_results(warehouse.spark):
-        facts = materialize(star.build_facts(events, catalog, first_file_date="file_date"))
+        codes = star.shared_text_codes(events)
+        facts = star.build_facts(events, catalog, codes=codes, first_file_date="file_date")
+        facts = materialize(facts, TABLE_COMPRESSION)
         days = partitions_of(DAILY_SONGPLAYS, facts)
-        return _append_new_facts(warehouse, DAILY_SONGPLAYS, facts, days)
+        return _append_new_facts(warehouse, DAILY_SONGPLAYS, facts, days, codes)
 
 
 def _append_missing(
@@ -84,10 +87,11 @@ def _append_missing(
 
 def _add_facts(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add what `songplays` and `time` lack of these matches, reading only their weeks."""
-    facts = materialize(star.build_facts(events, catalog))
+    codes = star.shared_text_codes(events)
+    facts = materialize(star.build_facts(events, catalog, codes=codes))
     weeks = partitions_of(SONGPLAYS, facts)
     _append_missing(warehouse, TIME, star.build_time(facts), weeks)
-    return _append_new_facts(warehouse, SONGPLAYS, facts, weeks)
+    return _append_new_facts(warehouse, SONGPLAYS, facts, weeks, codes)
 
 
 def add_events_to_star(warehouse: Warehouse, events: DataFrame) -> DataFrame:

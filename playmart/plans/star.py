@@ -59,19 +59,29 @@ def matched_plays(events: DataFrame, catalog: DataFrame, *extra: str) -> DataFra
     return match_catalog(_plays(events, *extra), catalog).select(*FACT_COLUMNS, *extra)
 
 
+def shared_text_codes(events: DataFrame) -> TextCodes:
+    """Codes for the texts that the facts of `events` have in common."""
+    return TextCodes(_plays(events), SHARED_TEXTS)
+
+
 def build_facts(
-    events: DataFrame, catalog: DataFrame, only: Sequence[str] = (), **earliest: str
+    events: DataFrame,
+    catalog: DataFrame,
+    only: Sequence[str] = (),
+    codes: TextCodes | None = None,
+    **earliest: str,
 ) -> DataFrame:
     """The rows of the fact table before they are numbered, which is all that reports need.
 
     A play that matches two song ids gives two facts; plays that differ only in columns the
     fact table lacks give one. `earliest` adds columns, each the least value of an event column.
     `only` keeps the distinct values of some columns, so that the others never move.
+    A caller that has the `shared_text_codes` already can pass them as `codes`.
     """
     if only:
         return distinct_rows(matched_plays(events, catalog), only)
     plays = _plays(events, *earliest.values())
-    codes = TextCodes(plays, SHARED_TEXTS)
+    codes = codes or shared_text_codes(events)
     own = [name for name in FACT_COLUMNS if name in plays.columns] + codes.added
     measures = [F.min(column).alias(name) for name, column in earliest.items()]
     facts = match_catalog(codes.shorten(plays), catalog, own, measures)

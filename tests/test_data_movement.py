@@ -206,3 +206,16 @@ def test_texts_with_and_without_a_code_come_back_unchanged(spark, as_if_large, m
     codes = text_codes.TextCodes(rows, rows.columns)
     assert codes.added
     assert_rows(codes.restore(codes.shorten(rows).distinct()), pairs)
+
+
+def test_a_repeated_delivery_is_compared_without_its_shared_texts(
+    spark, warehouse, plays_of_few_agents
+):
+    def merge():
+        catalog = catalog_frame(spark, [song()])
+        return rows_of(incremental.merge_songplays(warehouse, plays_of_few_agents, catalog))
+
+    first = merge()
+    assert shuffled_bytes(spark, merge) < 1.5 * AGENT_BYTES
+    assert len(first) == 6000
+    assert_rows(warehouse.read(incremental.DAILY_SONGPLAYS), first)
