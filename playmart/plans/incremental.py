@@ -48,6 +48,26 @@ DAILY_SONG_COUNTS = TableSpec(
     partitioning=Partitioning("play_date", "date"),
 )
 
+# A partition with less than this share of a delivery's fullest one only gets stragglers.
+_STRAGGLER_SHARE = 0.1
+
+
+def _possible_copies(warehouse: Warehouse, spec: TableSpec, facts: DataFrame) -> DataFrame:
+    """At least the stored rows that equal one of `facts`.
+
+    The larger a delivery, the more old partitions its late rows touch. Those are narrowed where
+    they lie, so that a few late rows do not set all of their facts moving.
+    """
+    label = spec.partitioning.value.cast("string")
+    sizes = dict(facts.groupBy(label).count().collect())
+    few = _STRAGGLER_SHARE * max(sizes.values(), default=0)
+    thin = [name for name, size in sizes.items() if name is not None and size < few]
+    stored = warehouse.read(spec, [name for name in sizes if name not in thin])
+    if not thin:
+        return stored
+    stragglers = facts.where(label.isin(thin)).select(*FACT_COLUMNS)
+    return stored.union(narrow_to(warehouse.read(spec, thin), stragglers))
+
 
 def _append_new_facts(
     warehouse: Warehouse, spec: TableSpec, facts: DataFrame, partitions: list, codes: TextCodes
@@ -56,11 +76,12 @@ def _append_new_facts(
 
     A copy of a fact has its start time, so only the `partitions` of the facts are searched.
     """
-    stored = warehouse.read(spec, partitions).select(*FACT_COLUMNS)
     if fits_broadcast(facts):
+        stored = warehouse.read(spec, partitions).select(*FACT_COLUMNS)
         stored = join_on(stored, facts, FACT_COLUMNS, "left_semi", null_safe=True)
         new = join_on(facts, stored, FACT_COLUMNS, "left_anti", null_safe=True)
     else:
+        stored = _possible_copies(warehouse, spec, facts).select(*FACT_COLUMNS)
         new = without_rows(facts, stored, codes)
     first_id = warehouse.append_numbered(spec, new)
     return warehouse.read(spec, partitions).where(F.col("songplay_id") >= first_id)

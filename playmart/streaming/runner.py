@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.scratch import new_folder, temporary_results
+from playmart.session import TABLE_COMPRESSION
 from playmart.sources.dataset import DATED_EVENTS_SCHEMA, split_deliveries
 from playmart.sources.warehouse import Warehouse
 
@@ -48,5 +49,5 @@ def replay(events: DataFrame, warehouse: Warehouse, job: StreamJob, batches: int
     """
     landing = new_folder(warehouse.spark, "landing")
     for batch in split_deliveries(events, batches):
-        batch.write.mode("append").parquet(landing)
+        batch.write.mode("append").parquet(landing, compression=TABLE_COMPRESSION)
         job(event_stream(warehouse.spark, landing), warehouse).awaitTermination()

@@ -219,3 +219,20 @@ def test_a_repeated_delivery_is_compared_without_its_shared_texts(
     assert shuffled_bytes(spark, merge) < 1.5 * AGENT_BYTES
     assert len(first) == 6000
     assert_rows(warehouse.read(incremental.DAILY_SONGPLAYS), first)
+
+
+def test_late_rows_do_not_move_the_stored_facts_of_their_day(spark, warehouse):
+    def plays(first, end, days_ago):
+        play = events_frame(spark, [event()]).drop("userid")
+        play = play.withColumn("ts", F.expr(f"ts - INTERVAL {days_ago} DAYS"))
+        return materialize(spark.range(first, end).toDF("userid").crossJoin(F.broadcast(play)))
+
+    def merge(events):
+        return incremental.merge_songplays(warehouse, events, catalog_frame(spark, [song()]))
+
+    merge(plays(0, 200_000, days_ago=3))
+    delivery, added = plays(0, 9000, days_ago=0).union(plays(199_998, 200_001, days_ago=3)), []
+    with settings(spark, SMALL_BROADCASTS):
+        moved = shuffled_bytes(spark, lambda: added.extend(merge(delivery).collect()))
+    assert sorted(fact.user_id for fact in added) == [*range(9000), 200_000]
+    assert moved < 200_000 * 4
