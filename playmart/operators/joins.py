@@ -144,14 +144,17 @@ class KeySpread:
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_on(salted, copies, [*self._keys, "_salt"], how, null_safe).drop("_salt")
 
-    def gather(self, lookup: DataFrame, alike: Sequence[str], salt: str) -> DataFrame:
+    def gather(
+        self, lookup: DataFrame, alike: Sequence[str], salt: str, derived: DataFrame | None = None
+    ) -> DataFrame:
         """An inner join after which rows that are equal in the keys and `alike` lie in one task.
 
         Grouping by the keys, the added column `salt` and any others then moves nothing. A row that
-        `lookup` repeats joins once.
+        `lookup` repeats joins once. Rows `derived` from the table may take its place.
         """
         salts, place = integer_array(self._salts_per_bin)[self._bin], [*self._keys, salt]
-        salted = self.rows.withColumn(salt, F.pmod(F.xxhash64(*alike), salts))
+        rows = self.rows if derived is None else derived
+        salted = rows.withColumn(salt, F.pmod(F.xxhash64(*alike), salts))
         copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
         salted, copies = (side.repartition(self._tasks, *place) for side in (salted, copies))
         return salted.join(copies.distinct().hint("shuffle_hash"), place)

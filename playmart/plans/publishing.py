@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from playmart import scratch
 from playmart.functions.times import calendar_parts
 from playmart.operators.constraints import first_broken_column
-from playmart.operators.joins import star_join
+from playmart.operators.joins import KeySpread, star_join
 from playmart.operators.profiling import value_counts
-from playmart.operators.relational import count_by
+from playmart.operators.relational import count_by, distinct_rows
+from playmart.operators.text_codes import TextCodes
 from playmart.plans import star
 from playmart.plans.dimensions import smallest_per_key
 from playmart.schemas import FACT_COLUMNS, FACT_FIELDS, STAR_TABLES
-from playmart.session import estimated_bytes
+from playmart.session import TABLE_COMPRESSION, estimated_bytes, fits_broadcast, tasks_for
+from playmart.sources.layout import grouped_for_writing
 from playmart.sources.warehouse import Warehouse, reset_tables
 from playmart.tables import TableSpec, fields
 
@@ -54,23 +56,47 @@ def wide_songplays(
 ) -> DataFrame:
     """Exactly one row per fact, with its title, artist name, gender and calendar fields.
 
-    Dimension keys repeat, so each text is the smallest that its key has.
+    Dimension keys repeat, so each text is the smallest that its key has. Title and name are looked
+    up for each pair of ids that was played, and so the facts move at most once for both.
     """
+    facts = scratch.materialize(facts.select(*FACT_COLUMNS), TABLE_COMPRESSION)
+    ids = ["song_id", "artist_id"]
+
+    def paired(rows: DataFrame) -> DataFrame:
+        """Within a struct, null equals null."""
+        return rows.withColumn("_ids", F.struct(*ids)).drop(*ids)
+
     names = artists.withColumnRenamed("name", "artist_name")
     lookups = [
         (smallest_per_key(songs, "song_id", "title"), ["song_id"], "left"),
         (smallest_per_key(names, "artist_id", "artist_name"), ["artist_id"], "left"),
-        (smallest_per_key(users, "user_id", "gender"), ["user_id"], "left"),
     ]
+    texts = scratch.materialize(paired(star_join(distinct_rows(facts, ids), lookups, costly=True)))
+    genders = scratch.materialize(smallest_per_key(users, "user_id", "gender"))
+
+    codes = TextCodes(facts, star.SHARED_TEXTS)
+    wide = KeySpread(facts, ["user_id"]).join(genders, "left", derived=paired(codes.shorten(facts)))
+    by_song = KeySpread(paired(facts), ["_ids"], tasks_for(facts))
+    if fits_broadcast(texts):
+        wide = by_song.join(texts, derived=wide)
+    else:
+        wide = by_song.gather(texts, ["user_id", "start_time"], "_salt", derived=wide)
+    wide = codes.restore(wide).select("*", "_ids.*")
     parts = calendar_parts("start_time")
-    return star_join(facts.select(*FACT_COLUMNS), lookups, costly=True).withColumns(
+    return wide.select(*FACT_COLUMNS, "title", "artist_name", "gender").withColumns(
         {name: parts[name] for name in ("year", "month", "hour", "weekday")}
     )
 
 
 def export_by_month(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` to a new folder split by `year` and `month`, and read them back."""
-    rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(folder)
+    split = ["year", "month"]
+    with scratch.temporary_results(rows.sparkSession):
+        # A stored copy is a fraction of a shuffle's size, and can mostly be written where it lies.
+        stored = scratch.materialize(rows, TABLE_COMPRESSION)
+        with grouped_for_writing(stored.withColumn("_split", F.struct(*split)), "_split") as ready:
+            writer = ready.drop("_split").write.partitionBy(*split)
+            writer.parquet(folder, compression=TABLE_COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

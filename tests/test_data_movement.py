@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart import session
 from playmart.operators import joins, set_joins, text_codes
 from playmart.operators.joins import narrow_to, without_rows
-from playmart.plans import etl, incremental, star
+from playmart.plans import etl, incremental, publishing, star
 from playmart.plans.compaction import compact_table, file_usage
 from playmart.quality import deliveries, lenient
 from playmart.reports import charts
@@ -236,3 +236,21 @@ def test_late_rows_do_not_move_the_stored_facts_of_their_day(spark, warehouse):
         moved = shuffled_bytes(spark, lambda: added.extend(merge(delivery).collect()))
     assert sorted(fact.user_id for fact in added) == [*range(9000), 200_000]
     assert moved < 200_000 * 4
+
+
+def test_an_export_does_not_move_shared_texts_with_each_fact(spark, plays_of_few_agents, tmp_path):
+    catalog = catalog_frame(spark, [song(), song(song_id=None), song(song_id="S2", artist_id=None)])
+    facts, exported = materialize(star.matched_plays(plays_of_few_agents, catalog).coalesce(1)), []
+    users = star.build_users(plays_of_few_agents)
+    songs, artists = star.build_songs(catalog), star.build_artists(catalog)
+
+    def export():
+        wide = publishing.wide_songplays(facts, users, songs, artists)
+        exported.append(publishing.export_by_month(wide, str(tmp_path / "export")))
+
+    assert shuffled_bytes(spark, export) < AGENT_BYTES
+    assert_rows(exported[0].select(*FACT_COLUMNS), facts)
+    texts = exported[0].select("song_id", "title", F.isnull("artist_name"), "gender").distinct()
+    assert_rows(
+        texts, [("S1", "Alpha", False, "F"), (None, None, False, "F"), ("S2", "Alpha", True, "F")]
+    )
