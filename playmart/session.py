@@ -103,14 +103,24 @@ def tasks_for(table: DataFrame) -> int:
 
 
 def is_scan(table: DataFrame) -> bool:
-    """Whether the table only selects from one source, so that a further pass over it is cheap."""
+    """Whether the table only selects from one source, so that a further pass over it is cheap.
+
+    Dropping the rows whose keys are on a broadcast list counts as selecting.
+    """
     step = table._jdf.queryExecution().optimizedPlan()
-    while step.nodeName() in ("Project", "Filter"):
-        step = step.child()
+    while step.nodeName() in ("Project", "Filter") or (
+        step.nodeName() == "Join"
+        and step.joinType().sql() == "LEFT ANTI"
+        and int(str(step.right().stats().sizeInBytes())) <= _broadcast_bytes(table.sparkSession)
+    ):
+        step = step.children().head()
     return step.children().isEmpty()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's threshold, so that Spark will broadcast it."""
-    conf = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= conf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= _broadcast_bytes(table.sparkSession)
+
+
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart import session
 from playmart.operators import joins, set_joins, text_codes
 from playmart.operators.joins import narrow_to, without_rows
-from playmart.plans import etl, incremental, publishing, star
+from playmart.plans import erasure, etl, incremental, publishing, star
 from playmart.plans.compaction import compact_table, file_usage
 from playmart.quality import deliveries, lenient
 from playmart.reports import charts
@@ -254,3 +254,14 @@ def test_an_export_does_not_move_shared_texts_with_each_fact(spark, plays_of_few
     assert_rows(
         texts, [("S1", "Alpha", False, "F"), (None, None, False, "F"), ("S2", "Alpha", True, "F")]
     )
+
+
+def test_erasing_leaves_the_other_facts_where_they_lie(spark, warehouse, plays_of_few_agents):
+    warehouse.append(STAGING_EVENTS, events_frame(spark, [event(userid=7, page="CloseAccount")]))
+    facts = star.build_facts(plays_of_few_agents, catalog_frame(spark, [song()]))
+    warehouse.append_numbered(SONGPLAYS, facts)
+    others = rows_of(warehouse.read(SONGPLAYS).where("user_id != 7"))
+    with settings(spark, SMALL_BROADCASTS):
+        moved = shuffled_bytes(spark, lambda: erasure.erase_closed_accounts(warehouse))
+    assert_rows(warehouse.read(SONGPLAYS), others)
+    assert len(others) == 5999 and moved < AGENT_BYTES / 10
