@@ -41,6 +41,29 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit hashes in ascending order, and each hash's number among them.
+
+    Sorting values is several times faster than `argsort`, so each hash lends its lowest bits to
+    its position. The few that only those bits tell apart are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low_bits
+    order = order.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered.sort(kind="stable")
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    numbers = np.empty(len(hashes), np.int64)
+    numbers[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), numbers
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths start, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -96,7 +119,7 @@ def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers. Bytes of equal rank are stored together, being alike."""
     width = np.min_scalar_type(int(values.max(initial=0))).itemsize
     planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    return bytes([width]) + zstandard.compress(np.concatenate(list(planes)), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:

@@ -11,16 +11,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import (
+    distinct_hashes,
     hashed_words,
     offsets_of,
     pack,
@@ -41,6 +41,8 @@ _BLOCK_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 20
 # Counting several depths at once saves exchanges, but also sends cells whose context proves rare.
 _DEPTHS_PER_EXCHANGE = 3
+# The first exchange is by far the largest. Only one wave of its requests is on disk at a time.
+_FIRST_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def score_texts(
     blocks = _tokenize(documents, is_training)
     n_tokens, n_training = (n or 0 for n in blocks.agg(F.sum("size"), F.sum("n_training")).first())
     shards = max(shuffle_partitions(blocks.sparkSession), math.ceil(n_tokens / _TOKENS_PER_SHARD))
-    answers = [_answer_counts] * len(_depth_groups(options)) + [_answer_divergence, _answer_any]
+    answers = [_answer_counts] * len(_depth_groups(options)) + [_answer_divergence] * 2
     replies: list[DataFrame] = []
 
     def resume(block: pa.Table, received: pa.Table | None, exchanges: int) -> _Request | dict:
@@ -94,7 +96,7 @@ def score_texts(
             own = received.filter(received["exchange"].to_numpy() == exchange).sort_by("shard")
             parts = map(unpack, own["answers"].to_pylist())
             step = steps.send(np.concatenate([np.empty(0, np.int64), *parts]))
-        return step
+        return step()
 
     for answer in answers:
         replies.append(_exchange(blocks, replies, resume, answer, shards))
@@ -122,42 +124,56 @@ class _Block(NamedTuple):
     def of_texts(cls, texts: pa.Array, trains: np.ndarray) -> _Block:
         codes, offsets, hashes = hashed_words(texts)
         with_ends = np.insert(codes + 1, offsets[1:], 0)
-        return cls(np.append(_END, hashes), with_ends, np.diff(offsets) + 1, trains)
+        symbols = np.append(_END, hashes)
+        # Frequent symbols get short codes, and equally frequent ones ascend in short steps.
+        order = np.argsort(symbols)
+        order = order[np.argsort(-np.bincount(with_ends, None, len(order))[order], kind="stable")]
+        code_of = np.empty(len(order), np.int32)
+        code_of[order] = np.arange(len(order))
+        return cls(symbols[order], code_of[with_ends], np.diff(offsets) + 1, trains)
 
     @classmethod
     def read(cls, row: pa.Table) -> _Block:
         symbols, codes, lengths, trains = (unpack(row[name][0].as_py()) for name in cls._fields)
-        return cls(symbols.view(np.uint64), codes, lengths, trains.astype(bool))
+        return cls(symbols.view(np.uint64).cumsum(), codes, lengths, trains.astype(bool))
+
+    def packed(self) -> dict[str, bytes]:
+        stepped = self._replace(symbols=np.diff(self.symbols, prepend=np.uint64(0)))
+        return {name: pack(values) for name, values in stepped._asdict().items()}
 
     @property
     def is_training_token(self) -> np.ndarray:
         return np.repeat(self.trains, self.lengths)
 
-    def symbols_before(self, places: np.ndarray, distance: int) -> np.ndarray:
-        """Before the block's first text comes its last token, which is an end as well."""
-        return self.symbols[self.codes.take(places - distance, mode="wrap")]
-
-
-def _extended(context_keys: np.ndarray, older_symbols: np.ndarray) -> np.ndarray:
-    return scramble(context_keys + older_symbols)
-
 
 class _Level(NamedTuple):
     """The `places` of a block that have a candidate context of one depth before them.
 
-    For each there is the context's key and corpus-wide count, and the count of its cell: the pair
-    of context and next token. One place in the corpus `represents` each cell seen in training.
+    For each there is the number of its cell, the pair of context and next token. Its context goes
+    by the number of the cell one place earlier and one token less deep, which has the same words.
     """
 
     places: np.ndarray
+    cells: np.ndarray
     contexts: np.ndarray
-    context_counts: np.ndarray
+
+
+class _Cells(NamedTuple):
+    """A block's cells by number: their `keys` and corpus-wide `counts`. Number 0 is the root.
+
+    One block in the corpus `represents` each cell seen in training.
+    """
+
+    keys: np.ndarray
     counts: np.ndarray
     represents: np.ndarray
 
 
 class _Request(NamedTuple):
-    """A block's distinct `keys` in ascending order, with its part of their sums."""
+    """A block's distinct `keys` in ascending order, with its part of their sums.
+
+    There are `gains` only for the keys whose count is odd.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
@@ -175,7 +191,7 @@ def _tokenize(documents: DataFrame, is_training: Column) -> DataFrame:
                         "doc_ids": pa.ListArray.from_arrays([0, len(ids)], pa.concat_arrays([ids])),
                         "size": [len(block.codes)],
                         "n_training": [int(block.lengths[block.trains].sum())],
-                        **{name: [pack(values)] for name, values in block._asdict().items()},
+                        **{name: [packed] for name, packed in block.packed().items()},
                     }
                 )
 
@@ -201,78 +217,87 @@ def _exchange(
 ) -> DataFrame:
     """Each `shard`'s `answers` to what each `block` asks once it has the earlier `replies`."""
     exchange = len(replies)
+    shards_per_wave = shards if replies else math.ceil(shards / _FIRST_WAVES)
 
-    def ask(block: pa.Table, received: pa.Table | None) -> pa.Table:
+    def ask(block: pa.Table, received: pa.Table | None, wave: int) -> pa.Table:
         keys, counts, gains = resume(block, received, exchange)
-        shard = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
-        bounds = run_bounds(shard)
-        parts = list(map(slice, bounds, bounds[1:]))
+        lowest_keys = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+        bounds = np.append(np.searchsorted(keys, lowest_keys), len(keys))
+        asked = np.flatnonzero(np.diff(bounds))
+        asked = asked[asked // shards_per_wave == wave]
+        parts = list(map(slice, bounds[asked], bounds[asked + 1]))
         packed = {
             "steps": [pack(np.diff(keys[part], prepend=keys[part][0])) for part in parts],
             "counts": [pack(counts[part]) for part in parts],
-            "gains": [None if gains is None else pack(gains[p].view(np.uint64)) for p in parts],
+            "gains": [None] * len(parts),
         }
+        if gains is not None:
+            by_shard = np.split(gains.view(np.uint64), offsets_of(counts & 1)[bounds[1:-1]])
+            packed["gains"] = [pack(by_shard[shard]) for shard in asked]
         return pa.table(
             {
-                "shard": shard[bounds[:-1]],
+                "shard": asked.astype(np.int32),
                 "block": np.full(len(parts), block["block"][0].as_py()),
-                "first_key": keys[bounds[:-1]].view(np.int64),
+                "first_key": keys[bounds[asked]].view(np.int64),
                 **{name: pa.array(values, pa.binary()) for name, values in packed.items()},
             }
         )
 
-    def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_first(batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for row in range(len(rows)):
-                yield from ask(pa.table(rows.slice(row, 1)), None).to_batches()
+                yield from ask(pa.table(rows.slice(row, 1)), None, wave).to_batches()
 
     def reply(requests: pa.Table) -> pa.Table:
         firsts, steps = requests["first_key"].to_numpy(), requests["steps"].to_pylist()
         keys = [first + unpack(packed).cumsum() for first, packed in zip(firsts, steps)]
-        which, _ = pd.factorize(np.concatenate(keys))
+        _, which = distinct_hashes(np.concatenate(keys).view(np.uint64))
         parts = np.split(answer(which, requests), np.cumsum(list(map(len, keys)))[:-1])
         packed = pa.array(map(pack, parts), pa.binary())
         return requests.select(["shard", "block"]).append_column("answers", packed)
 
     schema = "shard int, block long, first_key long, steps binary, counts binary, gains binary"
     blocks = blocks.select("block", *_Block._fields)
-    if replies:
-        requests = _map_with_replies(blocks, replies, ask, schema)
-    else:
-        requests = blocks.mapInArrow(ask_first, schema)
-    # Each shard gets a task of its own. Hashing would leave many tasks idle and give others four.
-    by_shard = requests.repartitionById(shards, "shard").groupBy("shard")
-    answered = by_shard.applyInArrow(reply, "shard int, block long, answers binary")
-    return materialize(answered.withColumn("exchange", F.lit(exchange)))
 
+    def run(wave: int) -> DataFrame:
+        if replies:
+            requests = _map_with_replies(
+                blocks, replies, lambda block, received: ask(block, received, wave), schema
+            )
+        else:
+            requests = blocks.mapInArrow(lambda batches: ask_first(batches, wave), schema)
+        # Each shard gets a task of its own. Hashing would leave many tasks idle, give others four.
+        by_shard = requests.repartitionById(shards_per_wave, "shard").groupBy("shard")
+        answered = by_shard.applyInArrow(reply, "shard int, block long, answers binary")
+        return materialize(answered.withColumn("exchange", F.lit(exchange)))
 
-def _sums(which: np.ndarray, packed: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
-    """For each key that a shard was sent, the sum of the values that all blocks sent with it."""
-    values = np.concatenate([unpack(part) for part in packed.to_pylist()]).view(kind)
-    return np.bincount(which, values).astype(kind)[which]
+    return reduce(DataFrame.union, map(run, range(math.ceil(shards / shards_per_wave))))
 
 
-def _one_of_each(which: np.ndarray) -> np.ndarray:
-    """Marks one occurrence of each number. No number below the greatest may be missing."""
-    chosen, marks = np.empty(which.max(initial=-1) + 1, np.int64), np.zeros(len(which), bool)
-    chosen[which] = np.arange(len(which))
-    marks[chosen] = True
-    return marks
+def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([unpack(part) for part in packed.to_pylist()])
+
+
+def _sums(which: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each distinct key that a shard was sent, the sum of what all blocks sent with it."""
+    return np.bincount(which, counts).astype(np.int64)
 
 
 def _answer_counts(which: np.ndarray, requests: pa.Table) -> np.ndarray:
     """Twice each cell's count, plus one for the block that is to represent it."""
-    counts = _sums(which, requests["counts"])
-    return 2 * counts + (_one_of_each(which) & (counts > 0))
+    counts = _sums(which, _unpacked(requests["counts"]))
+    answers, chosen = (2 * counts)[which], np.empty(len(counts), np.intp)
+    chosen[which] = np.arange(len(which))
+    answers[chosen[counts > 0]] += 1
+    return answers
 
 
 def _answer_divergence(which: np.ndarray, requests: pa.Table) -> np.ndarray:
     """Twice each context's distinct next tokens, plus one if its gain outweighs their cost."""
-    return 2 * _sums(which, requests["counts"]) + (_sums(which, requests["gains"], np.float64) > 0)
-
-
-def _answer_any(which: np.ndarray, requests: pa.Table) -> np.ndarray:
-    return _sums(which, requests["counts"]) > 0
+    counts, gains = _unpacked(requests["counts"]), _unpacked(requests["gains"]).view(np.float64)
+    followers = _sums(which, counts >> 1)
+    gains = np.bincount(which.compress(counts & 1), gains, len(followers))
+    return (2 * followers + (gains > 0))[which]
 
 
 def _depth_groups(options: SuffixTreeOptions) -> list[range]:
@@ -280,98 +305,138 @@ def _depth_groups(options: SuffixTreeOptions) -> list[range]:
     return [depths[at : at + _DEPTHS_PER_EXCHANGE] for at in depths[::_DEPTHS_PER_EXCHANGE]]
 
 
-def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct keys of several arrays in ascending order, and each array as their numbers."""
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.split(which.astype(np.int32), np.cumsum(list(map(len, keys)))[:-1])
-
-
-def _count_levels(
-    block: _Block, n_training: int, options: SuffixTreeOptions
-) -> Generator[_Request, np.ndarray, list[_Level]]:
-    """Ask for the counts of the block's cells, and return one level per depth.
-
-    A context is as frequent as the cell one place earlier and one token less deep, which has the
-    same words. So contexts need no counting of their own.
-    """
-    size, trains, least = len(block.codes), block.is_training_token, max(options.min_count, 1)
-    places, contexts = np.arange(size, dtype=np.int32), np.full(size, _ROOT)
-    shallower, levels = np.full(size, n_training), []
+def _count_cells(
+    block: _Block, options: SuffixTreeOptions
+) -> Generator[Callable[[], _Request], np.ndarray, tuple[_Cells, list[_Level]]]:
+    """Ask for the counts of the block's cells, and return them with one level per depth."""
+    size, tokens = len(block.codes), block.symbols[block.codes]
+    is_word, symbol_keys = tokens != _END, scramble(block.symbols)
+    places, grams = np.arange(size), symbol_keys[block.codes]
+    keys, answers, levels = np.array([_ROOT]), np.zeros(1, np.int64), []
+    shallower = is_frequent = None
     for depths in _depth_groups(options):
-        asked = []
+        asked, hashes = [], []
         for depth in depths:
-            if depth:
-                onward = np.ones(len(places), bool)
-                if depth > 1:
-                    onward &= block.symbols_before(places, depth - 1) != _END
+            if depth > 1:
+                onward = is_word[places - (depth - 1)]
                 if levels:
                     # No context is more frequent than a run of words within it.
-                    onward &= shallower.take(places - 1 - (depth - depths[0]), mode="wrap") >= least
-                places = places[onward]
-                contexts = _extended(contexts[onward], block.symbols_before(places, depth))
-            asked.append((places, contexts))
-
-        keys, numbers = _distinct([_extended(c, block.symbols_before(at, 0)) for at, c in asked])
-        learned = [cells[trains[at]] for (at, _), cells in zip(asked, numbers)]
-        answers = yield _Request(keys, np.bincount(np.concatenate(learned), minlength=len(keys)))
-
-        for depth, (at, before), cells in zip(depths, asked, numbers):
-            chosen = np.empty(len(keys), np.int32)
-            chosen[cells] = at
-            counts, is_ours = np.divmod(answers[cells], 2)
-            represents = (is_ours > 0) & (chosen[cells] == at)
-            level = _Level(at, before, shallower[at - 1], counts, represents)
-            admitted = np.flatnonzero(level.context_counts >= least) if depth else slice(None)
-            levels.append(_Level(*(values[admitted] for values in level)))
-            shallower = np.zeros(size, np.int64)
-            shallower[at] = counts
-    return levels
+                    onward &= is_frequent[places - (1 + depth - depths[0])]
+                onward = np.flatnonzero(onward)
+                places, grams = places[onward], grams[onward]
+            if depth:
+                grams = scramble(grams + tokens[places - depth])
+            asked.append(places)
+            hashes.append(grams if depth else symbol_keys)
+
+        distinct, which = distinct_hashes(np.concatenate(hashes))
+        numbers = np.split(which, np.cumsum(list(map(len, hashes)))[:-1])
+        if not levels:
+            numbers[0] = numbers[0][block.codes]
+        reply = yield partial(_count_request, block, distinct, asked, numbers)
+
+        first = len(keys)
+        keys, answers = np.append(keys, distinct), np.append(answers, reply)
+        is_candidate = reply >= 2 * max(options.min_count, 1)
+        for at, cells in zip(asked, numbers):
+            if levels:
+                admitted = np.flatnonzero(is_frequent[at - 1])
+                after = at[admitted]
+                levels.append(_Level(after, cells[admitted] + first, shallower[after - 1]))
+            else:
+                levels.append(_Level(at, cells + first, np.zeros(size, np.intp)))
+            shallower, is_frequent = np.empty(size, np.intp), np.zeros(size, bool)
+            shallower[at], is_frequent[at] = cells + first, is_candidate[cells]
+    return _Cells(keys, answers >> 1, (answers & 1).astype(bool)), levels
+
+
+def _count_request(
+    block: _Block, keys: np.ndarray, places: list[np.ndarray], numbers: list[np.ndarray]
+) -> _Request:
+    trains = block.is_training_token
+    learned = np.concatenate([cells[trains[at]] for at, cells in zip(places, numbers)])
+    return _Request(keys, np.bincount(learned, minlength=len(keys)))
+
+
+def _represented_gains(
+    cells: _Cells, levels: list[_Level], depths: range, n_training: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The context and the gain of each cell of these `depths` that the block represents."""
+    context_of, gains = np.full(len(cells.keys), -1), np.empty(len(cells.keys))
+    share = np.ones(len(levels[0].places))
+    for depth in range(max(depths.start - 1, 0), depths.stop):
+        level = levels[depth]
+        counts = cells.counts[level.cells]
+        own = counts / (cells.counts[level.contexts] if depth else max(n_training, 1))
+        if depth in depths:
+            ours = np.flatnonzero(cells.represents[level.cells])
+            at, cell, context = (values[ours] for values in level)
+            context_of[cell], gains[cell] = context, counts[ours] * np.log(own[ours] / share[at])
+        share[level.places] = own
+    ours = np.flatnonzero(context_of >= 0)
+    return context_of[ours], gains[ours]
+
+
+def _suffixes_of(diverges: np.ndarray, levels: list[_Level]) -> np.ndarray:
+    """Marks the contexts that end a longer one of the block which `diverges`."""
+    is_suffix, needed = np.zeros(len(diverges), bool), np.zeros(len(levels[0].places), bool)
+    for level in reversed(levels[1:]):
+        is_suffix[level.contexts[needed[level.places]]] = True
+        needed[level.places] |= diverges[level.contexts]
+    return is_suffix
 
 
 def _learn_and_score(
     block: _Block, n_training: int, options: SuffixTreeOptions
-) -> Generator[_Request | dict, np.ndarray, None]:
-    """Yields the block's request for each exchange and takes its answers. Last come the scores."""
-    levels = yield from _count_levels(block, n_training, options)
-    keys, numbers = _distinct([level.contexts for level in levels])
-    root, trains = levels[0], block.is_training_token
-    deeper = list(zip(levels, numbers))[1:]
-
-    represented = [context[level.represents] for level, context in zip(levels, numbers)]
-    followers = np.bincount(np.concatenate(represented), minlength=len(keys))
-    gains, share = -float(options.min_gain) * followers, root.counts / max(n_training, 1)
-    for level, context in deeper:
-        learned = np.flatnonzero(trains[level.places])
-        at, own = level.places[learned], (level.counts / level.context_counts)[learned]
-        gains += np.bincount(context[learned], np.log(own / share[at]), len(keys))
-        share[at] = own
-    followers, diverges = np.divmod((yield _Request(keys, followers, gains)), 2)
+) -> Generator[Callable[[], _Request | dict], np.ndarray, None]:
+    """Yields how to make each exchange's request, and takes its answers. Last come the scores.
+
+    A replay so skips the work for the requests that have been answered already.
+    """
+    cells, levels = yield from _count_cells(block, options)
+    size = len(cells.keys)
+    followers, retained = np.zeros(size, np.int64), np.zeros(size, bool)
+
+    def request(asked: np.ndarray, depths: range) -> _Request:
+        """Twice the next tokens that the block represents, plus one if a net gain comes along."""
+        owners, gains = _represented_gains(cells, levels, depths, n_training)
+        counts = np.bincount(owners, minlength=size)[asked]
+        gains = np.bincount(owners, gains, size)[asked] - float(options.min_gain) * counts
+        gains[_suffixes_of(retained, levels)[asked]] = np.inf
+        return _Request(cells.keys[asked], 2 * counts + (gains != 0), gains[gains != 0])
+
+    is_short, is_long = np.zeros((2, size), bool)
+    for depth, level in enumerate(levels):
+        (is_long if depth > 1 else is_short)[level.contexts] = True
+    contexts = np.flatnonzero(is_short | is_long)
+    contexts = contexts[np.argsort(cells.keys[contexts], kind="stable")]
+    long, depths = contexts[is_long[contexts]], range(len(levels))
+    reply = yield partial(request, long, depths[2:])
+    followers[long], retained[long] = reply >> 1, reply & 1
 
     # A context also stays for a longer one that diverges, which may occur only in other blocks.
-    retained, is_suffix = diverges > 0, np.zeros(len(keys), bool)
-    undecided, needed = np.zeros(len(keys), bool), np.zeros(len(trains), bool)
-    for level, context in reversed(deeper):
-        is_suffix[context[needed[level.places]]] = True
-        needed[level.places] |= retained[context]
-        undecided[context] = level is not levels[-1]
-    undecided &= ~retained
-    retained[undecided] = yield _Request(keys[undecided], is_suffix[undecided])
+    # Short contexts keep no others, so their own test waits for this much smaller exchange.
+    is_long[levels[-1].contexts] = False
+    undecided = contexts[(is_short | (is_long & ~retained))[contexts]]
+    reply = yield partial(request, undecided, depths[:2])
+    followers[undecided] += reply >> 1
+    retained[undecided] = reply & 1
 
     discount, pseudo_count = options.discount, options.pseudo_count
-    mass = n_training + pseudo_count * (followers[numbers[0][0]] + 1)
-    chance, in_context = (root.counts + pseudo_count) / mass, np.zeros(len(trains), bool)
+    mass, counts = n_training + pseudo_count * (followers[0] + 1), cells.counts[levels[0].cells]
+    chance, in_context = (counts + pseudo_count) / mass, np.zeros(len(counts), bool)
     starts = offsets_of(block.lengths)[:-1]
     base_score = np.add.reduceat(np.log10(chance), starts)
-    for level, context in deeper:
-        stays = np.flatnonzero(retained[context])
-        at, total = level.places[stays], level.context_counts[stays]
-        spared = discount * followers[context[stays]] * chance[at]
-        chance[at] = (np.maximum(level.counts[stays] - discount, 0) + spared) / total
+    for level in levels[1:]:
+        stays = np.flatnonzero(retained[level.contexts])
+        at, cell, context = (values[stays] for values in level)
+        spared = discount * followers[context] * chance[at]
+        chance[at] = (np.maximum(cells.counts[cell] - discount, 0) + spared) / cells.counts[context]
         in_context[at] = True
-    yield {
+    yield lambda: {
         "is_training": block.trains,
         "n_tokens": block.lengths,
-        "n_known": np.add.reduceat(root.counts > 0, starts, dtype=np.int64),
+        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
         "n_in_context": np.add.reduceat(in_context, starts, dtype=np.int64),
         "train_tokens": np.full(len(starts), n_training),
         "base_score": base_score,

@@ -3,11 +3,13 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import queries, suffix_tree
+from playmart.llm.arrays import distinct_hashes
 from playmart.llm.suffix_tree import SuffixTreeOptions, score_texts
 from tests.llm.support import defined_rows, documents, lowered_words, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -107,3 +109,29 @@ def test_nothing_to_learn_from(spark):
         score_texts(table, F.col("doc_id") > 0),
         [(None, False, n_tokens, 0, 0, 0, 0.0, 0.0) for n_tokens in (3, 1)],
     )
+
+
+@pytest.mark.parametrize("max_depth", [0, 6])
+def test_trees_of_other_depths_match_one_built_in_memory(spark, monkeypatch, max_depth):
+    monkeypatch.setattr(suffix_tree, "_BLOCK_BYTES", 3000)
+    texts = [sentences(seed % 40) for seed in range(100)]
+    options = SuffixTreeOptions(max_depth=max_depth, min_count=2, min_gain=0.5)
+    table = documents(spark, enumerate(texts))
+    scored = sorted(score_texts(table, F.col("doc_id") >= 10, options).collect())
+    expected, _, _ = brute_force(texts[10:], texts, options)
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_block_sends_no_gain_for_cells_that_another_represents():
+    block = suffix_tree._Block.of_texts(pa.array(["a b c d"] * 9), np.ones(9, bool))
+    steps = suffix_tree._learn_and_score(block, 45, SuffixTreeOptions(max_depth=2))
+    represented_elsewhere = 2 * next(steps)().counts
+    request = steps.send(represented_elsewhere)()
+    assert len(request.keys) == 4 and len(request.gains) == 0
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_told_apart():
+    hashes = np.array([3, 2**64 - 1, 1, 3, 2**63, 0, 2**64 - 2, 1], np.uint64)
+    distinct, numbers = distinct_hashes(hashes)
+    assert distinct.tolist() == sorted(set(hashes.tolist()))
+    assert distinct[numbers].tolist() == hashes.tolist()
