@@ -41,8 +41,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct unsigned 64-bit hashes in ascending order, and each hash's number among them.
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in ascending order, and the position that each of them had.
 
     Sorting values is several times faster than `argsort`, so each hash lends its lowest bits to
     its position. The few that only those bits tell apart are put in order afterwards.
@@ -57,6 +57,12 @@ def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if (ordered[1:] < ordered[:-1]).any():
         order = order[np.argsort(ordered, kind="stable")]
         ordered.sort(kind="stable")
+    return ordered, order
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit hashes in ascending order, and each hash's number among them."""
+    ordered, order = sorted_hashes(hashes)
     is_new = np.ones(len(hashes), bool)
     is_new[1:] = ordered[1:] != ordered[:-1]
     numbers = np.empty(len(hashes), np.int64)
@@ -117,13 +123,24 @@ def text_portions(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[slice]:
 
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers. Bytes of equal rank are stored together, being alike."""
-    width = np.min_scalar_type(int(values.max(initial=0))).itemsize
-    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(np.concatenate(list(planes)), 1)
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].copy()
+    # Such bytes shrink by their entropy. Searching them for short repeats only costs time.
+    effort = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6, window_log=17
+    )
+    stream = zstandard.ZstdCompressor(compression_params=effort).compressobj(planes.size)
+    parts = [bytes([width])]
+    for plane in planes:
+        parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """What `pack` was given, as signed 64-bit integers with the same bits."""
     width = packed[0]
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(width, -1)
-    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.int64)
+    values = np.zeros((planes.shape[1], 1 << (width - 1).bit_length()), np.uint8)
+    for rank, plane in enumerate(planes):
+        values[:, rank] = plane
+    return values.view(f"<u{values.shape[1]}").ravel().astype(np.int64)

@@ -4,6 +4,9 @@ The tree grows with the corpus, so no process holds it. Texts are tokenized once
 A block learns about its part of the tree in a few exchanges: it sends its distinct keys with local
 sums to the shards of their hashes, and gets corpus-wide answers back. A key comes at most once from
 each block, so frequent words crowd no shard. No shuffle has a row per token.
+
+The answers of the first and largest exchange are stored in the blocks, in the order of the text.
+The later ones, which concern only frequent contexts, are replayed from there.
 """
 
 from __future__ import annotations
@@ -26,19 +29,25 @@ from playmart.llm.arrays import (
     pack,
     run_bounds,
     scramble,
+    sorted_hashes,
     text_portions,
     unpack,
 )
 from playmart.llm.columns import or_empty
-from playmart.scratch import materialize
-from playmart.session import shuffle_partitions
+from playmart.scratch import materialize, release
+from playmart.session import settings, shuffle_partitions
 
 # The token that ends a text. As the oldest token of a context it stands for the text's start.
 _END = np.uint64(1)
 _ROOT = np.uint64(0)
+_ALL_KEYS = range(2**64)
 
 _BLOCK_BYTES = 6 << 20
+# Parquet would buffer a hundred rows at least, however large they are.
+_FEW_BLOCKS_PER_FILE = {"spark.sql.files.maxRecordsPerFile": "4"}
 _TOKENS_PER_SHARD = 1 << 20
+# Starting a task can cost more than answering a shard. A task holds only one of them at a time.
+_SHARDS_PER_TASK = 4
 # Counting several depths at once saves exchanges, but also sends cells whose context proves rare.
 _DEPTHS_PER_EXCHANGE = 3
 # The first exchange is by far the largest. Only one wave of its requests is on disk at a time.
@@ -85,24 +94,23 @@ def score_texts(
     blocks = _tokenize(documents, is_training)
     n_tokens, n_training = (n or 0 for n in blocks.agg(F.sum("size"), F.sum("n_training")).first())
     shards = max(shuffle_partitions(blocks.sparkSession), math.ceil(n_tokens / _TOKENS_PER_SHARD))
-    answers = [_answer_counts] * len(_depth_groups(options)) + [_answer_divergence] * 2
+    blocks = _count_first_cells(blocks, options, shards)
+    answers = [_answer_counts] * len(_depth_groups(options)[1:]) + [_answer_divergence] * 2
     replies: list[DataFrame] = []
 
-    def resume(block: pa.Table, received: pa.Table | None, exchanges: int) -> _Request | dict:
-        """Replaying a block's steps costs less than storing its state after each exchange."""
-        steps = _learn_and_score(_Block.read(block), n_training, options)
+    def resume(block: _Block, received: list[np.ndarray]) -> _Request | dict:
+        """Replaying a block's later steps costs less than storing its state after each."""
+        steps = _learn_and_score(block, n_training, options)
         step = next(steps)
-        for exchange in range(exchanges):
-            own = received.filter(received["exchange"].to_numpy() == exchange).sort_by("shard")
-            parts = map(unpack, own["answers"].to_pylist())
-            step = steps.send(np.concatenate([np.empty(0, np.int64), *parts]))
+        for reply in received:
+            step = steps.send(reply)
         return step()
 
     for answer in answers:
         replies.append(_exchange(blocks, replies, resume, answer, shards))
 
-    def score(block: pa.Table, received: pa.Table) -> pa.Table:
-        scores = resume(block, received, len(answers))
+    def score(block: pa.Table, received: list[np.ndarray]) -> pa.Table:
+        scores = resume(_Block.read(block), received)
         return pa.table({"doc_id": block["doc_ids"][0].values, **scores})
 
     schema = (
@@ -113,12 +121,17 @@ def score_texts(
 
 
 class _Block(NamedTuple):
-    """Whole texts as `codes` into the block's own `symbols`, the hashes of its distinct tokens."""
+    """Whole texts as `codes` into the block's own `symbols`, the hashes of its distinct tokens.
+
+    After the first exchange there are `answers`: one for each symbol, and then depth by depth one
+    for each place with a candidate context.
+    """
 
     symbols: np.ndarray
     codes: np.ndarray
     lengths: np.ndarray
     trains: np.ndarray
+    answers: np.ndarray = np.empty(0, np.int64)
 
     @classmethod
     def of_texts(cls, texts: pa.Array, trains: np.ndarray) -> _Block:
@@ -134,13 +147,18 @@ class _Block(NamedTuple):
 
     @classmethod
     def read(cls, row: pa.Table) -> _Block:
-        symbols, codes, lengths, trains = (unpack(row[name][0].as_py()) for name in cls._fields)
-        return cls(symbols.view(np.uint64).cumsum(), codes, lengths, trains.astype(bool))
+        block = cls(*(unpack(row[name][0].as_py()) for name in cls._fields))
+        symbols = block.symbols.view(np.uint64).cumsum()
+        return block._replace(symbols=symbols, trains=block.trains.astype(bool))
 
     def packed(self) -> dict[str, bytes]:
         stepped = self._replace(symbols=np.diff(self.symbols, prepend=np.uint64(0)))
         return {name: pack(values) for name, values in stepped._asdict().items()}
 
+    @property
+    def starts(self) -> np.ndarray:
+        return offsets_of(self.lengths)[:-1]
+
     @property
     def is_training_token(self) -> np.ndarray:
         return np.repeat(self.trains, self.lengths)
@@ -149,23 +167,13 @@ class _Block(NamedTuple):
 class _Level(NamedTuple):
     """The `places` of a block that have a candidate context of one depth before them.
 
-    For each there is the number of its cell, the pair of context and next token. Its context goes
-    by the number of the cell one place earlier and one token less deep, which has the same words.
+    A context has the key of the cell one place earlier and one token less deep, which has the same
+    words. A cell is the pair of context and next token. One place in the corpus `represents` each
+    cell seen in training.
     """
 
     places: np.ndarray
-    cells: np.ndarray
     contexts: np.ndarray
-
-
-class _Cells(NamedTuple):
-    """A block's cells by number: their `keys` and corpus-wide `counts`. Number 0 is the root.
-
-    One block in the corpus `represents` each cell seen in training.
-    """
-
-    keys: np.ndarray
-    counts: np.ndarray
     represents: np.ndarray
 
 
@@ -205,26 +213,63 @@ def _tokenize(documents: DataFrame, is_training: Column) -> DataFrame:
     )
 
 
+def _count_first_cells(blocks: DataFrame, options: SuffixTreeOptions, shards: int) -> DataFrame:
+    """Replace the `blocks` by ones that hold the answers of the first exchange."""
+
+    def run(wave: int) -> DataFrame:
+        keys = range(2**64 * wave // _FIRST_WAVES, 2**64 * (wave + 1) // _FIRST_WAVES)
+        return _exchange(
+            blocks,
+            [],
+            lambda block, _: _first_request(block, options, keys),
+            _answer_counts,
+            math.ceil(shards / _FIRST_WAVES),
+            keys,
+        )
+
+    def store(row: pa.Table, received: list[np.ndarray]) -> pa.Table:
+        block = _with_answers(_Block.read(row), np.concatenate(received), options)
+        return row.drop_columns("answers").append_column("answers", [[pack(block.answers)]])
+
+    waves = list(map(run, range(_FIRST_WAVES)))
+    with settings(blocks.sparkSession, _FEW_BLOCKS_PER_FILE):
+        counted = materialize(_map_with_replies(blocks, waves, store, blocks.schema.toDDL()))
+    release(blocks, *waves)
+    return counted
+
+
 def _map_with_replies(
     blocks: DataFrame, replies: list[DataFrame], function: Callable, schema: str
 ) -> DataFrame:
-    received = reduce(DataFrame.union, replies)
-    return blocks.groupBy("block").cogroup(received.groupBy("block")).applyInArrow(function, schema)
+    """Call `function` with each block's row and, for each exchange, its answers in key order."""
+    exchanges = range(len(replies))
+
+    def run(block: pa.Table, received: pa.Table) -> pa.Table:
+        received = received.sort_by("shard")
+        answers, exchange = received["answers"], received["exchange"].to_numpy()
+        return function(block, [_unpacked(answers.filter(exchange == n)) for n in exchanges])
+
+    numbered = (replies[n].withColumn("exchange", F.lit(n)) for n in exchanges)
+    received = reduce(DataFrame.union, numbered)
+    return blocks.groupBy("block").cogroup(received.groupBy("block")).applyInArrow(run, schema)
 
 
 def _exchange(
-    blocks: DataFrame, replies: list[DataFrame], resume: Callable, answer: Callable, shards: int
+    blocks: DataFrame,
+    replies: list[DataFrame],
+    request: Callable,
+    answer: Callable,
+    shards: int,
+    key_range: range = _ALL_KEYS,
 ) -> DataFrame:
     """Each `shard`'s `answers` to what each `block` asks once it has the earlier `replies`."""
-    exchange = len(replies)
-    shards_per_wave = shards if replies else math.ceil(shards / _FIRST_WAVES)
+    shard_width = np.uint64((key_range[-1] - key_range[0]) // shards)
 
-    def ask(block: pa.Table, received: pa.Table | None, wave: int) -> pa.Table:
-        keys, counts, gains = resume(block, received, exchange)
-        lowest_keys = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+    def ask(block: pa.Table, received: list[np.ndarray]) -> pa.Table:
+        keys, counts, gains = request(_Block.read(block), received)
+        lowest_keys = np.arange(shards, dtype=np.uint64) * shard_width + np.uint64(key_range[0])
         bounds = np.append(np.searchsorted(keys, lowest_keys), len(keys))
         asked = np.flatnonzero(np.diff(bounds))
-        asked = asked[asked // shards_per_wave == wave]
         parts = list(map(slice, bounds[asked], bounds[asked + 1]))
         packed = {
             "steps": [pack(np.diff(keys[part], prepend=keys[part][0])) for part in parts],
@@ -243,10 +288,10 @@ def _exchange(
             }
         )
 
-    def ask_first(batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
+    def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for row in range(len(rows)):
-                yield from ask(pa.table(rows.slice(row, 1)), None, wave).to_batches()
+                yield from ask(pa.table(rows.slice(row, 1)), []).to_batches()
 
     def reply(requests: pa.Table) -> pa.Table:
         firsts, steps = requests["first_key"].to_numpy(), requests["steps"].to_pylist()
@@ -258,24 +303,18 @@ def _exchange(
 
     schema = "shard int, block long, first_key long, steps binary, counts binary, gains binary"
     blocks = blocks.select("block", *_Block._fields)
-
-    def run(wave: int) -> DataFrame:
-        if replies:
-            requests = _map_with_replies(
-                blocks, replies, lambda block, received: ask(block, received, wave), schema
-            )
-        else:
-            requests = blocks.mapInArrow(lambda batches: ask_first(batches, wave), schema)
-        # Each shard gets a task of its own. Hashing would leave many tasks idle, give others four.
-        by_shard = requests.repartitionById(shards_per_wave, "shard").groupBy("shard")
-        answered = by_shard.applyInArrow(reply, "shard int, block long, answers binary")
-        return materialize(answered.withColumn("exchange", F.lit(exchange)))
-
-    return reduce(DataFrame.union, map(run, range(math.ceil(shards / shards_per_wave))))
+    if replies:
+        requests = _map_with_replies(blocks, replies, ask, schema)
+    else:
+        requests = blocks.mapInArrow(ask_first, schema)
+    # Shards are dealt to tasks in turn. Hashing would leave many tasks idle and crowd others.
+    tasks = max(shuffle_partitions(blocks.sparkSession), math.ceil(shards / _SHARDS_PER_TASK))
+    by_shard = requests.repartitionById(min(tasks, shards), "shard").groupBy("shard")
+    return materialize(by_shard.applyInArrow(reply, "shard int, block long, answers binary"))
 
 
 def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([unpack(part) for part in packed.to_pylist()])
+    return np.concatenate([np.empty(0, np.int64), *map(unpack, packed.to_pylist())])
 
 
 def _sums(which: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -305,138 +344,218 @@ def _depth_groups(options: SuffixTreeOptions) -> list[range]:
     return [depths[at : at + _DEPTHS_PER_EXCHANGE] for at in depths[::_DEPTHS_PER_EXCHANGE]]
 
 
+def _split_like(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
+    return np.split(values, np.cumsum(list(map(len, parts)), dtype=np.intp))[:-1]
+
+
+def _by_place(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """The `values` at their `places`, and zero at all others."""
+    spread = np.zeros(size, values.dtype)
+    spread[places] = values
+    return spread
+
+
+def _count_request(cells: list[np.ndarray], learned: list[np.ndarray]) -> _Request:
+    keys, which = distinct_hashes(np.concatenate(cells))
+    return _Request(keys, _sums(which, np.concatenate(learned)))
+
+
+def _answers_for(cells: list[np.ndarray], reply: np.ndarray) -> list[np.ndarray]:
+    """Hand the `reply` about distinct cells to all `cells`. Only one of equal ones stays odd."""
+    ordered, order = sorted_hashes(np.concatenate(cells))
+    repeats = np.flatnonzero(ordered[1:] == ordered[:-1])
+    repeated = repeats - np.arange(len(repeats))
+    reply = reply.astype(np.min_scalar_type(reply.max(initial=0)))
+    answers = np.empty(len(order), reply.dtype)
+    answers[order] = np.insert(reply, repeated + 1, reply[repeated] >> 1 << 1)
+    return _split_like(answers, cells)
+
+
+def _first_cells(
+    block: _Block, options: SuffixTreeOptions
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The keys of the first exchange by depth, and from depth 1 on a mask of the places with one.
+
+    Depth 0 has one key for each symbol.
+    """
+    tokens, symbol_keys = block.symbols.take(block.codes), scramble(block.symbols)
+    has_cell, keys = np.ones(len(tokens), bool), symbol_keys.take(block.codes)
+    cells, masks = [symbol_keys], []
+    for depth in _depth_groups(options)[0][1:]:
+        if depth > 1:
+            has_cell = np.roll(has_cell & (tokens != _END), 1)
+        keys = scramble(np.roll(keys, 1) + tokens)
+        cells.append(keys[has_cell])
+        masks.append(has_cell)
+    return cells, masks
+
+
+def _first_request(block: _Block, options: SuffixTreeOptions, keys: range = _ALL_KEYS) -> _Request:
+    (cells, masks), trains = _first_cells(block, options), block.is_training_token
+    learned = [np.bincount(block.codes[trains], minlength=len(block.symbols))]
+    learned += [trains[has_cell] for has_cell in masks]
+    asked = [np.flatnonzero((part >= keys[0]) & (part <= keys[-1])) for part in cells]
+    return _count_request(list(map(np.take, cells, asked)), list(map(np.take, learned, asked)))
+
+
+def _with_answers(block: _Block, reply: np.ndarray, options: SuffixTreeOptions) -> _Block:
+    """Keep what the tree can need of the first `reply`, so that its cells are not sorted again."""
+    (cells, masks), size = _first_cells(block, options), len(block.codes)
+    by_symbol, *by_depth = _answers_for(cells, reply)
+    kept, counts = [by_symbol], [(by_symbol >> 1).take(block.codes)]
+    for has_cell, answers in zip(masks, by_depth):
+        places = _candidate_places(block, counts, options)
+        kept.append(_by_place(answers, has_cell, size).take(places))
+        counts.append(_by_place(kept[-1] >> 1, places, size))
+    return block._replace(answers=np.concatenate(kept))
+
+
+def _candidate_places(
+    block: _Block, counts: list[np.ndarray], options: SuffixTreeOptions
+) -> np.ndarray:
+    """The places after a frequent cell of the last depth counted, which is their next context."""
+    is_candidate = np.roll(counts[-1] >= max(options.min_count, 1), 1)
+    if len(counts) > 1:
+        is_candidate[block.starts] = False
+    return np.flatnonzero(is_candidate)
+
+
+def _count_deeper_cells(
+    block: _Block, tokens: np.ndarray, places: np.ndarray, contexts: np.ndarray, depths: range
+) -> Generator[Callable[[], _Request], np.ndarray, list[np.ndarray]]:
+    """Ask about the cells of `depths`, given the contexts of the first. Answers come by place."""
+    asked, cells = [places], [scramble(contexts + tokens.take(places))]
+    for _ in depths[1:]:
+        # No context is more frequent than a run of words within it.
+        onward = np.flatnonzero(np.diff(asked[-1]) == 1)
+        asked.append(asked[-1].take(onward) + 1)
+        cells.append(scramble(cells[-1].take(onward) + tokens.take(asked[-1])))
+    reply = yield lambda: _count_request(cells, list(map(block.is_training_token.take, asked)))
+    answered = zip(_answers_for(cells, reply), asked)
+    return [_by_place(answers, at, len(tokens)) for answers, at in answered]
+
+
 def _count_cells(
     block: _Block, options: SuffixTreeOptions
-) -> Generator[Callable[[], _Request], np.ndarray, tuple[_Cells, list[_Level]]]:
-    """Ask for the counts of the block's cells, and return them with one level per depth."""
-    size, tokens = len(block.codes), block.symbols[block.codes]
-    is_word, symbol_keys = tokens != _END, scramble(block.symbols)
-    places, grams = np.arange(size), symbol_keys[block.codes]
-    keys, answers, levels = np.array([_ROOT]), np.zeros(1, np.int64), []
-    shallower = is_frequent = None
-    for depths in _depth_groups(options):
-        asked, hashes = [], []
-        for depth in depths:
-            if depth > 1:
-                onward = is_word[places - (depth - 1)]
-                if levels:
-                    # No context is more frequent than a run of words within it.
-                    onward &= is_frequent[places - (1 + depth - depths[0])]
-                onward = np.flatnonzero(onward)
-                places, grams = places[onward], grams[onward]
-            if depth:
-                grams = scramble(grams + tokens[places - depth])
-            asked.append(places)
-            hashes.append(grams if depth else symbol_keys)
-
-        distinct, which = distinct_hashes(np.concatenate(hashes))
-        numbers = np.split(which, np.cumsum(list(map(len, hashes)))[:-1])
-        if not levels:
-            numbers[0] = numbers[0][block.codes]
-        reply = yield partial(_count_request, block, distinct, asked, numbers)
-
-        first = len(keys)
-        keys, answers = np.append(keys, distinct), np.append(answers, reply)
-        is_candidate = reply >= 2 * max(options.min_count, 1)
-        for at, cells in zip(asked, numbers):
-            if levels:
-                admitted = np.flatnonzero(is_frequent[at - 1])
-                after = at[admitted]
-                levels.append(_Level(after, cells[admitted] + first, shallower[after - 1]))
-            else:
-                levels.append(_Level(at, cells + first, np.zeros(size, np.intp)))
-            shallower, is_frequent = np.empty(size, np.intp), np.zeros(size, bool)
-            shallower[at], is_frequent[at] = cells + first, is_candidate[cells]
-    return _Cells(keys, answers >> 1, (answers & 1).astype(bool)), levels
-
-
-def _count_request(
-    block: _Block, keys: np.ndarray, places: list[np.ndarray], numbers: list[np.ndarray]
-) -> _Request:
-    trains = block.is_training_token
-    learned = np.concatenate([cells[trains[at]] for at, cells in zip(places, numbers)])
-    return _Request(keys, np.bincount(learned, minlength=len(keys)))
+) -> Generator[Callable[[], _Request], np.ndarray, tuple[list[np.ndarray], dict[int, _Level]]]:
+    """For each depth, the corpus-wide count of each place's cell, and from depth 1 on a level."""
+    first, *later = _depth_groups(options)
+    tokens, context_at = block.symbols.take(block.codes), np.full(len(block.codes), _ROOT)
+    stored = block.answers.astype(np.min_scalar_type(block.answers.max()))
+    by_symbol, stored = np.split(stored, [len(block.symbols)])
+    counts, levels, ahead = [(by_symbol >> 1).take(block.codes)], {}, []
+    for depth in range(1, options.max_depth + 1):
+        places = _candidate_places(block, counts, options)
+        context_at += tokens
+        context_at[places] = contexts = scramble(context_at.take(places - 1))
+        if depth in first:
+            answers, stored = np.split(stored, [len(places)])
+        else:
+            if not ahead:
+                depths = later.pop(0)
+                ahead = yield from _count_deeper_cells(block, tokens, places, contexts, depths)
+            answers = ahead.pop(0).take(places)
+        counts.append(_by_place(answers >> 1, places, len(tokens)))
+        levels[depth] = _Level(places, contexts, (answers & 1).astype(bool))
+    return counts, levels
+
+
+def _number_contexts(
+    block: _Block, levels: dict[int, _Level]
+) -> tuple[np.ndarray, int, dict[int, _Level]]:
+    """The contexts' keys, how many are long, and the `levels` with numbers in place of keys.
+
+    Contexts of several tokens come first, in key order. The symbols follow, and last the root.
+    """
+    long = [level.contexts for depth, level in levels.items() if depth > 1]
+    keys, which = distinct_hashes(np.concatenate([np.empty(0, np.uint64), *long]))
+    numbers = dict(enumerate(_split_like(which, long), start=2))
+    if levels:
+        numbers[1] = block.codes.take(levels[1].places - 1) + len(keys)
+    numbered = {depth: level._replace(contexts=numbers[depth]) for depth, level in levels.items()}
+    return np.concatenate([keys, scramble(block.symbols), [_ROOT]]), len(keys), numbered
 
 
 def _represented_gains(
-    cells: _Cells, levels: list[_Level], depths: range, n_training: int
+    counts: list[np.ndarray], level: _Level, depth: int, n_training: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The context and the gain of each cell of these `depths` that the block represents."""
-    context_of, gains = np.full(len(cells.keys), -1), np.empty(len(cells.keys))
-    share = np.ones(len(levels[0].places))
-    for depth in range(max(depths.start - 1, 0), depths.stop):
-        level = levels[depth]
-        counts = cells.counts[level.cells]
-        own = counts / (cells.counts[level.contexts] if depth else max(n_training, 1))
-        if depth in depths:
-            ours = np.flatnonzero(cells.represents[level.cells])
-            at, cell, context = (values[ours] for values in level)
-            context_of[cell], gains[cell] = context, counts[ours] * np.log(own[ours] / share[at])
-        share[level.places] = own
-    ours = np.flatnonzero(context_of >= 0)
-    return context_of[ours], gains[ours]
-
-
-def _suffixes_of(diverges: np.ndarray, levels: list[_Level]) -> np.ndarray:
+    """The context and the gain of each cell of this `depth` that the block represents."""
+    ours = np.flatnonzero(level.represents)
+    at = level.places.take(ours)
+    before, own = at - 1, counts[depth].take(at)
+    parent_totals = counts[depth - 2].take(before) if depth > 1 else float(n_training)
+    share = own / counts[depth - 1].take(before)
+    parent_share = counts[depth - 1].take(at) / parent_totals
+    return level.contexts.take(ours), own * np.log(share / parent_share)
+
+
+def _suffixes_of(diverges: np.ndarray, levels: dict[int, _Level], size: int) -> np.ndarray:
     """Marks the contexts that end a longer one of the block which `diverges`."""
-    is_suffix, needed = np.zeros(len(diverges), bool), np.zeros(len(levels[0].places), bool)
-    for level in reversed(levels[1:]):
-        is_suffix[level.contexts[needed[level.places]]] = True
-        needed[level.places] |= diverges[level.contexts]
+    is_suffix, needed = np.zeros(len(diverges), bool), np.zeros(size, bool)
+    for depth, level in reversed(levels.items()):
+        is_suffix[level.contexts.compress(needed.take(level.places))] = True
+        if depth > 1:
+            needed[level.places.compress(diverges.take(level.contexts))] = True
     return is_suffix
 
 
 def _learn_and_score(
     block: _Block, n_training: int, options: SuffixTreeOptions
 ) -> Generator[Callable[[], _Request | dict], np.ndarray, None]:
-    """Yields how to make each exchange's request, and takes its answers. Last come the scores.
+    """Yields how to make each remaining request, and takes its answers. Last come the scores.
 
     A replay so skips the work for the requests that have been answered already.
     """
-    cells, levels = yield from _count_cells(block, options)
-    size = len(cells.keys)
-    followers, retained = np.zeros(size, np.int64), np.zeros(size, bool)
+    if not len(block.answers):
+        block = _with_answers(block, (yield partial(_first_request, block, options)), options)
+    counts, levels = yield from _count_cells(block, options)
+    keys, n_long, levels = _number_contexts(block, levels)
+    followers, retained = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
 
-    def request(asked: np.ndarray, depths: range) -> _Request:
+    def request(asked: np.ndarray | slice, depths: list[int]) -> _Request:
         """Twice the next tokens that the block represents, plus one if a net gain comes along."""
-        owners, gains = _represented_gains(cells, levels, depths, n_training)
-        counts = np.bincount(owners, minlength=size)[asked]
-        gains = np.bincount(owners, gains, size)[asked] - float(options.min_gain) * counts
-        gains[_suffixes_of(retained, levels)[asked]] = np.inf
-        return _Request(cells.keys[asked], 2 * counts + (gains != 0), gains[gains != 0])
-
-    is_short, is_long = np.zeros((2, size), bool)
-    for depth, level in enumerate(levels):
-        (is_long if depth > 1 else is_short)[level.contexts] = True
-    contexts = np.flatnonzero(is_short | is_long)
-    contexts = contexts[np.argsort(cells.keys[contexts], kind="stable")]
-    long, depths = contexts[is_long[contexts]], range(len(levels))
-    reply = yield partial(request, long, depths[2:])
-    followers[long], retained[long] = reply >> 1, reply & 1
+        ours, gains = np.zeros(len(keys), np.int64), np.zeros(len(keys))
+        for depth in depths:
+            owners, own_gains = _represented_gains(counts, levels[depth], depth, n_training)
+            np.add.at(ours, owners, 1)
+            np.add.at(gains, owners, own_gains)
+        gains -= float(options.min_gain) * ours
+        if retained.any():
+            gains[_suffixes_of(retained, levels, len(block.codes))] = np.inf
+        ours[-1] = np.count_nonzero(block.answers[: len(block.symbols)] & 1)
+        gains = gains[asked]
+        return _Request(keys[asked], 2 * ours[asked] + (gains != 0), gains.compress(gains != 0))
+
+    reply = yield partial(request, slice(n_long), list(levels)[1:])
+    followers[:n_long], retained[:n_long] = reply >> 1, reply & 1
 
     # A context also stays for a longer one that diverges, which may occur only in other blocks.
     # Short contexts keep no others, so their own test waits for this much smaller exchange.
-    is_long[levels[-1].contexts] = False
-    undecided = contexts[(is_short | (is_long & ~retained))[contexts]]
-    reply = yield partial(request, undecided, depths[:2])
+    is_open = np.arange(len(keys)) == len(keys) - 1
+    for depth, level in levels.items():
+        if depth == 1 or depth < options.max_depth:
+            is_open[level.contexts] = True
+    undecided = np.flatnonzero(is_open & ~retained)
+    undecided = undecided.take(sorted_hashes(keys.take(undecided))[1])
+    reply = yield partial(request, undecided, list(levels)[:1])
     followers[undecided] += reply >> 1
     retained[undecided] = reply & 1
 
-    discount, pseudo_count = options.discount, options.pseudo_count
-    mass, counts = n_training + pseudo_count * (followers[0] + 1), cells.counts[levels[0].cells]
-    chance, in_context = (counts + pseudo_count) / mass, np.zeros(len(counts), bool)
-    starts = offsets_of(block.lengths)[:-1]
-    base_score = np.add.reduceat(np.log10(chance), starts)
-    for level in levels[1:]:
-        stays = np.flatnonzero(retained[level.contexts])
-        at, cell, context = (values[stays] for values in level)
-        spared = discount * followers[context] * chance[at]
-        chance[at] = (np.maximum(cells.counts[cell] - discount, 0) + spared) / cells.counts[context]
+    discount, pseudo_count = float(options.discount), float(options.pseudo_count)
+    mass, starts = n_training + pseudo_count * (followers[-1] + 1), block.starts
+    chance, in_context = (counts[0] + pseudo_count) / mass, np.zeros(len(block.codes), bool)
+    base_score, given_up = np.add.reduceat(np.log10(chance), starts), discount * followers
+    for depth, level in levels.items():
+        stays = np.flatnonzero(retained.take(level.contexts))
+        at = level.places.take(stays)
+        spared = given_up.take(level.contexts.take(stays)) * chance.take(at)
+        own = np.maximum(counts[depth].take(at) - discount, 0)
+        chance[at] = (own + spared) / counts[depth - 1].take(at - 1)
         in_context[at] = True
     yield lambda: {
         "is_training": block.trains,
         "n_tokens": block.lengths,
-        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+        "n_known": np.add.reduceat(counts[0] > 0, starts, dtype=np.int64),
         "n_in_context": np.add.reduceat(in_context, starts, dtype=np.int64),
         "train_tokens": np.full(len(starts), n_training),
         "base_score": base_score,

@@ -2,14 +2,15 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm import queries, suffix_tree
-from playmart.llm.arrays import distinct_hashes
+from playmart.llm import arrays, queries, suffix_tree
+from playmart.llm.arrays import distinct_hashes, pack, unpack
 from playmart.llm.suffix_tree import SuffixTreeOptions, score_texts
 from tests.llm.support import defined_rows, documents, lowered_words, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -135,3 +136,41 @@ def test_hashes_that_differ_only_in_their_lowest_bits_are_told_apart():
     distinct, numbers = distinct_hashes(hashes)
     assert distinct.tolist() == sorted(set(hashes.tolist()))
     assert distinct[numbers].tolist() == hashes.tolist()
+
+
+def test_a_counted_block_sorts_no_cell_of_a_rare_context_again(monkeypatch):
+    rare = " ".join(f"word{n}" for n in range(5000))
+    texts, options = [rare] + ["a b c d e"] * 9, SuffixTreeOptions()
+    block = suffix_tree._Block.of_texts(pa.array(texts), np.ones(len(texts), bool))
+    reply = 2 * suffix_tree._first_request(block, options).counts + 1
+    row = pa.Table.from_pylist([suffix_tree._with_answers(block, reply, options).packed()])
+
+    sort = Mock(wraps=arrays.sorted_hashes)
+    monkeypatch.setattr(arrays, "sorted_hashes", sort)
+    monkeypatch.setattr(suffix_tree, "sorted_hashes", sort)
+    steps = suffix_tree._learn_and_score(suffix_tree._Block.read(row), len(block.codes), options)
+    step = steps.send(2 * next(steps)().counts + 1)
+    for _ in range(2):
+        # This is the only block, so its sums are those of the corpus.
+        _, reply, gains = step()
+        reply[reply % 2 == 1] -= gains < 0
+        step = steps.send(reply)
+
+    assert step()["score"] == pytest.approx(brute_force(texts, texts, options)[0], rel=1e-9)
+    assert sum(len(call.args[0]) for call in sort.call_args_list) < 500
+
+
+def test_scores_hold_when_a_task_answers_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_BLOCK_BYTES", 1000)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_SHARD", 100)
+    texts = [sentences(seed) for seed in range(100)]
+    scored = sorted(score_texts(documents(spark, enumerate(texts)), F.col("doc_id") > 9).collect())
+    expected, _, _ = brute_force(texts[10:], texts, SuffixTreeOptions())
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("bits", [1, 8, 9, 17, 33, 44, 64])
+def test_packed_numbers_come_back_and_take_little_more_than_their_bits(bits):
+    values = np.random.default_rng(bits).integers(2**bits, size=10_000, dtype=np.uint64)
+    assert unpack(pack(values)).view(np.uint64).tolist() == values.tolist()
+    assert 8 * len(pack(values)) < (bits + 1.5) * len(values)
